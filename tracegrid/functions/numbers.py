@@ -108,3 +108,9 @@ def sorted_quantile(values: ColumnOrName, share: float) -> Column:
     below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
     low = F.get(values, below)
     return low + (F.get(values, above) - low) * (position - below)
+
+
+def count_small_values(value: Column) -> Column:
+    """Aggregate: the number of distinct whole numbers from 0 to 63. A bit mask saves the shuffle of a distinct count."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.cast("int"))
+    return F.bit_count(F.bit_or(bit)).cast("long")

@@ -1,0 +1,118 @@
+"""Smooth curves through each site's record: the daily cycle, and the trend with its seasonal cycle."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tracegrid.analysis.summaries import hour_start, hourly_means
+from tracegrid.functions.clock import DAY, day_of, tick_start
+from tracegrid.functions.numbers import count_small_values, quotient
+from tracegrid.models.regression import effect, harmonics, least_squares
+from tracegrid.operators.blocks import OWN, in_block, with_margins
+from tracegrid.operators.lookup import broadcast_if_small
+from tracegrid.storage import materialize, save
+
+DAYS_PER_YEAR = 365.25
+
+_SERIES = ["site", "gas"]
+
+
+def fit_daily_cycles(series: DataFrame, folder: str, min_hours_of_day: int = 12) -> DataFrame:
+    """Fit a trend and two daily harmonics to hourly means; the fits go to ``<folder>/coefficients``."""
+    hour_of_day = F.col("hour") % 24
+    waves = harmonics(hour_of_day / 24, 2)
+    terms = ["hour", *waves]
+    points = materialize(hourly_means(series), "hourly-means").withColumns(waves)
+    fits = least_squares(points, _SERIES, terms, "mean", count_small_values(hour_of_day).alias("hours_of_day"))
+    stored = save(fits.where(F.col("hours_of_day") >= min_hours_of_day), f"{folder}/coefficients")
+    return points.join(broadcast_if_small(stored), _SERIES).select(
+        *_SERIES, hour_start(), F.col("mean").alias("observed"), (F.col("level") + effect(terms)).alias("fitted")
+    )
+
+
+def _supported_terms() -> dict[str, Column]:
+    """The terms of the seasonal fit, each zero where a record is too short or patchy to determine it."""
+    years = F.col("years")
+    terms = {
+        "slope": F.when(F.col("span") >= 0.9, years),
+        "curvature": F.when(F.col("span") >= 3, years * years),
+    }
+    for place, (name, wave) in enumerate(harmonics(F.col("day_no") / DAYS_PER_YEAR, 3).items()):
+        terms[name] = F.when(F.col("months_of_year") >= 6 + 3 * (place // 2), wave)
+    return {name: F.zeroifnull(term) for name, term in terms.items()}
+
+
+def _with_smoothed_residual(days: DataFrame, width: int) -> DataFrame:
+    """Add a Gaussian mean of the residuals, ``width`` days wide at half height, and the previous day's residual."""
+    reach = math.ceil(1.5 * width)
+    order = in_block(*_SERIES).orderBy("day_no")
+    nearby = F.collect_list(F.struct("day_no", "residual")).over(order.rangeBetween(-reach, reach))
+
+    def add(totals: Column, other: Column) -> Column:
+        weight = F.pow(0.5, (2 * (other["day_no"] - F.col("day_no")) / width) ** 2)
+        return F.array(totals[0] + weight * other["residual"], totals[1] + weight)
+
+    return (
+        with_margins(days, "day_no", 8 * reach, reach, reach)
+        .withColumns({"nearby": nearby, "day_before": F.max("residual").over(order.rangeBetween(-1, -1))})
+        .where(OWN)
+        .withColumn("smoothed_residual", F.aggregate("nearby", F.lit([0.0, 0.0]), add, lambda sums: sums[0] / sums[1]))
+        .select(*days.columns, "smoothed_residual", "day_before")
+    )
+
+
+def fit_seasonal_curves(series: DataFrame, folder: str, smoothing_days: int = 80) -> DataFrame:
+    """Split daily baselines into trend, seasonal cycle and smoothed residual, after Thoning, Tans and Komhyr (1989).
+
+    A day's baseline, ``observed``, is the median of its hourly means, which passing plumes hardly move. It is fitted
+    by a quadratic and up to three annual harmonics, as far as the record supports them; the fits go to
+    ``<folder>/coefficients``. ``growth_rate`` is the trend's slope in ppm a year, null for records under about a year.
+    ``growth_error`` is its standard error, widened for the persistence of residuals from day to day.
+    """
+    daily = hourly_means(series).groupBy(*_SERIES, quotient("hour", 24).alias("day_no"))
+    daily = daily.agg(F.median("mean").alias("observed")).withColumn("day", day_of(tick_start("day_no", DAY)))
+    days = materialize(daily, "daily-baselines")
+    coverage = days.groupBy(*_SERIES).agg(
+        F.avg("day_no").alias("middle"),
+        ((F.max("day_no") - F.min("day_no")) / DAYS_PER_YEAR).alias("span"),
+        count_small_values(F.month("day")).alias("months_of_year"),
+    )
+    expressions = _supported_terms()
+    terms = list(expressions)
+    points = days.join(broadcast_if_small(coverage), _SERIES)
+    points = points.withColumn("years", (F.col("day_no") - F.col("middle")) / DAYS_PER_YEAR).withColumns(expressions)
+    fits = save(least_squares(points, _SERIES, terms, "observed"), f"{folder}/coefficients")
+
+    slopes, covariance, lever = F.col("slopes"), F.col("covariance"), 2 * F.col("years")
+    has_trend = F.col("span") >= 0.9
+    variance = covariance[0] + 2 * lever * covariance[1] + lever * lever * covariance[len(terms) + 1]
+    parts = points.join(broadcast_if_small(fits), _SERIES).select(
+        *days.columns,
+        (F.col("level") + effect(terms) - _seasonal(terms)).alias("trend"),
+        _seasonal(terms).alias("seasonal"),
+        (F.col("observed") - F.col("level") - effect(terms)).alias("residual"),
+        F.when(has_trend, slopes[0] + lever * slopes[1]).alias("growth_rate"),
+        F.when(has_trend, F.sqrt(variance)).alias("growth_error"),
+    )
+    curves = materialize(_with_smoothed_residual(parts, smoothing_days), "seasonal-curves")
+
+    correlation = F.try_divide(F.sum(F.col("residual") * F.col("day_before")), F.sum(F.col("residual") ** 2))
+    persistence = F.least(F.greatest(correlation, F.lit(0.0)), F.lit(0.99))
+    widening = curves.groupBy(*_SERIES).agg(F.sqrt((1 + persistence) / (1 - persistence)).alias("widening"))
+    return curves.join(broadcast_if_small(widening), _SERIES).select(
+        *_SERIES,
+        "day",
+        "observed",
+        "trend",
+        "seasonal",
+        "smoothed_residual",
+        (F.col("trend") + F.col("seasonal") + F.col("smoothed_residual")).alias("curve"),
+        "growth_rate",
+        (F.col("growth_error") * F.col("widening")).alias("growth_error"),
+    )
+
+
+def _seasonal(terms: list[str]) -> Column:
+    """The harmonics' part of a fit, which averages zero over a whole year."""
+    return sum(F.col("slopes")[place] * F.col(term) for place, term in enumerate(terms) if place >= 2)

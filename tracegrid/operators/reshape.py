@@ -1,4 +1,4 @@
-"""From one column per gas to one row per gas.
+"""The shapes of reports: one row per gas instead of one column per gas, and labelled subtotals.
 
 Jobs aggregate in wide form, which shuffles a third of the rows, and reshape their results afterwards.
 """
@@ -41,3 +41,10 @@ def gas_values(series: DataFrame, gases: Sequence[Gas] = GASES) -> DataFrame:
     """The non-null minute means of a series as ``site, local_time, gas, value``."""
     values = select_per_gas(series, ["site", "local_time"], lambda gas: {"value": gas.avg}, gases)
     return values.where(F.col("value").isNotNull())
+
+
+def scope_columns() -> list[Column]:
+    """``scope``, ``site`` and ``month`` for the rows of a cube or rollup, with ``*`` for what is summed over."""
+    kept = F.concat_ws("_", *(F.when(F.col(name).isNotNull(), name) for name in ("site", "month")))
+    scope = F.when(kept == "", "network").otherwise(kept)
+    return [scope.alias("scope"), *(F.coalesce(name, F.lit("*")).alias(name) for name in ("site", "month"))]

@@ -14,15 +14,20 @@ from tracegrid.operators.precision import places_by_month
 from tracegrid.variables import GASES, L1_FREQUENCIES, STANDARD, Analyzer
 
 
-def with_minimums(buckets: DataFrame, thresholds: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Add ``<column>_minimum`` for each variable: the fewest minutes that make a mean at the row's ``freq``."""
+def with_minimums(
+    buckets: DataFrame, thresholds: DataFrame, variables: Sequence[str], freq: int | None = None
+) -> DataFrame:
+    """Add ``<column>_minimum`` for each variable: the fewest minutes for a mean at the given or the row's ``freq``."""
     minimums = thresholds.groupBy("freq").agg(
         *(
             F.max(F.when(F.col("variable") == variable, F.col("min_count"))).alias(f"{variable.lower()}_minimum")
             for variable in variables
         )
     )
-    return buckets.join(broadcast_if_small(minimums), "freq", "left")
+    if freq is None:
+        return buckets.join(broadcast_if_small(minimums), "freq", "left")
+    only_row = minimums.where(F.col("freq") == freq).select(F.struct("*")).scalar()
+    return buckets.withColumn("minimums", only_row).select(*buckets.columns, "minimums.*")
 
 
 def gated(value: ColumnOrName, count: ColumnOrName, minimum: ColumnOrName) -> Column:

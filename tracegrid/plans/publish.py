@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegrid.operators.merge import round_values, with_month
+from tracegrid.operators.samples import READ_ORDER
 from tracegrid.sinks.exports import Exporter
 from tracegrid.sinks.runs import Run, Tables
 from tracegrid.sinks.tables import Table, l0_table, l1_table, ledger_table
 from tracegrid.variables import PUBLISHED_PLACES, STANDARD, Analyzer
 
+_ADOPTED = "adopted"
+
 
 @dataclass(frozen=True)
 class Store:
-    """The system of record: a folder with the tables ``l0``, ``l1`` and ``ledger``, all made on first use.
+    """The system of record: a folder with the tables ``l0``, ``l1``, ``ledger`` and ``quarantine``, made on first use.
 
     Attributes:
         spark: The session.
@@ -44,6 +47,16 @@ class Store:
         """One entry per month that was ever written."""
         return ledger_table(self.spark, f"{self.folder}/ledger")
 
+    @property
+    def quarantine(self) -> Table:
+        """The log lines that each run rejected, under the same ``page`` as its ledger entries."""
+        schema = "site string, source_file string, line_no bigint, reason string, page string"
+        return Table(self.spark, f"{self.folder}/quarantine", schema, ["page"], READ_ORDER)
+
+    def own_entries(self) -> DataFrame:
+        """The ledger entries that publications added, without the adopted ones."""
+        return self.ledger.read().where(F.col("page") != _ADOPTED)
+
     def adopt(self, l0: DataFrame | None = None, l1: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
         """Take over series and ledger entries that earlier processing left, exactly as they are."""
         if l0 is not None:
@@ -51,7 +64,7 @@ class Store:
         if l1 is not None:
             self.l1.replace(with_month(l1))
         if ledger is not None:
-            self.ledger.replace(ledger.withColumn("page", F.lit("adopted")))
+            self.ledger.replace(ledger.withColumn("page", F.lit(_ADOPTED)))
 
 
 class Publication:
@@ -59,7 +72,8 @@ class Publication:
 
     Creating one stages it, or picks up the unfinished publication of that level, in which case ``prepare`` is not
     called. ``prepare`` returns the tables ``rows``, with the whole new content of each month, and ``months``, with
-    each month's ``site``, ``month`` and the ``last_time`` for the ledger. Further tables are staged alongside.
+    each month's ``site``, ``month`` and the ``last_time`` for the ledger. Rejected lines may come as
+    ``quarantine``; any further tables are only staged alongside.
 
     Attributes:
         staged: All staged tables.
@@ -96,9 +110,13 @@ class Publication:
             exporter.write_l1(self.rows)
             exporter.write_l1_reports(self.rows)
 
+    def keep_rejections(self) -> None:
+        """Add the staged rejected lines to the store's quarantine."""
+        self.store.quarantine.replace(self.staged["quarantine"].withColumn("page", F.lit(self.run.attempt)))
+
     def advance_ledger(self) -> None:
         """Add an entry per month, and finish the run."""
-        self.store.ledger.replace(self.entries.withColumn("page", F.concat_ws("-", "level", "run_id")))
+        self.store.ledger.replace(self.entries.withColumn("page", F.lit(self.run.attempt)))
         self.run.finish()
 
     def complete(self, exporter: Exporter | None = None) -> "Publication":
@@ -106,5 +124,7 @@ class Publication:
         self.write_months()
         if exporter:
             self.export(exporter)
+        if "quarantine" in self.staged:
+            self.keep_rejections()
         self.advance_ledger()
         return self

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tracegrid.operators.marks import marks
 from tracegrid.operators.merge import BOTH, MONTH_KEY, with_month
-from tracegrid.plans.publish import Publication
+from tracegrid.plans.publish import Publication, Store
 from tracegrid.sinks.exports import DEFAULT_TOPIC, report_name, series_name
 
 
-def month_receipt(publication: Publication, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def month_receipt(store: Store, months: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per written month: its file names, extent, valid minutes per gas, mean CO2, and the site's mark afterwards."""
-    store = publication.store
     contents = (
-        store.l0.read_partitions(publication.entries)
+        store.l0.read_partitions(months)
         .groupBy(*MONTH_KEY)
         .agg(
             F.count("*").alias("minutes"),

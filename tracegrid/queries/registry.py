@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracegrid.queries import files, l0, l1
+from tracegrid.queries import analysis, files, l0, l1, models, quality, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (files, l0, l1)
+        for module in (files, l0, l1, quality, analysis, models, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -11,6 +11,7 @@ place, which can be repeated any number of times. A run's folder tells how far i
 One run at a time may write to a table.
 """
 
+import posixpath
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,18 @@ Tables = Mapping[str, DataFrame]
 
 
 class Run:
-    """One rewrite, known by its folder, which takes effect once however often it is started."""
+    """One rewrite, known by its folder, which takes effect once however often it is started.
+
+    Attributes:
+        attempt: Name of the attempt that staged the run's tables; it is unique among all runs.
+        resumed: Whether that attempt was made by an earlier process or object.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.attempt: str | None = None
+        self.resumed = False
         self._own_attempt: OwnFolder | None = None
 
     @classmethod
@@ -45,9 +53,11 @@ class Run:
             folder = f"{self.folder}/{attempt}"
             names = Location(self.spark, folder).children()
             if "_STAGED" in names:
+                self.attempt, self.resumed = attempt, True
                 return {name: self.spark.read.parquet(f"{folder}/{name}") for name in names if name != "_STAGED"}
 
         self._own_attempt = OwnFolder(self.spark, self.folder, "attempt")
+        self.attempt = posixpath.basename(self._own_attempt.path)
         staged = {name: save(rows, f"{self._own_attempt.path}/{name}") for name, rows in prepare().items()}
         Location(self.spark, f"{self._own_attempt.path}/_STAGED").touch()
         return staged

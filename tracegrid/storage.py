@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,12 +50,29 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder with everything in it."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._path)
 
 
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, as a job that never ends must."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
@@ -63,12 +83,16 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application or its scope ends.
 
     Only a local session may leave the setting out; it then uses the machine's temporary folder.
     """
     folder = OwnFolder(spark, _scratch_root(spark), purpose)
-    folder.remove_at_exit()
+    scope = _scoped_folders.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
