@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables
+from tests.rows import write_dataset
 from tracegrid.session import start_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = start_session(
         {
@@ -29,10 +31,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def datasets(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Folders of input tables: the ``given`` ones, an ``awkward`` made-up network, and ``empty`` tables."""
+    return {
+        "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["given", "awkward"])
+def data_dir(request: pytest.FixtureRequest, datasets: dict[str, str]) -> str:
+    return datasets[request.param]

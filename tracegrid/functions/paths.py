@@ -32,28 +32,36 @@ def _unescape(location: Column) -> Column:
     return _decode(F.regexp_replace(location, "%(?!25|3A|5F|2E|2F)", "%25"))
 
 
+def _escape_name(name: ColumnOrName) -> Column:
+    return F.regexp_replace(_escape(name), "/", "%2F")
+
+
 def location_of(site: ColumnOrName, path: ColumnOrName) -> Column:
-    """Location in the tree of a site's file. For ordinary names it is the path itself."""
-    folder = F.concat(F.regexp_replace(_escape(site), "/", "%2F"), F.lit("/"))
-    path = _escape(path)
+    """Location in the tree of a site's file that has a path. For ordinary names it is the path itself."""
+    folder, path = F.concat(_escape_name(site), F.lit("/")), _escape(path)
     return F.when(path.startswith(folder), path).otherwise(F.concat(F.lit(_SITE_FOLDER), folder, path))
 
 
+def location_of_name(site: ColumnOrName, folders: Column, name: ColumnOrName) -> Column:
+    """Location in the tree of a named file in some of a site's folders."""
+    return F.concat_ws("/", _escape_name(site), folders, _escape_name(name))
+
+
 def location_in(uri: ColumnOrName, depth: int) -> Column:
     """Location of a file, given by its URI, in a tree whose root is ``depth`` folders deep."""
     return _decode(F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{{depth}}}", ""))
 
 
-def site_at(location: Column) -> Column:
+def site_at(location: ColumnOrName) -> Column:
     """The site that owns the file at a location."""
     return _unescape(F.regexp_extract(location, rf"\A(?:{_SITE_FOLDER})?([^/]*)", 1))
 
 
-def path_at(location: Column) -> Column:
+def path_at(location: ColumnOrName) -> Column:
     """The path by which the file at a location is known."""
     return _unescape(F.regexp_replace(location, rf"\A{_SITE_FOLDER}[^/]*/", ""))
 
 
-def file_name(path: ColumnOrName) -> Column:
-    """The last part of a path."""
-    return F.substring_index(path, "/", -1)
+def name_at(location: ColumnOrName) -> Column:
+    """The name of the file at a location."""
+    return _unescape(F.substring_index(location, "/", -1))

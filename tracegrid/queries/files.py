@@ -28,7 +28,7 @@ def select_log_files(
 ) -> DataFrame:
     """The logs whose path has an include term and not the exclude term, with their length in characters."""
     selection = FileSelection(include, exclude)
-    logs = Dataset(spark, data_dir)["raw_logs"].where(selection(F.col("site"), F.col("path")))
+    logs = Dataset(spark, data_dir)["raw_logs"].where(selection.matches(F.col("site"), F.col("path")))
     return logs.select("path", "site", F.length("content").cast("long").alias("chars"))
 
 

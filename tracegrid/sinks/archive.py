@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracegrid.functions.paths import location_of
+from tracegrid.functions.paths import location_of, location_of_name
 from tracegrid.sinks.text import in_file_order, printable, write_text
 
 
@@ -17,12 +17,12 @@ def unpack_published(lines: DataFrame, folder: str) -> None:
     file_key = ["site", "file_name"]
     previous = F.lag("line_no").over(Window.partitionBy(*file_key).orderBy("line_no"))
     lost = F.coalesce(F.col("line_no") - F.col("previous") - 1, "line_no").cast("int")
-    path = F.concat("site", F.lit("/L0/"), "file_name")
+    location = location_of_name("site", F.lit("L0"), "file_name")
     pieces = (
         in_file_order(lines, file_key, "line_no")
         .withColumn("previous", previous)
         .select(
-            F.when(F.col("previous").isNull(), location_of("site", path)).alias("location"),
+            F.when(F.col("previous").isNull(), location).alias("location"),
             F.concat(F.repeat(F.lit("\n"), lost), printable("line"), F.lit("\n")).alias("text"),
         )
     )

@@ -11,11 +11,11 @@ Below the export folder, a site's files lie in::
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.functions.numbers import ColumnOrName, plain_digits
-from tracegrid.functions.paths import file_name, location_of
+from tracegrid.functions.paths import location_of_name, name_at
 from tracegrid.operators.catalog import layouts
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.merge import MONTH_KEY, round_values
@@ -43,10 +43,31 @@ def series_name(level: str, topic: str) -> Column:
 
 
 def report_name(series_file: ColumnOrName) -> Column:
-    """The name or path of the report that belongs to a series file."""
+    """The name or location of the report that belongs to a series file."""
     return F.regexp_replace(series_file, r"\.dat\z", "_STAT.csv")
 
 
+@dataclass(frozen=True)
+class Form:
+    """How rows become a kind of annotated file.
+
+    Attributes:
+        file_key: The columns that identify a file; ``site`` is among them.
+        order: The column by which its lines are sorted.
+        location: Where the file lies in the tree.
+        label: What the banner calls the data.
+        headings: The lines between banner and data.
+        line: A row's line.
+    """
+
+    file_key: Sequence[str]
+    order: str
+    location: Column
+    label: str
+    headings: Sequence[Column]
+    line: Column
+
+
 @dataclass(frozen=True)
 class Letterhead:
     """Writes files that open with the six lines that describe their site."""
@@ -67,33 +88,48 @@ class Letterhead:
             F.lit(" "),
         ]
 
-    def write(self, files: DataFrame, lines: DataFrame, file_key: Sequence[str], label: str, folder: str) -> None:
-        """Write banner, headings and data lines.
+    def write(self, rows: DataFrame, form: Form, folder: str, layout: DataFrame | None = None) -> None:
+        """Write a line per row, below banner and headings. A ``layout`` adds per-site columns that the form uses.
 
-        Args:
-            files: A row per file with its key, which includes ``site``, its ``path`` and an array of ``headings``.
-            lines: A row per data line with the file's key, the ``time`` to sort by and the ``line``.
-            file_key: The columns that identify a file.
-            label: What the banner calls the data.
-            folder: Root of the tree.
+        Only the values are shuffled; text is rendered in the task that writes it.
         """
-        head = F.transform(F.concat(F.array(*self._banner(label)), "headings"), printable)
-        heads = files.join(broadcast_if_small(self.descriptions), "site", "left").select(
-            *file_key, location_of("site", "path").alias("location"), F.array_join(head, "\n").alias("line")
+        order = Window.partitionBy(*form.file_key).orderBy(form.order)
+        rows = in_file_order(rows, form.file_key, form.order).withColumn("opens", F.row_number().over(order) == 1)
+        for per_site in (self.descriptions, layout):
+            if per_site is not None:
+                rows = rows.join(broadcast_if_small(per_site), "site", "left")
+        head = F.concat_ws("\n", *map(printable, [*self._banner(form.label), *form.headings]))
+        pieces = rows.select(
+            *form.file_key,
+            form.order,
+            F.when(F.col("opens"), form.location).alias("location"),
+            F.concat_ws("\n", F.when(F.col("opens"), head), form.line, F.lit("")).alias("text"),
         )
-        pieces = in_file_order(heads.unionByName(lines, allowMissingColumns=True), file_key, "time")
-        write_text(pieces.select("location", F.concat("line", F.lit("\n")).alias("text")), folder)
+        # Spark drops this second shuffle and sort unless a join was too large to broadcast.
+        write_text(in_file_order(pieces, form.file_key, form.order), folder)
 
     def write_file_reports(self, missing: DataFrame, folder: str) -> None:
-        """Write reports beside their series files, from ``missing`` counts per ``path``, ``day`` and ``variable``."""
+        """Write reports beside their series files, from ``missing`` counts per file, day and variable."""
         cell = F.when(F.col("variable") != TIME, F.struct("position", "variable", "missing"))
-        days = missing.groupBy("site", report_name("path").alias("path"), "day")
-        days = days.agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        headings = F.array(F.concat_ws(",", F.lit(TIME), "cells.variable"))
-        line = F.concat_ws(",", F.col("day").cast("string"), F.col("cells.missing").cast("array<string>"))
-        files = days.select("site", "path", headings.alias("headings")).distinct()
-        lines = days.select("site", "path", F.col("day").alias("time"), line.alias("line"))
-        self.write(files, lines, ["site", "path"], REPORT_LABEL, folder)
+        days = missing.groupBy("site", F.col("location").alias("series"), "day")
+        form = Form(
+            file_key=["site", "series"],
+            order="day",
+            location=report_name("series"),
+            label=REPORT_LABEL,
+            headings=[F.concat_ws(",", F.lit(TIME), "cells.variable")],
+            line=F.concat_ws(",", F.col("day").cast("string"), F.col("cells.missing").cast("array<string>")),
+        )
+        self.write(days.agg(F.sort_array(F.collect_list(cell)).alias("cells")), form, folder)
+
+
+def _picked_line(time: str, cells: Sequence[Column]) -> Column:
+    """The time and those of the cells that the site's ``slots`` name, in that order."""
+
+    def cell_in(slot: Column) -> Column:
+        return F.elt(slot + 1, *cells)
+
+    return F.concat_ws(",", F.col(time).cast("string"), F.transform("slots", cell_in))
 
 
 @dataclass(frozen=True)
@@ -101,6 +137,14 @@ class Exporter:
     """Exports series that have a ``month`` column, each site with the variables and units of its catalog.
 
     A file holds one site's month, at most 44,640 lines, so files are written in parallel whatever a site's size.
+
+    Attributes:
+        folder: Root of the exported tree.
+        letterhead: Source of the banners.
+        catalog: The enabled variables.
+        topic: Last part of the file names.
+        analyzer: Decides which columns a series has.
+        omit_valve: Leave the valve position out of reports.
     """
 
     folder: str
@@ -112,59 +156,56 @@ class Exporter:
 
     def write_l0(self, series: DataFrame) -> None:
         """One file per site and month, rounded to the published places."""
-        rounded = round_values(series, self.analyzer.l0_columns)
-        self._write_series(rounded, MONTH_KEY, "L0", self.analyzer.l0_variables, self._path("L0"))
+        self._write_series(round_values(series, self.analyzer.l0_columns), MONTH_KEY, "L0", F.lit("L0"))
 
     def write_l0_reports(self, series: DataFrame) -> None:
         """A missing-data report beside each L0 file."""
-        self._write_reports(series, "L0", self.analyzer.l0_variables, self._path("L0"))
+        self._write_reports(series, "L0", F.lit("L0"))
 
     def write_l1(self, means: DataFrame) -> None:
         """One file per site, resolution and month."""
-        resolution = F.when(F.col("freq") == 60, HOURLY_FOLDER).otherwise(F.format_string("%dmin", "freq"))
-        self._write_series(means, [*MONTH_KEY, "freq"], "L1", self.analyzer.l1_variables, self._path("L1", resolution))
+        folders = F.when(F.col("freq") == 60, f"L1/{HOURLY_FOLDER}").otherwise(F.format_string("L1/%dmin", "freq"))
+        self._write_series(means, [*MONTH_KEY, "freq"], "L1", folders)
 
     def write_l1_reports(self, means: DataFrame) -> None:
         """A missing-data report for each 1-minute file, in a folder of their own."""
-        minutes = means.where(F.col("freq") == 1)
-        self._write_reports(minutes, "L1", self.analyzer.l1_variables, self._path("L1", F.lit(REPORT_FOLDER)))
+        self._write_reports(means.where(F.col("freq") == 1), "L1", F.lit(f"L1/{REPORT_FOLDER}"))
 
     def read_back(self) -> DataFrame:
         """Every line of the exported series files: ``site, folder, file_name, line_no, line``."""
-        files = read_files(self.catalog.sparkSession, self.folder, lambda _, path: path.endswith(".dat"))
-        named = files.withColumns({"folder": F.split_part("path", F.lit("/"), F.lit(-2)), "name": file_name("path")})
+        files = read_files(self.catalog.sparkSession, self.folder, lambda location: location.endswith(".dat"))
+        folder = F.split_part("location", F.lit("/"), F.lit(-2))
+        named = files.withColumns({"folder": folder, "name": name_at("location")})
         lines = named.select("site", "folder", "name", F.posexplode(lines_of("content")))
         return lines.withColumn("pos", F.col("pos").cast("long")).toDF("site", "folder", "file_name", "line_no", "line")
 
-    def _path(self, level: str, *subfolders: Column) -> Column:
-        return F.concat_ws("/", "site", F.lit(level), *subfolders, series_name(level, self.topic))
+    def _variables(self, level: str) -> list[str]:
+        return self.analyzer.l0_variables if level == "L0" else self.analyzer.l1_variables
 
-    def _write_series(
-        self, series: DataFrame, file_key: Sequence[str], level: str, variables: Sequence[str], path: Column
-    ) -> None:
+    def _write_series(self, series: DataFrame, file_key: Sequence[str], level: str, folders: Column) -> None:
+        variables = self._variables(level)
         cells = [F.coalesce(plain_digits(variable.lower()), F.lit(MISSING_TEXT)) for variable in variables]
-        rows = series.select(*file_key, F.col("local_time").alias("time"), F.array(*cells).alias("cells"))
-        headings = F.array(F.concat_ws(",", F.lit(TIME), "names"), F.concat_ws(",", F.lit(TIME_UNIT), "units"))
-        self._write(rows, file_key, layouts(self.catalog, level, variables), path, headings, SERIES_LABEL)
+        form = Form(
+            file_key=file_key,
+            order="local_time",
+            location=location_of_name("site", folders, series_name(level, self.topic)),
+            label=SERIES_LABEL,
+            headings=[F.concat_ws(",", F.lit(TIME), "names"), F.concat_ws(",", F.lit(TIME_UNIT), "units")],
+            line=_picked_line("local_time", cells),
+        )
+        self.letterhead.write(series, form, self.folder, layouts(self.catalog, level, variables))
 
-    def _write_reports(self, series: DataFrame, level: str, variables: Sequence[str], path: Column) -> None:
+    def _write_reports(self, series: DataFrame, level: str, folders: Column) -> None:
         omitted = unreported_variables(self.analyzer, self.omit_valve)
-        reported = [variable for variable in variables if variable not in omitted]
-        columns = [variable.lower() for variable in reported]
-        cells = F.array(*columns).cast("array<string>")
-        rows = missing_per_day(series, columns).select(*MONTH_KEY, F.col("day").alias("time"), cells.alias("cells"))
-        headings = F.array(F.concat_ws(",", F.lit(TIME), "names"))
-        self._write(rows, MONTH_KEY, layouts(self.catalog, level, reported), report_name(path), headings, REPORT_LABEL)
-
-    def _write(
-        self, rows: DataFrame, file_key: Sequence[str], layout: DataFrame, path: Column, headings: Column, label: str
-    ) -> None:
-        """Pick each row's ``cells`` by its site's layout and write the files."""
-        layout = broadcast_if_small(layout)
-        files = rows.select(*file_key).distinct().join(layout, "site", "left")
-        # Slots beyond a site's last are null, and concat_ws skips them. A lambda would leave generated code.
-        picked = (F.get("cells", F.get("slots", place)) for place in range(len(self.analyzer.l0_variables)))
-        line = F.concat_ws(",", F.col("time").cast("string"), *picked)
-        lines = rows.join(layout, "site", "left").select(*file_key, "time", line.alias("line"))
-        files = files.withColumns({"path": path, "headings": headings})
-        self.letterhead.write(files, lines, file_key, label, self.folder)
+        variables = [variable for variable in self._variables(level) if variable not in omitted]
+        columns = [variable.lower() for variable in variables]
+        form = Form(
+            file_key=MONTH_KEY,
+            order="day",
+            location=location_of_name("site", folders, report_name(series_name(level, self.topic))),
+            label=REPORT_LABEL,
+            headings=[F.concat_ws(",", F.lit(TIME), "names")],
+            line=_picked_line("day", [F.col(name).cast("string") for name in columns]),
+        )
+        layout = layouts(self.catalog, level, variables)
+        self.letterhead.write(missing_per_day(series, columns), form, self.folder, layout)

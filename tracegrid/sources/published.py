@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import day_of, parse_time
 from tracegrid.functions.numbers import measured, parse_decimal
-from tracegrid.functions.paths import file_name
+from tracegrid.functions.paths import name_at
 from tracegrid.sources.logs import named_field, with_numbers
 from tracegrid.sources.text import LineFormat, read_lines
 from tracegrid.variables import STANDARD, Analyzer
@@ -32,17 +32,17 @@ def _names_level(name: Column, level: str) -> Column:
 
 
 def read_series_lines(spark: SparkSession, folder: str, level: str = "L0") -> DataFrame:
-    """The data lines of a level's series files, with ``file_name``, ``fields`` and ``local_time`` (null if unreadable).
+    """The data lines of a level's series files, with their ``fields`` and ``local_time`` (null if unreadable).
 
     Reports, records and notes in the same folders are not opened.
     """
 
-    def is_series(_: Column, path: Column) -> Column:
-        return _names_level(file_name(path), level) & path.endswith(".dat")
+    def is_series(location: Column) -> Column:
+        return _names_level(name_at(location), level) & location.endswith(".dat")
 
     return (
         read_lines(spark, folder, SERIES_FORMAT, is_series)
-        .withColumns({"file_name": file_name("path"), "fields": SERIES_FORMAT.split(F.col("line"))})
+        .withColumn("fields", SERIES_FORMAT.split(F.col("line")))
         .withColumn("local_time", named_field(TIME))
         .withColumn("local_time", parse_time("local_time"))
     )
@@ -51,7 +51,7 @@ def read_series_lines(spark: SparkSession, folder: str, level: str = "L0") -> Da
 def parse_minutes(lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
     """Type the lines of series files. Repeated times stay, and so do lines without a time."""
     typed = with_numbers(lines, analyzer.l0_variables, MISSING_CODES)
-    return typed.select("site", "file_name", "line_no", "local_time", *analyzer.l0_columns)
+    return typed.select("site", name_at("location").alias("file_name"), "line_no", "local_time", *analyzer.l0_columns)
 
 
 def values_per_day(lines: DataFrame, omit: Sequence[str]) -> DataFrame:
@@ -62,8 +62,7 @@ def values_per_day(lines: DataFrame, omit: Sequence[str]) -> DataFrame:
     """
     cells = lines.select(
         "site",
-        "path",
-        "file_name",
+        "location",
         day_of("local_time").alias("day"),
         "header",
         "fields",
@@ -73,7 +72,7 @@ def values_per_day(lines: DataFrame, omit: Sequence[str]) -> DataFrame:
     return (
         cells.where(is_first & ~F.col("variable").isin(*omit))
         .withColumn("value", parse_decimal(F.get("fields", F.col("position"))))
-        .groupBy("site", "path", "file_name", "position", "variable", "day")
+        .groupBy("site", "location", "position", "variable", "day")
         .agg(F.count(measured("value", MISSING_CODES)).alias("values"))
     )
 

@@ -1,7 +1,8 @@
 """Reading folder trees of Latin-1 text files in which every file has a header of its own.
 
 Spark's CSV source can neither align differing headers by name nor tell a line's number. These readers return a row per
-data line: the file's ``site`` and ``path``, its ``header`` as an array of names, ``line_no`` from 0, and the ``line``.
+data line: the file's ``site``, ``path`` and ``location`` in the tree, its ``header`` as an array of names, ``line_no``
+from 0, and the ``line``.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,8 +41,12 @@ class FileSelection:
     exclude: str | None = None
     sites: Sequence[str] = ()
 
-    def __call__(self, site: Column, path: Column) -> Column:
-        """The condition that a selected file meets."""
+    def __call__(self, location: Column) -> Column:
+        """Whether the file at a location in a tree is selected."""
+        return self.matches(site_at(location), path_at(location))
+
+    def matches(self, site: Column, path: Column) -> Column:
+        """Whether a site's file with this path is selected."""
         terms = [self.include] if isinstance(self.include, str) else self.include
         conditions = []
         if terms:
@@ -55,7 +60,8 @@ class FileSelection:
 
 ALL_FILES = FileSelection()
 
-FileCondition = Callable[[Column, Column], Column]
+# Tells from a file's location whether to read it.
+FileCondition = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -98,8 +104,8 @@ def _selected(source: DataFrame, folder: str, selection: FileCondition, *columns
     """Name a source's files. The condition is on file metadata only, so other files are never opened."""
     root = urlsplit(Location(source.sparkSession, folder).uri()).path
     location = location_in("_metadata.file_path", root.rstrip("/").count("/"))
-    site, path = site_at(location), path_at(location)
-    return source.where(selection(site, path)).select(site.alias("site"), path.alias("path"), *columns)
+    names = site_at(location).alias("site"), path_at(location).alias("path"), location.alias("location")
+    return source.where(selection(location)).select(*names, *columns)
 
 
 def _whole_files(source: DataFrame, folder: str, selection: FileCondition) -> DataFrame:
@@ -116,13 +122,13 @@ def _split_lines(source: DataFrame, folder: str, selection: FileCondition, layou
         F.monotonically_increasing_id().alias("read_order"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
     )
-    numbered = with_earlier(lines, ["site", "path"], ["read_order"], line_no=(F.sum, F.lit(1)))
-    numbered = numbered.select("site", "path", F.zeroifnull("line_no").alias("line_no"), "line")
+    numbered = with_earlier(lines, ["location"], ["read_order"], line_no=(F.sum, F.lit(1)))
+    numbered = numbered.select("site", "path", "location", F.zeroifnull("line_no").alias("line_no"), "line")
     counted = materialize(numbered.where(layout.counts(F.col("line"), F.col("line_no"))), "lines")
-    headers = counted.groupBy("site", "path").agg(
+    headers = counted.groupBy("location").agg(
         F.min("line_no").alias("header_no"), layout.split(F.min_by("line", "line_no")).alias("header")
     )
-    headed = counted.join(broadcast_if_small(materialize(headers, "headers")), ["site", "path"])
+    headed = counted.join(broadcast_if_small(materialize(headers, "headers")), "location")
     return headed.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
 
