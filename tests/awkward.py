@@ -147,6 +147,8 @@ def _published_lines(chance: random.Random) -> list[tuple]:
                 ]
                 lines[line_no] = ",".join(chance.choice([cells] * 8 + [cells[:-1], [*cells, "1"], []]))
             rows += [(site, name, line_no, line) for line_no, line in lines.items()]
+        record = ["2020-01-01 00:00:00", "2022-03-13 02:44:00", "", "NaT", "2022-01-31 23:59:58.250000"]
+        rows += [(site, name, *line) for name in ("x_record.txt", "x_record_L1.txt") for line in enumerate(record)]
     return rows
 
 

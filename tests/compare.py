@@ -34,6 +34,19 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, rtol: float = 1e-9,
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=rtol, atol=atol)
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str, rtol: float = 1e-9) -> None:
-    """The result is what the SQL of that name gives."""
-    assert_same_table(result.toArrow(), run_sql(definition(name), data_dir), rtol)
+def expected_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of a definition or shared part, as the starting point of a brute-force computation."""
+    return run_sql(f"WITH samples AS (FROM raw_samples) FROM ({definition(name)})", data_dir).to_pandas()
+
+
+def assert_rows(result: DataFrame, rows: list[tuple], rtol: float = 1e-9) -> None:
+    """The result holds just these rows, of which there must be some."""
+    actual = result.toArrow()
+    assert rows
+    expected = pa.Table.from_pylist([dict(zip(actual.column_names, row, strict=True)) for row in rows], actual.schema)
+    assert_same_table(actual, expected, rtol)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()

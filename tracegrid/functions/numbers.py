@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ EXACT_PLACES = 8
 
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
+# Columns are immutable, and making one takes several calls into the JVM.
+_named_column = cache(F.col)
+
 
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column's name wherever a column is expected."""
-    return F.col(value) if isinstance(value, str) else value
+    return _named_column(value) if isinstance(value, str) else value
 
 
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
@@ -92,14 +96,14 @@ def rounded_mean(units: ColumnOrName, count: ColumnOrName, places: ColumnOrName)
     return F.rint(F.try_divide(units, divisor)) / F.pow(10.0, places)
 
 
-def plain_digits(value: ColumnOrName) -> Column:
-    """Print a value without an exponent and with the fewest decimals, at least one: ``10.0``, ``0.0005``."""
-    # Adding zero turns -0.0 into 0.0.
-    value = as_column(value) + 0.0
-    # A cast is much faster than a format pattern, but switches to an exponent outside this range.
-    prints_plainly = F.abs(value).between(1e-3, 1e6)
-    patterned = F.call_function("format_number", value, F.lit("0.0" + "#" * 30))
-    return F.when(prints_plainly, value.cast("string")).otherwise(patterned)
+def plain_digits(values: ColumnOrName, missing: str) -> Column:
+    """Print an array with commas, without exponents and with the fewest decimals, at least one: ``10.0,0.0005``."""
+    values = as_column(values)
+    # A cast is several times faster than a format pattern. Of published values, it gives only 0.0001 to 0.0009 an
+    # exponent. If any other is left, the pattern takes over.
+    quick = F.regexp_replace(F.array_join(values.cast("array<string>"), ",", missing), r"(\d)\.0E-4\b", "0.000$1")
+    patterned = F.transform(values, lambda value: F.call_function("format_number", value, F.lit("0.0" + "#" * 30)))
+    return F.coalesce(F.regexp_substr(quick, F.lit(r"\A[^E]*+\z")), F.array_join(patterned, ",", missing))
 
 
 def sorted_quantile(values: ColumnOrName, share: float) -> Column:

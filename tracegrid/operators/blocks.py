@@ -41,12 +41,18 @@ def with_margins(rows: DataFrame, position: ColumnOrName, size: int, before: int
 
 
 def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: tuple[Combine, ColumnOrName]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    in_ranges: bool = False,
+    **totals: tuple[Combine, ColumnOrName],
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the same series; they are null on its first row.
 
     ``(F.max, "time")`` gives the previous time and ``(F.sum, F.lit(1))`` the number of earlier rows. The order must
-    agree with ``BLOCK``, and its first column must not be null. The input is read twice.
+    agree with ``BLOCK``, and its first column must not be null. The input is read twice. With ``in_ranges``, each
+    task gets consecutive blocks, as a writer of ordered files needs, at the price of sampling the input.
     """
 
     def over(window: WindowSpec) -> dict[str, Column]:
@@ -60,16 +66,17 @@ def with_earlier(
         .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
         .withColumns(over(Window.partitionBy(*keys).orderBy(BLOCK)))
     )
-    return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns(over(in_block(*keys).orderBy(*order)))
-        .where(F.col(order[0]).isNotNull())
-    )
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    if in_ranges:
+        both = both.repartitionByRange(*keys, BLOCK)
+    return both.withColumns(over(in_block(*keys).orderBy(*order))).where(F.col(order[0]).isNotNull())
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, in_ranges: bool = False
+) -> DataFrame:
     """Number each series' rows from 1, under the conditions of :func:`with_earlier`."""
-    counted = with_earlier(rows, keys, order, **{name: (F.sum, F.lit(1))})
+    counted = with_earlier(rows, keys, order, in_ranges=in_ranges, **{name: (F.sum, F.lit(1))})
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 

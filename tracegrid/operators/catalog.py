@@ -1,10 +1,11 @@
 """The catalog of variables: which ones a site has enabled at each stage, in what order and with what units."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracegrid.functions.numbers import as_column
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.variables import STANDARD, Analyzer
 
@@ -23,24 +24,38 @@ def _entries_needed(analyzer: Analyzer) -> dict[str, list[str]]:
     return needed
 
 
-def null_disabled(minutes: DataFrame, catalog: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
-    """Null the L0 columns that a site has not enabled, or whose raw inputs it has not enabled.
-
-    A disabled reading can only ever give a null mean, so the raw stage is applied here, to minutes, instead of to
-    every sample.
-    """
-    needed = _entries_needed(analyzer)
+def _null_unless_listed(rows: DataFrame, catalog: DataFrame, needed: Mapping[str, list[str]]) -> DataFrame:
     listed = F.collect_set(F.concat_ws(" ", "stage", "variable"))
     enabled = catalog.groupBy("site").agg(
         *((F.size(F.array_except(F.lit(keys), listed)) == 0).alias(f"has_{name}") for name, keys in needed.items())
     )
     return (
-        minutes.join(broadcast_if_small(enabled), "site", "left")
-        .withColumns({name: F.when(F.col(f"has_{name}"), F.col(name)) for name in needed})
-        .select(*minutes.columns)
+        rows.join(broadcast_if_small(enabled), "site", "left")
+        .withColumns({name: F.when(as_column(f"has_{name}"), as_column(name)) for name in needed})
+        .select(*rows.columns)
     )
 
 
+def null_disabled(minutes: DataFrame, catalog: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
+    """Null the L0 columns that a site has not enabled, or whose raw inputs it has not enabled.
+
+    A disabled reading can only ever give a null mean, so the raw stage is applied here, to minutes, instead of to
+    every sample.
+    """
+    return _null_unless_listed(minutes, catalog, _entries_needed(analyzer))
+
+
+def null_disabled_readings(samples: DataFrame, catalog: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Null each of these raw variables in the samples of the sites that have not enabled it."""
+    return _null_unless_listed(samples, catalog, {variable.lower(): [f"raw {variable}"] for variable in variables})
+
+
+def raw_variables(catalog: DataFrame) -> list[str]:
+    """The names of the readings that any site has enabled, sorted; they are to become columns, so they are few."""
+    names = catalog.where((F.col("stage") == "raw") & ~F.col("variable").isin(*TIME_FIELDS))
+    return names.agg(F.sort_array(F.collect_set("variable"))).first()[0]
+
+
 def layouts(catalog: DataFrame, stage: str, variables: Sequence[str]) -> DataFrame:
     """Per site, the ``names`` and ``units`` of those variables that it has enabled, in column order.
 

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for stored files is their size on disk."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a table for broadcasting if its size is known to be within the limit.
 
@@ -13,5 +18,4 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     partitions adaptive execution splits. Spark overestimates what an aggregate leaves of a large table, so
     materialize such summaries first; their size is then that of the written files.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if estimated_bytes(table) <= limit else table

@@ -12,16 +12,14 @@ from tracegrid.operators.merge import MONTH_KEY
 def modal_precision(series: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per site, month and column with values: the commonest number of decimal ``places``, the smallest on ties.
 
-    ``n`` counts the values and ``n_at_places`` those with just so many decimals. Rows are first counted by their
-    combination of decimals, of which there are few, and only those counts are unpivoted and shuffled.
+    ``n`` counts the values and ``n_at_places`` those with just so many decimals.
     """
-    combinations = series.groupBy(*MONTH_KEY, *(decimal_places(name).alias(name) for name in columns)).count()
+    # Unpivoting first leaves one copy of the counting expression; one per column is too much code for the JIT compiler.
     counts = (
-        combinations.unpivot([*MONTH_KEY, "count"], list(columns), "variable", "places")
-        .where(F.col("places").isNotNull())
-        .repartition(*MONTH_KEY)
-        .groupBy(*MONTH_KEY, "variable", "places")
-        .agg(F.sum("count").alias("values"))
+        series.unpivot(MONTH_KEY, list(columns), "variable", "value")
+        .dropna(subset="value")
+        .groupBy(*MONTH_KEY, "variable", decimal_places("value").alias("places"))
+        .agg(F.count("*").alias("values"))
     )
     return counts.groupBy(*MONTH_KEY, "variable").agg(
         F.min_by("places", F.struct(-F.col("values"), "places")).alias("places"),

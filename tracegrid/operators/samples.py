@@ -92,9 +92,12 @@ def site_intake(samples: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def number_in_month(samples: DataFrame) -> DataFrame:
-    """Add the local ``month``, and ``sample_no``, which counts a site's samples in it from 1 in time order."""
+    """Add the local ``month``, and ``sample_no``, which counts a site's samples in it from 1 in time order.
+
+    Each partition of the result holds a range of sites and times.
+    """
     blocked = samples.withColumns({"month": month_of("local_time"), BLOCK: tick("local_time", HOUR)})
-    return with_row_number(blocked, ["site", "month"], ["local_time"], "sample_no").drop(BLOCK)
+    return with_row_number(blocked, ["site", "month"], ["local_time"], "sample_no", in_ranges=True).drop(BLOCK)
 
 
 def files_by_arrival(samples: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from tracegrid.functions.clock import HOUR, tick
 from tracegrid.operators.blocks import BLOCK, with_earlier
 from tracegrid.operators.catalog import TIME_FIELDS
 from tracegrid.operators.samples import NO_TIME
-from tracegrid.sources.logs import OVERLONG, log_format, with_verdict
+from tracegrid.sources.logs import OVERLONG, header_of, log_format, with_verdict
 from tracegrid.sources.text import with_header
+from tracegrid.storage import materialize
 from tracegrid.variables import GASES_ONLY
 
 
@@ -44,8 +45,8 @@ def header_changes(logs: DataFrame) -> DataFrame:
     def only_in(header: str, other: str) -> Column:
         return F.array_join(F.sort_array(F.array_except(header, other)), " ")
 
-    headers = with_header(logs, log_format()).where(F.col("header_no").isNotNull())
-    headers = headers.select("site", "path", "arrived_at", "header", tick("arrived_at", HOUR).alias(BLOCK))
+    headers = materialize(logs.select("site", "path", "arrived_at", header_of("content").alias("header")), "headers")
+    headers = headers.where(F.size("header") > 0).withColumn(BLOCK, tick("arrived_at", HOUR))
     return (
         with_earlier(
             headers, ["site"], ["arrived_at", "path"], previous=(F.max, F.struct("arrived_at", "path", "header"))

@@ -1,10 +1,12 @@
 """Checks of the stored 1-minute series: outages, completeness, spikes, frozen values, and a sample to inspect."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import DAY, MINUTE, MINUTES_PER_DAY, month_of, month_start, tick, tick_start
-from tracegrid.functions.numbers import sorted_quantile
+from tracegrid.functions.clock import MINUTE, MINUTES_PER_DAY, month_of, month_start, tick, tick_start
 from tracegrid.operators.blocks import BLOCK, OWN, in_block, runs, with_margins
 from tracegrid.operators.fill import inner_gaps
 from tracegrid.operators.merge import MONTH_KEY, with_month
@@ -14,6 +16,8 @@ from tracegrid.variables import GASES
 # The standard deviation of normal noise, in units of its median absolute deviation.
 MAD_TO_SD = 1.4826
 
+_SPIKE_BLOCK_MINUTES = 7 * MINUTES_PER_DAY
+
 
 def outages(series: DataFrame, min_minutes: int = 5) -> DataFrame:
     """The stretches of at least ``min_minutes`` without a value of a gas, between two minutes that have one."""
@@ -40,38 +44,56 @@ def completeness(series: DataFrame) -> DataFrame:
     return totals.select(*scope_columns(), "expected", *counts, share.alias("complete_share"))
 
 
+def _medians(windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The median of each row's values. Sorting puts the NaNs of missing minutes last."""
+    ordered, rows = np.sort(windows, axis=1), np.arange(len(windows))
+    return (ordered[rows, (counts - 1) // 2] + ordered[rows, counts // 2]) / 2
+
+
 def spikes(series: DataFrame, reach: int = 15, min_values: int = 15, deviations: float = 5) -> DataFrame:
     """A Hampel filter: the values that lie far from the median of the ``reach`` minutes on either side.
 
-    The distance is measured in median absolute deviations, ``mad``, which the spike itself hardly changes.
+    The distance is measured in median absolute deviations, ``mad``, which the spike itself hardly changes. Spark has
+    no sliding median and would rebuild every window as a list, so each block's windows are sorted as one matrix.
     """
-    minutes = series.withColumn("minute", tick("local_time", MINUTE))
-    around = in_block("site").orderBy("minute").rangeBetween(-reach, reach)
-    windows = with_margins(minutes, "minute", MINUTES_PER_DAY, reach, reach).withColumns(
-        {gas.name: F.collect_list(gas.avg).over(around) for gas in GASES}
-    )
-    values = select_per_gas(
-        windows.where(OWN), ["site", "local_time"], lambda gas: {"value": gas.avg, "window": F.sort_array(gas.name)}
-    )
 
-    median, limit = F.col("window_median"), deviations * MAD_TO_SD
-    distance = F.abs(F.col("value") - median)
-    # The nearer quartile is never further from the median than mad is, which rules out most values cheaply.
-    quarter = (F.size("window") / 4).cast("int")
-    least_mad = F.least(median - F.get("window", quarter), F.get("window", F.size("window") - 1 - quarter) - median)
-    return (
-        values.withColumn("window_median", sorted_quantile("window", 0.5))
-        .where((F.size("window") >= min_values) & (distance > limit * least_mad))
-        .withColumn("distances", F.sort_array(F.transform("window", lambda value: F.abs(value - median))))
-        .withColumn("mad", sorted_quantile("distances", 0.5))
-        .where((F.col("mad") > 0) & (distance > limit * F.col("mad")))
-        .select("site", "gas", "local_time", "value", "window_median", "mad")
-    )
+    def filter_block(key: tuple, block: pa.Table) -> pa.Table:
+        first = key[0].as_py() * _SPIKE_BLOCK_MINUTES
+        found = []
+        for gas in GASES:
+            timeline = np.full(_SPIKE_BLOCK_MINUTES + 2 * reach, np.nan)
+            timeline[block["minute"].to_numpy() - first + reach] = block[gas.avg].to_numpy()
+            windows = sliding_window_view(timeline, 2 * reach + 1)
+            places = np.flatnonzero(~np.isnan(windows[:, reach]))
+            windows = windows[places]
+            counts = np.count_nonzero(~np.isnan(windows), axis=1)
+            median = _medians(windows, counts)
+            distances = np.abs(windows - median[:, None])
+            mad = _medians(distances, counts)
+            is_spike = (counts >= min_values) & (mad > 0) & (distances[:, reach] > deviations * MAD_TO_SD * mad)
+            figures = {"minute": first + places, "value": windows[:, reach], "window_median": median, "mad": mad}
+            labels = {"site": pa.repeat(key[1], len(places)), "gas": pa.repeat(gas.name, len(places))}
+            found.append(pa.table(labels | figures).filter(is_spike))
+        return pa.concat_tables(found)
+
+    minutes = series.select("site", tick("local_time", MINUTE).alias("minute"), *(gas.avg for gas in GASES))
+    blocks = with_margins(minutes, "minute", _SPIKE_BLOCK_MINUTES, reach, reach).groupBy(BLOCK, "site")
+    schema = "site string, gas string, minute bigint, value double, window_median double, mad double"
+    flagged = blocks.applyInArrow(filter_block, schema).withColumn("minute", tick_start("minute", MINUTE))
+    return flagged.withColumnRenamed("minute", "local_time")
 
 
 def stuck_runs(series: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """The runs of at least ``min_minutes`` consecutive minutes in which a gas has exactly the same value."""
-    values = gas_values(series).withColumn(BLOCK, tick("local_time", DAY))
+    """The runs of at least ``min_minutes``, and at least two, consecutive minutes with exactly the same value."""
+    order = in_block("site").orderBy("local_time")
+
+    def if_repeated(name: str) -> Column:
+        return F.when(F.col(name).isin(F.lag(name).over(order), F.lead(name).over(order)), F.col(name))
+
+    # Few values equal a neighbour, and only those can be part of a run.
+    blocks = with_margins(series, tick("local_time", MINUTE), MINUTES_PER_DAY, before=1, after=1)
+    repeats = blocks.withColumns({gas.avg: if_repeated(gas.avg) for gas in GASES}).where(OWN)
+    values = select_per_gas(repeats, [BLOCK, "site", "local_time"], lambda gas: {"value": gas.avg}).dropna()
     steady = runs(values, ["site", "gas"], "local_time", MINUTE, {"minutes": (F.sum, F.lit(1))}, same=["value"])
     frozen = steady.where(F.col("minutes") >= min_minutes)
     return frozen.select("site", "gas", "start_time", "end_time", "minutes", "value")

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegrid.operators.catalog import reported_variables
+from tracegrid.operators.catalog import null_disabled_readings, raw_variables, reported_variables
 from tracegrid.operators.merge import with_month
 from tracegrid.operators.rollup import bucket_means
 from tracegrid.plans.ingest import Landing, import_published, report_published
+from tracegrid.quality.archive import compare_exports
 from tracegrid.queries.trial import Trial
-from tracegrid.sources.logs import log_format, long_fields
-from tracegrid.sources.published import first_months
+from tracegrid.sources.logs import header_of, log_format, long_fields, wide_readings
+from tracegrid.sources.published import first_months, parse_minutes, read_records, read_series_lines
 from tracegrid.sources.tables import Dataset
-from tracegrid.sources.text import FileSelection, read_lines, with_header
+from tracegrid.sources.text import FileSelection, read_lines
 from tracegrid.storage import materialize
 
 
@@ -40,7 +41,21 @@ def scan_log_fields(spark: SparkSession, data_dir: str, skip_lines: tuple[int, .
 def site_variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's raw variables that are both enabled and present in its logs, in column order and with units."""
     data = Dataset(spark, data_dir)
-    return reported_variables(with_header(data["raw_logs"], log_format()), data["site_variables"])
+    return reported_variables(data["raw_logs"].withColumn("header", header_of("content")), data["site_variables"])
+
+
+def project_site_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All logs as one table with a column for every raw variable of the catalog, null where a site has it disabled."""
+    trial = Trial(spark, data_dir)
+    catalog = trial["site_variables"]
+    variables = raw_variables(catalog)
+    readings = wide_readings(read_lines(spark, trial.log_tree(), log_format()), variables)
+    return null_disabled_readings(readings, catalog, variables)
+
+
+def import_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger entries from the text records of progress that lie among the published files."""
+    return read_records(spark, Trial(spark, data_dir).published_tree())
 
 
 def import_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +83,15 @@ def l0_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exporter.read_back().drop("folder")
 
 
+def l0_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored L0 series, parse the files again, and report per month whether anything was lost or changed."""
+    trial = Trial(spark, data_dir)
+    series, exporter = trial["l0_minutes"], trial.exporter()
+    exporter.write_l0(with_month(series))
+    exported = materialize(parse_minutes(read_series_lines(spark, exporter.folder)), "exported-minutes")
+    return compare_exports(series, exported, trial["site_variables"])
+
+
 def l1_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the L1 means in one folder per resolution, with reports, and return the series' lines as read back."""
     trial = Trial(spark, data_dir)

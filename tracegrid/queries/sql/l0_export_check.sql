@@ -1,0 +1,5 @@
+-- A fresh export must be complete and exact.
+SELECT site, month, count(*) AS minutes, 0::BIGINT AS not_exported, 0::BIGINT AS not_stored, 0::BIGINT AS changed,
+    true AS in_step
+FROM (${stored_minutes})
+GROUP BY site, month

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.functions.numbers import ColumnOrName, plain_digits
-from tracegrid.functions.paths import location_of_name, name_at
+from tracegrid.functions.paths import location_of_name
 from tracegrid.operators.catalog import layouts
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.merge import MONTH_KEY, round_values
@@ -53,11 +53,11 @@ class Form:
 
     Attributes:
         file_key: The columns that identify a file; ``site`` is among them.
-        order: The column by which its lines are sorted.
+        order: The time or date that starts each line, and by which lines are sorted.
         location: Where the file lies in the tree.
         label: What the banner calls the data.
         headings: The lines between banner and data.
-        line: A row's line.
+        cells: The text that follows that column in a line, if any.
     """
 
     file_key: Sequence[str]
@@ -65,7 +65,7 @@ class Form:
     location: Column
     label: str
     headings: Sequence[Column]
-    line: Column
+    cells: Column
 
 
 @dataclass(frozen=True)
@@ -99,11 +99,12 @@ class Letterhead:
             if per_site is not None:
                 rows = rows.join(broadcast_if_small(per_site), "site", "left")
         head = F.concat_ws("\n", *map(printable, [*self._banner(form.label), *form.headings]))
+        line = F.concat_ws(",", F.col(form.order).cast("string"), form.cells)
         pieces = rows.select(
             *form.file_key,
             form.order,
             F.when(F.col("opens"), form.location).alias("location"),
-            F.concat_ws("\n", F.when(F.col("opens"), head), form.line, F.lit("")).alias("text"),
+            F.concat_ws("\n", F.when(F.col("opens"), head), line, F.lit("")).alias("text"),
         )
         # Spark drops this second shuffle and sort unless a join was too large to broadcast.
         write_text(in_file_order(pieces, form.file_key, form.order), folder)
@@ -117,19 +118,17 @@ class Letterhead:
             order="day",
             location=report_name("series"),
             label=REPORT_LABEL,
-            headings=[F.concat_ws(",", F.lit(TIME), "cells.variable")],
-            line=F.concat_ws(",", F.col("day").cast("string"), F.col("cells.missing").cast("array<string>")),
+            headings=[F.concat_ws(",", F.lit(TIME), "counts.variable")],
+            cells=F.col("counts.missing").cast("array<string>"),
         )
-        self.write(days.agg(F.sort_array(F.collect_list(cell)).alias("cells")), form, folder)
+        self.write(days.agg(F.sort_array(F.collect_list(cell)).alias("counts")), form, folder)
 
 
-def _picked_line(time: str, cells: Sequence[Column]) -> Column:
-    """The time and those of the cells that the site's ``slots`` name, in that order."""
-
-    def cell_in(slot: Column) -> Column:
-        return F.elt(slot + 1, *cells)
-
-    return F.concat_ws(",", F.col(time).cast("string"), F.transform("slots", cell_in))
+def _picked(columns: Sequence[str]) -> Column:
+    """An array of those columns that the site's ``slots`` name, in that order; null for a site without any."""
+    values = F.array(*columns)
+    # Adding zero turns -0.0 into 0.0.
+    return F.transform("slots", lambda slot: F.get(values, slot) + 0)
 
 
 @dataclass(frozen=True)
@@ -174,9 +173,8 @@ class Exporter:
     def read_back(self) -> DataFrame:
         """Every line of the exported series files: ``site, folder, file_name, line_no, line``."""
         files = read_files(self.catalog.sparkSession, self.folder, lambda location: location.endswith(".dat"))
-        folder = F.split_part("location", F.lit("/"), F.lit(-2))
-        named = files.withColumns({"folder": folder, "name": name_at("location")})
-        lines = named.select("site", "folder", "name", F.posexplode(lines_of("content")))
+        files = files.withColumn("folder", F.split_part("location", F.lit("/"), F.lit(-2)))
+        lines = files.select("site", "folder", "file_name", F.posexplode(lines_of("content")))
         return lines.withColumn("pos", F.col("pos").cast("long")).toDF("site", "folder", "file_name", "line_no", "line")
 
     def _variables(self, level: str) -> list[str]:
@@ -184,14 +182,13 @@ class Exporter:
 
     def _write_series(self, series: DataFrame, file_key: Sequence[str], level: str, folders: Column) -> None:
         variables = self._variables(level)
-        cells = [F.coalesce(plain_digits(variable.lower()), F.lit(MISSING_TEXT)) for variable in variables]
         form = Form(
             file_key=file_key,
             order="local_time",
             location=location_of_name("site", folders, series_name(level, self.topic)),
             label=SERIES_LABEL,
             headings=[F.concat_ws(",", F.lit(TIME), "names"), F.concat_ws(",", F.lit(TIME_UNIT), "units")],
-            line=_picked_line("local_time", cells),
+            cells=plain_digits(_picked([variable.lower() for variable in variables]), MISSING_TEXT),
         )
         self.letterhead.write(series, form, self.folder, layouts(self.catalog, level, variables))
 
@@ -205,7 +202,7 @@ class Exporter:
             location=location_of_name("site", folders, report_name(series_name(level, self.topic))),
             label=REPORT_LABEL,
             headings=[F.concat_ws(",", F.lit(TIME), "names")],
-            line=_picked_line("day", [F.col(name).cast("string") for name in columns]),
+            cells=_picked(columns).cast("array<string>"),
         )
         layout = layouts(self.catalog, level, variables)
         self.letterhead.write(missing_per_day(series, columns), form, self.folder, layout)

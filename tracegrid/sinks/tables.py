@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,25 +40,37 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table was never written."""
-        schema = StructType.fromDDL(self.schema)
-        if not Location(self.spark, self.path).exists():
-            return self.spark.range(0).to(schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self._scan([self.path] if Location(self.spark, self.path).exists() else [])
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that occur in ``wanted``, by the partition columns that it has."""
-        keys = [name for name in self.partitions if name in wanted.columns]
-        distinct, label = wanted.select(*keys).distinct(), F.concat_ws("/", *keys)
-        labels = distinct.select(label).take(MAX_NAMED_PARTITIONS + 1)
-        if len(labels) > MAX_NAMED_PARTITIONS:
-            return self.read().join(distinct, keys, "left_semi")
-        return self.read().where(label.isin([row[0] for row in labels]))
+        """The stored rows of the partitions that occur in ``wanted``.
+
+        Other partitions are not opened, and other top-level folders not even listed.
+        """
+        distinct, label = wanted.select(*self.partitions).distinct(), F.concat_ws("/", *self.partitions)
+        named = distinct.select(F.col(self.partitions[0]).cast("string"), label).take(MAX_NAMED_PARTITIONS + 1)
+        if len(named) > MAX_NAMED_PARTITIONS:
+            return self.read().join(distinct, list(self.partitions), "left_semi").select(*self._fields.names)
+        tops = {f"{self.partitions[0]}={top}" for top, _ in named}
+        folders = [name for name in Location(self.spark, self.path).children() if unquote(name) in tops]
+        # The closing brace is the one character of path patterns that Spark leaves as it is in folder names.
+        rows = self._scan([f"{self.path}/" + name.replace("}", r"\}") for name in folders])
+        return rows.where(label.isin([text for _, text in named]))
+
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).to(self._fields).limit(0)
+        return self.spark.read.schema(self._fields).option("basePath", self.path).parquet(*folders).to(self._fields)
 
     def replace(self, rows: DataFrame) -> None:
         """Rewrite the partitions that the rows fall in and leave all others. Repeating it changes nothing."""
         (
             rows.repartition(shuffle_partitions(self.spark), *(self.spread or self.partitions))
-            .select(*StructType.fromDDL(self.schema).names)
+            .select(*self._fields.names)
             .sortWithinPartitions(*self.partitions, *self.order)
             .write.partitionBy(*self.partitions)
             .option("partitionOverwriteMode", "dynamic")

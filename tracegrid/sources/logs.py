@@ -9,6 +9,7 @@ from tracegrid.functions.clock import parse_time
 from tracegrid.functions.numbers import MISSING_CODES, measured, parse_decimal
 from tracegrid.operators.samples import NO_TIME
 from tracegrid.sources.text import LineFormat
+from tracegrid.storage import materialize
 from tracegrid.variables import STANDARD, Analyzer
 
 OVERLONG = "more fields than the header"
@@ -24,11 +25,16 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
+def header_of(content: str) -> Column:
+    """The header of a whole log, found without splitting the rest; empty if no line has fields."""
+    return split_fields(F.regexp_extract(content, f"[^{_SEPARATORS}\n][^\n]*", 0))
+
+
 def log_format(skip_lines: Sequence[int] = ()) -> LineFormat:
     """Logs without their blank lines and the listed line numbers."""
 
     def counts(line: Column, line_no: Column) -> Column:
-        has_fields = F.btrim(line, F.lit(_SEPARATORS)) != ""
+        has_fields = line.rlike(f"[^{_SEPARATORS}]")
         return has_fields & ~line_no.isin(*skip_lines) if skip_lines else has_fields
 
     return LineFormat(counts, split_fields)
@@ -71,6 +77,12 @@ def parse_samples(lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
     return samples.select("site", "source_file", "line_no", "utc_time", "species", *analyzer.readings, "reason")
 
 
+def wide_readings(lines: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The accepted lines of logs with any layouts as one table, with a double column for each variable."""
+    analyzer = Analyzer(gases=(), auxiliaries=tuple(variable for variable in variables if variable != "species"))
+    return materialize(parse_samples(lines, analyzer), "readings").where(F.col("reason").isNull()).drop("reason")
+
+
 def long_fields(lines: DataFrame) -> DataFrame:
     """One row per line and header name with the field's text, so that variables nobody declared survive.
 

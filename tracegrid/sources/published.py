@@ -49,9 +49,10 @@ def read_series_lines(spark: SparkSession, folder: str, level: str = "L0") -> Da
 
 
 def parse_minutes(lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
-    """Type the lines of series files. Repeated times stay, and so do lines without a time."""
+    """Type the lines of series files. Repeated times stay; so do lines without a time, with their ``rejected`` text."""
+    rejected = F.when(F.col("local_time").isNull(), F.col("line")).alias("rejected")
     typed = with_numbers(lines, analyzer.l0_variables, MISSING_CODES)
-    return typed.select("site", name_at("location").alias("file_name"), "line_no", "local_time", *analyzer.l0_columns)
+    return typed.select("site", "file_name", "line_no", "local_time", *analyzer.l0_columns, rejected)
 
 
 def values_per_day(lines: DataFrame, omit: Sequence[str]) -> DataFrame:
@@ -77,6 +78,22 @@ def values_per_day(lines: DataFrame, omit: Sequence[str]) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger entries from the sites' text records of progress, ``<site>_record.txt`` and ``<site>_record_L1.txt``.
+
+    A record has a title and then one time per line. Other lines are ignored, and all entries get the ``run_id`` 0.
+    """
+    every_line = LineFormat(counts=lambda _, line_no: line_no >= 0, split=SERIES_FORMAT.split)
+    lines = read_lines(spark, folder, every_line, lambda location: location.rlike(r"_record(_L1)?\.txt\z"))
+    entries = lines.select(
+        "site",
+        F.when(F.col("location").endswith("_L1.txt"), "L1").otherwise("L0").alias("level"),
+        parse_time(F.rtrim("line", F.lit("\r")), fractions=True).alias("last_time"),
+        F.lit(0).cast("long").alias("run_id"),
+    )
+    return entries.dropna(subset="last_time")
+
+
 def first_months(files: DataFrame, level: str = "L0") -> DataFrame:
     """Each site's oldest published month and its number of monthly files, from ``file_name`` alone."""
     name = F.col("file_name")

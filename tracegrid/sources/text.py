@@ -1,8 +1,8 @@
 """Reading folder trees of Latin-1 text files in which every file has a header of its own.
 
 Spark's CSV source can neither align differing headers by name nor tell a line's number. These readers return a row per
-data line: the file's ``site``, ``path`` and ``location`` in the tree, its ``header`` as an array of names, ``line_no``
-from 0, and the ``line``.
+data line: the file's ``location`` in the tree, its ``site``, ``path`` and ``file_name``, its ``header`` as an array of
+names, ``line_no`` from 0, and the ``line``.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegrid.functions.paths import location_in, path_at, site_at
+from tracegrid.functions.paths import location_in, name_at, path_at, site_at
 from tracegrid.operators.blocks import BLOCK, with_earlier
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.storage import Location, materialize
@@ -79,7 +79,7 @@ class LineFormat:
 
 def lines_of(content: str) -> Column:
     """The lines of a text. A final line feed ends the last line; it does not start another."""
-    return F.split(F.substring(content, 1, F.length(content) - F.col(content).endswith("\n").cast("int")), "\n")
+    return F.regexp_extract_all(content, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
 
 
 def with_header(files: DataFrame, layout: LineFormat) -> DataFrame:
@@ -104,8 +104,8 @@ def _selected(source: DataFrame, folder: str, selection: FileCondition, *columns
     """Name a source's files. The condition is on file metadata only, so other files are never opened."""
     root = urlsplit(Location(source.sparkSession, folder).uri()).path
     location = location_in("_metadata.file_path", root.rstrip("/").count("/"))
-    names = site_at(location).alias("site"), path_at(location).alias("path"), location.alias("location")
-    return source.where(selection(location)).select(*names, *columns)
+    files = source.where(selection(location)).select(location.alias("location"), *columns)
+    return files.withColumns({"site": site_at("location"), "path": path_at("location"), "file_name": name_at("location")})
 
 
 def _whole_files(source: DataFrame, folder: str, selection: FileCondition) -> DataFrame:
@@ -123,7 +123,7 @@ def _split_lines(source: DataFrame, folder: str, selection: FileCondition, layou
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
     )
     numbered = with_earlier(lines, ["location"], ["read_order"], line_no=(F.sum, F.lit(1)))
-    numbered = numbered.select("site", "path", "location", F.zeroifnull("line_no").alias("line_no"), "line")
+    numbered = numbered.withColumn("line_no", F.zeroifnull("line_no")).drop(BLOCK, "read_order")
     counted = materialize(numbered.where(layout.counts(F.col("line"), F.col("line_no"))), "lines")
     headers = counted.groupBy("location").agg(
         F.min("line_no").alias("header_no"), layout.split(F.min_by("line", "line_no")).alias("header")

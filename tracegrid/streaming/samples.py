@@ -26,7 +26,7 @@ class LiveSamples(LiveTable):
     @property
     def table(self) -> Table:
         schema = f"{_SAMPLE_KEY}, species int, {doubles(STANDARD.readings)}, day date"
-        return Table(self.spark, f"{self.folder}/table", schema, ["site", "day"], ["utc_time"])
+        return Table(self.spark, f"{self.folder}/table", schema, ["day", "site"], ["utc_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = (measured(name).alias(name) for name in STANDARD.readings)
@@ -59,7 +59,7 @@ class LiveMinutes(LiveTable):
     def samples(self) -> Table:
         """The kept samples, split by local day so that no minute lies in two partitions."""
         schema = f"{_SAMPLE_KEY}, {doubles(GASES_ONLY.readings)}, height double, local_time timestamp_ntz, day date"
-        return Table(self.spark, f"{self.folder}/samples", schema, ["site", "day"], ["utc_time"])
+        return Table(self.spark, f"{self.folder}/samples", schema, ["day", "site"], ["utc_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         masked = mask_readings(timed(stream)).select("site", "utc_time", *READ_ORDER, *GASES_ONLY.readings)
