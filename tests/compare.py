@@ -22,7 +22,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _in_order(table: pa.Table) -> pd.DataFrame:
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    flat = (field for field in table.schema if not pa.types.is_nested(field.type))
+    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()
 
 

@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

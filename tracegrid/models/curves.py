@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.analysis.summaries import hour_start, hourly_means
-from tracegrid.functions.clock import DAY, day_of, tick_start
+from tracegrid.functions.clock import DAY, HOUR, day_of, tick_start
 from tracegrid.functions.numbers import count_small_values, quotient
 from tracegrid.models.regression import effect, harmonics, least_squares
 from tracegrid.operators.blocks import OWN, in_block, with_margins
@@ -22,10 +22,14 @@ def fit_daily_cycles(series: DataFrame, folder: str, min_hours_of_day: int = 12)
     """Fit a trend and two daily harmonics to hourly means; the fits go to ``<folder>/coefficients``."""
     hour_of_day = F.col("hour") % 24
     waves = harmonics(hour_of_day / 24, 2)
-    terms = ["hour", *waves]
-    points = materialize(hourly_means(series), "hourly-means").withColumns(waves)
-    fits = least_squares(points, _SERIES, terms, "mean", count_small_values(hour_of_day).alias("hours_of_day"))
-    stored = save(fits.where(F.col("hours_of_day") >= min_hours_of_day), f"{folder}/coefficients")
+    terms = ["elapsed_hours", *waves]
+    hours = materialize(hourly_means(series), "hourly-means")
+    covered = hours.groupBy(*_SERIES).agg(F.min("hour").alias("first"), count_small_values(hour_of_day).alias("seen"))
+    # Counting from a series' own start keeps the digits that the large hour ticks would use up.
+    points = hours.join(broadcast_if_small(covered.where(F.col("seen") >= min_hours_of_day)), _SERIES).withColumns(
+        {"elapsed_hours": F.col("hour") - F.col("first"), "first_hour": tick_start("first", HOUR), **waves}
+    )
+    stored = save(least_squares(points, [*_SERIES, "first_hour"], terms, "mean"), f"{folder}/coefficients")
     return points.join(broadcast_if_small(stored), _SERIES).select(
         *_SERIES, hour_start(), F.col("mean").alias("observed"), (F.col("level") + effect(terms)).alias("fitted")
     )

@@ -33,11 +33,11 @@ def _solve(n: int, upper: np.ndarray, size: int, ridge: float) -> tuple[np.ndarr
 
 
 def least_squares(
-    points: DataFrame, keys: Sequence[str], terms: Sequence[str], target: str, *extra: Column, ridge: float = 0
+    points: DataFrame, keys: Sequence[str], terms: Sequence[str], target: str, ridge: float = 0
 ) -> DataFrame:
     """Fit the target to a constant and the terms, none of them null, in each group. Constant terms get slope 0.
 
-    Returns the keys, any ``extra`` aggregates, the number of points ``n``, the target's mean ``level``, the terms'
+    Returns the keys, the names of the ``terms``, the number of points ``n``, the target's mean ``level``, the terms'
     means as ``centres``, their ``slopes``, and the slopes' ``covariance`` matrix row by row. ``ridge`` shrinks the
     slopes as would so many points on which the terms have no effect.
     """
@@ -50,7 +50,7 @@ def least_squares(
 
     covariances = (F.covar_pop(a, b) for a, b in combinations_with_replacement([*terms, target], 2))
     groups = points.groupBy(*keys).agg(
-        *extra,
+        F.lit(list(terms)).alias("terms"),
         F.count("*").alias("n"),
         F.avg(target).alias("level"),
         F.array(*map(F.avg, terms)).alias("centres"),
