@@ -22,8 +22,16 @@ SITES = [
 UNREGISTERED = ("ghost", None, 0.0, datetime(2024, 3, 1, 5, 55))
 
 _HEADER = ["DATE", "TIME", *STANDARD.log_variables]
-_BAD_NUMBERS = ["NAN", "null", "N/A", "INF", "#ERR", "-9999", "-9.999E+03", "-99999.0", "1d", "0x10", "1e999", "1,5", "4\x85"]
-_BAD_TIMES = ["2024-02-30 00:00:00", "2024-03-01 24:00:00", "2024-03-01 00:00:60", "2024-3-1 0:0:0", "0000-01-01 00:00:00"]
+_SHUFFLED_HEADER = [*_HEADER[::-1], "CO", "Cell_°C"]
+_MISSING = ["NAN", "null", "N/A", "INF", "#ERR", "-9999", "-9.999E+03", "-99999.0"]
+_BAD_NUMBERS = [*_MISSING, "1d", "0x10", "1e999", "1,5", "4\x85"]
+_BAD_TIMES = [
+    "2024-02-30 00:00:00",
+    "2024-03-01 24:00:00",
+    "2024-03-01 00:00:60",
+    "2024-3-1 0:0:0",
+    "0000-01-01 00:00:00",
+]
 
 
 def _samples(chance: random.Random, start: datetime, seconds: int) -> Iterator[tuple]:
@@ -54,7 +62,8 @@ def _raw_samples(chance: random.Random) -> list[tuple]:
         for name, delay, seconds, days in files:
             arrived = datetime(2024, 4, 2) + timedelta(days=days, minutes=chance.randrange(100))
             for line_no, (time, *values) in enumerate(_samples(chance, start + timedelta(minutes=delay), seconds)):
-                row = (site, f"{site}/{name}.dat", line_no * 111, None if line_no % 97 == 96 else time, *values, arrived)
+                readable = None if line_no % 97 == 96 else time
+                row = (site, f"{site}/{name}.dat", line_no * 111, readable, *values, arrived)
                 rows += [row] * chance.choice([1] * 20 + [3])
     rows += [rows[0]] * 2000
     rows.append(("timeless", "timeless.dat", 1, None, 1, 0.1, None, None, None, None, datetime(2024, 4, 2)))
@@ -79,7 +88,7 @@ def _raw_logs(chance: random.Random) -> list[tuple]:
         start = local_start - timedelta(hours=offset)
         layouts = [
             (f"{site}/raw/{start:%Y%m}-a.dat", 0, _HEADER, " ", "\n"),
-            (f"{site}/raw/a b/_{start:%Y%m} 10:30 [1]{{x}}%20.dat", 3, [*_HEADER[::-1], "CO", "Cell_°C"], " \t ", "\r\n"),
+            (f"{site}/raw/a b/_{start:%Y%m} 10:30 [1]{{x}}%20.dat", 3, _SHUFFLED_HEADER, " \t ", "\r\n"),
             (f"elsewhere/.{number}/../{start:%Y%m}.dat.gz", 7, _HEADER[:-3], "\t", "\n"),
             (f"{site}/raw/BackUp/{start:%Y%m}-c.dat", 9, _HEADER, "  ", "\n"),
         ]
@@ -156,8 +165,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
     """The rows of every table, in no particular order."""
     chance = random.Random(7)
     minutes = _l0_minutes(chance)
-    stages = {"raw": [*STANDARD.log_variables, "Cell_°C", "N2O"], "L0": STANDARD.l0_variables, "L1": STANDARD.l0_variables}
-    disabled = {("007", "raw", "CH4_dry"), ("007", "L0", "CO_SD"), ("Año nuevo+1", "raw", "species"), ("007", "L1", "Height")}
+    raw = [*STANDARD.log_variables, "Cell_°C", "N2O"]
+    stages = {"raw": raw, "L0": STANDARD.l0_variables, "L1": STANDARD.l0_variables}
+    disabled = {
+        ("007", "raw", "CH4_dry"),
+        ("007", "L0", "CO_SD"),
+        ("007", "L1", "Height"),
+        ("Año nuevo+1", "raw", "species"),
+    }
     tables = {
         "raw_logs": _raw_logs(chance),
         "raw_samples": _raw_samples(chance),
@@ -194,7 +209,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
             for variable in variables
             if (site, stage, variable) not in disabled
         ],
-        "thresholds": [(5, "CO_Avg", 5), (10, "CO2_Avg", 8), (30, "Height", None), (60, "CO2_Avg", 55), (60, "CO_SD", 61)],
+        "thresholds": [
+            (5, "CO_Avg", 5),
+            (10, "CO2_Avg", 8),
+            (30, "Height", None),
+            (60, "CO2_Avg", 55),
+            (60, "CO_SD", 61),
+        ],
     }
     for rows in tables.values():
         chance.shuffle(rows)

@@ -14,7 +14,8 @@ block_sizes = st.integers(1, 30)
 
 
 def blocked(series: dict[int, int], size: int) -> DataFrame:
-    rows = [(key, second + 100, at(seconds=second), value, second // size) for key in "ab" for second, value in series.items()]
+    points = [(second + 100, at(seconds=second), value, second // size) for second, value in series.items()]
+    rows = [(key, *point) for key in "ab" for point in points]
     return table(f"key string, position int, time timestamp_ntz, value int, {BLOCK} int", rows)
 
 
@@ -35,7 +36,7 @@ def test_earlier_rows_are_seen_across_any_number_of_blocks(series: dict[int, int
 def test_margins_complete_every_window(series: dict[int, int], size: int, before: int, after: int):
     count = F.count("*").over(in_block("key").orderBy("position").rangeBetween(-before, after))
     rows = with_margins(blocked(series, size), "position", size, before, after).withColumn("count", count).where(OWN)
-    expected = [(at(seconds=own), sum(own - before <= other <= own + after for other in series)) for own in sorted(series)]
+    expected = [(at(seconds=own), sum(-before <= other - own <= after for other in series)) for own in sorted(series)]
     assert values(rows.where("key = 'a'"), "time", "count") == expected
 
 

@@ -46,8 +46,10 @@ def test_runs_carry_on_from_an_adopted_archive(config: str, tmp_path: Path, caps
     old = [*"012345", "Time,CO2_Avg", "units", "2019-08-01 00:00:00,400.0", "2019-08-01 00:01:00,402.0"]
     write_file(tmp_path, "archive/s0/L0/2019-08-S0_L0_gei.dat", "\r\n".join(old))
     write_file(tmp_path, "archive/s0/L0/s0_record.txt", "Last upload\r\n2019-08-01 00:01:00\r\n")
-    write_log(tmp_path, "logs/s0/201908.dat", [row for step in range(3) for row in co2_minute(at(step, hours=6), 406.0)])
-    run = ["--store", f"{tmp_path}/store", "--config", config, "--exports", f"{tmp_path}/archive", "--network-name", "Net"]
+    samples = [row for step in range(3) for row in co2_minute(at(step, hours=6), 406.0)]
+    write_log(tmp_path, "logs/s0/201908.dat", samples)
+    run = ["--store", f"{tmp_path}/store", "--config", config]
+    run += ["--exports", f"{tmp_path}/archive", "--network-name", "Net"]
 
     def exported(path: str) -> list[str]:
         return (tmp_path / "archive/s0" / path).read_text().splitlines()

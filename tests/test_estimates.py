@@ -59,7 +59,8 @@ def test_coverage_estimates_are_within_five_percent(spark: SparkSession, data_di
     assert len(result) == len(samples.groupby(["site", "month"])) + samples["site"].nunique() + 1
     for row in result:
         assert row.scope == ("network" if row.site == "*" else "site" if row.month == "*" else "site_month")
-        own = samples[((row.site == "*") | (samples["site"] == row.site)) & ((row.month == "*") | (samples["month"] == row.month))]
+        own = samples if row.site == "*" else samples[samples["site"] == row.site]
+        own = own if row.month == "*" else own[own["month"] == row.month]
         assert row.sample_rows == len(own)
         for estimate, unit in ((row.readings, "utc_time"), (row.minutes, "minute")):
             exact = len(own.drop_duplicates(["site", unit]))

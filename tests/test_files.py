@@ -33,7 +33,12 @@ DATE        TIME          species  CO     CO2_dry  CH4_dry
 2019-13-01  06:00:05.000  3        0.14   412.0    1.92
 """
 
-BANNER = "Example Observatory Network\nPeña Alta (s0), Example State\nLat 19.10 N, Lon 98.60 W, Alt 2300 masl\nTime UTC-6h\n"
+BANNER = """\
+Example Observatory Network
+Peña Alta (s0), Example State
+Lat 19.10 N, Lon 98.60 W, Alt 2300 masl
+Time UTC-6h
+"""
 REPORT = f"{BANNER}Missing data\n \nTime,CO_Avg,CO2_Avg,CH4_Avg\n2019-08-01,1439,1439,1440\n"
 
 
@@ -124,8 +129,8 @@ def test_archived_paths_cannot_leave_the_tree(spark: SparkSession, tmp_path: Pat
 
 def test_l0_exports_have_the_published_layout(exporter: Exporter, series, tmp_path: Path):
     write_file(tmp_path, "s0/L0/2019-08-S0_L0_gei.dat", "an older export\n" * 100)
-    exporter.write_l0(series)
-    exporter.write_l0_reports(series)
+    exporter.write_series(series, "L0")
+    exporter.write_reports(series, "L0")
     assert files_in(tmp_path) == ["s0/L0/2019-08-S0_L0_gei.dat", "s0/L0/2019-08-S0_L0_gei_STAT.csv"]
     assert (tmp_path / "s0/L0/2019-08-S0_L0_gei.dat").read_bytes().decode("latin-1") == (
         f"{BANNER}Greenhouse Gas data\n \n"
@@ -139,15 +144,15 @@ def test_l0_exports_have_the_published_layout(exporter: Exporter, series, tmp_pa
 
 def test_l1_exports_have_a_folder_per_resolution_and_one_for_reports(exporter: Exporter, series, tmp_path: Path):
     means = bucket_means(series, table("thresholds"))
-    exporter.write_l1(means)
-    exporter.write_l1_reports(means)
+    exporter.write_series(means, "L1")
+    exporter.write_reports(means, "L1")
     expected = [f"s0/L1/{folder}/2019-08-S0_L1_gei.dat" for folder in ("10min", "1min", "30min", "5min", "Hora")]
     assert files_in(tmp_path) == [*expected, "s0/L1/stat/2019-08-S0_L1_gei_STAT.csv"]
     assert (tmp_path / "s0/L1/stat/2019-08-S0_L1_gei_STAT.csv").read_text("latin-1") == REPORT
 
 
 def test_the_export_check_finds_lost_added_and_changed_minutes(spark, exporter: Exporter, series, tmp_path: Path):
-    exporter.write_l0(series)
+    exporter.write_series(series, "L0")
     stored = table("l0_minutes", [minute(at(1), co_avg=0.5), minute(at(2))])
     check = compare_exports(stored, parse_minutes(read_series_lines(spark, str(tmp_path))), exporter.catalog)
     assert values(check) == [("s0", "2019-08", 3, 1, 1, 1, False)]
@@ -158,7 +163,8 @@ def test_reports_are_written_beside_published_files(spark, letterhead, tmp_path:
     lines = [*"012345", "MPVPosition,Time,CO_SD,N2O", "units", "1,2019-08-03 00:00:00,1,1", "1,2019-08-01 00:00:00,1,1"]
     write_file(tmp_path, "s0/v1.2/2019-08-S0_L0_gei.dat", "\r\n".join(lines))
     report_published(spark, str(tmp_path), letterhead, omit_valve)
-    days = [f"2019-08-0{day}" + f",{missing}" * columns.count(",") for day, missing in ((1, 1439), (2, 1440), (3, 1439))]
+    missing = {"2019-08-01": 1439, "2019-08-02": 1440, "2019-08-03": 1439}
+    days = [day + f",{count}" * columns.count(",") for day, count in missing.items()]
     report = (tmp_path / "s0/v1.2/2019-08-S0_L0_gei_STAT.csv").read_text("latin-1")
     assert report == "\n".join([f"{BANNER}Missing data", " ", f"Time{columns}", *days, ""])
 
@@ -176,4 +182,5 @@ def test_clean_samples_are_filed_in_time_order(spark: SparkSession, tmp_path: Pa
     deliver_clean_samples(table("raw_samples", rows), network().sites, str(tmp_path))
     parts = sorted((tmp_path / "samples/site=s0/month=2019-08").glob("*.parquet"))
     assert [row.sample_no for part in parts for row in spark.read.parquet(str(part)).collect()] == list(range(1, 745))
-    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == ["no readable time", "unregistered site"]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert values(quarantine, "reason") == ["no readable time", "unregistered site"]

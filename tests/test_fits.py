@@ -16,7 +16,8 @@ from tracegrid.queries import models
 
 def hourly_series(column: str, sites: dict[str, dict[int, float]]):
     hours = [(site, hour, level) for site, levels in sites.items() for hour, level in levels.items()]
-    return table("l0_minutes", [row for site, hour, level in hours for row in hour_of_minutes(hour, site, **{column: level})])
+    rows = [row for site, hour, level in hours for row in hour_of_minutes(hour, site, **{column: level})]
+    return table("l0_minutes", rows)
 
 
 def assert_least_huber_loss(fit, hours: np.ndarray, means: np.ndarray) -> None:
@@ -42,7 +43,8 @@ def test_trends_converge_when_nearly_every_point_is_an_outlier():
     sites = {"flat": dict.fromkeys(range(6), 400.0)}
     for number in range(30):
         hours = np.unique(random.integers(0, 40, 12) + 9000 * (random.random(12) < 0.2))
-        sites[f"s{number}"] = dict(zip(hours.tolist(), random.normal(900, 10 ** (number % 3 + 0.5), 12).round(3).tolist()))
+        levels = random.normal(900, 10 ** (number % 3 + 0.5), 12).round(3)
+        sites[f"s{number}"] = dict(zip(hours.tolist(), levels.tolist()))
     fits = huber_trends(hourly_series("co2_avg", sites)).collect()
     assert len(fits) == len(sites)
     for fit in fits:
@@ -59,14 +61,16 @@ def segments_by_search(site: str, hours: list, means: np.ndarray) -> list[tuple]
 
 def test_segments_equal_an_exhaustive_search(spark: SparkSession, data_dir: str):
     sites = expected_frame("hourly_means", data_dir).query("gas == 'ch4'").sort_values("hour_start").groupby("site")
-    expected = [row for site, own in sites for row in segments_by_search(site, list(own["hour_start"]), own["mean"].to_numpy())]
+    expected = []
+    for site, own in sites:
+        expected += segments_by_search(site, list(own["hour_start"]), own["mean"].to_numpy())
     assert_rows(models.level_shift_segments(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("points_per_task", [100, 10_000])
 def test_segments_are_the_same_whether_spark_or_a_task_cuts_them(points_per_task: int):
     random = np.random.default_rng(5)
-    steps = {"stepped": np.repeat([1.95, 1.97, 1.96, 1.962], [120, 30, 70, 60]), "short": np.repeat([1.9, 2.0], [24, 24])}
+    steps = {"stepped": np.repeat([1.95, 1.97, 1.96, 1.962], [120, 30, 70, 60]), "short": np.repeat([1.9, 2.0], 24)}
     means = {site: (levels + random.normal(0, 0.002, len(levels))).round(4) for site, levels in steps.items()}
     series = hourly_series("ch4_avg", {site: dict(zip(range(0, 900, 3), own.tolist())) for site, own in means.items()})
     hours = [at(hours=hour) for hour in range(0, 900, 3)]
@@ -105,7 +109,8 @@ def test_daily_cycles_equal_ordinary_least_squares(spark: SparkSession, data_dir
         angle = own["hour_start"].dt.hour.to_numpy() * 2 * np.pi / 24
         if len(set(angle)) >= 12:
             days = (own["hour_start"] - own["hour_start"].mean()) / pd.Timedelta(days=1)
-            terms = np.column_stack([np.ones(len(own)), days, *(f(k * angle) for k in (1, 2) for f in (np.sin, np.cos))])
+            waves = [wave(k * angle) for k in (1, 2) for wave in (np.sin, np.cos)]
+            terms = np.column_stack([np.ones(len(own)), days, *waves])
             fitted = terms @ np.linalg.lstsq(terms, own["mean"])[0]
             expected += [(*key, *point) for point in zip(own["hour_start"], own["mean"], fitted)]
     assert_rows(models.daily_cycle_fit(spark, data_dir), expected)

@@ -59,12 +59,14 @@ def test_means_are_rounded_exactly_with_halves_to_even(groups: list[list[int]],
 
 
 def test_quantiles_of_sorted_arrays_are_interpolated():
-    quantiles = evaluate(numbers.sorted_quantile("x", 0.25), "array<double>", [[7.0], [1.0, 2.0], [1.0, 2.0, 3.0, 9.0, 9.0]])
+    arrays = [[7.0], [1.0, 2.0], [1.0, 2.0, 3.0, 9.0, 9.0]]
+    quantiles = evaluate(numbers.sorted_quantile("x", 0.25), "array<double>", arrays)
     assert all(map(math.isclose, quantiles, [7.0, 1.25, 2.0]))
 
 
 def test_only_real_times_in_the_exact_form_are_read():
-    bad = ["2019-13-01 06:00:05", "2023-02-29 00:00:00", "2019-08-01 24:00:00", "2019-08-01", "2019-08-01T06:00:00", None]
+    impossible = ["2019-13-01 06:00:05", "2023-02-29 00:00:00", "2019-08-01 24:00:00"]
+    bad = [*impossible, "2019-08-01", "2019-08-01T06:00:00", None]
     texts = ["2024-03-10 02:30:00.123456", "2024-03-10 02:30:00.1234567", *bad]
     parsed = evaluate(clock.parse_time("x", fractions=True), "string", texts)
     assert parsed == [datetime(2024, 3, 10, 2, 30, 0, 123456), *[None] * (len(texts) - 1)]

@@ -45,7 +45,8 @@ def test_a_forecast_does_not_see_its_own_hour(tmp_path: Path):
     def predictions(last_level: float) -> list:
         levels = [400.0 + hour * 7 % 5 for hour in range(40)] + [last_level]
         rows = [row for hour, level in enumerate(levels) for row in hour_of_minutes(hour, co2_avg=level)]
-        return values(forecast_co2(table("l0_minutes", rows), str(tmp_path / str(last_level))), "hour_start", "predicted")
+        forecasts = forecast_co2(table("l0_minutes", rows), str(tmp_path / str(last_level)))
+        return values(forecasts, "hour_start", "predicted")
 
     assert predictions(400.0) == predictions(900.0) != []
 
@@ -104,7 +105,9 @@ def test_clusters_are_near_the_best_of_ten_runs_in_any_partitioning(spark: Spark
     minutes = expected_frame("stored_minutes", data_dir).dropna(subset=gases)
     hours = minutes.groupby(["site", minutes["local_time"].dt.floor("h")])[gases]
     means = hours.mean()[hours.size() >= 30].round(11)
-    expected = means.groupby("site").transform(lambda own: (own - own.mean()) / own.std(ddof=0) if np.ptp(own) else 0 * own)
+    sites = means.groupby("site")
+    standardised = (means - sites.transform("mean")) / sites.transform("std", ddof=0)
+    expected = standardised.where(sites.transform("nunique") > 1, 0)
 
     series = Dataset(spark, data_dir)["l0_minutes"]
     result = cluster_hours(series, str(tmp_path / "a")).toPandas().sort_values(["site", "hour_start"])
@@ -120,7 +123,8 @@ def test_clusters_are_near_the_best_of_ten_runs_in_any_partitioning(spark: Spark
 
 def test_one_far_outlier_does_not_leave_clusters_unused(tmp_path: Path):
     levels = [400 + hour / 1000 for hour in range(100)] + [9000.0]
-    rows = [row for hour, level in enumerate(levels) for row in hour_of_minutes(hour, co_avg=0.1, co2_avg=level, ch4_avg=2.0)]
+    steady = {"co_avg": 0.1, "ch4_avg": 2.0}
+    rows = [row for hour, level in enumerate(levels) for row in hour_of_minutes(hour, co2_avg=level, **steady)]
     assert set(values(cluster_hours(table("l0_minutes", rows), str(tmp_path)), "cluster_id")) == {0, 1, 2, 3}
 
 

@@ -19,7 +19,8 @@ def series_of(samples: DataFrame, config: Network) -> DataFrame:
 def test_species_decides_which_gases_count():
     codes = [1, 2, 3, 4, 5, None]
     rows = [sample(at(seconds=place), code, co=1.0, co2_dry=2.0, ch4_dry=3.0) for place, code in enumerate(codes)]
-    masked = [row[1:] for row in values(kept_samples(table("raw_samples", rows)), "utc_time", "co", "co2_dry", "ch4_dry")]
+    kept = kept_samples(table("raw_samples", rows))
+    masked = [row[1:] for row in values(kept, "utc_time", "co", "co2_dry", "ch4_dry")]
     nothing = (None, None, None)
     assert masked == [(1.0, None, None), (None, 2.0, None), (None, 2.0, 3.0), (1.0, None, None), nothing, nothing]
 
@@ -51,7 +52,8 @@ def test_each_gas_is_gated_in_its_own_minute():
 def test_the_grid_starts_on_the_first_of_the_local_month():
     series = series_of(table("raw_samples", [sample(at(seconds=10, hours=3), h2o=1.5)]), network(offset=-6))
     assert series.count() == 44_461
-    assert values(series.dropna(subset="height"), "local_time", "height", "h2o") == [(datetime(2019, 7, 31, 21), 10.0, 1.5)]
+    sampled = series.dropna(subset="height")
+    assert values(sampled, "local_time", "height", "h2o") == [(datetime(2019, 7, 31, 21), 10.0, 1.5)]
 
 
 def test_intake_counts_what_is_dropped():

@@ -19,8 +19,11 @@ JULY = datetime(2019, 7, 1)
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """Site s0 has three minutes of August and its mark at the second; site s1 has one minute."""
     store = Store(spark, str(tmp_path / "store"))
-    minutes = [minute(at(0), co2_avg=400.0), minute(at(1), co2_avg=410.0), minute(at(2)), minute(at(), "s1", co2_avg=1.0)]
-    store.adopt(l0=table("l0_minutes", minutes), ledger=table("ledger", [("s0", "L0", at(1), 7), ("s1", "L0", at(), 7)]))
+    minutes = [minute(at(step), co2_avg=level) for step, level in enumerate([400.0, 410.0, None])]
+    store.adopt(
+        l0=table("l0_minutes", [*minutes, minute(at(), "s1", co2_avg=1.0)]),
+        ledger=table("ledger", [("s0", "L0", at(1), 7), ("s1", "L0", at(), 7)]),
+    )
     return store
 
 
@@ -40,7 +43,8 @@ def assert_published_once(store: Store) -> None:
 def test_a_stored_month_is_merged_from_the_mark_and_others_are_not_rewritten(store: Store):
     untouched = sorted(Path(store.l0.path, "site=s1").rglob("*.parquet"))
     publication = publish_samples(new_samples(), network(), store)
-    assert [origin for _, origin in values(publication.rows, "local_time", "origin")] == ["stored", "both", "both", "new"]
+    origins = [origin for _, origin in values(publication.rows, "local_time", "origin")]
+    assert origins == ["stored", "both", "both", "new"]
     assert_published_once(store)
     assert sorted(Path(store.l0.path, "site=s1").rglob("*.parquet")) == untouched
 

@@ -46,7 +46,8 @@ def test_result_equals_its_definition(name: str, dataset: str, runs: dict[tuple,
 @pytest.mark.parametrize("dataset", ["given"])
 def test_plan_has_no_cross_join_global_window_or_row_udf(name: str, dataset: str, runs: dict[tuple, Future]):
     _, plan = runs[name, dataset].result()
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window.*\n.*\n.*SinglePartition", plan)
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.findall("Window.*\n.*\n.*SinglePartition", plan)
 
 
 @pytest.mark.parametrize("name", QUERIES)

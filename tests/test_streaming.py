@@ -26,7 +26,8 @@ def feed(live: LiveTable, schema: str, batch_id: int, rows: list[dict]) -> None:
 def test_a_late_line_that_sorts_first_revises_its_minute_only(spark: SparkSession, tmp_path: Path):
     live = LiveMinutes(spark, str(tmp_path), network().sites)
     feed(live, "raw_samples", 0, co2_minute(at(0), 400.0, file="b.dat") + co2_minute(at(1), 400.0, file="b.dat"))
-    feed(live, "raw_samples", 1, [sample(at(), file="a.dat", co2_dry=430.0), sample(at(0, 1), file="c.dat", co2_dry=0.0)])
+    late = [sample(at(), file="a.dat", co2_dry=430.0), sample(at(0, 1), file="c.dat", co2_dry=0.0)]
+    feed(live, "raw_samples", 1, late)
     assert values(live.read(), "local_time", "samples", "co2_avg") == [(at(0), 30, 401.0), (at(1), 30, 400.0)]
 
 

@@ -78,7 +78,7 @@ def exponential_smoothing(series: DataFrame, column: str = CO2.avg, half_life: i
         weighted.groupBy(BLOCK, "site")
         .agg(F.sum("weight").alias("weight"), F.sum("mass").alias("mass"))
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(_HALF_LIVES_TO_ZERO // _HALF_LIVES_PER_BLOCK + 1))))
-        .withColumns({BLOCK: F.col(BLOCK) + F.col("age"), "weight": F.col("weight") * fade, "mass": F.col("mass") * fade})
+        .withColumns({BLOCK: F.col(BLOCK) + F.col("age")} | {name: F.col(name) * fade for name in ("weight", "mass")})
     )
     past = in_block("site").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     past_weight, past_mass = F.sum("weight").over(past), F.sum("mass").over(past)

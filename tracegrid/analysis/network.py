@@ -99,7 +99,8 @@ def pair_agreement(series: DataFrame, sites: DataFrame, descriptions: DataFrame,
         return F.sum(F.col(moment) + n * F.col(f"shift_{left}") * F.col(f"shift_{right}"))
 
     both_vary = (F.min("least_a") < F.max("greatest_a")) & (F.min("least_b") < F.max("greatest_b"))
-    r = F.try_divide(pooled("products", "a", "b"), F.sqrt(pooled("squares_a", "a", "a") * pooled("squares_b", "b", "b")))
+    spread = F.sqrt(pooled("squares_a", "a", "a") * pooled("squares_b", "b", "b"))
+    r = F.try_divide(pooled("products", "a", "b"), spread)
     pairs = blocks.withColumns(shifts).groupBy(*key)
     return pairs.agg(
         F.sum(n).alias("hours"),

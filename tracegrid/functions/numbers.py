@@ -80,8 +80,8 @@ def exact_units(value: ColumnOrName) -> Column:
 def exact_mean(value: ColumnOrName) -> Column:
     """Aggregate: a mean of decimal values that does not depend on their order.
 
-    Whole numbers add up exactly in a double while the total stays below 2**53, which an hour of minutes does. Equal
-    values therefore have exactly that mean, and reruns agree to the last bit.
+    Whole numbers add up exactly in a double while the total stays below 2**53, or some 90 million ppm. Up to there,
+    equal values have exactly that mean and reruns agree to the last bit; beyond, it is an ordinary mean.
     """
     return F.try_divide(F.sum(exact_units(value)), F.count(value) * 10.0**EXACT_PLACES)
 
@@ -115,6 +115,6 @@ def sorted_quantile(values: ColumnOrName, share: float) -> Column:
 
 
 def count_small_values(value: Column) -> Column:
-    """Aggregate: the number of distinct whole numbers from 0 to 63. A bit mask saves the shuffle of a distinct count."""
+    """Aggregate: how many distinct whole numbers from 0 to 63 occur. A bit mask saves a distinct count's shuffle."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.cast("int"))
     return F.bit_count(F.bit_or(bit)).cast("long")

@@ -82,7 +82,10 @@ def _one_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int)
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*(sum((F.col(name) - at) ** 2 for name, at in zip(COORDINATES, row)) for row in centres.tolist()))
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(COORDINATES, centre))
+
+    distances = F.array(*map(distance, centres.tolist()))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

@@ -20,12 +20,13 @@ _TOLERANCE = 1e-10
 
 
 def _network_pass(values: DataFrame, sites: pd.Series, levels: np.ndarray, groups: np.ndarray) -> pd.DataFrame:
-    """Per site, its total ``excess`` over the mean level of each of its hours, and the least ``group`` that it meets."""
+    """Per site, its total ``excess`` over the mean level in each of its hours, and the least ``group`` it meets."""
     vector = pa.table({"site": sites, "place": np.arange(len(sites)), "level": levels, "group": groups})
     same_hour = Window.partitionBy("hour")
     return (
         values.join(broadcast_if_small(values.sparkSession.createDataFrame(vector)), "site")
-        .withColumns({"excess": F.col("level") - F.avg("level").over(same_hour), "group": F.min("group").over(same_hour)})
+        .withColumn("excess", F.col("level") - F.avg("level").over(same_hour))
+        .withColumn("group", F.min("group").over(same_hour))
         .groupBy("place")
         .agg(F.sum("excess").alias("excess"), F.min("group").alias("group"))
         .toArrow()

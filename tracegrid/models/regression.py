@@ -70,7 +70,8 @@ def shared_fit(points: DataFrame, terms: Sequence[str], target: str, path: str,
     fit = save(least_squares(points, [], terms, target, ridge=ridge), path).first()
     if not fit.n:
         return F.lit(0.0)
-    return fit.level + sum(slope * (F.col(term) - centre) for term, slope, centre in zip(terms, fit.slopes, fit.centres))
+    effects = (slope * (F.col(term) - centre) for term, slope, centre in zip(fit.terms, fit.slopes, fit.centres))
+    return fit.level + sum(effects)
 
 
 def harmonics(phase: Column, count: int) -> dict[str, Column]:

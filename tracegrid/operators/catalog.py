@@ -25,10 +25,10 @@ def _entries_needed(analyzer: Analyzer) -> dict[str, list[str]]:
 
 
 def _null_unless_listed(rows: DataFrame, catalog: DataFrame, needed: Mapping[str, list[str]]) -> DataFrame:
-    listed = F.collect_set(F.concat_ws(" ", "stage", "variable"))
-    enabled = catalog.groupBy("site").agg(
-        *((F.size(F.array_except(F.lit(keys), listed)) == 0).alias(f"has_{name}") for name, keys in needed.items())
-    )
+    listed = catalog.groupBy("site").agg(F.collect_set(F.concat_ws(" ", "stage", "variable")).alias("listed"))
+    enabled = listed.withColumns(
+        {f"has_{name}": F.size(F.array_except(F.lit(keys), "listed")) == 0 for name, keys in needed.items()}
+    ).drop("listed")
     return (
         rows.join(broadcast_if_small(enabled), "site", "left")
         .withColumns({name: F.when(as_column(f"has_{name}"), as_column(name)) for name in needed})

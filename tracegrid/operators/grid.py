@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import (
@@ -17,15 +17,7 @@ from tracegrid.functions.clock import (
     tick_start,
 )
 from tracegrid.functions.numbers import ColumnOrName, as_column
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width.
-
-    Name it in a ``repartition`` where few bytes stand for much work, such as spans to expand or folders to write.
-    Adaptive execution would otherwise merge them into one task.
-    """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from tracegrid.session import shuffle_partitions
 
 
 def month_spans(extents: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import month_of, months_through
+from tracegrid.variables import Level
 
 
-def marks(ledger: DataFrame, level: str) -> DataFrame:
+def marks(ledger: DataFrame, level: Level) -> DataFrame:
     """The ``mark`` of each site with entries at a level; null if none of them has a time."""
     return ledger.where(F.col("level") == level).groupBy("site").agg(F.max("last_time").alias("mark"))
 

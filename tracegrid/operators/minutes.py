@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, floor_time
+from tracegrid.functions.numbers import exact_mean
 from tracegrid.operators.catalog import null_disabled
 from tracegrid.operators.grid import on_minute_grid
 from tracegrid.operators.reshape import aggregate_per_gas
@@ -46,18 +47,19 @@ def passes_gate(gas: Gas) -> Column:
 def minute_means(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
     """Average kept, localized samples per minute, in one aggregate.
 
-    A gas with too few readings loses its mean and its standard deviation. Auxiliary readings are not gated.
+    A gas with too few readings loses its mean and its standard deviation. Auxiliary readings are not gated. Means are
+    exact, so a published last digit never depends on the order in which Spark happened to add the samples.
     """
     gases = []
     for gas in analyzer.gases:
         passes = passes_gate(gas)
-        gases.append(F.when(passes, F.avg(gas.reading)).alias(gas.avg))
+        gases.append(F.when(passes, exact_mean(gas.reading)).alias(gas.avg))
         gases.append(F.when(passes, F.stddev_samp(gas.reading)).alias(gas.sd))
     return samples.groupBy("site", floor_time("local_time", MINUTE).alias("local_time")).agg(
         F.count("*").alias("samples"),
         *gases,
         F.max("height").alias("height"),
-        *(F.avg(name).alias(name) for name in analyzer.auxiliary_columns),
+        *(exact_mean(name).alias(name) for name in analyzer.auxiliary_columns),
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, MINUTES_PER_DAY, tick, tick_start
 from tracegrid.functions.numbers import ColumnOrName, as_column, exact_units, quotient, rounded_mean
-from tracegrid.operators.grid import pad_gaps, shuffle_partitions
+from tracegrid.operators.grid import pad_gaps
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.merge import MONTH_KEY
 from tracegrid.operators.precision import places_by_month
+from tracegrid.session import shuffle_partitions
 from tracegrid.variables import GASES, L1_FREQUENCIES, STANDARD, Analyzer
 
 

@@ -53,7 +53,7 @@ def append_minutes(series: DataFrame, store: Store, exporter: Exporter | None =
 
     Overlapping rows are kept side by side, so that provisional and final values can be compared.
     """
-    minutes = with_month(series).select("site", F.lit(1).alias("freq"), "local_time", *store.analyzer.l1_columns, "month")
+    minutes = with_month(series.select("site", F.lit(1).alias("freq"), "local_time", *store.analyzer.l1_columns))
 
     def append() -> Tables:
         touched = _month_ends(minutes).join(marks(store.ledger.read(), "L1"), "site", "left")

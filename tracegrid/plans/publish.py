@@ -2,16 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegrid.operators.merge import round_values, with_month
 from tracegrid.operators.samples import READ_ORDER
+from tracegrid.session import concurrently
 from tracegrid.sinks.exports import Exporter
 from tracegrid.sinks.runs import Run, Tables
 from tracegrid.sinks.tables import Table, l0_table, l1_table, ledger_table
-from tracegrid.variables import PUBLISHED_PLACES, STANDARD, Analyzer
+from tracegrid.variables import PUBLISHED_PLACES, STANDARD, Analyzer, Level
 
 _ADOPTED = "adopted"
 
@@ -40,7 +42,7 @@ class Store:
     @property
     def l1(self) -> Table:
         """The coarser means."""
-        return l1_table(self.spark, f"{self.folder}/l1", self.analyzer)
+        return l1_table(self.spark, f"{self.folder}/l1", self.analyzer, repeats=True)
 
     @property
     def ledger(self) -> Table:
@@ -51,7 +53,7 @@ class Store:
     def quarantine(self) -> Table:
         """The log lines that each run rejected, under the same ``page`` as its ledger entries."""
         schema = "site string, source_file string, line_no bigint, reason string, page string"
-        return Table(self.spark, f"{self.folder}/quarantine", schema, ["page"], READ_ORDER)
+        return Table(self.spark, f"{self.folder}/quarantine", schema, ["page"], READ_ORDER, unbounded=True)
 
     def own_entries(self) -> DataFrame:
         """The ledger entries that publications added, without the adopted ones."""
@@ -59,12 +61,11 @@ class Store:
 
     def adopt(self, l0: DataFrame | None = None, l1: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
         """Take over series and ledger entries that earlier processing left, exactly as they are."""
-        if l0 is not None:
-            self.l0.replace(with_month(l0))
-        if l1 is not None:
-            self.l1.replace(with_month(l1))
+        series = [(self.l0, l0), (self.l1, l1)]
+        writes = [partial(table.replace, with_month(rows)) for table, rows in series if rows is not None]
         if ledger is not None:
-            self.ledger.replace(ledger.withColumn("page", F.lit(_ADOPTED)))
+            writes.append(partial(self.ledger.replace, ledger.withColumn("page", F.lit(_ADOPTED))))
+        concurrently(self.spark, *writes)
 
 
 class Publication:
@@ -81,7 +82,7 @@ class Publication:
         entries: The ledger entries, with their ``month``.
     """
 
-    def __init__(self, store: Store, level: str, prepare: Callable[[], Tables], run: Run | None = None) -> None:
+    def __init__(self, store: Store, level: Level, prepare: Callable[[], Tables], run: Run | None = None) -> None:
         self.store = store
         self.level = level
         self.run = run or Run.next_in(store.spark, f"{store.folder}/runs/{level}")
@@ -101,30 +102,18 @@ class Publication:
         else:
             self.store.l1.replace(self.rows)
 
-    def export(self, exporter: Exporter) -> None:
-        """Write the staged months' text files and missing-data reports."""
-        if self.level == "L0":
-            exporter.write_l0(self.rows)
-            exporter.write_l0_reports(self.rows)
-        else:
-            exporter.write_l1(self.rows)
-            exporter.write_l1_reports(self.rows)
-
-    def keep_rejections(self) -> None:
-        """Add the staged rejected lines to the store's quarantine."""
-        self.store.quarantine.replace(self.staged["quarantine"].withColumn("page", F.lit(self.run.attempt)))
-
-    def advance_ledger(self) -> None:
-        """Add an entry per month, and finish the run."""
-        self.store.ledger.replace(self.entries.withColumn("page", F.lit(self.run.attempt)))
-        self.run.finish()
-
     def complete(self, exporter: Exporter | None = None) -> "Publication":
-        """Take all steps in order."""
-        self.write_months()
+        """Write the months, their text files and reports, and the rejected lines; then add the ledger entries."""
+        writes = [self.write_months]
         if exporter:
-            self.export(exporter)
+            writes.append(partial(exporter.write_series, self.rows, self.level))
+            writes.append(partial(exporter.write_reports, self.rows, self.level))
         if "quarantine" in self.staged:
-            self.keep_rejections()
-        self.advance_ledger()
+            writes.append(partial(self._add_page, self.store.quarantine, self.staged["quarantine"]))
+        concurrently(self.store.spark, *writes)
+        self._add_page(self.store.ledger, self.entries)
+        self.run.finish()
         return self
+
+    def _add_page(self, table: Table, rows: DataFrame) -> None:
+        table.replace(rows.withColumn("page", F.lit(self.run.attempt)))

@@ -1,12 +1,14 @@
 """Where the same moment was recorded more than once."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, microseconds, month_of, month_start, tick
 from tracegrid.functions.numbers import measured
 from tracegrid.operators.reshape import scope_columns
-from tracegrid.operators.samples import READ_ORDER, timed
+from tracegrid.operators.samples import READ_ORDER, first_read, timed
 from tracegrid.variables import GASES_ONLY
 
 # Bits in the microsecond count of any time up to the year 9999.
@@ -83,24 +85,26 @@ def file_overlaps(samples: DataFrame) -> DataFrame:
 def duplicate_times(samples: DataFrame) -> DataFrame:
     """The times at which deduplication discards a line, the line that it keeps, and whether the lines disagree.
 
-    A narrow count finds the few repeated times first, so that only their lines are compared.
+    Rows collapse to lines, lines to files and files to times, so even a stuck clock never sends its lines to one task.
     """
-    moment = ["utc_time", "site"]
-    repeated = timed(samples).groupBy(*moment).count().where(F.col("count") > 1)
-    content = F.struct("species", *map(measured, GASES_ONLY.readings))
-    lines = samples.select(*moment, *READ_ORDER, content.alias("content")).join(repeated, moment, "left_semi")
-    times = (
-        lines.distinct()
-        .groupBy("site", "utc_time")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.min("source_file").alias("kept_file"),
-            F.min_by("line_no", F.struct(*READ_ORDER)).alias("kept_line"),
-            (F.min("content") < F.max("content")).alias("conflicting"),
-        )
+    # No reading is infinite any more, so infinity can stand for null in comparisons.
+    content = {"species": F.col("species").cast("double")} | {name: measured(name) for name in GASES_ONLY.readings}
+    filled = (F.coalesce(value, F.lit(math.inf)).alias(name) for name, value in content.items())
+    lines = timed(samples).select("utc_time", "site", *READ_ORDER, *filled).distinct()
+    files = lines.groupBy("utc_time", "site", "source_file").agg(
+        F.count("*").alias("lines"),
+        F.min("line_no").alias("line_no"),
+        F.greatest(*(F.min(name) < F.max(name) for name in content)).alias("conflicting"),
+        *(F.min(name).alias(name) for name in content),
+    )
+    times = files.groupBy("utc_time", "site").agg(
+        F.sum("lines").alias("line_count"),
+        F.count("*").alias("file_count"),
+        first_read()["source_file"].alias("kept_file"),
+        first_read()["line_no"].alias("kept_line"),
+        F.greatest(F.max("conflicting"), *(F.min(name) < F.max(name) for name in content)).alias("conflicting"),
     )
-    return times.where(F.col("line_count") > 1)
+    return times.where(F.col("line_count") > 1).select("site", *times.drop("site").columns)
 
 
 def estimate_coverage(samples: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tracegrid.variables import GASES_ONLY
 
 def audit_files(logs: DataFrame) -> DataFrame:
     """Put every data line of every file in one class, and give the time span of the usable ones."""
-    lines = with_header(logs, log_format()).select("*", F.posexplode("lines").alias("line_no", "line"))
+    lines = with_header(logs, log_format()).select("*", F.posexplode_outer("lines").alias("line_no", "line"))
     is_data = (F.col("line_no") > F.col("header_no")) & (F.size("fields") > 0)
     length = F.when(F.size("fields") < F.size("header"), "short").otherwise("full")
     kind = F.when(is_data, F.coalesce("reason", length))

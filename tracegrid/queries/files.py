@@ -9,6 +9,7 @@ from tracegrid.operators.rollup import bucket_means
 from tracegrid.plans.ingest import Landing, import_published, report_published
 from tracegrid.quality.archive import compare_exports
 from tracegrid.queries.trial import Trial
+from tracegrid.session import concurrently
 from tracegrid.sources.logs import header_of, log_format, long_fields, wide_readings
 from tracegrid.sources.published import first_months, parse_minutes, read_records, read_series_lines
 from tracegrid.sources.tables import Dataset
@@ -79,7 +80,7 @@ def l0_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored L0 series as annotated monthly files, and return their lines as read back."""
     trial = Trial(spark, data_dir)
     exporter = trial.exporter()
-    exporter.write_l0(with_month(trial["l0_minutes"]))
+    exporter.write_series(with_month(trial["l0_minutes"]), "L0")
     return exporter.read_back().drop("folder")
 
 
@@ -87,7 +88,7 @@ def l0_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored L0 series, parse the files again, and report per month whether anything was lost or changed."""
     trial = Trial(spark, data_dir)
     series, exporter = trial["l0_minutes"], trial.exporter()
-    exporter.write_l0(with_month(series))
+    exporter.write_series(with_month(series), "L0")
     exported = materialize(parse_minutes(read_series_lines(spark, exporter.folder)), "exported-minutes")
     return compare_exports(series, exported, trial["site_variables"])
 
@@ -97,6 +98,5 @@ def l1_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     means = materialize(bucket_means(with_month(trial["l0_minutes"]), trial["thresholds"]), "l1-means")
     exporter = trial.exporter()
-    exporter.write_l1(means)
-    exporter.write_l1_reports(means)
+    concurrently(spark, lambda: exporter.write_series(means, "L1"), lambda: exporter.write_reports(means, "L1"))
     return exporter.read_back()

@@ -3,7 +3,8 @@ WITH valid AS (
     FROM l0_minutes GROUP BY ALL HAVING count(co_avg) >= 45
 ),
 clock AS (
-    SELECT site, unnest(generate_series(min(hour_start), max(hour_start) + INTERVAL 7 HOUR, INTERVAL 1 HOUR)) AS hour_start
+    SELECT site,
+        unnest(generate_series(min(hour_start), max(hour_start) + INTERVAL 7 HOUR, INTERVAL 1 HOUR)) AS hour_start
     FROM valid GROUP BY site
 ),
 running AS (

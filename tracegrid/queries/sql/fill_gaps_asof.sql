@@ -3,7 +3,9 @@ WITH sources AS (
     FROM l0_minutes
     WHERE coalesce(co_avg, co_sd, co2_avg, co2_sd, ch4_avg, ch4_sd, height, mpvposition, h2o) IS NOT NULL
 ),
-grids AS (SELECT site, date_trunc('month', min(local_time)) AS opens, max(local_time) AS closes FROM l0_minutes GROUP BY site),
+grids AS (
+    SELECT site, date_trunc('month', min(local_time)) AS opens, max(local_time) AS closes FROM l0_minutes GROUP BY site
+),
 within_reach AS (
     SELECT *, source_time + to_minutes(step) AS local_time FROM (SELECT *, unnest(range(-5, 6)) AS step FROM sources)
 ),

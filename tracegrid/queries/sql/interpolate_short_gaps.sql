@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, lead(value) OVER onward AS next_value, date_diff('minute', local_time, lead(local_time) OVER onward) AS span
+    SELECT *, lead(value) OVER onward AS next_value,
+        date_diff('minute', local_time, lead(local_time) OVER onward) AS span
     FROM (${gas_values})
     WINDOW onward AS (PARTITION BY site, gas ORDER BY local_time)
     QUALIFY span BETWEEN 2 AND 6

@@ -14,7 +14,8 @@ means AS (
     SELECT site, freq, local_time, variable, abs(total) // divisor AS whole, 2 * (abs(total) % divisor) AS twice_rest,
         sign(total) * (whole + (twice_rest > divisor OR twice_rest = divisor AND whole % 2 = 1)::INTEGER)
             / 10 ** places AS mean
-    FROM fractions LEFT JOIN (SELECT freq, lower(variable) AS variable, min_count FROM thresholds) USING (freq, variable)
+    FROM fractions
+    LEFT JOIN (SELECT freq, lower(variable) AS variable, min_count FROM thresholds) USING (freq, variable)
     WHERE minutes >= coalesce(min_count, 0)
 ),
 grid AS (

@@ -20,7 +20,8 @@ screened AS (
 ),
 classed AS (
     SELECT site, gas, coalesce(loss, CASE
-        WHEN count(*) OVER (PARTITION BY site, gas, loss, date_trunc('minute', utc_time)) < needed THEN 'gated' ELSE 'used'
+        WHEN count(*) OVER (PARTITION BY site, gas, loss, date_trunc('minute', utc_time)) < needed THEN 'gated'
+        ELSE 'used'
     END) AS kind
     FROM screened
 )

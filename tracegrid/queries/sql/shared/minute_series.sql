@@ -17,7 +17,8 @@ means AS (
     SELECT site, date_trunc('minute', local_time) AS local_time,
         CASE WHEN 'CO_Avg' IN l0 AND count(co) >= 30 THEN avg(co) END AS co_avg,
         CASE WHEN 'CO_SD' IN l0 AND count(co) >= 30 THEN stddev_samp(co) END AS co_sd,
-        CASE WHEN 'CO2_Avg' IN l0 AND count(co2) >= 30 THEN avg(co2) END AS co2_avg,
+        -- Receipts round this mean, so it is added up in whole numbers: a tie must not depend on row order.
+        CASE WHEN 'CO2_Avg' IN l0 AND count(co2) >= 30 THEN sum(round(co2 * 1e8)) / (count(co2) * 1e8) END AS co2_avg,
         CASE WHEN 'CO2_SD' IN l0 AND count(co2) >= 30 THEN stddev_samp(co2) END AS co2_sd,
         CASE WHEN 'CH4_Avg' IN l0 AND count(ch4) >= 15 THEN avg(ch4) END AS ch4_avg,
         CASE WHEN 'CH4_SD' IN l0 AND count(ch4) >= 15 THEN stddev_samp(ch4) END AS ch4_sd,

@@ -7,5 +7,6 @@ entries AS (
     SELECT site, 3, ordinal, variable, unit FROM site_variables SEMI JOIN present USING (site, variable)
     WHERE stage = 'raw' AND variable NOT IN ('DATE', 'TIME')
 )
-SELECT site, (row_number() OVER (PARTITION BY site ORDER BY part, ordinal, variable))::INTEGER AS column_no, variable, unit
+SELECT site, (row_number() OVER (PARTITION BY site ORDER BY part, ordinal, variable))::INTEGER AS column_no,
+    variable, unit
 FROM entries

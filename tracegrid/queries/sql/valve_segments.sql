@@ -1,6 +1,7 @@
 WITH samples AS (FROM raw_samples),
 marked AS (
-    SELECT *, mpvposition = lag(mpvposition) OVER onward AND utc_time <= lag(utc_time) OVER onward + INTERVAL 60 SECOND AS goes_on
+    SELECT *, mpvposition = lag(mpvposition) OVER onward
+        AND utc_time <= lag(utc_time) OVER onward + INTERVAL 60 SECOND AS goes_on
     FROM (${kept_samples})
     WHERE mpvposition IS NOT NULL
     WINDOW onward AS (PARTITION BY site ORDER BY utc_time)

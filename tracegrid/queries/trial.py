@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tracegrid.plans.publish import Store
+from tracegrid.session import concurrently
 from tracegrid.sinks.archive import unpack_logs, unpack_published
 from tracegrid.sinks.exports import Exporter, Letterhead
 from tracegrid.sources.tables import Dataset
@@ -34,6 +35,11 @@ class Trial(Dataset):
         store.adopt(**tables)
         return store
 
+    def log_tree_and_store(self, **tables: DataFrame) -> tuple[str, Store]:
+        """Both :meth:`log_tree` and :meth:`store`."""
+        logs, store = concurrently(self.spark, self.log_tree, lambda: self.store(**tables))
+        return logs, store
+
     def letterhead(self) -> Letterhead:
         """The banners of ``site_descriptions``."""
         return Letterhead(self["site_descriptions"])

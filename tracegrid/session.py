@@ -1,7 +1,11 @@
-"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
+"""The Spark session: settings that suit these jobs, and running several jobs in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,5 +22,27 @@ SETTINGS = {
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle partitions are left to ``spark-submit`` or ``settings``."""
+    """Start or join a session; any other gives the same results.
+
+    Master, memory and shuffle partitions are left to ``spark-submit`` or ``settings``.
+    """
     return SparkSession.builder.appName("tracegrid").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width.
+
+    Name it in a ``repartition`` where few bytes stand for much work, such as spans to expand or folders to write.
+    Adaptive execution would otherwise merge them into one task.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that one's tasks fill the cores that another leaves idle.
+
+    Returns their results in order. A failure is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

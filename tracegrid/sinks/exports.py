@@ -23,7 +23,7 @@ from tracegrid.operators.missing import missing_per_day, unreported_variables
 from tracegrid.sinks.text import in_file_order, printable, write_text
 from tracegrid.sources.published import TIME
 from tracegrid.sources.text import lines_of, read_files
-from tracegrid.variables import STANDARD, Analyzer
+from tracegrid.variables import STANDARD, Analyzer, Level
 
 DEFAULT_NETWORK = "Example Observatory Network"
 DEFAULT_TOPIC = "gei"
@@ -153,56 +153,46 @@ class Exporter:
     analyzer: Analyzer = STANDARD
     omit_valve: bool = False
 
-    def write_l0(self, series: DataFrame) -> None:
-        """One file per site and month, rounded to the published places."""
-        self._write_series(round_values(series, self.analyzer.l0_columns), MONTH_KEY, "L0", F.lit("L0"))
-
-    def write_l0_reports(self, series: DataFrame) -> None:
-        """A missing-data report beside each L0 file."""
-        self._write_reports(series, "L0", F.lit("L0"))
-
-    def write_l1(self, means: DataFrame) -> None:
-        """One file per site, resolution and month."""
-        folders = F.when(F.col("freq") == 60, f"L1/{HOURLY_FOLDER}").otherwise(F.format_string("L1/%dmin", "freq"))
-        self._write_series(means, [*MONTH_KEY, "freq"], "L1", folders)
-
-    def write_l1_reports(self, means: DataFrame) -> None:
-        """A missing-data report for each 1-minute file, in a folder of their own."""
-        self._write_reports(means.where(F.col("freq") == 1), "L1", F.lit(f"L1/{REPORT_FOLDER}"))
-
-    def read_back(self) -> DataFrame:
-        """Every line of the exported series files: ``site, folder, file_name, line_no, line``."""
-        files = read_files(self.catalog.sparkSession, self.folder, lambda location: location.endswith(".dat"))
-        files = files.withColumn("folder", F.split_part("location", F.lit("/"), F.lit(-2)))
-        lines = files.select("site", "folder", "file_name", F.posexplode(lines_of("content")))
-        return lines.withColumn("pos", F.col("pos").cast("long")).toDF("site", "folder", "file_name", "line_no", "line")
-
-    def _variables(self, level: str) -> list[str]:
-        return self.analyzer.l0_variables if level == "L0" else self.analyzer.l1_variables
-
-    def _write_series(self, series: DataFrame, file_key: Sequence[str], level: str, folders: Column) -> None:
-        variables = self._variables(level)
+    def write_series(self, series: DataFrame, level: Level) -> None:
+        """One file per site and month, and at L1 per resolution, rounded to the published places."""
+        variables = self.analyzer.variables(level)
+        columns = [variable.lower() for variable in variables]
+        file_key, folders = MONTH_KEY, F.lit("L0")
+        if level == "L1":
+            file_key = [*MONTH_KEY, "freq"]
+            folders = F.when(F.col("freq") == 60, f"L1/{HOURLY_FOLDER}").otherwise(F.format_string("L1/%dmin", "freq"))
         form = Form(
             file_key=file_key,
             order="local_time",
             location=location_of_name("site", folders, series_name(level, self.topic)),
             label=SERIES_LABEL,
             headings=[F.concat_ws(",", F.lit(TIME), "names"), F.concat_ws(",", F.lit(TIME_UNIT), "units")],
-            cells=plain_digits(_picked([variable.lower() for variable in variables]), MISSING_TEXT),
+            cells=plain_digits(_picked(columns), MISSING_TEXT),
         )
-        self.letterhead.write(series, form, self.folder, layouts(self.catalog, level, variables))
+        self.letterhead.write(round_values(series, columns), form, self.folder, layouts(self.catalog, level, variables))
 
-    def _write_reports(self, series: DataFrame, level: str, folders: Column) -> None:
+    def write_reports(self, series: DataFrame, level: Level) -> None:
+        """A missing-data report for each 1-minute file: beside it at L0, in a folder of their own at L1."""
         omitted = unreported_variables(self.analyzer, self.omit_valve)
-        variables = [variable for variable in self._variables(level) if variable not in omitted]
+        variables = [variable for variable in self.analyzer.variables(level) if variable not in omitted]
         columns = [variable.lower() for variable in variables]
+        minutes, folders = series, "L0"
+        if level == "L1":
+            minutes, folders = series.where(F.col("freq") == 1), f"L1/{REPORT_FOLDER}"
         form = Form(
             file_key=MONTH_KEY,
             order="day",
-            location=location_of_name("site", folders, report_name(series_name(level, self.topic))),
+            location=location_of_name("site", F.lit(folders), report_name(series_name(level, self.topic))),
             label=REPORT_LABEL,
             headings=[F.concat_ws(",", F.lit(TIME), "names")],
             cells=_picked(columns).cast("array<string>"),
         )
         layout = layouts(self.catalog, level, variables)
-        self.letterhead.write(missing_per_day(series, columns), form, self.folder, layout)
+        self.letterhead.write(missing_per_day(minutes, columns), form, self.folder, layout)
+
+    def read_back(self) -> DataFrame:
+        """Every line of the exported series files: ``site, folder, file_name, line_no, line``."""
+        files = read_files(self.catalog.sparkSession, self.folder, lambda location: location.endswith(".dat"))
+        files = files.withColumn("folder", F.split_part("location", F.lit("/"), F.lit(-2)))
+        lines = files.select("site", "folder", "file_name", F.posexplode(lines_of("content")).alias("line_no", "line"))
+        return lines.withColumn("line_no", F.col("line_no").cast("long"))

@@ -13,9 +13,11 @@ One run at a time may write to a table.
 
 import posixpath
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracegrid.session import concurrently
 from tracegrid.storage import Location, OwnFolder, save
 
 Tables = Mapping[str, DataFrame]
@@ -58,7 +60,9 @@ class Run:
 
         self._own_attempt = OwnFolder(self.spark, self.folder, "attempt")
         self.attempt = posixpath.basename(self._own_attempt.path)
-        staged = {name: save(rows, f"{self._own_attempt.path}/{name}") for name, rows in prepare().items()}
+        tables = prepare()
+        writes = (partial(save, rows, f"{self._own_attempt.path}/{name}") for name, rows in tables.items())
+        staged = dict(zip(tables, concurrently(self.spark, *writes)))
         Location(self.spark, f"{self._own_attempt.path}/_STAGED").touch()
         return staged
 

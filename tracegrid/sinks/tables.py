@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracegrid.operators.grid import shuffle_partitions
+from tracegrid.operators.lookup import estimated_bytes
+from tracegrid.operators.merge import MONTH_KEY
+from tracegrid.session import shuffle_partitions
 from tracegrid.sources.tables import SCHEMAS, doubles
 from tracegrid.storage import Location
 from tracegrid.variables import STANDARD, Analyzer
@@ -17,6 +19,9 @@ from tracegrid.variables import STANDARD, Analyzer
 # Up to this many partitions are picked by name, so that no other is opened. More are picked by a join.
 MAX_NAMED_PARTITIONS = 10_000
 
+# A write of up to this size could fall to one task without harm.
+TASK_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,6 +34,7 @@ class Table:
         partitions: The columns that name its folders.
         order: The order of rows within a file.
         spread: The columns that share out rows among writing tasks, if not the partition columns.
+        unbounded: Nothing limits the rows of one partition, so a large write may have to split it among tasks.
     """
 
     spark: SparkSession
@@ -37,6 +43,7 @@ class Table:
     partitions: Sequence[str]
     order: Sequence[str] = ()
     spread: Sequence[str] = ()
+    unbounded: bool = False
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table was never written."""
@@ -66,10 +73,16 @@ class Table:
             return self.spark.range(0).to(self._fields).limit(0)
         return self.spark.read.schema(self._fields).option("basePath", self.path).parquet(*folders).to(self._fields)
 
+    def _shared_out(self, rows: DataFrame) -> DataFrame:
+        keys = self.spread or self.partitions
+        if self.unbounded and estimated_bytes(rows) > TASK_BYTES:
+            return rows.hint("rebalance", *keys)
+        return rows.repartition(shuffle_partitions(self.spark), *keys)
+
     def replace(self, rows: DataFrame) -> None:
         """Rewrite the partitions that the rows fall in and leave all others. Repeating it changes nothing."""
         (
-            rows.repartition(shuffle_partitions(self.spark), *(self.spread or self.partitions))
+            self._shared_out(rows)
             .select(*self._fields.names)
             .sortWithinPartitions(*self.partitions, *self.order)
             .write.partitionBy(*self.partitions)
@@ -81,24 +94,29 @@ class Table:
 def l0_table(spark: SparkSession, path: str, analyzer: Analyzer = STANDARD) -> Table:
     """The 1-minute series, split by site and local month."""
     schema = f"site string, local_time timestamp_ntz, {doubles(analyzer.l0_columns)}, month string"
-    return Table(spark, path, schema, ["site", "month"], ["local_time"])
+    return Table(spark, path, schema, MONTH_KEY, ["local_time"])
 
 
-def l1_table(spark: SparkSession, path: str, analyzer: Analyzer = STANDARD) -> Table:
-    """The coarser means, split by frequency, site and local month."""
+def l1_table(spark: SparkSession, path: str, analyzer: Analyzer = STANDARD, repeats: bool = False) -> Table:
+    """The coarser means, split by frequency, site and local month. With ``repeats`` a bucket may have many rows."""
     schema = f"site string, freq int, local_time timestamp_ntz, {doubles(analyzer.l1_columns)}, month string"
-    return Table(spark, path, schema, ["freq", "site", "month"], ["local_time"], spread=["site", "month"])
+    return Table(spark, path, schema, ["freq", *MONTH_KEY], ["local_time"], spread=MONTH_KEY, unbounded=repeats)
 
 
 def ledger_table(spark: SparkSession, path: str) -> Table:
     """The ledger. Each run's entries are a ``page`` of their own, so writing them again adds nothing."""
-    return Table(spark, path, f"{SCHEMAS['ledger']}, page string", ["page"], ["site", "last_time"])
+    return Table(spark, path, f"{SCHEMAS['ledger']}, page string", ["page"], ["site", "last_time"], unbounded=True)
 
 
 def write_table(
-    rows: DataFrame, path: str, partitions: Sequence[str], order: Sequence[str] = (), spread: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    partitions: Sequence[str],
+    order: Sequence[str] = (),
+    spread: Sequence[str] = (),
+    unbounded: bool = False,
 ) -> DataFrame:
-    """Store rows as a partitioned table of their own schema, and return the stored table."""
-    table = Table(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partitions, order, spread)
+    """Store rows as a :class:`Table` of their own schema, and return the stored rows."""
+    table = Table(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partitions, order, spread, unbounded)
     table.replace(rows)
     return table.read()

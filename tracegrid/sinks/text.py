@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.numbers import ColumnOrName
-from tracegrid.operators.grid import shuffle_partitions
+from tracegrid.session import shuffle_partitions
 from tracegrid.sources.text import ENCODING
 from tracegrid.storage import Location
 

@@ -10,7 +10,7 @@ from tracegrid.functions.numbers import measured, parse_decimal
 from tracegrid.functions.paths import name_at
 from tracegrid.sources.logs import named_field, with_numbers
 from tracegrid.sources.text import LineFormat, read_lines
-from tracegrid.variables import STANDARD, Analyzer
+from tracegrid.variables import STANDARD, Analyzer, Level
 
 # Line numbers, from 0, of the names and of the first data.
 NAMES_LINE = 6
@@ -27,11 +27,11 @@ SERIES_FORMAT = LineFormat(
 )
 
 
-def _names_level(name: Column, level: str) -> Column:
+def _names_level(name: Column, level: Level) -> Column:
     return name.contains(level) & ~name.contains("STAT")
 
 
-def read_series_lines(spark: SparkSession, folder: str, level: str = "L0") -> DataFrame:
+def read_series_lines(spark: SparkSession, folder: str, level: Level = "L0") -> DataFrame:
     """The data lines of a level's series files, with their ``fields`` and ``local_time`` (null if unreadable).
 
     Reports, records and notes in the same folders are not opened.
@@ -94,7 +94,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return entries.dropna(subset="last_time")
 
 
-def first_months(files: DataFrame, level: str = "L0") -> DataFrame:
+def first_months(files: DataFrame, level: Level = "L0") -> DataFrame:
     """Each site's oldest published month and its number of monthly files, from ``file_name`` alone."""
     name = F.col("file_name")
     dated = files.where(_names_level(name, level) & name.rlike(r"\A\d{4}-(0[1-9]|1[0-2])"))

@@ -37,7 +37,8 @@ def read_catalog(spark: SparkSession, sheets: Mapping[str, str]) -> DataFrame:
         matrix = _read(spark, path, header=False)
         site, *cells = matrix.columns
         variables, units = (F.lit(list(row[1:])).cast("array<string>") for row in matrix.head(2))
-        ticks = matrix.offset(2).select(F.col(site).alias("site"), F.posexplode(F.array(*cells)).alias("ordinal", "cell"))
+        by_site = matrix.offset(2).withColumnRenamed(site, "site")
+        ticks = by_site.select("site", F.posexplode(F.array(*cells)).alias("ordinal", "cell"))
         return ticks.dropna().select(
             "site",
             F.lit(stage).alias("stage"),

@@ -100,24 +100,26 @@ def data_lines(files: DataFrame, layout: LineFormat) -> DataFrame:
     return lines.where(is_data).withColumn("line_no", F.col("line_no").cast("long")).drop("lines", "header_no")
 
 
-def _selected(source: DataFrame, folder: str, selection: FileCondition, *columns: Column) -> DataFrame:
-    """Name a source's files. The condition is on file metadata only, so other files are never opened."""
+def _selected(source: DataFrame, folder: str, selection: FileCondition) -> DataFrame:
+    """The selected files with their ``location``. The condition is on file metadata, so no other file is opened."""
     root = urlsplit(Location(source.sparkSession, folder).uri()).path
     location = location_in("_metadata.file_path", root.rstrip("/").count("/"))
-    files = source.where(selection(location)).select(location.alias("location"), *columns)
-    return files.withColumns({"site": site_at("location"), "path": path_at("location"), "file_name": name_at("location")})
+    return source.where(selection(location)).withColumn("location", location)
 
 
-def _whole_files(source: DataFrame, folder: str, selection: FileCondition) -> DataFrame:
-    return _selected(source, folder, selection, F.decode("content", ENCODING).alias("content"))
+def _named(files: DataFrame, *columns: Column) -> DataFrame:
+    names = {"site": site_at, "path": path_at, "file_name": name_at}
+    return files.select("location", *(at("location").alias(name) for name, at in names.items()), *columns)
 
 
-def _split_lines(source: DataFrame, folder: str, selection: FileCondition, layout: LineFormat) -> DataFrame:
+def _whole_files(files: DataFrame) -> DataFrame:
+    return _named(files, F.decode("content", ENCODING).alias("content"))
+
+
+def _split_lines(splits: DataFrame, layout: LineFormat) -> DataFrame:
     """Data lines of files read in splits: a line's number is the count of lines in earlier splits and in its own."""
-    lines = _selected(
-        source,
-        folder,
-        selection,
+    lines = _named(
+        splits,
         F.col("_metadata.file_block_start").alias(BLOCK),
         F.monotonically_increasing_id().alias("read_order"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
@@ -132,13 +134,13 @@ def _split_lines(source: DataFrame, folder: str, selection: FileCondition, layou
     return headed.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _listing(spark: SparkSession, folder: str, selection: FileCondition) -> DataFrame:
+    return _selected(spark.read.load(folder, format="binaryFile", recursiveFileLookup=True), folder, selection)
 
 
 def read_files(spark: SparkSession, folder: str, selection: FileCondition = ALL_FILES) -> DataFrame:
     """The ``site``, ``path`` and whole ``content`` of the selected files, for kinds of file with a bounded size."""
-    return _whole_files(_listing(spark, folder), folder, selection)
+    return _whole_files(_listing(spark, folder, selection))
 
 
 def read_lines(
@@ -149,13 +151,13 @@ def read_lines(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The data lines of the selected files anywhere below a folder. No match gives an empty table."""
-    files = _listing(spark, folder)
+    files = _listing(spark, folder, selection)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    lines = data_lines(_whole_files(files.where(~is_large), folder, selection), layout)
-    if _selected(files.where(is_large), folder, selection).isEmpty():
+    lines = data_lines(_whole_files(files.where(~is_large)), layout)
+    if files.where(is_large).isEmpty():
         return lines
     splits = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return lines.unionByName(_split_lines(splits, folder, selection, layout))
+    return lines.unionByName(_split_lines(_selected(splits, folder, selection), layout))
 
 
 def stream_lines(
@@ -165,4 +167,4 @@ def stream_lines(
     source = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
     files = source.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder)
-    return data_lines(_whole_files(files, folder, selection), layout)
+    return data_lines(_whole_files(_selected(files, folder, selection)), layout)

@@ -6,7 +6,6 @@ batch reads and rewrites only the partitions that it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +54,12 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Spark may hand over a batch again after a failure, which changes nothing."""
-        self.rewrite(self.table, f"{batch_id}", lambda: self.merge(batch))
-
-    def rewrite(self, table: Table, step: str, rows: Callable[[], DataFrame]) -> None:
-        """Replace partitions of a table as a restartable run named ``step``."""
-        run = Run(self.spark, f"{self.folder}/runs/{step}")
+        run = Run(self.spark, f"{self.folder}/runs/{batch_id}")
         if not run.is_done():
-            table.replace(run.stage(lambda: {"rows": rows()})["rows"])
+            self.store(run.stage(lambda: {"rows": self.merge(batch)})["rows"])
             run.finish()
             run.discard_staged()
+
+    def store(self, merged: DataFrame) -> None:
+        """Put the staged result of :meth:`merge` in place. It must be safe to repeat."""
+        self.table.replace(merged)

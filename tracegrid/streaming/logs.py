@@ -18,7 +18,7 @@ from tracegrid.sinks.runs import Run, Tables
 from tracegrid.sinks.tables import Table
 from tracegrid.sources.logs import log_format
 from tracegrid.sources.text import ALL_FILES, FileSelection, stream_lines
-from tracegrid.storage import scratch_scope
+from tracegrid.storage import materialize, scratch_scope
 from tracegrid.streaming.live import start_query
 
 
@@ -73,7 +73,7 @@ class LivePublisher:
         samples = self.tails.read_partitions(arrived).unionByName(arrived)
 
         newest = samples.groupBy("site").agg(F.max("utc_time").alias("newest"))
-        recent = samples.join(broadcast_if_small(newest), "site")
+        recent = samples.join(broadcast_if_small(materialize(newest, "newest")), "site")
         recent = recent.where(F.col("utc_time") > F.col("newest") - duration(MINUTE)).drop("newest")
         months = merged_months(samples, self.network, self.store)
         return {**months, "tails": first_per_time(recent), "quarantine": landing.quarantine()}

@@ -41,8 +41,9 @@ class LiveHours(LiveTable):
         arrived = batch.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
         both = self.table.read_partitions(batch).select(*arrived.columns).unionByName(arrived)
         hours = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals))
+        means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in columns}
         return with_minimums(hours, self.thresholds, STANDARD.l1_variables, freq=60).withColumns(
-            {name: gated(F.try_divide(f"{name}_sum", f"{name}_count"), f"{name}_count", f"{name}_minimum") for name in columns}
+            {name: gated(mean, f"{name}_count", f"{name}_minimum") for name, mean in means.items()}
         )
 
     def read(self) -> DataFrame:
@@ -63,7 +64,8 @@ class LiveMissingReport(LiveTable):
 
     def merge(self, batch: DataFrame) -> DataFrame:
         columns = [gas.avg for gas in GASES]
-        counted = self.table.read_partitions(batch).withColumns({name: MINUTES_PER_DAY - F.col(name) for name in columns})
+        stored = self.table.read_partitions(batch)
+        counted = stored.withColumns({name: MINUTES_PER_DAY - F.col(name) for name in columns})
         days = counted.unionByName(present_per_day(batch, columns)).groupBy(*MONTH_KEY, "day")
         return shortfall(days.agg(*(F.sum(name).alias(name) for name in columns)), MONTH_KEY, columns)
 

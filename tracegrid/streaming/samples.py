@@ -5,19 +5,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import DAY, MINUTE, day_of, duration, floor_time, microseconds, tick
+from tracegrid.functions.clock import DAY, day_of, duration, microseconds, tick
 from tracegrid.functions.numbers import measured
 from tracegrid.operators.blocks import BLOCK, with_earlier
-from tracegrid.operators.merge import MONTH_KEY, with_month
 from tracegrid.operators.minutes import minute_means
 from tracegrid.operators.reshape import select_per_gas
 from tracegrid.operators.samples import READ_ORDER, first_per_time, fresh_reading, localize, mask_readings, timed
+from tracegrid.session import concurrently
 from tracegrid.sinks.tables import Table
 from tracegrid.sources.tables import doubles
 from tracegrid.streaming.live import LiveTable
 from tracegrid.variables import GASES_ONLY, STANDARD
 
 _SAMPLE_KEY = "site string, utc_time timestamp_ntz, source_file string, line_no bigint"
+_DAY_KEY = ("day", "site")
 
 
 class LiveSamples(LiveTable):
@@ -26,7 +27,7 @@ class LiveSamples(LiveTable):
     @property
     def table(self) -> Table:
         schema = f"{_SAMPLE_KEY}, species int, {doubles(STANDARD.readings)}, day date"
-        return Table(self.spark, f"{self.folder}/table", schema, ["day", "site"], ["utc_time"])
+        return Table(self.spark, f"{self.folder}/table", schema, _DAY_KEY, ["utc_time"], unbounded=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = (measured(name).alias(name) for name in STANDARD.readings)
@@ -45,43 +46,36 @@ class LiveMinutes(LiveTable):
     """The gated minutes that have samples.
 
     A late reading may displace one that was already averaged, so the kept samples are stored too, in
-    ``<folder>/samples``, and each minute that a batch touches is averaged afresh from them.
+    ``<folder>/samples``. Both tables are split by local day and site, and the minutes of a day that a batch touches
+    are averaged afresh from its samples.
     """
 
     sites: DataFrame
 
     @property
     def table(self) -> Table:
-        schema = f"site string, local_time timestamp_ntz, samples bigint, {doubles(GASES_ONLY.l0_columns)}, month string"
-        return Table(self.spark, f"{self.folder}/table", schema, MONTH_KEY, ["local_time"])
+        schema = f"site string, local_time timestamp_ntz, samples bigint, {doubles(GASES_ONLY.l0_columns)}, day date"
+        return Table(self.spark, f"{self.folder}/table", schema, _DAY_KEY, ["local_time"])
 
     @property
     def samples(self) -> Table:
-        """The kept samples, split by local day so that no minute lies in two partitions."""
-        schema = f"{_SAMPLE_KEY}, {doubles(GASES_ONLY.readings)}, height double, local_time timestamp_ntz, day date"
-        return Table(self.spark, f"{self.folder}/samples", schema, ["day", "site"], ["utc_time"])
+        """The kept samples."""
+        schema = f"{_SAMPLE_KEY}, {doubles(GASES_ONLY.readings)}, day date"
+        return Table(self.spark, f"{self.folder}/samples", schema, _DAY_KEY, ["utc_time"], unbounded=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        masked = mask_readings(timed(stream)).select("site", "utc_time", *READ_ORDER, *GASES_ONLY.readings)
-        by_minute = {"local_time": floor_time("local_time", MINUTE), "day": day_of("local_time")}
-        return localize(masked, self.sites).withColumns(by_minute)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def kept() -> DataFrame:
-            return first_per_time(self.samples.read_partitions(batch).unionByName(batch))
-
-        self.rewrite(self.samples, f"{batch_id}-samples", kept)
-        super().apply(batch, batch_id)
+        samples = localize(mask_readings(timed(stream)), self.sites)
+        return samples.select("site", "utc_time", *READ_ORDER, *GASES_ONLY.readings, day_of("local_time").alias("day"))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        key = ["site", "local_time"]
-        changed = batch.select(*key).distinct()
-        fresh = minute_means(self.samples.read_partitions(batch).join(changed, key, "left_semi"))
-        unchanged = self.table.read_partitions(with_month(batch)).join(changed, key, "left_anti")
-        return unchanged.unionByName(with_month(fresh))
+        return first_per_time(self.samples.read_partitions(batch).unionByName(batch))
+
+    def store(self, merged: DataFrame) -> None:
+        minutes = minute_means(localize(merged, self.sites)).withColumn("day", day_of("local_time"))
+        concurrently(self.spark, lambda: self.samples.replace(merged), lambda: self.table.replace(minutes))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().drop("day")
 
 
 @dataclass(frozen=True)
@@ -93,7 +87,7 @@ class LiveSessions(LiveTable):
     @property
     def table(self) -> Table:
         schema = "site string, start_time timestamp_ntz, end_time timestamp_ntz, sample_rows bigint"
-        return Table(self.spark, f"{self.folder}/table", schema, ["site"], ["start_time"])
+        return Table(self.spark, f"{self.folder}/table", schema, ["site"], ["start_time"], unbounded=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed(stream).select("site", "utc_time")
@@ -101,7 +95,9 @@ class LiveSessions(LiveTable):
     def merge(self, batch: DataFrame) -> DataFrame:
         # The samples within one period of max_gap certainly belong together, so only their span is shuffled.
         arrived = batch.groupBy("site", tick("utc_time", self.max_gap).alias("period")).agg(
-            F.min("utc_time").alias("start_time"), F.max("utc_time").alias("end_time"), F.count("*").alias("sample_rows")
+            F.min("utc_time").alias("start_time"),
+            F.max("utc_time").alias("end_time"),
+            F.count("*").alias("sample_rows"),
         )
         spans = self.table.read_partitions(batch).unionByName(arrived.drop("period"))
         return _join_spans(spans, self.max_gap)

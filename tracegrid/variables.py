@@ -5,6 +5,10 @@ the same name in lower case (``co2_avg``).
 """
 
 from dataclasses import dataclass
+from typing import Literal
+
+# The 1-minute series, and its coarser means.
+Level = Literal["L0", "L1"]
 
 
 @dataclass(frozen=True)
@@ -93,6 +97,10 @@ class Analyzer:
         """Variables of the 1-minute series."""
         return [*self.l1_variables, *self.auxiliaries]
 
+    def variables(self, level: Level) -> list[str]:
+        """Variables of a level."""
+        return {"L0": self.l0_variables, "L1": self.l1_variables}[level]
+
     @property
     def l0_columns(self) -> list[str]:
         """Value columns of the 1-minute series."""
