@@ -15,11 +15,11 @@ from tracegrid.quality.archive import compare_exports
 from tracegrid.queries.files import project_site_variables
 from tracegrid.sinks.archive import unpack_logs
 from tracegrid.sinks.exports import Exporter, Letterhead
-from tracegrid.sources.logs import log_format, wide_readings
+from tracegrid.sources.logs import log_format, parse_samples, wide_readings
 from tracegrid.sources.published import parse_minutes, read_series_lines
 from tracegrid.sources.tables import Dataset
 from tracegrid.sources.text import FileSelection, read_lines
-from tracegrid.variables import GASES_ONLY
+from tracegrid.variables import GASES_ONLY, Analyzer
 
 # A made-up log with a repeated time, a short line, an overlong line and an impossible date.
 LOG = """\
@@ -101,6 +101,12 @@ def test_files_with_different_columns_are_aligned_by_name(spark: SparkSession, t
     assert values(readings, "a", "b", "c") == [(1.0, 2.0, None), (4.0, None, 3.0)]
 
 
+def test_other_date_formats_are_read_when_declared(spark: SparkSession, tmp_path: Path):
+    write_file(tmp_path, "s0/1.dat", "DATE TIME\n8/2/2019 00:00:00\n2019-08-01 00:00:00\n13/8/2019 00:00:00")
+    samples = parse_samples(read_lines(spark, str(tmp_path), log_format()), Analyzer(date_formats=("M/d/yyyy",)))
+    assert values(samples, "line_no", "utc_time") == [(1, at(days=1)), (2, at()), (3, None)]
+
+
 def test_readings_are_kept_only_where_the_catalog_enables_them(datasets: dict[str, str], spark: SparkSession):
     projected = project_site_variables(spark, datasets["awkward"]).toPandas().groupby("site").count()
     landed = expected_frame("ingest_raw_logs", datasets["awkward"]).groupby("site").count()

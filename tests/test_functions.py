@@ -52,7 +52,7 @@ def test_published_values_print_in_plain_digits(units: list[int]):
 @given(st.lists(st.lists(st.integers(4_200_000, 4_200_200), min_size=1, max_size=4), min_size=40), st.integers(1, 4))
 def test_means_are_rounded_exactly_with_halves_to_even(groups: list[list[int]], places: int):
     rows = table("key int, x double", [(key, unit / 1e4) for key, units in enumerate(groups) for unit in units])
-    mean = numbers.rounded_mean(F.sum(numbers.exact_units("x")), F.count("x"), F.lit(places))
+    mean = numbers.rounded_mean(F.sum(numbers.exact_units("x")), F.count("x"), F.lit(10.0**places))
     step = Decimal(1).scaleb(-places)
     expected = [float((Decimal(sum(units)) / 10_000 / len(units)).quantize(step, ROUND_HALF_EVEN)) for units in groups]
     assert [row[1] for row in rows.groupBy("key").agg(mean).orderBy("key").collect()] == expected

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.compare import assert_same_table, plan_of, run_sql
-from tests.rows import table, values
+from tests.rows import at, network, sample, table, values
 from tracegrid.operators import lookup
 from tracegrid.operators.merge import with_month
+from tracegrid.operators.minutes import minute_statistics
 from tracegrid.operators.rollup import bucket_means
+from tracegrid.operators.samples import CROWDED_MINUTE
 from tracegrid.queries import files, l0
 from tracegrid.queries.definitions import definition
 from tracegrid.sinks import tables
@@ -63,13 +65,21 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, datasets: dict[str, s
     assert_same_table(query(session, folder).toArrow(), run_sql(definition(query.__name__), folder))
 
 
-def test_copies_collapse_before_the_shuffle_and_unused_columns_are_not_read(spark, datasets: dict[str, str]):
+def test_even_samples_are_shuffled_once_and_unused_columns_are_not_read(spark, datasets: dict[str, str]):
     plan = plan_of(l0.minute_sample_stats(spark, datasets["given"]))
-    assert re.search(r"Exchange hashpartitioning\(utc_time#\d+, site#\d+.*\n.*partial_min", plan)
+    assert plan.count("Exchange hashpartitioning") == 1
     assert "IsNotNull(utc_time)" in plan and "BroadcastHashJoin" in plan
     assert "h2o" not in plan and "arrived_at" not in plan
 
 
+def test_a_stuck_clock_is_collapsed_before_any_shuffle():
+    stuck = [sample(at(), line_no=line_no, co2_dry=400.0 + line_no) for line_no in range(CROWDED_MINUTE)]
+    minutes = minute_statistics(table("raw_samples", [*stuck, sample(at(0, 59), co2_dry=402.0)]), network().sites)
+    assert re.search(r"Exchange hashpartitioning\(utc_time#\d+, site#\d+.*\n.*partial_min", plan_of(minutes))
+    assert "REPARTITION" not in plan_of(minutes)
+    assert values(minutes.where("gas = 'co2'"), "n", "mean") == [(2, 401.0)]
+
+
 def test_all_five_resolutions_share_one_shuffle_of_the_minutes(spark: SparkSession, datasets: dict[str, str]):
     data = Dataset(spark, datasets["given"])
     plan = plan_of(bucket_means(with_month(data["l0_minutes"]), data["thresholds"], rounding=False))

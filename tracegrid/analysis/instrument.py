@@ -12,7 +12,7 @@ from tracegrid.functions.numbers import quotient
 from tracegrid.operators.blocks import BLOCK, OWN, continues, in_block, run_start, runs, with_margins
 from tracegrid.operators.minutes import minute_statistics
 from tracegrid.operators.reshape import aggregate_per_gas
-from tracegrid.operators.samples import kept_samples, localize
+from tracegrid.operators.samples import kept_samples
 from tracegrid.variables import CO2, GASES, Analyzer
 
 
@@ -83,7 +83,7 @@ def allan_deviations(samples: DataFrame, taus: Sequence[int] = (5, 10, 30, 60, 3
 
 def pooled_hours(samples: DataFrame, sites: DataFrame) -> DataFrame:
     """The true hourly mean and spread of the samples in valid minutes, beside the plain means that L1 publishes."""
-    minutes = minute_statistics(localize(kept_samples(samples), sites)).where("passes")
+    minutes = minute_statistics(samples, sites).where("passes")
     hours = pool(
         minutes.withColumn("hour_start", floor_time("local_time", HOUR)),
         ["site", "gas", "hour_start"],

@@ -22,7 +22,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def _analyzer(options: argparse.Namespace) -> Analyzer:
-    return Analyzer(auxiliaries=tuple(options.auxiliaries))
+    return Analyzer(auxiliaries=tuple(options.auxiliaries), date_formats=tuple(options.date_formats))
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
@@ -105,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder of the stored series and the ledger")
     store.add_argument("--auxiliaries", nargs="*", default=STANDARD.auxiliaries, help="other log columns to average")
+    store.add_argument("--date-formats", nargs="+", default=(), help="other date patterns in logs, such as M/d/yyyy")
 
     run = argparse.ArgumentParser(add_help=False, parents=[store])
     run.add_argument("--config", required=True, help="folder of the configuration tables")

@@ -86,14 +86,13 @@ def exact_mean(value: ColumnOrName) -> Column:
     return F.try_divide(F.sum(exact_units(value)), F.count(value) * 10.0**EXACT_PLACES)
 
 
-def rounded_mean(units: ColumnOrName, count: ColumnOrName, places: ColumnOrName) -> Column:
-    """Round a mean, given as a total of :func:`exact_units` and a count, with exact halves going to even.
+def rounded_mean(units: ColumnOrName, count: ColumnOrName, scale: ColumnOrName) -> Column:
+    """Round a mean, given as a total of :func:`exact_units` and a count, to multiples of ``1 / scale``.
 
-    One division of two whole numbers yields an exact half only if the true quotient is one.
+    Exact halves go to even: one division of two whole numbers yields a half only if the true quotient is one.
     """
-    places = as_column(places)
-    divisor = as_column(count) * F.pow(10.0, EXACT_PLACES - places)
-    return F.rint(F.try_divide(units, divisor)) / F.pow(10.0, places)
+    scale = as_column(scale)
+    return F.rint(F.try_divide(units, as_column(count) * (10.0**EXACT_PLACES / scale))) / scale
 
 
 def plain_digits(values: ColumnOrName, missing: str) -> Column:

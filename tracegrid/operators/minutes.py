@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import MINUTE, floor_time
 from tracegrid.functions.numbers import exact_mean
 from tracegrid.operators.catalog import null_disabled
 from tracegrid.operators.grid import on_minute_grid
+from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.reshape import aggregate_per_gas
-from tracegrid.operators.samples import READ_ORDER, kept_samples, localize
+from tracegrid.operators.samples import READ_ORDER, kept_by_minute
 from tracegrid.variables import GASES_ONLY, STANDARD, Analyzer, Gas
 
 
@@ -44,8 +44,8 @@ def passes_gate(gas: Gas) -> Column:
     return F.count(gas.reading) >= gas.min_samples
 
 
-def minute_means(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
-    """Average kept, localized samples per minute, in one aggregate.
+def minute_means(kept: DataFrame, sites: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
+    """Average kept samples per local ``minute``, which becomes ``local_time``, and add the site's ``height``.
 
     A gas with too few readings loses its mean and its standard deviation. Auxiliary readings are not gated. Means are
     exact, so a published last digit never depends on the order in which Spark happened to add the samples.
@@ -55,19 +55,25 @@ def minute_means(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFra
         passes = passes_gate(gas)
         gases.append(F.when(passes, exact_mean(gas.reading)).alias(gas.avg))
         gases.append(F.when(passes, F.stddev_samp(gas.reading)).alias(gas.sd))
-    return samples.groupBy("site", floor_time("local_time", MINUTE).alias("local_time")).agg(
-        F.count("*").alias("samples"),
-        *gases,
-        F.max("height").alias("height"),
-        *(exact_mean(name).alias(name) for name in analyzer.auxiliary_columns),
+    means = kept.groupBy("site", F.col("minute").alias("local_time")).agg(
+        F.count("*").alias("samples"), *gases, *(exact_mean(name).alias(name) for name in analyzer.auxiliary_columns)
     )
+    return means.join(broadcast_if_small(sites), "site").select("site", "local_time", "samples", *analyzer.l0_columns)
 
 
-def minute_statistics(samples: DataFrame, time: str = "local_time") -> DataFrame:
-    """Per minute and gas, the ungated count, mean, spread and range of kept samples, and whether it ``passes``."""
+def gated_minutes(samples: DataFrame, sites: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
+    """The :func:`minute_means` of raw samples. Copies go first, so that none can lift a minute over its gate."""
+    return minute_means(kept_by_minute(samples, sites, analyzer), sites, analyzer)
+
+
+def minute_statistics(samples: DataFrame, sites: DataFrame | None) -> DataFrame:
+    """Per minute and gas, the ungated count, mean, spread and range of the kept samples, and whether it ``passes``.
+
+    The minute is the ``local_time`` at the ``sites``. Without them it is the ``utc_time``, and every site counts.
+    """
     return aggregate_per_gas(
-        samples,
-        ["site", floor_time(time, MINUTE).alias(time)],
+        kept_by_minute(samples, sites),
+        ["site", F.col("minute").alias("utc_time" if sites is None else "local_time")],
         lambda gas: {
             "n": F.count(gas.reading),
             "mean": F.avg(gas.reading),
@@ -81,6 +87,5 @@ def minute_statistics(samples: DataFrame, time: str = "local_time") -> DataFrame
 
 def minute_series(samples: DataFrame, spans: DataFrame, network: Network) -> DataFrame:
     """L0 over the given month spans: deduplicate, mask, shift, average, gate, apply the catalog and fill the grid."""
-    kept = localize(kept_samples(samples, network.analyzer), network.sites)
-    means = minute_means(kept, network.analyzer).drop("samples")
+    means = gated_minutes(samples, network.sites, network.analyzer).drop("samples")
     return on_minute_grid(null_disabled(means, network.catalog, network.analyzer), spans)

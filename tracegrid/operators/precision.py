@@ -20,6 +20,7 @@ def modal_precision(series: DataFrame, columns: Sequence[str]) -> DataFrame:
         .dropna(subset="value")
         .groupBy(*MONTH_KEY, "variable", decimal_places("value").alias("places"))
         .agg(F.count("*").alias("values"))
+        .repartition(*MONTH_KEY)
     )
     return counts.groupBy(*MONTH_KEY, "variable").agg(
         F.min_by("places", F.struct(-F.col("values"), "places")).alias("places"),
@@ -28,7 +29,8 @@ def modal_precision(series: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def places_by_month(series: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`modal_precision` as one row per site and month, with ``<column>_places`` for each column."""
-    places = (F.max(F.when(F.col("variable") == name, F.col("places"))).alias(f"{name}_places") for name in columns)
-    return modal_precision(series, columns).groupBy(*MONTH_KEY).agg(*places)
+def scales_by_month(series: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per site and month with ``<column>_scale``: ten to the power of the column's :func:`modal_precision`."""
+    variable, scale = F.col("variable"), F.pow(10.0, "places")
+    scales = (F.max(F.when(variable == name, scale)).alias(f"{name}_scale") for name in columns)
+    return modal_precision(series, columns).groupBy(*MONTH_KEY).agg(*scales)

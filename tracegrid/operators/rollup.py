@@ -10,7 +10,7 @@ from tracegrid.functions.numbers import ColumnOrName, as_column, exact_units, qu
 from tracegrid.operators.grid import pad_gaps
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.merge import MONTH_KEY
-from tracegrid.operators.precision import places_by_month
+from tracegrid.operators.precision import scales_by_month
 from tracegrid.session import shuffle_partitions
 from tracegrid.variables import GASES, L1_FREQUENCIES, STANDARD, Analyzer
 
@@ -76,11 +76,11 @@ def bucket_means(
     )
     totals = with_minimums(totals, thresholds, analyzer.l1_variables)
     if rounding:
-        totals = totals.join(places_by_month(series, columns).hint("shuffle_hash"), MONTH_KEY, "left")
+        totals = totals.join(scales_by_month(series, columns).hint("shuffle_hash"), MONTH_KEY, "left")
 
     def mean(name: str) -> Column:
         count = f"{name}_count"
-        value = rounded_mean(name, count, f"{name}_places") if rounding else F.try_divide(name, count)
+        value = rounded_mean(name, count, f"{name}_scale") if rounding else F.try_divide(name, count)
         return gated(value, count, f"{name}_minimum").alias(name)
 
     means = totals.select("freq", *MONTH_KEY, "bucket", *map(mean, columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import HOUR, add_hours, month_of, tick
+from tracegrid.functions.clock import HOUR, MINUTE, add_hours, floor_time, month_of, tick
 from tracegrid.functions.numbers import measured
 from tracegrid.operators.blocks import BLOCK, with_row_number
 from tracegrid.operators.lookup import broadcast_if_small
@@ -14,6 +14,9 @@ READ_ORDER = ("source_file", "line_no")
 NO_TIME = "no readable time"
 UNREGISTERED = "unregistered site"
 
+# No analyzer takes this many samples in a minute; more means a stuck clock or a flood of copies.
+CROWDED_MINUTE = 10_000
+
 
 def fresh_reading(gas: Gas) -> Column:
     """The gas's reading where the sample's species says that it was just measured and it is not missing."""
@@ -36,21 +39,39 @@ def first_read(*columns: str) -> Column:
     return F.min(F.struct(*READ_ORDER, *columns))
 
 
-def first_per_time(samples: DataFrame) -> DataFrame:
+def first_per_time(samples: DataFrame, *derived: str) -> DataFrame:
     """Keep the first sample, by file and line, of each site and time, even if a later one has more values.
 
     As an aggregate it collapses copies before the shuffle, so a stuck clock or a file that was delivered a million
-    times does not overload a task. The time leads the key because sorting compares the first column cheapest.
+    times does not overload a task. Name as ``derived`` any function of the time by which samples are partitioned.
     """
-    values = [name for name in samples.columns if name not in ("site", "utc_time", *READ_ORDER)]
-    firsts = timed(samples).groupBy("utc_time", "site").agg(first_read(*values).alias("first"))
-    return firsts.select("site", "utc_time", "first.*")
+    # The time leads the key because sorting compares the first column cheapest.
+    key = ["utc_time", "site", *derived]
+    values = samples.drop(*key, *READ_ORDER).columns
+    return timed(samples).groupBy(*key).agg(first_read(*values).alias("first")).select(*key, "first.*")
+
+
+def _fresh(samples: DataFrame, analyzer: Analyzer, *others: Column | str) -> DataFrame:
+    return mask_readings(samples, analyzer).select("site", "utc_time", *READ_ORDER, *analyzer.readings, *others)
 
 
 def kept_samples(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
-    """Deduplicate and mask. Deduplication comes first, so that a copy cannot lift a minute over its gate."""
-    narrow = samples.select("site", "utc_time", *READ_ORDER, "species", *analyzer.readings)
-    return mask_readings(first_per_time(narrow), analyzer).drop("species", *READ_ORDER)
+    """One sample per site and time, without stale or missing readings."""
+    return first_per_time(_fresh(samples, analyzer)).drop(*READ_ORDER)
+
+
+def kept_by_minute(samples: DataFrame, sites: DataFrame | None, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
+    """The :func:`kept_samples` with their ``minute``: on the clock of the ``sites``, or without them in UTC.
+
+    One shuffle by site and minute serves both the deduplication and an aggregate by minute. That is safe only if no
+    minute is crowded, which a count over two columns checks right away. Otherwise copies are collapsed first, at the
+    price of a second shuffle.
+    """
+    samples = timed(samples)
+    is_even = samples.groupBy("site", tick("utc_time", MINUTE)).count().where(F.col("count") > CROWDED_MINUTE).isEmpty()
+    located, time = (samples, "utc_time") if sites is None else (localize(samples, sites), "local_time")
+    fresh = _fresh(located, analyzer, floor_time(time, MINUTE).alias("minute"))
+    return first_per_time(fresh.repartition("site", "minute") if is_even else fresh, "minute").drop(*READ_ORDER)
 
 
 def localize(samples: DataFrame, sites: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from tracegrid.operators.grid import month_spans
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.marks import resume_points
 from tracegrid.operators.merge import MONTH_KEY, with_cutoff, with_month
+from tracegrid.operators.minutes import minute_statistics
 from tracegrid.operators.reshape import aggregate_per_gas
-from tracegrid.operators.samples import first_read, fresh_reading, kept_samples, localize, site_intake, timed
+from tracegrid.operators.samples import first_read, fresh_reading, localize, site_intake, timed
 from tracegrid.variables import GASES, GASES_ONLY, Gas
 
 
@@ -57,11 +58,7 @@ def loss_funnel(samples: DataFrame, sites: DataFrame) -> DataFrame:
 
 def threshold_sweep(samples: DataFrame, min_counts: Sequence[int] = (1, 10, 15, 20, 25, 30, 35, 40)) -> DataFrame:
     """Per site, gas and candidate minimum: how many sampled minutes would pass, and the mean of their means."""
-    minutes = aggregate_per_gas(
-        kept_samples(samples),
-        ["site", tick("utc_time", MINUTE).alias("minute")],
-        lambda gas: {"n": F.count(gas.reading), "mean": F.avg(gas.reading)},
-    )
+    minutes = minute_statistics(samples, sites=None)
     # Minutes with the same count pass or fail together, so the candidates multiply only this histogram.
     histogram = minutes.groupBy("site", "gas", "n").agg(F.count("*").alias("minutes"), F.sum("mean").alias("means"))
     passes = F.col("n") >= F.col("min_count")

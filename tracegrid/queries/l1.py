@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tracegrid.operators.marks import months_due
 from tracegrid.operators.merge import MONTH_KEY, with_month, with_origin, with_time_rank
-from tracegrid.operators.minutes import minute_means
+from tracegrid.operators.minutes import gated_minutes
 from tracegrid.operators.precision import modal_precision
 from tracegrid.operators.rollup import gas_bucket_means
-from tracegrid.operators.samples import kept_samples, localize
 from tracegrid.plans.l1 import append_minutes, build_l1, run_l1
 from tracegrid.queries.trial import Trial
 from tracegrid.sinks.tables import write_table
@@ -40,7 +39,7 @@ def l1_append_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def l1_from_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed samples through gated minutes to all five resolutions, in one pass."""
     trial = Trial(spark, data_dir)
-    minutes = minute_means(localize(kept_samples(trial["raw_samples"]), trial["sites"]))
+    minutes = gated_minutes(trial["raw_samples"], trial["sites"])
     means = gas_bucket_means(with_month(minutes), trial["thresholds"])
     return write_table(means, trial.workspace("l1"), ["freq", *MONTH_KEY], ["local_time"], MONTH_KEY).drop("month")
 

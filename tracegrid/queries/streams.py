@@ -1,5 +1,7 @@
 """The streaming jobs, each fed a whole table in several deliveries with a stop and restart after every one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tracegrid.plans.ingest import Landing
 from tracegrid.plans.receipts import month_receipt
 from tracegrid.queries.trial import Trial
 from tracegrid.streaming.live import LiveTable
-from tracegrid.streaming.logs import LivePublisher, start_landing
+from tracegrid.streaming.logs import LivePublisher, start_landing, watch_logs
 from tracegrid.streaming.minutes import LiveAlerts, LiveHours, LiveMissingReport
 from tracegrid.streaming.replay import replay_logs, replay_table
 from tracegrid.streaming.samples import LiveMinutes, LiveSamples, LiveSessions, LiveStatus
@@ -31,12 +33,13 @@ def _from_minutes(trial: Trial, live: LiveTable, *columns: str) -> DataFrame:
 
 
 def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land log files as they arrive, each exactly once."""
+    """Land log files as they arrive, each exactly once: a last run that finds no new file adds nothing."""
     trial = Trial(spark, data_dir)
     folder = trial.workspace("live-landing")
     landing = Landing(spark, f"{folder}/landing")
-    checkpoint = f"{folder}/checkpoint"
-    replay_logs(trial["raw_logs"], f"{folder}/inbox", lambda lines: start_landing(lines, landing, checkpoint))
+    land = partial(start_landing, landing=landing, checkpoint=f"{folder}/checkpoint")
+    replay_logs(trial["raw_logs"], f"{folder}/inbox", land)
+    land(watch_logs(spark, f"{folder}/inbox")).awaitTermination()
     return landing.samples()
 
 

@@ -58,10 +58,12 @@ def with_numbers(lines: DataFrame, variables: Sequence[str], codes: Sequence[flo
     )
 
 
-def with_verdict(lines: DataFrame) -> DataFrame:
+def with_verdict(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Add a log line's ``fields``, its ``utc_time``, and the ``reason`` to reject it, which is null for a sample."""
+    written = named_field("DATE")
+    date = F.coalesce(*(F.try_to_date(written, pattern).cast("string") for pattern in date_formats), written)
     # Unlike concat_ws, concat keeps a date without a time from passing for midnight.
-    stamp = F.concat(named_field("DATE"), F.lit(" "), named_field("TIME"))
+    stamp = F.concat(date, F.lit(" "), named_field("TIME"))
     reason = F.when(F.size("fields") > F.size("header"), OVERLONG).when(F.col("utc_time").isNull(), NO_TIME)
     return (
         lines.withColumn("fields", split_fields(F.col("line")))
@@ -73,7 +75,8 @@ def with_verdict(lines: DataFrame) -> DataFrame:
 
 def parse_samples(lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
     """Type every data line as a sample. Rejected lines stay, with their ``reason``."""
-    samples = with_numbers(with_verdict(lines), analyzer.log_variables).withColumnRenamed("path", "source_file")
+    judged = with_verdict(lines, analyzer.date_formats)
+    samples = with_numbers(judged, analyzer.log_variables).withColumnRenamed("path", "source_file")
     return samples.select("site", "source_file", "line_no", "utc_time", "species", *analyzer.readings, "reason")
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import DAY, day_of, duration, microseconds, tick
+from tracegrid.functions.clock import DAY, MINUTE, day_of, duration, floor_time, microseconds, tick
 from tracegrid.functions.numbers import measured
 from tracegrid.operators.blocks import BLOCK, with_earlier
 from tracegrid.operators.minutes import minute_means
@@ -71,7 +71,8 @@ class LiveMinutes(LiveTable):
         return first_per_time(self.samples.read_partitions(batch).unionByName(batch))
 
     def store(self, merged: DataFrame) -> None:
-        minutes = minute_means(localize(merged, self.sites)).withColumn("day", day_of("local_time"))
+        kept = localize(merged, self.sites).withColumn("minute", floor_time("local_time", MINUTE))
+        minutes = minute_means(kept, self.sites).withColumn("day", day_of("local_time"))
         concurrently(self.spark, lambda: self.samples.replace(merged), lambda: self.table.replace(minutes))
 
     def read(self) -> DataFrame:

@@ -67,10 +67,12 @@ class Analyzer:
     Attributes:
         gases: Readings that are masked by species, gated, and published with a standard deviation.
         auxiliaries: Header names of readings that are simply averaged, such as the valve position.
+        date_formats: Spark patterns, such as ``M/d/yyyy``, of dates that logs write otherwise than as ``yyyy-MM-dd``.
     """
 
     gases: tuple[Gas, ...] = GASES
     auxiliaries: tuple[str, ...] = ("MPVPosition", "H2O")
+    date_formats: tuple[str, ...] = ()
 
     @property
     def log_variables(self) -> list[str]:
