@@ -18,7 +18,7 @@ from tracegrid.sinks.exports import Exporter, Letterhead
 from tracegrid.sources.logs import log_format, parse_samples, wide_readings
 from tracegrid.sources.published import parse_minutes, read_series_lines
 from tracegrid.sources.tables import Dataset
-from tracegrid.sources.text import FileSelection, read_lines
+from tracegrid.sources.text import FileSelection, Tree
 from tracegrid.variables import GASES_ONLY, Analyzer
 
 # A made-up log with a repeated time, a short line, an overlong line and an impossible date.
@@ -86,24 +86,33 @@ def test_bad_lines_are_quarantined_and_counted(spark: SparkSession, tmp_path: Pa
         (FileSelection(["201908", "A_"], exclude="Backup"), ["s0/a_20190801.dat"]),
         (FileSelection(sites=["s1"]), ["s1/a_20190901.dat"]),
         (FileSelection("2019.."), []),
+        (FileSelection(sites=["s2"]), []),
     ],
 )
 def test_terms_are_whole_literal_and_never_match_the_root(spark, tmp_path: Path, selection: FileSelection, expected):
     for path in ("s0/a_20190801.dat", "s0/BACKUP/a_20190801.dat", "s1/a_20190901.dat"):
         write_file(tmp_path / "backup-201908", path, "A\n1")
-    assert values(read_lines(spark, str(tmp_path / "backup-201908"), log_format(), selection), "path") == expected
+    assert values(Tree(spark, str(tmp_path / "backup-201908"), selection).lines(log_format()), "path") == expected
+
+
+def test_files_that_are_not_selected_are_never_opened(spark: SparkSession, tmp_path: Path):
+    for name in ("wanted", "backup"):
+        write_file(tmp_path, f"s0/{name}.dat", "A\n1")
+    lines = Tree(spark, str(tmp_path), FileSelection(exclude="backup")).lines(log_format())
+    (tmp_path / "s0/backup.dat").unlink()
+    assert values(lines, "path", "line") == [("s0/wanted.dat", "1")]
 
 
 def test_files_with_different_columns_are_aligned_by_name(spark: SparkSession, tmp_path: Path):
     write_file(tmp_path, "s0/1.dat", "DATE TIME A B\n2019-08-01 00:00:00 1 2")
     write_file(tmp_path, "s0/2.dat", "C\tA\tTIME\tDATE\r\n3\t4\t00:00:01\t2019-08-01\r\n")
-    readings = wide_readings(read_lines(spark, str(tmp_path), log_format()), ["A", "B", "C"])
+    readings = wide_readings(Tree(spark, str(tmp_path)).lines(log_format()), ["A", "B", "C"])
     assert values(readings, "a", "b", "c") == [(1.0, 2.0, None), (4.0, None, 3.0)]
 
 
 def test_other_date_formats_are_read_when_declared(spark: SparkSession, tmp_path: Path):
     write_file(tmp_path, "s0/1.dat", "DATE TIME\n8/2/2019 00:00:00\n2019-08-01 00:00:00\n13/8/2019 00:00:00")
-    samples = parse_samples(read_lines(spark, str(tmp_path), log_format()), Analyzer(date_formats=("M/d/yyyy",)))
+    samples = parse_samples(Tree(spark, str(tmp_path)).lines(log_format()), Analyzer(date_formats=("M/d/yyyy",)))
     assert values(samples, "line_no", "utc_time") == [(1, at(days=1)), (2, at()), (3, None)]
 
 
@@ -120,8 +129,8 @@ def test_large_files_are_split_among_tasks_with_the_same_result(spark, datasets:
     unpack_logs(Dataset(spark, datasets["awkward"])["raw_logs"].where("path NOT LIKE '%.gz'"), str(tmp_path))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "9k")
-    split = read_lines(small_splits, str(tmp_path), log_format([1]), whole_file_bytes=15_000)
-    assert_same_table(split.toArrow(), read_lines(spark, str(tmp_path), log_format([1])).toArrow())
+    split = Tree(small_splits, str(tmp_path)).lines(log_format([1]), whole_file_bytes=15_000)
+    assert_same_table(split.toArrow(), Tree(spark, str(tmp_path)).lines(log_format([1])).toArrow())
 
 
 def test_archived_paths_cannot_leave_the_tree(spark: SparkSession, tmp_path: Path):
@@ -130,7 +139,7 @@ def test_archived_paths_cannot_leave_the_tree(spark: SparkSession, tmp_path: Pat
     unpack_logs(table("raw_logs", [(path, "s0", at(), "A\n1") for path in paths]), str(tmp_path / "tree"))
     assert all(path.startswith("tree/") for path in files_in(tmp_path))
     assert "tree/s0/raw/ok.dat" in files_in(tmp_path)
-    assert values(read_lines(spark, str(tmp_path / "tree"), log_format()), "path") == paths
+    assert values(Tree(spark, str(tmp_path / "tree")).lines(log_format()), "path") == paths
 
 
 def test_l0_exports_have_the_published_layout(exporter: Exporter, series, tmp_path: Path):

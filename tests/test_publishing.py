@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rows import at, co2_minute, minute, network, table, values, write_log
-from tracegrid.plans.l0 import LogScope, MonthRange, publish_samples, reprocess_l0, stage_samples
+from tracegrid.plans.l0 import LogScope, MonthRange, merged_months, publish_samples, reprocess_l0, stage_samples
 from tracegrid.plans.l1 import append_minutes, run_l1, stage_due_months
-from tracegrid.plans.publish import Store
+from tracegrid.plans.publish import Publication, Store
+from tracegrid.sinks.runs import Run
 from tracegrid.storage import Location
 
 JULY = datetime(2019, 7, 1)
@@ -80,6 +81,17 @@ def test_a_run_that_dies_just_before_a_marker_is_not_applied_twice(store: Store,
     assert_published_once(store)
 
 
+def test_a_stopped_run_cannot_undo_a_newer_one(spark: SparkSession, store: Store, tmp_path: Path):
+    def stage_elsewhere() -> Publication:
+        run = Run(spark, str(tmp_path / "stream"))
+        return Publication(store, "L0", lambda: merged_months(new_samples(), network(), store), run)
+
+    stage_elsewhere()
+    publish_samples(new_samples(), network(), store)
+    with pytest.raises(RuntimeError, match="undo the newer one"):
+        stage_elsewhere()
+
+
 def test_reprocessing_finishes_a_stopped_run_and_then_replaces_whole_months(store: Store, tmp_path: Path):
     write_log(tmp_path, "logs/s0/20190731.dat", co2_minute(at(hours=-2), 420.0) + co2_minute(at(hours=-3), 1.0))
     write_log(tmp_path, "logs/s0/20191001.dat", co2_minute(at(), 1.0))

@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,18 @@ def test_only_the_wanted_partitions_are_read(spark: SparkSession, tmp_path: Path
         assert not any("site=7/" in path for path in wanted.inputFiles())
 
 
+@pytest.mark.parametrize("unbounded", [False, True])
+def test_files_are_sorted_and_a_large_partition_is_split(spark, tmp_path: Path, monkeypatch, unbounded: bool):
+    monkeypatch.setattr(tables, "TASK_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("xxhash64(id) AS value", "'busy' AS site")
+    tables.write_table(rows, str(tmp_path), ["site"], ["value"], unbounded=unbounded)
+    parts = [pq.read_table(path)["value"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert (len(parts) > 1) == unbounded
+    assert sum(map(len, parts)) == 100_000 and all(part == sorted(part) for part in parts)
+
+
 def test_a_table_over_the_limit_is_not_hinted(spark: SparkSession, datasets: dict[str, str]):
     sites = Dataset(spark, datasets["given"])["sites"]
     assert lookup.broadcast_if_small(sites, limit=10) is sites

@@ -7,6 +7,8 @@ The first folder of a path names the site. Two rules keep every name readable an
   ``.``), are percent-encoded.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def site_at(location: ColumnOrName) -> Column:
     return _unescape(F.regexp_extract(location, rf"\A(?:{_SITE_FOLDER})?([^/]*)", 1))
 
 
+def site_of_folder(name: str) -> str:
+    """The site that owns a folder at the top of a tree."""
+    return unquote(name.removeprefix(_SITE_FOLDER))
+
+
 def path_at(location: ColumnOrName) -> Column:
     """The path by which the file at a location is known."""
     return _unescape(F.regexp_replace(location, rf"\A{_SITE_FOLDER}[^/]*/", ""))

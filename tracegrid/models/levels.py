@@ -15,8 +15,8 @@ from tracegrid.analysis.summaries import utc_hourly_co2
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.storage import materialize
 
-# The levels have converged when no site's mean residual exceeds this many ppm.
-_TOLERANCE = 1e-10
+# The levels have converged when no site's mean residual exceeds this share of the highest level.
+_TOLERANCE = 1e-12
 
 
 def _network_pass(values: DataFrame, sites: pd.Series, levels: np.ndarray, groups: np.ndarray) -> pd.DataFrame:
@@ -38,9 +38,10 @@ def _network_pass(values: DataFrame, sites: pd.Series, levels: np.ndarray, group
 def _relative_levels(values: DataFrame, sites: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Levels that are right up to a constant per group of linked sites, and each site's group."""
     hours, residual = sites["hours"].to_numpy(), sites["excess"].to_numpy()
+    tolerance = _TOLERANCE * sites["plain_mean"].abs().max()
     levels, groups = np.zeros(len(sites)), np.arange(len(sites))
     direction, energy = residual / hours, residual @ (residual / hours)
-    solved, grouped = np.abs(direction).max() <= _TOLERANCE, False
+    solved, grouped = np.abs(direction).max() <= tolerance, False
     while not (solved and grouped):
         response = _network_pass(values, sites["site"], direction, groups)
         met = response["group"].to_numpy()
@@ -51,7 +52,7 @@ def _relative_levels(values: DataFrame, sites: pd.DataFrame) -> tuple[np.ndarray
             levels, residual = levels + length * direction, residual - length * excess
             energy, last_energy = residual @ (residual / hours), energy
             direction = residual / hours + energy / last_energy * direction
-            solved = not np.abs(residual / hours).max() > _TOLERANCE
+            solved = not (np.abs(residual / hours) > tolerance).any()
     return levels, groups
 
 

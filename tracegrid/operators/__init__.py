@@ -1 +1 @@
-"""The steps from samples to L0 and L1, as lazy functions from DataFrames to DataFrames."""
+"""The steps from samples to L0 and L1, as functions from DataFrames to DataFrames."""

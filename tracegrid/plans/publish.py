@@ -89,6 +89,16 @@ class Publication:
         self.staged = self.run.stage(lambda: self._with_run_id(prepare()))
         self.rows = self.staged["rows"]
         self.entries = self.staged["months"]
+        if self.run.resumed and self._is_overtaken():
+            raise RuntimeError(
+                f"{level} was published to since the run in {self.run.folder} was staged, and finishing that run would "
+                "undo the newer one. Set its folder aside and start again."
+            )
+
+    def _is_overtaken(self) -> bool:
+        is_later = F.col("run_id") >= self.entries.agg(F.max("run_id")).scalar()
+        others = self.store.own_entries().where((F.col("level") == self.level) & (F.col("page") != self.run.attempt))
+        return not others.where(is_later).isEmpty()
 
     def _with_run_id(self, tables: Tables) -> Tables:
         latest = self.store.ledger.read().agg(F.max("run_id")).scalar()

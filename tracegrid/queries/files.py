@@ -13,7 +13,7 @@ from tracegrid.session import concurrently
 from tracegrid.sources.logs import header_of, log_format, long_fields, wide_readings
 from tracegrid.sources.published import first_months, parse_minutes, read_records, read_series_lines
 from tracegrid.sources.tables import Dataset
-from tracegrid.sources.text import FileSelection, read_lines
+from tracegrid.sources.text import FileSelection, Tree
 from tracegrid.storage import materialize
 
 
@@ -36,7 +36,7 @@ def select_log_files(
 
 def scan_log_fields(spark: SparkSession, data_dir: str, skip_lines: tuple[int, ...] = (2, 3)) -> DataFrame:
     """Every field of every log as text, in long form by header name."""
-    return long_fields(read_lines(spark, Trial(spark, data_dir).log_tree(), log_format(skip_lines)))
+    return long_fields(Tree(spark, Trial(spark, data_dir).log_tree()).lines(log_format(skip_lines)))
 
 
 def site_variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def project_site_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     catalog = trial["site_variables"]
     variables = raw_variables(catalog)
-    readings = wide_readings(read_lines(spark, trial.log_tree(), log_format()), variables)
+    readings = wide_readings(Tree(spark, trial.log_tree()).lines(log_format()), variables)
     return null_disabled_readings(readings, catalog, variables)
 
 

@@ -22,13 +22,13 @@ _GAS_SAMPLE = (*READ_ORDER, "species", *GASES_ONLY.readings)
 
 def _from_samples(trial: Trial, live: LiveTable, *columns: str) -> DataFrame:
     samples = trial["raw_samples"].select("site", "utc_time", "arrived_at", *columns)
-    replay_table(samples, "arrived_at", trial.workspace("inbox"), live.start)
+    replay_table(samples, "arrived_at", live.start)
     return live.read()
 
 
 def _from_minutes(trial: Trial, live: LiveTable, *columns: str) -> DataFrame:
     minutes = trial["l0_minutes"].select("site", "local_time", *columns)
-    replay_table(minutes, "local_time", trial.workspace("inbox"), live.start)
+    replay_table(minutes, "local_time", live.start)
     return live.read()
 
 

@@ -22,7 +22,7 @@ from tracegrid.operators.merge import MONTH_KEY, round_values
 from tracegrid.operators.missing import missing_per_day, unreported_variables
 from tracegrid.sinks.text import in_file_order, printable, write_text
 from tracegrid.sources.published import TIME
-from tracegrid.sources.text import lines_of, read_files
+from tracegrid.sources.text import FileSelection, Tree, lines_of
 from tracegrid.variables import STANDARD, Analyzer, Level
 
 DEFAULT_NETWORK = "Example Observatory Network"
@@ -192,7 +192,7 @@ class Exporter:
 
     def read_back(self) -> DataFrame:
         """Every line of the exported series files: ``site, folder, file_name, line_no, line``."""
-        files = read_files(self.catalog.sparkSession, self.folder, lambda location: location.endswith(".dat"))
+        files = Tree(self.catalog.sparkSession, self.folder, FileSelection(name_pattern=r"\.dat\z")).files()
         files = files.withColumn("folder", F.split_part("location", F.lit("/"), F.lit(-2)))
         lines = files.select("site", "folder", "file_name", F.posexplode(lines_of("content")).alias("line_no", "line"))
         return lines.withColumn("line_no", F.col("line_no").cast("long"))

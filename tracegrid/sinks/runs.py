@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tracegrid.session import concurrently
-from tracegrid.storage import Location, OwnFolder, save
+from tracegrid.storage import Location, OwnFolder, save, scratch_scope
 
 Tables = Mapping[str, DataFrame]
 
@@ -60,9 +60,10 @@ class Run:
 
         self._own_attempt = OwnFolder(self.spark, self.folder, "attempt")
         self.attempt = posixpath.basename(self._own_attempt.path)
-        tables = prepare()
-        writes = (partial(save, rows, f"{self._own_attempt.path}/{name}") for name, rows in tables.items())
-        staged = dict(zip(tables, concurrently(self.spark, *writes)))
+        with scratch_scope():
+            tables = prepare()
+            writes = (partial(save, rows, f"{self._own_attempt.path}/{name}") for name, rows in tables.items())
+            staged = dict(zip(tables, concurrently(self.spark, *writes)))
         Location(self.spark, f"{self._own_attempt.path}/_STAGED").touch()
         return staged
 

@@ -59,9 +59,7 @@ class Table:
         if len(named) > MAX_NAMED_PARTITIONS:
             return self.read().join(distinct, list(self.partitions), "left_semi").select(*self._fields.names)
         tops = {f"{self.partitions[0]}={top}" for top, _ in named}
-        folders = [name for name in Location(self.spark, self.path).children() if unquote(name) in tops]
-        # The closing brace is the one character of path patterns that Spark leaves as it is in folder names.
-        rows = self._scan([f"{self.path}/" + name.replace("}", r"\}") for name in folders])
+        rows = self._scan(Location(self.spark, self.path).child_paths(lambda name: unquote(name) in tops))
         return rows.where(label.isin([text for _, text in named]))
 
     @cached_property

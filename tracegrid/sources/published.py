@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import day_of, parse_time
 from tracegrid.functions.numbers import measured, parse_decimal
-from tracegrid.functions.paths import name_at
 from tracegrid.sources.logs import named_field, with_numbers
-from tracegrid.sources.text import LineFormat, read_lines
+from tracegrid.sources.text import FileSelection, LineFormat, Tree
 from tracegrid.variables import STANDARD, Analyzer, Level
 
 # Line numbers, from 0, of the names and of the first data.
@@ -27,8 +26,9 @@ SERIES_FORMAT = LineFormat(
 )
 
 
-def _names_level(name: Column, level: Level) -> Column:
-    return name.contains(level) & ~name.contains("STAT")
+def _series_names(level: Level) -> str:
+    """The start of a pattern for file names that have the level in them and are not those of reports."""
+    return rf"(?s)\A(?=.*{level})(?!.*STAT)"
 
 
 def read_series_lines(spark: SparkSession, folder: str, level: Level = "L0") -> DataFrame:
@@ -36,12 +36,10 @@ def read_series_lines(spark: SparkSession, folder: str, level: Level = "L0") ->
 
     Reports, records and notes in the same folders are not opened.
     """
-
-    def is_series(location: Column) -> Column:
-        return _names_level(name_at(location), level) & location.endswith(".dat")
-
+    series_files = FileSelection(name_pattern=_series_names(level) + r".*\.dat\z")
     return (
-        read_lines(spark, folder, SERIES_FORMAT, is_series)
+        Tree(spark, folder, series_files)
+        .lines(SERIES_FORMAT)
         .withColumn("fields", SERIES_FORMAT.split(F.col("line")))
         .withColumn("local_time", named_field(TIME))
         .withColumn("local_time", parse_time("local_time"))
@@ -84,7 +82,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     A record has a title and then one time per line. Other lines are ignored, and all entries get the ``run_id`` 0.
     """
     every_line = LineFormat(counts=lambda _, line_no: line_no >= 0, split=SERIES_FORMAT.split)
-    lines = read_lines(spark, folder, every_line, lambda location: location.rlike(r"_record(_L1)?\.txt\z"))
+    lines = Tree(spark, folder, FileSelection(name_pattern=r"_record(_L1)?\.txt\z")).lines(every_line)
     entries = lines.select(
         "site",
         F.when(F.col("location").endswith("_L1.txt"), "L1").otherwise("L0").alias("level"),
@@ -97,6 +95,6 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def first_months(files: DataFrame, level: Level = "L0") -> DataFrame:
     """Each site's oldest published month and its number of monthly files, from ``file_name`` alone."""
     name = F.col("file_name")
-    dated = files.where(_names_level(name, level) & name.rlike(r"\A\d{4}-(0[1-9]|1[0-2])"))
+    dated = files.where(name.rlike(_series_names(level) + r"\d{4}-(0[1-9]|1[0-2])"))
     names = dated.select("site", "file_name").distinct()
     return names.groupBy("site").agg(F.min(F.substring(name, 1, 7)).alias("first_month"), F.count("*").alias("files"))

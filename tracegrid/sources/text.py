@@ -14,8 +14,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegrid.functions.paths import location_in, name_at, path_at, site_at
-from tracegrid.operators.blocks import BLOCK, with_earlier
+from tracegrid.functions.paths import location_in, name_at, path_at, site_at, site_of_folder
+from tracegrid.operators.blocks import BLOCK, with_row_number
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.storage import Location, materialize
 
@@ -29,24 +29,22 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 @dataclass(frozen=True)
 class FileSelection:
-    """Which files to read, by literal terms in their paths.
+    """Which files to read.
 
     Attributes:
-        include: A path must contain one of these, in the same case. No terms means all files.
-        exclude: A path must not contain this, in any case.
+        include: A path must contain one of these literal terms, in the same case. No terms means all files.
+        exclude: A path must not contain this literal term, in any case.
         sites: The sites whose files count. None listed means all.
+        name_pattern: A regular expression that must be found in the file's name.
     """
 
     include: Sequence[str] | str = ()
     exclude: str | None = None
     sites: Sequence[str] = ()
-
-    def __call__(self, location: Column) -> Column:
-        """Whether the file at a location in a tree is selected."""
-        return self.matches(site_at(location), path_at(location))
+    name_pattern: str | None = None
 
     def matches(self, site: Column, path: Column) -> Column:
-        """Whether a site's file with this path is selected."""
+        """Whether a site's file with this path has the right terms and belongs to a wanted site."""
         terms = [self.include] if isinstance(self.include, str) else self.include
         conditions = []
         if terms:
@@ -60,9 +58,6 @@ class FileSelection:
 
 ALL_FILES = FileSelection()
 
-# Tells from a file's location whether to read it.
-FileCondition = Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -83,7 +78,7 @@ def lines_of(content: str) -> Column:
 
 
 def with_header(files: DataFrame, layout: LineFormat) -> DataFrame:
-    """Replace whole files' ``content`` by their ``lines``, ``header`` and ``header_no``; both null without a header."""
+    """Replace whole files' ``content`` by ``lines``, and by ``header`` and ``header_no`` if there is a header."""
     position = F.array_position(F.transform("lines", layout.counts), True)
     return (
         files.withColumn("lines", lines_of("content"))
@@ -93,39 +88,16 @@ def with_header(files: DataFrame, layout: LineFormat) -> DataFrame:
     )
 
 
-def data_lines(files: DataFrame, layout: LineFormat) -> DataFrame:
-    """One row per data line of files that have their whole text in ``content``."""
+def _data_lines(files: DataFrame, layout: LineFormat) -> DataFrame:
     lines = with_header(files, layout).select("*", F.posexplode("lines").alias("line_no", "line"))
     is_data = (F.col("line_no") > F.col("header_no")) & layout.counts(F.col("line"), F.col("line_no"))
     return lines.where(is_data).withColumn("line_no", F.col("line_no").cast("long")).drop("lines", "header_no")
 
 
-def _selected(source: DataFrame, folder: str, selection: FileCondition) -> DataFrame:
-    """The selected files with their ``location``. The condition is on file metadata, so no other file is opened."""
-    root = urlsplit(Location(source.sparkSession, folder).uri()).path
-    location = location_in("_metadata.file_path", root.rstrip("/").count("/"))
-    return source.where(selection(location)).withColumn("location", location)
-
-
-def _named(files: DataFrame, *columns: Column) -> DataFrame:
-    names = {"site": site_at, "path": path_at, "file_name": name_at}
-    return files.select("location", *(at("location").alias(name) for name, at in names.items()), *columns)
-
-
-def _whole_files(files: DataFrame) -> DataFrame:
-    return _named(files, F.decode("content", ENCODING).alias("content"))
-
-
-def _split_lines(splits: DataFrame, layout: LineFormat) -> DataFrame:
+def _split_data_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
     """Data lines of files read in splits: a line's number is the count of lines in earlier splits and in its own."""
-    lines = _named(
-        splits,
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-    )
-    numbered = with_earlier(lines, ["location"], ["read_order"], line_no=(F.sum, F.lit(1)))
-    numbered = numbered.withColumn("line_no", F.zeroifnull("line_no")).drop(BLOCK, "read_order")
+    numbered = with_row_number(lines, ["location"], ["read_order"], "line_no")
+    numbered = numbered.withColumn("line_no", F.col("line_no") - 1).drop(BLOCK, "read_order")
     counted = materialize(numbered.where(layout.counts(F.col("line"), F.col("line_no"))), "lines")
     headers = counted.groupBy("location").agg(
         F.min("line_no").alias("header_no"), layout.split(F.min_by("line", "line_no")).alias("header")
@@ -134,37 +106,57 @@ def _split_lines(splits: DataFrame, layout: LineFormat) -> DataFrame:
     return headed.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
 
-def _listing(spark: SparkSession, folder: str, selection: FileCondition) -> DataFrame:
-    return _selected(spark.read.load(folder, format="binaryFile", recursiveFileLookup=True), folder, selection)
-
-
-def read_files(spark: SparkSession, folder: str, selection: FileCondition = ALL_FILES) -> DataFrame:
-    """The ``site``, ``path`` and whole ``content`` of the selected files, for kinds of file with a bounded size."""
-    return _whole_files(_listing(spark, folder, selection))
-
-
-def read_lines(
-    spark: SparkSession,
-    folder: str,
-    layout: LineFormat,
-    selection: FileCondition = ALL_FILES,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The data lines of the selected files anywhere below a folder. No match gives an empty table."""
-    files = _listing(spark, folder, selection)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    lines = data_lines(_whole_files(files.where(~is_large)), layout)
-    if files.where(is_large).isEmpty():
-        return lines
-    splits = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return lines.unionByName(_split_lines(_selected(splits, folder, selection), layout))
-
-
-def stream_lines(
-    spark: SparkSession, folder: str, layout: LineFormat, selection: FileCondition = ALL_FILES
-) -> DataFrame:
-    """The data lines of files as they appear below a folder. Each file is read whole, once."""
-    source = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
-    files = source.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder)
-    return data_lines(_whole_files(_selected(files, folder, selection)), layout)
+@dataclass(frozen=True)
+class Tree:
+    """The selected files anywhere below a folder, whose first level of subfolders names the sites.
+
+    The selection is a condition on file metadata, so other files are never opened. No match gives no rows.
+    """
+
+    spark: SparkSession
+    folder: str
+    selection: FileSelection = ALL_FILES
+
+    def files(self) -> DataFrame:
+        """Each file with its whole ``content``; for kinds of file whose size is bounded."""
+        return self._whole(self._load("binaryFile"))
+
+    def lines(self, layout: LineFormat, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The data lines of files of any size."""
+        files, is_large = self._load("binaryFile"), F.col("_metadata.file_size") > whole_file_bytes
+        lines = _data_lines(self._whole(files.where(~is_large)), layout)
+        if files.where(is_large).isEmpty():
+            return lines
+        split_lines = self._select(
+            self._load("text", lineSep="\n").where(is_large),
+            F.col("_metadata.file_block_start").alias(BLOCK),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+        )
+        return lines.unionByName(_split_data_lines(split_lines, layout))
+
+    def stream_lines(self, layout: LineFormat) -> DataFrame:
+        """The data lines of files as they appear. Each file is read whole, once."""
+        source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
+        files = source.options(recursiveFileLookup=True, maxFileAge="36500d").load(self.folder)
+        return _data_lines(self._whole(files), layout)
+
+    def _load(self, source: str, **options: str) -> DataFrame:
+        """List the tree, or just the folders of the selected sites."""
+        roots, sites = [self.folder], self.selection.sites
+        if sites:
+            roots = Location(self.spark, self.folder).child_paths(lambda name: site_of_folder(name) in sites) or roots
+        return self.spark.read.load(roots, format=source, recursiveFileLookup=True, **options)
+
+    def _select(self, source: DataFrame, *columns: Column) -> DataFrame:
+        root = urlsplit(Location(self.spark, self.folder).uri()).path
+        files = source.withColumn("location", location_in("_metadata.file_path", root.rstrip("/").count("/")))
+        names = {"site": site_at("location"), "path": path_at("location"), "file_name": name_at("location")}
+        files = files.withColumns(names).where(self.selection.matches(F.col("site"), F.col("path")))
+        if self.selection.name_pattern:
+            files = files.where(F.col("file_name").rlike(self.selection.name_pattern))
+        return files.select("location", *names, *columns)
+
+    def _whole(self, source: DataFrame) -> DataFrame:
+        return self._select(source, F.decode("content", ENCODING).alias("content"))

@@ -1,8 +1,9 @@
 """Folders on the cluster's file system, and scratch space for intermediate tables."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +14,7 @@ class Location:
     """A file or folder, reached with the same file system settings that Spark's readers and writers use."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,6 +32,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def child_paths(self, is_wanted: Callable[[str], bool]) -> list[str]:
+        """Paths of the entries with a wanted name, escaped so that Spark's readers do not take them for patterns."""
+        names = (re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in self.children() if is_wanted(name))
+        return [f"{self.path}/{name}" for name in names]
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -43,8 +50,7 @@ class OwnFolder(Location):
     """A uniquely named folder made by this process. It is the only kind of location that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
-        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
         self.make_folder()
 
     def remove(self) -> None:
@@ -62,7 +68,7 @@ _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within a block when it ends, as a job that never ends must."""
+    """Remove the scratch folders made within a block as soon as it ends."""
     folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
     try:

@@ -17,14 +17,14 @@ from tracegrid.sinks.exports import Exporter
 from tracegrid.sinks.runs import Run, Tables
 from tracegrid.sinks.tables import Table
 from tracegrid.sources.logs import log_format
-from tracegrid.sources.text import ALL_FILES, FileSelection, stream_lines
-from tracegrid.storage import materialize, scratch_scope
+from tracegrid.sources.text import ALL_FILES, FileSelection, Tree
+from tracegrid.storage import materialize
 from tracegrid.streaming.live import start_query
 
 
 def watch_logs(spark: SparkSession, folder: str, selection: FileSelection = ALL_FILES) -> DataFrame:
     """The stream of data lines of the logs that appear below a folder."""
-    return stream_lines(spark, folder, log_format(), selection)
+    return Tree(spark, folder, selection).stream_lines(log_format())
 
 
 def start_landing(lines: DataFrame, landing: Landing, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -60,10 +60,9 @@ class LivePublisher:
         run = Run(self.store.spark, f"{self.folder}/runs/{batch_id}")
         if run.is_done():
             return
-        with scratch_scope():
-            publication = Publication(self.store, "L0", lambda: self._prepare(lines), run)
-            self.tails.replace(publication.staged["tails"])
-            publication.complete(self.exporter)
+        publication = Publication(self.store, "L0", lambda: self._prepare(lines), run)
+        self.tails.replace(publication.staged["tails"])
+        publication.complete(self.exporter)
         run.discard_staged()
 
     def _prepare(self, lines: DataFrame) -> Tables:

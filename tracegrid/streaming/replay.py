@@ -1,4 +1,4 @@
-"""Replaying an archive through a streaming job, to fill a new live table from history or to rehearse a restart."""
+"""Replaying an archive through a streaming job, to see what it would have produced and to rehearse restarts."""
 
 from collections.abc import Callable
 from itertools import pairwise
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracegrid.sinks.archive import unpack_logs
+from tracegrid.storage import scratch_folder, scratch_scope
 from tracegrid.streaming.logs import watch_logs
 
 # Starts a job on a stream; the job processes what has arrived and stops.
@@ -24,11 +25,13 @@ def instalments(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     return [rows.where(start & ~end) for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
 
 
-def replay_table(rows: DataFrame, time: str, inbox: str, consumer: Consumer, deliveries: int = 3) -> None:
+def replay_table(rows: DataFrame, time: str, consumer: Consumer, deliveries: int = 3) -> None:
     """Deliver rows to a watched folder in time order. The job stops after each delivery and resumes for the next."""
-    for delivery in instalments(rows, time, deliveries):
-        delivery.write.parquet(inbox, mode="append")
-        consumer(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    with scratch_scope():
+        inbox = scratch_folder(rows.sparkSession, "inbox")
+        for delivery in instalments(rows, time, deliveries):
+            delivery.write.parquet(inbox, mode="append")
+            consumer(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
 
 
 def replay_logs(logs: DataFrame, inbox: str, consumer: Consumer, deliveries: int = 3) -> None:
