@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import MINUTE, floor_time, month_of
+from tracegrid.functions.clock import add_hours, month_of
 from tracegrid.functions.numbers import round_scaled
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.variables import PUBLISHED_PLACES
@@ -28,11 +28,22 @@ def with_cutoff(months: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def from_cutoff(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Keep the minutes, or the samples of the minutes, that start at or after their month's cutoff; adds ``month``."""
+def from_cutoff(minutes: DataFrame, months: DataFrame) -> DataFrame:
+    """Keep the minutes at or after their month's cutoff, if it has one, and add their ``month``."""
     cutoffs = broadcast_if_small(months.select(*MONTH_KEY, "cutoff"))
-    taken = F.col("cutoff").isNull() | (floor_time("local_time", MINUTE) >= F.col("cutoff"))
-    return with_month(rows).join(cutoffs, MONTH_KEY).where(taken).drop("cutoff")
+    taken = F.col("cutoff").isNull() | (F.col("local_time") >= F.col("cutoff"))
+    return with_month(minutes).join(cutoffs, MONTH_KEY, "left").where(taken).drop("cutoff")
+
+
+def still_needed(samples: DataFrame, months: DataFrame) -> DataFrame:
+    """Drop the samples from before the first minute that any of their site's months can take.
+
+    ``months`` has each touched month's ``first_time``, ``cutoff`` and ``utc_offset``. The bound is put in UTC on that
+    side, which leaves one comparison per sample.
+    """
+    opens = add_hours(F.greatest("first_time", "cutoff"), -F.col("utc_offset"))
+    bounds = broadcast_if_small(months.groupBy("site").agg(F.min(opens).alias("needed_from")))
+    return samples.join(bounds, "site").where(F.col("utc_time") >= F.col("needed_from")).drop("needed_from")
 
 
 def side_by_side(stored: DataFrame, new: DataFrame) -> DataFrame:

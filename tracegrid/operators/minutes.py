@@ -61,9 +61,11 @@ def minute_means(kept: DataFrame, sites: DataFrame, analyzer: Analyzer = GASES_O
     return means.join(broadcast_if_small(sites), "site").select("site", "local_time", "samples", *analyzer.l0_columns)
 
 
-def gated_minutes(samples: DataFrame, sites: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
+def gated_minutes(
+    samples: DataFrame, sites: DataFrame, analyzer: Analyzer = GASES_ONLY, crowded: bool | None = None
+) -> DataFrame:
     """The :func:`minute_means` of raw samples. Copies go first, so that none can lift a minute over its gate."""
-    return minute_means(kept_by_minute(samples, sites, analyzer), sites, analyzer)
+    return minute_means(kept_by_minute(samples, sites, analyzer, crowded), sites, analyzer)
 
 
 def minute_statistics(samples: DataFrame, sites: DataFrame | None) -> DataFrame:
@@ -85,7 +87,7 @@ def minute_statistics(samples: DataFrame, sites: DataFrame | None) -> DataFrame:
     )
 
 
-def minute_series(samples: DataFrame, spans: DataFrame, network: Network) -> DataFrame:
+def minute_series(samples: DataFrame, spans: DataFrame, network: Network, crowded: bool | None = None) -> DataFrame:
     """L0 over the given month spans: deduplicate, mask, shift, average, gate, apply the catalog and fill the grid."""
-    means = gated_minutes(samples, network.sites, network.analyzer).drop("samples")
+    means = gated_minutes(samples, network.sites, network.analyzer, crowded).drop("samples")
     return on_minute_grid(null_disabled(means, network.catalog, network.analyzer), spans)

@@ -60,18 +60,25 @@ def kept_samples(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFra
     return first_per_time(_fresh(samples, analyzer)).drop(*READ_ORDER)
 
 
-def kept_by_minute(samples: DataFrame, sites: DataFrame | None, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
+def has_crowded_minute(samples: DataFrame) -> bool:
+    """Whether some site's minute has too many rows to send to one task. This runs a count over two columns."""
+    minutes = timed(samples).groupBy("site", tick("utc_time", MINUTE)).count()
+    return not minutes.where(F.col("count") > CROWDED_MINUTE).isEmpty()
+
+
+def kept_by_minute(
+    samples: DataFrame, sites: DataFrame | None, analyzer: Analyzer = GASES_ONLY, crowded: bool | None = None
+) -> DataFrame:
     """The :func:`kept_samples` with their ``minute``: on the clock of the ``sites``, or without them in UTC.
 
-    One shuffle by site and minute serves both the deduplication and an aggregate by minute. That is safe only if no
-    minute is crowded, which a count over two columns checks right away. Otherwise copies are collapsed first, at the
-    price of a second shuffle.
+    One shuffle by site and minute serves both the deduplication and an aggregate by minute. If a minute is
+    ``crowded``, which is checked right away unless the caller knows, copies are collapsed first, in an extra shuffle.
     """
-    samples = timed(samples)
-    is_even = samples.groupBy("site", tick("utc_time", MINUTE)).count().where(F.col("count") > CROWDED_MINUTE).isEmpty()
+    if crowded is None:
+        crowded = has_crowded_minute(samples)
     located, time = (samples, "utc_time") if sites is None else (localize(samples, sites), "local_time")
-    fresh = _fresh(located, analyzer, floor_time(time, MINUTE).alias("minute"))
-    return first_per_time(fresh.repartition("site", "minute") if is_even else fresh, "minute").drop(*READ_ORDER)
+    fresh = _fresh(timed(located), analyzer, floor_time(time, MINUTE).alias("minute"))
+    return first_per_time(fresh if crowded else fresh.repartition("site", "minute"), "minute").drop(*READ_ORDER)
 
 
 def localize(samples: DataFrame, sites: DataFrame) -> DataFrame:
