@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.compare import assert_rows, expected_frame
 from tests.rows import at, hour_of_minutes, network, table
-from tracegrid.models.curves import fit_seasonal_curves
 from tracegrid.models.levels import site_levels
+from tracegrid.models.seasons import fit_seasonal_curves
 from tracegrid.models.segments import steady_segments
 from tracegrid.models.trend import huber_trends
 from tracegrid.queries import models

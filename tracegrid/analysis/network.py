@@ -17,8 +17,11 @@ from tracegrid.operators.rollup import gated
 
 HOURS_PER_BLOCK = 1000
 
-_MOMENTS = ["mean_a", "mean_b", "squares_a", "squares_b", "products", "diff_sum", "diff_squares"]
-_EXTREMES = ["least_a", "least_b", "greatest_a", "greatest_b"]
+_BLOCK_SCHEMA = (
+    "site_a string, site_b string, state string, hours bigint, diff_sum double, diff_squares double, products double, "
+    "mean_a double, squares_a double, least_a double, greatest_a double, "
+    "mean_b double, squares_b double, least_b double, greatest_b double"
+)
 
 
 def exchange_series(series: DataFrame, sites: DataFrame, catalog: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -57,21 +60,29 @@ def anomalies(series: DataFrame, sites: DataFrame, min_sites: int = 3) -> DataFr
     return compared.where(F.col("site_count") >= min_sites).withColumn("anomaly", anomaly)
 
 
+def _shared_moments(own: np.ndarray, others: np.ndarray) -> dict[str, np.ndarray]:
+    """Moments of one site's hours against each row of ``others``, over the hours in which neither is NaN."""
+    diff = own - others
+    shared = ~np.isnan(diff)
+    moments = {"hours": shared.sum(1), "diff_sum": np.nansum(diff, 1), "diff_squares": np.nansum(diff**2, 1)}
+    centred = {}
+    for side, values in {"a": np.where(shared, own, np.nan), "b": np.where(shared, others, np.nan)}.items():
+        moments[f"mean_{side}"] = np.nanmean(values, 1)
+        centred[side] = values - moments[f"mean_{side}"][:, None]
+        moments[f"squares_{side}"] = np.nansum(centred[side] ** 2, 1)
+        moments[f"least_{side}"], moments[f"greatest_{side}"] = np.nanmin(values, 1), np.nanmax(values, 1)
+    return moments | {"products": np.nansum(centred["a"] * centred["b"], 1)}
+
+
 def _block_moments(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
-    """Moments over the shared hours of each two sites, from one state's site-by-hour matrix in one block of time."""
+    """One row for each two sites that share an hour, from a state's site-by-hour matrix in one block of time."""
     matrix = hours.pivot(index="site", columns="hour", values="mean")
     names, values = matrix.index.to_numpy(), matrix.to_numpy()
     tables = []
     for place, own in enumerate(values):
-        later = place + 1 + np.flatnonzero((~np.isnan(values[place + 1 :] + own)).any(axis=1))
-        diff = own - values[later]
-        pair = np.where(np.isnan(diff), np.nan, np.stack(np.broadcast_arrays(own, values[later])))
-        means = np.nanmean(pair, axis=2)
-        centred = pair - means[..., None]
-        sums = np.nansum([*centred**2, centred[0] * centred[1], diff, diff**2], axis=2)
-        figures = zip(_MOMENTS + _EXTREMES, [*means, *sums, *np.nanmin(pair, axis=2), *np.nanmax(pair, axis=2)])
-        labels = {"site_a": names[place], "site_b": names[later], "state": key[0]}
-        tables.append(pd.DataFrame({**labels, "hours": (~np.isnan(diff)).sum(axis=1), **dict(figures)}))
+        partners = (np.arange(len(names)) > place) & ~np.isnan(values + own).all(axis=1)
+        labels = {"site_a": names[place], "site_b": names[partners], "state": key[0]}
+        tables.append(pd.DataFrame(labels | _shared_moments(own, values[partners])))
     return pd.concat(tables)
 
 
@@ -83,10 +94,7 @@ def pair_agreement(series: DataFrame, sites: DataFrame, descriptions: DataFrame,
     """
     states = broadcast_if_small(descriptions.select("site", "state").dropna())
     hours = utc_hourly_co2(series, sites).join(states, "site").withColumn("block", quotient("hour", HOURS_PER_BLOCK))
-    figures = ", ".join(f"{name} double" for name in _MOMENTS + _EXTREMES)
-    blocks = hours.groupBy("state", "block").applyInPandas(
-        _block_moments, f"site_a string, site_b string, state string, hours bigint, {figures}"
-    )
+    blocks = hours.groupBy("state", "block").applyInPandas(_block_moments, _BLOCK_SCHEMA)
 
     key, n = ["site_a", "site_b", "state"], F.col("hours")
     pair = Window.partitionBy(*key)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tracegrid.operators.minutes import Network
+from tracegrid.plans.ingest import report_published
 from tracegrid.plans.l0 import LogScope, MonthRange, reprocess_l0, run_l0
 from tracegrid.plans.l1 import run_l1
 from tracegrid.plans.migrate import adopt_published, convert_sheets
@@ -22,7 +23,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def _analyzer(options: argparse.Namespace) -> Analyzer:
-    return Analyzer(auxiliaries=tuple(options.auxiliaries), date_formats=tuple(options.date_formats))
+    given = ("auxiliaries", "date_formats", "skip_lines")
+    return Analyzer(**{name: tuple(getattr(options, name)) for name in given if name in options})
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
@@ -33,12 +35,14 @@ def _network(spark: SparkSession, options: argparse.Namespace) -> Network:
     return Dataset(spark, options.config).network(_analyzer(options))
 
 
+def _letterhead(spark: SparkSession, options: argparse.Namespace) -> Letterhead:
+    return Letterhead(Dataset(spark, options.config)["site_descriptions"], options.network_name)
+
+
 def _exporter(spark: SparkSession, options: argparse.Namespace) -> Exporter | None:
     if not options.exports:
         return None
-    config = Dataset(spark, options.config)
-    letterhead = Letterhead(config["site_descriptions"], options.network_name)
-    catalog = config["site_variables"]
+    letterhead, catalog = _letterhead(spark, options), _network(spark, options).catalog
     return Exporter(options.exports, letterhead, catalog, options.topic, _analyzer(options), options.omit_valve)
 
 
@@ -63,17 +67,23 @@ def _reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
 def _l1(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute the coarser means of the months that are due."""
     thresholds = Dataset(spark, options.config)["thresholds"]
-    _announce(run_l1(_store(spark, options), thresholds, _exporter(spark, options), options.sites))
+    _announce(run_l1(_store(spark, options), thresholds, _exporter(spark, options), options.sites, options.rounding))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the 1-minute series from just the logs that are new since the last time."""
     store = _store(spark, options)
     publisher = LivePublisher(f"{store.folder}/watch", _network(spark, options), store, _exporter(spark, options))
-    lines = watch_logs(spark, options.logs, FileSelection(exclude=options.exclude, sites=options.sites))
+    selection = FileSelection(exclude=options.exclude, sites=options.sites)
+    lines = watch_logs(spark, options.logs, selection, store.analyzer)
     publisher.start(lines, options.every).awaitTermination()
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a missing-data report beside every published L0 file."""
+    report_published(spark, options.published, _letterhead(spark, options), options.omit_valve)
+
+
 def _sheets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn CSV copies of configuration sheets into configuration tables."""
     convert_sheets(spark, options.sheets, options.config)
@@ -105,19 +115,22 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder of the stored series and the ledger")
     store.add_argument("--auxiliaries", nargs="*", default=STANDARD.auxiliaries, help="other log columns to average")
-    store.add_argument("--date-formats", nargs="+", default=(), help="other date patterns in logs, such as M/d/yyyy")
 
-    run = argparse.ArgumentParser(add_help=False, parents=[store])
-    run.add_argument("--config", required=True, help="folder of the configuration tables")
+    config = argparse.ArgumentParser(add_help=False)
+    config.add_argument("--config", required=True, help="folder of the configuration tables")
+    config.add_argument("--network-name", default=DEFAULT_NETWORK, help="first line of every banner")
+    config.add_argument("--omit-valve", action="store_true", help="leave MPVPosition out of missing-data reports")
+
+    run = argparse.ArgumentParser(add_help=False, parents=[store, config])
     run.add_argument("--sites", nargs="+", default=(), help="sites to process; default: all")
     run.add_argument("--exports", help="folder for text files and reports; default: write none")
     run.add_argument("--topic", default=DEFAULT_TOPIC, help="last part of exported file names")
-    run.add_argument("--network-name", default=DEFAULT_NETWORK, help="first line of every banner")
-    run.add_argument("--omit-valve", action="store_true", help="leave MPVPosition out of missing-data reports")
 
     logs = argparse.ArgumentParser(add_help=False, parents=[run])
     logs.add_argument("--logs", required=True, help="tree of logs, with one folder per site")
     logs.add_argument("--exclude", help="leave out logs with this term in their path, in any case")
+    logs.add_argument("--date-formats", nargs="+", default=(), help="other date patterns in logs, such as M/d/yyyy")
+    logs.add_argument("--skip-lines", nargs="+", default=(), type=int, help="lines to ignore in every log, from 0")
 
     parser = argparse.ArgumentParser(prog="tracegrid", description="Greenhouse-gas time series from analyzer logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -130,9 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     months = {"type": _month_range, "help": "local months, as 2024-03 or 2024-03:2024-08"}
     add("l0", _l0, logs).add_argument("--months", **months)
     add("reprocess", _reprocess, logs).add_argument("--months", required=True, **months)
-    add("l1", _l1, run)
+    add("l1", _l1, run).add_argument("--unrounded", dest="rounding", action="store_false", help="keep all decimals")
     add("watch", _watch, logs).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    add("adopt", _adopt, store).add_argument("--published", required=True, help="tree with one folder per site")
+    for reader in (add("report", _report, config), add("adopt", _adopt, store)):
+        reader.add_argument("--published", required=True, help="tree of published files, with one folder per site")
 
     sheets = add("sheets", _sheets)
     sheets.add_argument("--sheets", required=True, help="folder of the CSV sheets")

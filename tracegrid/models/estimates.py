@@ -45,7 +45,7 @@ def forecast_co2(series: DataFrame, folder: str) -> DataFrame:
     examples = _forecast_examples(series).withColumn(BLOCK, quotient("hour", _HOURS_PER_BLOCK))
     numbered = materialize(with_row_number(examples, ["site"], ["hour"], "example_no"), "examples")
     totals = numbered.groupBy("site").agg(F.count("*").alias("examples"))
-    waves = harmonics(F.col("hour") % 24 / 24, 2)
+    waves = harmonics(F.col("hour") % 24 / 24, 1, 2)
     examples = numbered.join(broadcast_if_small(totals), "site").withColumns(waves)
 
     is_test = F.col("example_no") > F.col("examples") - quotient("examples", 4)

@@ -18,11 +18,13 @@ _SOLUTION = "slopes array<double>, covariance array<double>"
 
 
 def _solve(n: int, upper: np.ndarray, size: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes and their covariance, from the upper triangle of the covariances of ``size`` terms and the target."""
     moments = np.zeros((size + 1, size + 1))
     moments[np.triu_indices(size + 1)] = np.nan_to_num(np.asarray(upper, dtype=float))
     moments += np.triu(moments, 1).T
     terms, with_target = moments[:-1, :-1], moments[:-1, -1]
 
+    # Inverting correlations instead of covariances keeps the terms' units out of the conditioning.
     spread = np.sqrt(np.diag(terms))
     scale = np.divide(1, spread, out=np.zeros(size), where=spread > 0)
     scales = np.outer(scale, scale)
@@ -59,10 +61,24 @@ def least_squares(
     return groups.withColumn("fit", solve("n", "moments")).select("*", "fit.*").drop("fit", "moments")
 
 
-def effect(terms: Sequence[str], of: Sequence[str] | None = None) -> Column:
-    """What some or all of a fit's terms add to its ``level``, on rows that carry the terms and the fit."""
+def fitted(terms: Sequence[str]) -> Column:
+    """The value of a fit, on rows that carry both the fit and its terms."""
     slopes, centres = F.col("slopes"), F.col("centres")
-    return sum(slopes[terms.index(term)] * (F.col(term) - centres[terms.index(term)]) for term in of or terms)
+    return F.col("level") + sum(slopes[place] * (F.col(term) - centres[place]) for place, term in enumerate(terms))
+
+
+def _place(term: str) -> Column:
+    return (F.array_position("terms", term) - 1).cast("int")
+
+
+def slope_of(term: str) -> Column:
+    """A term's slope, on rows that carry a fit."""
+    return F.get("slopes", _place(term))
+
+
+def slope_covariance(first: str, second: str) -> Column:
+    """The covariance of two terms' slopes, on rows that carry a fit."""
+    return F.get("covariance", _place(first) * F.size("terms") + _place(second))
 
 
 def shared_fit(points: DataFrame, terms: Sequence[str], target: str, path: str, ridge: float = 0) -> Column:
@@ -74,10 +90,10 @@ def shared_fit(points: DataFrame, terms: Sequence[str], target: str, path: str,
     return fit.level + sum(effects)
 
 
-def harmonics(phase: Column, count: int) -> dict[str, Column]:
-    """Sine and cosine terms of the first ``count`` multiples of a phase, given in whole turns."""
+def harmonics(phase: Column, *multiples: int) -> dict[str, Column]:
+    """Sine and cosine terms of these multiples of a phase, which is given in whole turns."""
     waves = {"sin": F.sin, "cos": F.cos}
-    return {f"{name}{k}": wave(2 * np.pi * k * phase) for k in range(1, count + 1) for name, wave in waves.items()}
+    return {f"{name}{k}": wave(2 * np.pi * k * phase) for k in multiples for name, wave in waves.items()}
 
 
 def error_report(tested: DataFrame, baseline: str) -> DataFrame:

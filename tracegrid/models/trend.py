@@ -5,6 +5,7 @@ the cluster. A pass tries several steps at once, from Newton's, which is exact o
 reweighted least squares, which always lowers the loss, and keeps the best.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,10 @@ def _line(level: Column, rise: Column) -> Column:
 
 
 def _loss_and_derivatives(limit: float) -> list[Column]:
+    """Aggregates: the loss, its downhill gradient ``pull``, and the curvature from ``near`` and from ``far`` points.
+
+    The digit in a name is the power of the position ``x`` by which that sum is weighted.
+    """
     x, size = F.col("x"), F.abs("residual")
     clipped = F.greatest(F.least("residual", F.lit(limit)), F.lit(-limit))
     near = (size <= limit).cast("double")
@@ -41,47 +46,51 @@ def _loss_and_derivatives(limit: float) -> list[Column]:
 
 
 def _step(damping: Column) -> Column:
+    """The line after one step, which solves a two-by-two system of the curvature and the gradient."""
     h0, h1, h2 = (F.col(f"near{power}") + damping * F.col(f"far{power}") for power in range(3))
     g0, g1 = F.col("pull0"), F.col("pull1")
     determinant = F.greatest(h0 * h2 - h1 * h1, F.lit(1e-100))
     return _line(F.col("level") + (h2 * g0 - h1 * g1) / determinant, F.col("rise") + (h0 * g1 - h1 * g0) / determinant)
 
 
-def huber_trends(series: DataFrame, limit: float = 2.0, min_hours: int = 6) -> DataFrame:
-    """Each site's line with the least Huber loss, quadratic up to ``limit`` ppm, by its levels at both ends."""
-    points = materialize(hourly_means(series, [CO2]).drop("gas"), "hourly-co2")
+def _least_squares_starts(points: DataFrame) -> DataFrame:
     slope = F.regr_slope("mean", "hour")
     plain = _line(F.avg("mean") + slope * (F.min("hour") - F.avg("hour")), slope * (F.max("hour") - F.min("hour")))
-    starts = points.groupBy("site").agg(
+    return points.groupBy("site").agg(
         F.count("*").alias("hours"),
         F.min("hour").alias("first"),
         F.max("hour").alias("last"),
         F.array(plain).alias("trials"),
-        F.lit(float("inf")).alias("loss"),
+        F.lit(math.inf).alias("loss"),
     )
-    unsettled = starts.where(F.col("hours") >= min_hours)
 
+
+def _one_pass(points: DataFrame, sites: DataFrame, limit: float) -> DataFrame:
+    """Each site's best line among its ``trials``, whether it is ``settled``, and the trials to follow if not."""
     position = (F.col("hour") - F.col("first")) / (F.col("last") - F.col("first"))
-    residual = F.col("mean") - F.col("level") - F.col("rise") * F.col("x")
+    tried = (
+        points.join(broadcast_if_small(sites.select(*_SITE, "trials", F.col("loss").alias("to_beat"))), "site")
+        .select(*_SITE, "to_beat", "mean", position.alias("x"), F.inline("trials"))
+        .withColumn("residual", F.col("mean") - F.col("level") - F.col("rise") * F.col("x"))
+        .groupBy(*_SITE, "to_beat", "level", "rise")
+        .agg(*_loss_and_derivatives(limit))
+    )
+    best = tried.groupBy("site").agg(F.min_by(F.struct("*"), "loss").alias("best")).select("best.*")
     is_flat = F.greatest(F.abs("pull0"), F.abs("pull1")) <= _TOLERANCE * F.col("hours")
-    verdict = {"settled": is_flat | (F.col("loss") >= F.col("to_beat")), "trials": F.transform(F.lit(_DAMPINGS), _step)}
-    sums = _loss_and_derivatives(limit)
-
-    passes = []
-    while not passes or not unsettled.isEmpty():
-        tried = (
-            points.join(broadcast_if_small(unsettled.select(*_SITE, "trials", F.col("loss").alias("to_beat"))), "site")
-            .select(*_SITE, "to_beat", "mean", position.alias("x"), F.inline("trials"))
-            .withColumn("residual", residual)
-            .groupBy(*_SITE, "to_beat", "level", "rise")
-            .agg(*sums)
-        )
-        best = tried.groupBy("site").agg(F.min_by(F.struct("*"), "loss").alias("best")).select("best.*")
-        state = materialize(best.withColumns(verdict).withColumn("trials", F.array_distinct("trials")), "huber-pass")
-        passes.append(state.where("settled"))
-        unsettled = state.where(~F.col("settled"))
-
-    return reduce(DataFrame.unionByName, passes).select(
+    trials = F.array_distinct(F.transform(F.lit(_DAMPINGS), _step))
+    return best.withColumns({"settled": is_flat | (F.col("loss") >= F.col("to_beat")), "trials": trials})
+
+
+def huber_trends(series: DataFrame, limit: float = 2.0, min_hours: int = 6) -> DataFrame:
+    """Each site's line with the least Huber loss, quadratic up to ``limit`` ppm, by its levels at both ends."""
+    points = materialize(hourly_means(series, [CO2]).drop("gas"), "hourly-co2")
+    unsettled, settled = _least_squares_starts(points).where(F.col("hours") >= min_hours), []
+    while not settled or not unsettled.isEmpty():
+        sites = materialize(_one_pass(points, unsettled, limit), "huber-pass")
+        settled.append(sites.where("settled"))
+        unsettled = sites.where(~F.col("settled"))
+
+    return reduce(DataFrame.unionByName, settled).select(
         "site",
         "hours",
         hour_start("first_hour", "first"),

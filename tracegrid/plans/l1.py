@@ -27,25 +27,33 @@ def build_l1(series: DataFrame, thresholds: DataFrame, path: str, analyzer: Anal
     return table.read()
 
 
-def stage_due_months(store: Store, thresholds: DataFrame, sites: Sequence[str] = ()) -> Publication:
+def stage_due_months(
+    store: Store, thresholds: DataFrame, sites: Sequence[str] = (), rounding: bool = True
+) -> Publication:
     """Stage the means of the months that are due, or pick up an unfinished L1 run. Other L0 months are not read."""
 
     def recompute() -> Tables:
         due = months_due(store.ledger.read(), store.l0.read())
         series = store.l0.read_partitions(due.where(F.col("site").isin(*sites)) if sites else due)
-        return {"rows": bucket_means(series, thresholds, analyzer=store.analyzer), "months": _month_ends(series)}
+        means = bucket_means(series, thresholds, analyzer=store.analyzer, rounding=rounding)
+        return {"rows": means, "months": _month_ends(series)}
 
     return Publication(store, "L1", recompute)
 
 
 def run_l1(
-    store: Store, thresholds: DataFrame, exporter: Exporter | None = None, sites: Sequence[str] = ()
+    store: Store,
+    thresholds: DataFrame,
+    exporter: Exporter | None = None,
+    sites: Sequence[str] = (),
+    rounding: bool = True,
 ) -> Publication:
     """The whole incremental L1 run, for the listed sites or else all.
 
-    A due month is recomputed whole and replaces what was stored, so running again changes no value.
+    A due month is recomputed whole and replaces what was stored, so running again changes no value. With ``rounding``,
+    means keep only the precision of their minutes.
     """
-    return stage_due_months(store, thresholds, sites).complete(exporter)
+    return stage_due_months(store, thresholds, sites, rounding).complete(exporter)
 
 
 def append_minutes(series: DataFrame, store: Store, exporter: Exporter | None = None) -> Publication:

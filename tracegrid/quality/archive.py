@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracegrid.functions.clock import month_of
 from tracegrid.operators.catalog import layouts
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.merge import MONTH_KEY, round_values, with_month
+from tracegrid.sources.published import FIRST_DATA_LINE, NAMES_LINE, SERIES_FORMAT, series_file_pattern, with_line_time
+from tracegrid.storage import materialize
 from tracegrid.variables import STANDARD, Analyzer
 
 
@@ -45,3 +48,35 @@ def compare_exports(
         *(count.alias(name) for name, count in faults.items()),
         (sum(faults.values()) == 0).alias("in_step"),
     )
+
+
+def audit_series_files(lines: DataFrame) -> DataFrame:
+    """How damaged each archived L0 file is, from its numbered lines.
+
+    ``lost_lines`` counts the gaps in the numbering. Of the ``data_lines``, some are ``unreadable`` for lack of a time,
+    ``short`` of fields, or ``repeats`` of another's time; ``strays`` are times outside the month in the file's name.
+    """
+    file_key = ["site", "file_name"]
+    series = lines.where(F.col("file_name").rlike(series_file_pattern("L0")))
+    names = series.where(F.col("line_no") == NAMES_LINE)
+    headers = materialize(names.select(*file_key, SERIES_FORMAT.split(F.col("line")).alias("header")), "headers")
+    is_data = F.col("line_no") >= FIRST_DATA_LINE
+    times = (
+        with_line_time(series.join(broadcast_if_small(headers), file_key, "left"))
+        .groupBy(*file_key, F.when(is_data, F.col("local_time")).alias("time"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("line_no").alias("last_line"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & (F.size("fields") < F.array_size("header"))).alias("short"),
+        )
+    )
+    readable = F.sum(F.when(F.col("time").isNotNull(), F.col("data_lines")).otherwise(0))
+    return times.groupBy(*file_key).agg(
+        (F.max("last_line") + 1 - F.sum("lines")).alias("lost_lines"),
+        F.sum("data_lines").alias("data_lines"),
+        (F.sum("data_lines") - readable).alias("unreadable"),
+        F.sum("short").alias("short"),
+        (readable - F.count("time")).alias("repeats"),
+        F.count_if(~F.col("file_name").startswith(month_of("time"))).alias("strays"),
+    )

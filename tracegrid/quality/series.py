@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tracegrid.functions.clock import MINUTE, MINUTES_PER_DAY, month_of, month_start, tick, tick_start
 from tracegrid.operators.blocks import BLOCK, OWN, in_block, runs, with_margins
 from tracegrid.operators.fill import inner_gaps
+from tracegrid.operators.grid import each_minute
 from tracegrid.operators.merge import MONTH_KEY, with_month
 from tracegrid.operators.reshape import gas_values, scope_columns, select_per_gas
 from tracegrid.variables import GASES
@@ -99,6 +100,20 @@ def stuck_runs(series: DataFrame, min_minutes: int = 10) -> DataFrame:
     return frozen.select("site", "gas", "start_time", "end_time", "minutes", "value")
 
 
+def screen(series: DataFrame) -> DataFrame:
+    """The series without its :func:`spikes` and :func:`stuck_runs`: such a minute loses that gas's mean and SD."""
+    key = ["site", "local_time"]
+    frozen = each_minute(stuck_runs(series), tick("start_time", MINUTE), tick("end_time", MINUTE))
+    flags = spikes(series).select(*key, "gas").unionByName(frozen.select(*key, "gas"))
+    flagged = series.join(flags.groupBy(*key).agg(F.collect_set("gas").alias("flagged")), key, "left")
+    blanked = {
+        name: F.when(F.array_contains("flagged", gas.name), None).otherwise(F.col(name))
+        for gas in GASES
+        for name in (gas.avg, gas.sd)
+    }
+    return flagged.withColumns(blanked).drop("flagged")
+
+
 def draw_for_inspection(series: DataFrame, per_month: int = 50, seed: int = 1) -> DataFrame:
     """Draw CO2 minutes from every site and month, with equal chance and without replacement.
 

@@ -7,11 +7,13 @@ from tracegrid.operators.marks import months_due
 from tracegrid.operators.merge import MONTH_KEY, with_month, with_origin, with_time_rank
 from tracegrid.operators.minutes import gated_minutes
 from tracegrid.operators.precision import modal_precision
-from tracegrid.operators.rollup import gas_bucket_means
+from tracegrid.operators.rollup import bucket_means, gas_bucket_means
 from tracegrid.plans.l1 import append_minutes, build_l1, run_l1
+from tracegrid.quality.series import screen
 from tracegrid.queries.trial import Trial
 from tracegrid.sinks.tables import write_table
 from tracegrid.sources.tables import Dataset
+from tracegrid.storage import materialize
 from tracegrid.variables import STANDARD
 
 
@@ -21,6 +23,13 @@ def l1_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_l1(trial["l0_minutes"], trial["thresholds"], trial.workspace("l1")).drop("month")
 
 
+def l1_screened_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five L1 resolutions from just the minutes that are neither spikes nor frozen."""
+    data = Dataset(spark, data_dir)
+    screened = materialize(screen(data["l0_minutes"]), "screened")
+    return bucket_means(with_month(screened), data["thresholds"]).drop("month")
+
+
 def l1_publish_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole incremental L1 run; returns the L1 table afterwards, with the ``origin`` of each row."""
     trial = Trial(spark, data_dir)

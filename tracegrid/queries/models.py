@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracegrid.models.air_masses import cluster_hours
 from tracegrid.models.apportionment import apportion
-from tracegrid.models.curves import fit_daily_cycles, fit_seasonal_curves
+from tracegrid.models.daily_cycle import fit_daily_cycles
 from tracegrid.models.estimates import forecast_co2, impute_methane
 from tracegrid.models.faults import score_gas_mix, score_hours
 from tracegrid.models.levels import site_levels
+from tracegrid.models.seasons import fit_seasonal_curves
 from tracegrid.models.segments import steady_segments
 from tracegrid.models.trend import huber_trends
 from tracegrid.queries.trial import Trial

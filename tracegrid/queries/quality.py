@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracegrid.operators.fill import interpolate_gaps
 from tracegrid.operators.merge import with_month
-from tracegrid.quality import duplicates, logs, losses, series, state, timing
+from tracegrid.quality import archive, duplicates, logs, losses, series, state, timing
 from tracegrid.sources.tables import Dataset
 
 
@@ -90,6 +90,11 @@ def interpolate_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpolate_gaps(Dataset(spark, data_dir)["l0_minutes"])
 
 
+def published_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost, unreadable, short, repeated and misplaced lines in each published L0 file."""
+    return archive.audit_series_files(Dataset(spark, data_dir)["published_lines"])
+
+
 def site_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with the configuration of the sites that send samples."""
     data = Dataset(spark, data_dir)

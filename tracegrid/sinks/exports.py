@@ -37,7 +37,7 @@ HOURLY_FOLDER = "Hora"
 REPORT_FOLDER = "stat"
 
 
-def series_name(level: str, topic: str) -> Column:
+def series_name(level: Level, topic: str) -> Column:
     """The name of the file that holds a row's ``site`` and ``month``."""
     return F.concat("month", F.lit("-"), F.upper("site"), F.lit(f"_{level}_{topic}.dat"))
 

@@ -22,6 +22,9 @@ from tracegrid.storage import Location, OwnFolder, save, scratch_scope
 
 Tables = Mapping[str, DataFrame]
 
+_STAGED = "_STAGED"
+_DONE = "_DONE"
+
 
 class Run:
     """One rewrite, known by its folder, which takes effect once however often it is started.
@@ -47,29 +50,36 @@ class Run:
 
     def is_done(self) -> bool:
         """Whether the run has finished."""
-        return Location(self.spark, f"{self.folder}/_DONE").exists()
+        return Location(self.spark, f"{self.folder}/{_DONE}").exists()
 
     def stage(self, prepare: Callable[[], Tables]) -> Tables:
         """Return the staged tables. ``prepare`` is called only if no earlier attempt staged them completely."""
-        for attempt in Location(self.spark, self.folder).children():
-            folder = f"{self.folder}/{attempt}"
+        for earlier in Location(self.spark, self.folder).children():
+            folder = f"{self.folder}/{earlier}"
             names = Location(self.spark, folder).children()
-            if "_STAGED" in names:
-                self.attempt, self.resumed = attempt, True
-                return {name: self.spark.read.parquet(f"{folder}/{name}") for name in names if name != "_STAGED"}
+            if _STAGED in names:
+                self.attempt, self.resumed = earlier, True
+                return {name: self.spark.read.parquet(f"{folder}/{name}") for name in names if name != _STAGED}
+
+        attempt = OwnFolder(self.spark, self.folder, "attempt")
+        try:
+            staged = self._save(prepare, attempt.path)
+        except Exception:
+            attempt.remove()
+            raise
+        Location(self.spark, f"{attempt.path}/{_STAGED}").touch()
+        self._own_attempt, self.attempt = attempt, posixpath.basename(attempt.path)
+        return staged
 
-        self._own_attempt = OwnFolder(self.spark, self.folder, "attempt")
-        self.attempt = posixpath.basename(self._own_attempt.path)
+    def _save(self, prepare: Callable[[], Tables], folder: str) -> Tables:
         with scratch_scope():
             tables = prepare()
-            writes = (partial(save, rows, f"{self._own_attempt.path}/{name}") for name, rows in tables.items())
-            staged = dict(zip(tables, concurrently(self.spark, *writes)))
-        Location(self.spark, f"{self._own_attempt.path}/_STAGED").touch()
-        return staged
+            writes = (partial(save, rows, f"{folder}/{name}") for name, rows in tables.items())
+            return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def finish(self) -> None:
         """Record that all is in place. What this object staged stays readable until the application ends."""
-        Location(self.spark, f"{self.folder}/_DONE").touch()
+        Location(self.spark, f"{self.folder}/{_DONE}").touch()
         if self._own_attempt:
             self._own_attempt.remove_at_exit()
 

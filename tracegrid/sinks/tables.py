@@ -79,13 +79,15 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Rewrite the partitions that the rows fall in and leave all others. Repeating it changes nothing."""
+        # An overwrite is committed partition by partition, which a first write can do without.
+        mode = "overwrite" if Location(self.spark, self.path).children() else "append"
         (
             self._shared_out(rows)
             .select(*self._fields.names)
             .sortWithinPartitions(*self.partitions, *self.order)
             .write.partitionBy(*self.partitions)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
+            .parquet(self.path, mode=mode)
         )
 
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import day_of, parse_time
-from tracegrid.functions.numbers import measured, parse_decimal
+from tracegrid.functions.numbers import ColumnOrName, measured, parse_decimal
 from tracegrid.sources.logs import named_field, with_numbers
 from tracegrid.sources.text import FileSelection, LineFormat, Tree
 from tracegrid.variables import STANDARD, Analyzer, Level
@@ -20,9 +20,14 @@ TIME = "Time"
 # The only number that stands for a missing value in published files.
 MISSING_CODES = (-9999.0,)
 
+
+def _without_return(line: ColumnOrName) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 SERIES_FORMAT = LineFormat(
     counts=lambda _, line_no: (line_no == NAMES_LINE) | (line_no >= FIRST_DATA_LINE),
-    split=lambda line: F.split(F.rtrim(line, F.lit("\r")), ","),
+    split=lambda line: F.split(_without_return(line), ","),
 )
 
 
@@ -31,21 +36,29 @@ def _series_names(level: Level) -> str:
     return rf"(?s)\A(?=.*{level})(?!.*STAT)"
 
 
-def read_series_lines(spark: SparkSession, folder: str, level: Level = "L0") -> DataFrame:
-    """The data lines of a level's series files, with their ``fields`` and ``local_time`` (null if unreadable).
+def series_file_pattern(level: Level) -> str:
+    """The regular expression that the names of a level's series files match."""
+    return _series_names(level) + r".*\.dat\z"
 
-    Reports, records and notes in the same folders are not opened.
-    """
-    series_files = FileSelection(name_pattern=_series_names(level) + r".*\.dat\z")
+
+def with_line_time(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``line`` and, by its ``header``, its ``local_time``, which is null if unreadable."""
     return (
-        Tree(spark, folder, series_files)
-        .lines(SERIES_FORMAT)
-        .withColumn("fields", SERIES_FORMAT.split(F.col("line")))
+        lines.withColumn("fields", SERIES_FORMAT.split(F.col("line")))
         .withColumn("local_time", named_field(TIME))
         .withColumn("local_time", parse_time("local_time"))
     )
 
 
+def read_series_lines(spark: SparkSession, folder: str, level: Level = "L0") -> DataFrame:
+    """The data lines of a level's series files, :func:`with_line_time`.
+
+    Reports, records and notes in the same folders are not opened.
+    """
+    series_files = Tree(spark, folder, FileSelection(name_pattern=series_file_pattern(level)))
+    return with_line_time(series_files.lines(SERIES_FORMAT))
+
+
 def parse_minutes(lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
     """Type the lines of series files. Repeated times stay; so do lines without a time, with their ``rejected`` text."""
     rejected = F.when(F.col("local_time").isNull(), F.col("line")).alias("rejected")
@@ -86,7 +99,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     entries = lines.select(
         "site",
         F.when(F.col("location").endswith("_L1.txt"), "L1").otherwise("L0").alias("level"),
-        parse_time(F.rtrim("line", F.lit("\r")), fractions=True).alias("last_time"),
+        parse_time(_without_return("line"), fractions=True).alias("last_time"),
         F.lit(0).cast("long").alias("run_id"),
     )
     return entries.dropna(subset="last_time")

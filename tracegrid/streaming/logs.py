@@ -20,11 +20,14 @@ from tracegrid.sources.logs import log_format
 from tracegrid.sources.text import ALL_FILES, FileSelection, Tree
 from tracegrid.storage import materialize
 from tracegrid.streaming.live import start_query
+from tracegrid.variables import STANDARD, Analyzer
 
 
-def watch_logs(spark: SparkSession, folder: str, selection: FileSelection = ALL_FILES) -> DataFrame:
+def watch_logs(
+    spark: SparkSession, folder: str, selection: FileSelection = ALL_FILES, analyzer: Analyzer = STANDARD
+) -> DataFrame:
     """The stream of data lines of the logs that appear below a folder."""
-    return Tree(spark, folder, selection).stream_lines(log_format())
+    return Tree(spark, folder, selection).stream_lines(log_format(analyzer.skip_lines))
 
 
 def start_landing(lines: DataFrame, landing: Landing, checkpoint: str, interval: str | None = None) -> StreamingQuery:

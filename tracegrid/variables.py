@@ -62,17 +62,19 @@ GASES = (CO, CO2, CH4)
 
 @dataclass(frozen=True)
 class Analyzer:
-    """The log columns that are carried into the series.
+    """How logs are written, and which of their columns are carried into the series.
 
     Attributes:
         gases: Readings that are masked by species, gated, and published with a standard deviation.
         auxiliaries: Header names of readings that are simply averaged, such as the valve position.
         date_formats: Spark patterns, such as ``M/d/yyyy``, of dates that logs write otherwise than as ``yyyy-MM-dd``.
+        skip_lines: Numbers, from 0, of lines to ignore in every log, such as a preamble or a row of units.
     """
 
     gases: tuple[Gas, ...] = GASES
     auxiliaries: tuple[str, ...] = ("MPVPosition", "H2O")
     date_formats: tuple[str, ...] = ()
+    skip_lines: tuple[int, ...] = ()
 
     @property
     def log_variables(self) -> list[str]:
