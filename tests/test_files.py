@@ -15,7 +15,8 @@ from tracegrid.quality.archive import compare_exports
 from tracegrid.queries.files import project_site_variables
 from tracegrid.sinks.archive import unpack_logs
 from tracegrid.sinks.exports import Exporter, Letterhead
-from tracegrid.sources.logs import log_format, parse_samples, wide_readings
+from tracegrid.sinks.text import write_text
+from tracegrid.sources.logs import log_format, wide_readings
 from tracegrid.sources.published import parse_minutes, read_series_lines
 from tracegrid.sources.tables import Dataset
 from tracegrid.sources.text import FileSelection, Tree
@@ -110,10 +111,13 @@ def test_files_with_different_columns_are_aligned_by_name(spark: SparkSession, t
     assert values(readings, "a", "b", "c") == [(1.0, 2.0, None), (4.0, None, 3.0)]
 
 
-def test_other_date_formats_are_read_when_declared(spark: SparkSession, tmp_path: Path):
-    write_file(tmp_path, "s0/1.dat", "DATE TIME\n8/2/2019 00:00:00\n2019-08-01 00:00:00\n13/8/2019 00:00:00")
-    samples = parse_samples(Tree(spark, str(tmp_path)).lines(log_format()), Analyzer(date_formats=("M/d/yyyy",)))
-    assert values(samples, "line_no", "utc_time") == [(1, at(days=1)), (2, at()), (3, None)]
+def test_a_preamble_and_other_date_formats_are_read_when_declared(spark: SparkSession, tmp_path: Path):
+    lines = ["Firmware 2", "DATE TIME", "8/2/2019 00:00:00", "2019-08-01 00:00:00", "13/8/2019 00:00:00"]
+    write_file(tmp_path, "logs/s0/1.dat", "\n".join(lines))
+    landing = Landing(spark, str(tmp_path / "landing"), Analyzer(date_formats=("M/d/yyyy",), skip_lines=(0,)))
+    landing.load(str(tmp_path / "logs"))
+    assert values(landing.samples(), "line_no", "utc_time") == [(2, at(days=1)), (3, at())]
+    assert values(landing.quarantine(), "line_no") == [4]
 
 
 def test_readings_are_kept_only_where_the_catalog_enables_them(datasets: dict[str, str], spark: SparkSession):
@@ -142,6 +146,19 @@ def test_archived_paths_cannot_leave_the_tree(spark: SparkSession, tmp_path: Pat
     assert values(Tree(spark, str(tmp_path / "tree")).lines(log_format()), "path") == paths
 
 
+def test_a_task_that_dies_midway_leaves_the_old_file_and_can_be_repeated(spark: SparkSession, tmp_path: Path):
+    def write(text: str) -> None:
+        rows = spark.range(0, 50_000, 1, 1)
+        write_text(rows.selectExpr("if(id = 49999, 's0/a.dat', NULL) AS location", f"{text} AS text"), str(tmp_path))
+
+    write_file(tmp_path, "s0/a.dat", "old")
+    with pytest.raises(Exception, match="lost on the way"):
+        write("if(id < 45000, 'x', raise_error('lost on the way'))")
+    assert values(Tree(spark, str(tmp_path)).files(), "content") == ["old"]
+    write("'é'")
+    assert values(Tree(spark, str(tmp_path)).files(), "content") == ["é" * 50_000]
+
+
 def test_l0_exports_have_the_published_layout(exporter: Exporter, series, tmp_path: Path):
     write_file(tmp_path, "s0/L0/2019-08-S0_L0_gei.dat", "an older export\n" * 100)
     exporter.write_series(series, "L0")

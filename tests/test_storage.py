@@ -14,7 +14,7 @@ from tracegrid.operators import lookup
 from tracegrid.operators.merge import with_month
 from tracegrid.operators.minutes import minute_statistics
 from tracegrid.operators.rollup import bucket_means
-from tracegrid.operators.samples import CROWDED_MINUTE
+from tracegrid.operators.samples import HARMLESS_MINUTE
 from tracegrid.queries import files, l0
 from tracegrid.queries.definitions import definition
 from tracegrid.sinks import tables
@@ -86,7 +86,7 @@ def test_even_samples_are_shuffled_once_and_unused_columns_are_not_read(spark, d
 
 
 def test_a_stuck_clock_is_collapsed_before_any_shuffle():
-    stuck = [sample(at(), line_no=line_no, co2_dry=400.0 + line_no) for line_no in range(CROWDED_MINUTE)]
+    stuck = [sample(at(), line_no=line_no, co2_dry=400.0 + line_no) for line_no in range(HARMLESS_MINUTE)]
     minutes = minute_statistics(table("raw_samples", [*stuck, sample(at(0, 59), co2_dry=402.0)]), network().sites)
     assert re.search(r"Exchange hashpartitioning\(utc_time#\d+, site#\d+.*\n.*partial_min", plan_of(minutes))
     assert "REPARTITION" not in plan_of(minutes)

@@ -7,6 +7,7 @@ from tracegrid.functions.clock import HOUR, MINUTE, add_hours, floor_time, month
 from tracegrid.functions.numbers import measured
 from tracegrid.operators.blocks import BLOCK, with_row_number
 from tracegrid.operators.lookup import broadcast_if_small
+from tracegrid.session import shuffle_partitions
 from tracegrid.variables import GASES_ONLY, Analyzer, Gas
 
 READ_ORDER = ("source_file", "line_no")
@@ -14,8 +15,8 @@ READ_ORDER = ("source_file", "line_no")
 NO_TIME = "no readable time"
 UNREGISTERED = "unregistered site"
 
-# No analyzer takes this many samples in a minute; more means a stuck clock or a flood of copies.
-CROWDED_MINUTE = 10_000
+# A minute with up to this many rows is no burden to any task. Far more means a stuck clock or a flood of copies.
+HARMLESS_MINUTE = 10_000
 
 
 def fresh_reading(gas: Gas) -> Column:
@@ -61,9 +62,10 @@ def kept_samples(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFra
 
 
 def has_crowded_minute(samples: DataFrame) -> bool:
-    """Whether some site's minute has too many rows to send to one task. This runs a count over two columns."""
+    """Whether some site's minute alone would fill a quarter of a task. This runs a count over two columns."""
     minutes = timed(samples).groupBy("site", tick("utc_time", MINUTE)).count()
-    return not minutes.where(F.col("count") > CROWDED_MINUTE).isEmpty()
+    limit = F.greatest(F.sum("count") / shuffle_partitions(samples.sparkSession) / 4, F.lit(HARMLESS_MINUTE))
+    return bool(minutes.agg(F.max("count") > limit).first()[0])
 
 
 def kept_by_minute(

@@ -15,14 +15,14 @@ def unpack_logs(logs: DataFrame, folder: str) -> None:
 def unpack_published(lines: DataFrame, folder: str) -> None:
     """Write numbered lines to ``<site>/L0/<file_name>``. A lost line is left empty, so the rest keep their numbers."""
     file_key = ["site", "file_name"]
-    previous = F.lag("line_no").over(Window.partitionBy(*file_key).orderBy("line_no"))
+    order = Window.partitionBy(*file_key).orderBy("line_no")
     lost = F.coalesce(F.col("line_no") - F.col("previous") - 1, "line_no").cast("int")
     location = location_of_name("site", F.lit("L0"), "file_name")
     pieces = (
         in_file_order(lines, file_key, "line_no")
-        .withColumn("previous", previous)
+        .withColumns({"previous": F.lag("line_no").over(order), "following": F.lead("line_no").over(order)})
         .select(
-            F.when(F.col("previous").isNull(), location).alias("location"),
+            F.when(F.col("following").isNull(), location).alias("location"),
             F.concat(F.repeat(F.lit("\n"), lost), printable("line"), F.lit("\n")).alias("text"),
         )
     )

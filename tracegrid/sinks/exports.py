@@ -94,7 +94,8 @@ class Letterhead:
         Only the values are shuffled; text is rendered in the task that writes it.
         """
         order = Window.partitionBy(*form.file_key).orderBy(form.order)
-        rows = in_file_order(rows, form.file_key, form.order).withColumn("opens", F.row_number().over(order) == 1)
+        ends = {"opens": F.lag(form.order).over(order).isNull(), "closes": F.lead(form.order).over(order).isNull()}
+        rows = in_file_order(rows, form.file_key, form.order).withColumns(ends)
         for per_site in (self.descriptions, layout):
             if per_site is not None:
                 rows = rows.join(broadcast_if_small(per_site), "site", "left")
@@ -103,7 +104,7 @@ class Letterhead:
         pieces = rows.select(
             *form.file_key,
             form.order,
-            F.when(F.col("opens"), form.location).alias("location"),
+            F.when(F.col("closes"), form.location).alias("location"),
             F.concat_ws("\n", F.when(F.col("opens"), head), line, F.lit("")).alias("text"),
         )
         # Spark drops this second shuffle and sort unless a join was too large to broadcast.

@@ -7,8 +7,7 @@ renders, encodes, shuffles and sorts the text; the Python here only streams the
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,38 +32,48 @@ def in_file_order(pieces: DataFrame, file_key: Sequence[str], order: str) -> Dat
     return together.sortWithinPartitions(*file_key, order)
 
 
-def _located_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    location = None
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, str | None]]:
+    """Runs of bytes, each with the location of the file that it completes, if it does."""
     for batch in batches:
         locations, data = batch.columns
-        starts = np.flatnonzero(locations.is_valid()).tolist()
-        for start, end in pairwise(sorted({0, *starts, len(batch)})):
-            location = locations[start].as_py() or location
-            yield location, b"".join(data[start:end].to_numpy(zero_copy_only=False))
+        ends = (np.flatnonzero(locations.is_valid()) + 1).tolist()
+        for start, end in pairwise(sorted({0, *ends, len(batch)})):
+            yield b"".join(data[start:end].to_numpy(zero_copy_only=False)), locations[end - 1].as_py()
+
+
+def _write_one(files: FileSystem, root: str, chunks: Iterable[tuple[bytes, str | None]]) -> None:
+    """Write chunks up to the first that completes a file, and put that file in place."""
+    draft, location = f"{root}/.{uuid.uuid4().hex}.draft", None
+    with files.open_output_stream(draft) as stream:
+        for data, location in chunks:
+            stream.write(data)
+            if location:
+                break
+    if not location:
+        files.delete_file(draft)
+        raise EOFError("The text ended in the middle of a file.")
+    files.create_dir(posixpath.dirname(f"{root}/{location}"))
+    files.move(draft, f"{root}/{location}")
 
 
 def write_text(pieces: DataFrame, folder: str) -> None:
     """Write ``text`` to files below a folder, replacing those of the same name.
 
-    A row with a ``location`` starts that file, and rows without one continue it. A file is written under a hidden name
-    and then renamed, so readers never see part of one and a retried task does no harm.
+    A file's rows follow each other, and only its last has the ``location``. To Python a dying task looks like an
+    ordinary end of input, so nothing but that row may complete a file. Until then it has a hidden name: readers never
+    see part of a file, and lost or repeated tasks do no harm.
     """
+    tree = Location(pieces.sparkSession, folder)
+    tree.make_folder()
     # Arrow knows Hadoop's S3 connector by another name.
-    root = Location(pieces.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
+    uri = tree.uri().replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(root)
-        for location, chunks in groupby(_located_bytes(batches), key=itemgetter(0)):
-            target = f"{base}/{location}"
-            parent = posixpath.dirname(target)
-            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            files.create_dir(parent)
-            with files.open_output_stream(draft) as stream:
-                for _, chunk in chunks:
-                    stream.write(chunk)
-            files.move(draft, target)
+        files, root = FileSystem.from_uri(uri)
+        chunks = _chunks(batches)
+        for first in chunks:
+            _write_one(files, root, chain([first], chunks))
         yield from ()
 
-    Location(pieces.sparkSession, folder).make_folder()
     encoded = pieces.select("location", F.encode("text", ENCODING))
     encoded.mapInArrow(write, "location string").write.format("noop").mode("append").save()
