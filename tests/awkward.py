@@ -161,6 +161,13 @@ def _published_lines(chance: random.Random) -> list[tuple]:
     return rows
 
 
+def with_stuck_clock(samples: list[tuple], lines: int) -> list[tuple]:
+    """The samples and one more file, all of whose lines bear the time of an earlier sample."""
+    site, _, _, time, *_, arrived = next(row for row in samples if row[0] == "plain" and row[3])
+    stuck = [(site, "0-stuck.dat", no, time, 3, 0.1, 400.0 + no % 7, 1.9, 1.0, None, arrived) for no in range(lines)]
+    return samples + stuck
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """The rows of every table, in no particular order."""
     chance = random.Random(7)

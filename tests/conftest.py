@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, with_stuck_clock
 from tests.rows import write_dataset
+from tracegrid.operators.samples import HARMLESS_MINUTE
 from tracegrid.session import start_session
 
 
@@ -34,10 +35,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def datasets(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of input tables: the ``given`` ones, an ``awkward`` made-up network, and ``empty`` tables."""
+    """Folders of input tables: the ``given`` ones, an ``awkward`` network, that with a ``stuck`` clock, and none."""
+    awkward = awkward_tables()
+    stuck = awkward | {"raw_samples": with_stuck_clock(awkward["raw_samples"], HARMLESS_MINUTE)}
     return {
         "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward),
+        "stuck": write_dataset(tmp_path_factory.mktemp("stuck"), stuck),
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
     }
 

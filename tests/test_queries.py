@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,10 @@ from tracegrid.queries.registry import all_queries
 
 QUERIES = all_queries()
 
+# Queries that take another plan when one minute holds a large share of the samples.
+SENSITIVE_TO_CROWDING = ["l0_publish_months", "hourly_pooled_stats", "duplicate_time_conflicts", "allan_deviation"]
+COMPARED = [*product(["given", "awkward"], defined_queries()), *product(["stuck"], SENSITIVE_TO_CROWDING)]
+
 
 @pytest.fixture(scope="module")
 def runs(request: pytest.FixtureRequest, spark: SparkSession, datasets: dict[str, str]) -> Iterator[dict]:
@@ -34,8 +39,7 @@ def test_every_definition_belongs_to_a_query():
     assert set(defined_queries()) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("name", defined_queries())
-@pytest.mark.parametrize("dataset", ["given", "awkward"])
+@pytest.mark.parametrize(("dataset", "name"), COMPARED)
 def test_result_equals_its_definition(name: str, dataset: str, runs: dict[tuple, Future], datasets: dict[str, str]):
     result, _ = runs[name, dataset].result()
     assert result.num_rows > 0

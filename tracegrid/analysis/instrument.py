@@ -12,7 +12,7 @@ from tracegrid.functions.numbers import quotient
 from tracegrid.operators.blocks import BLOCK, OWN, continues, in_block, run_start, runs, with_margins
 from tracegrid.operators.minutes import minute_statistics
 from tracegrid.operators.reshape import aggregate_per_gas
-from tracegrid.operators.samples import kept_samples
+from tracegrid.operators.samples import kept_by_minute, kept_samples
 from tracegrid.variables import CO2, GASES, Analyzer
 
 
@@ -54,8 +54,8 @@ def allan_deviations(samples: DataFrame, taus: Sequence[int] = (5, 10, 30, 60, 3
     """
     finest, coarsest = math.gcd(*taus), math.lcm(*taus)
     bins = (
-        kept_samples(samples)
-        .groupBy((tick("utc_time", finest) * finest).alias("second"), "site")
+        kept_by_minute(samples, sites=None)
+        .groupBy("site", "minute", (tick("utc_time", finest) * finest).alias("second"))
         .agg(
             *(F.sum(gas.reading).alias(gas.name) for gas in GASES),
             *(F.count(gas.reading).alias(f"{gas.name}_n") for gas in GASES),

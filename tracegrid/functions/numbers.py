@@ -113,7 +113,11 @@ def sorted_quantile(values: ColumnOrName, share: float) -> Column:
     return low + (F.get(values, above) - low) * (position - below)
 
 
+def bit_mask(value: Column) -> Column:
+    """Aggregate: the set of whole numbers from 0 to 63 that occur, as the bits of one ``bigint``."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), value.cast("int")))
+
+
 def count_small_values(value: Column) -> Column:
-    """Aggregate: how many distinct whole numbers from 0 to 63 occur. A bit mask saves a distinct count's shuffle."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.cast("int"))
-    return F.bit_count(F.bit_or(bit)).cast("long")
+    """Aggregate: how many distinct whole numbers from 0 to 63 occur, without the shuffle of a distinct count."""
+    return F.bit_count(bit_mask(value)).cast("long")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, MINUTES_PER_DAY, midnight, month_start, tick, tick_start
-from tracegrid.functions.numbers import quotient
+from tracegrid.functions.numbers import bit_mask, quotient
 from tracegrid.operators.blocks import BLOCK, OWN, in_block, with_earlier, with_margins
 from tracegrid.operators.grid import each_minute
 from tracegrid.operators.reshape import gas_values
@@ -15,11 +15,25 @@ METHODS = ("ffill", "bfill", "nearest")
 
 
 def inner_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stretches of minutes between a series' rows, as the minute ticks ``first`` and ``last``."""
-    minutes = rows.select(*keys, tick("local_time", MINUTE).alias("minute"))
-    minutes = minutes.withColumn(BLOCK, quotient("minute", MINUTES_PER_DAY))
-    steps = with_earlier(minutes, keys, ["minute"], previous=(F.max, "minute"))
-    gaps = steps.select(*keys, (F.col("previous") + 1).alias("first"), (F.col("minute") - 1).alias("last"))
+    """The stretches of minutes between a series' rows, as the minute ticks ``first`` and ``last``.
+
+    An hour's rows are shuffled as one bit mask, and only the two ends of each run of bits are looked at again.
+    """
+    minute = tick("local_time", MINUTE)
+    hours = rows.groupBy(*keys, quotient(minute, 60).alias("hour")).agg(bit_mask(minute % 60).alias("mask"))
+
+    # A run opens at a set bit that follows a clear one. Adding one there flips just the run and the bit after it.
+    opening_bits = F.col("mask").bitwiseAND(F.bitwise_not(F.shiftleft("mask", 1)))
+    onward = F.call_function("shiftright", "mask", "bit")
+    opens, length = F.col("hour") * 60 + F.col("bit"), F.bit_count(onward.bitwiseXOR(onward + 1)) - 1
+    present = (
+        hours.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(59))))
+        .where(F.getbit(opening_bits, "bit") == 1)
+        .select(*keys, opens.alias("opens"), (opens + length - 1).alias("closes"))
+    )
+    present = present.withColumn(BLOCK, quotient("opens", MINUTES_PER_DAY))
+    steps = with_earlier(present, keys, ["opens"], previous=(F.max, "closes"))
+    gaps = steps.select(*keys, (F.col("previous") + 1).alias("first"), (F.col("opens") - 1).alias("last"))
     return gaps.where(F.col("first") <= F.col("last"))
 
 
@@ -101,10 +115,11 @@ def fill_series(
 
 def interpolate_gaps(series: DataFrame, max_minutes: int = 5) -> DataFrame:
     """Estimate each gas's minutes on the straight line across gaps of up to ``max_minutes``; longer gaps stay empty."""
-    values = gas_values(series).withColumn("minute", tick("local_time", MINUTE))
+    minutes = series.withColumn("minute", tick("local_time", MINUTE))
+    blocks = with_margins(minutes, "minute", MINUTES_PER_DAY, before=max_minutes + 1).repartition(BLOCK, "site")
     order = in_block("site", "gas").orderBy("minute")
     gaps = (
-        with_margins(values, "minute", MINUTES_PER_DAY, before=max_minutes + 1)
+        gas_values(blocks, BLOCK, OWN, "minute")
         .withColumns({"start": F.lag("minute").over(order), "start_value": F.lag("value").over(order)})
         .withColumn("gap", F.col("minute") - F.col("start") - 1)
         .where(F.col(OWN) & F.col("gap").between(1, max_minutes))

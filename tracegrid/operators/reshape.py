@@ -37,9 +37,9 @@ def aggregate_per_gas(
     return grouped.select("*", F.inline("gases")).drop("gases")
 
 
-def gas_values(series: DataFrame, gases: Sequence[Gas] = GASES) -> DataFrame:
-    """The non-null minute means of a series as ``site, local_time, gas, value``."""
-    values = select_per_gas(series, ["site", "local_time"], lambda gas: {"value": gas.avg}, gases)
+def gas_values(series: DataFrame, *keep: str) -> DataFrame:
+    """The non-null minute means of a series as ``site, local_time, gas, value``, with any further kept columns."""
+    values = select_per_gas(series, ["site", "local_time", *keep], lambda gas: {"value": gas.avg})
     return values.where(F.col("value").isNotNull())
 
 

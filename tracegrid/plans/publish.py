@@ -53,7 +53,7 @@ class Store:
     def quarantine(self) -> Table:
         """The log lines that each run rejected, under the same ``page`` as its ledger entries."""
         schema = "site string, source_file string, line_no bigint, reason string, page string"
-        return Table(self.spark, f"{self.folder}/quarantine", schema, ["page"], READ_ORDER, unbounded=True)
+        return Table(self.spark, f"{self.folder}/quarantine", schema, ["page"], READ_ORDER, spread=())
 
     def own_entries(self) -> DataFrame:
         """The ledger entries that publications added, without the adopted ones."""

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, microseconds, month_of, month_start, tick
 from tracegrid.functions.numbers import measured
 from tracegrid.operators.reshape import scope_columns
-from tracegrid.operators.samples import READ_ORDER, first_read, timed
+from tracegrid.operators.samples import READ_ORDER, first_read, has_crowded_minute, timed
 from tracegrid.variables import GASES_ONLY
 
 # Bits in the microsecond count of any time up to the year 9999.
@@ -85,12 +85,17 @@ def file_overlaps(samples: DataFrame) -> DataFrame:
 def duplicate_times(samples: DataFrame) -> DataFrame:
     """The times at which deduplication discards a line, the line that it keeps, and whether the lines disagree.
 
-    Rows collapse to lines, lines to files and files to times, so even a stuck clock never sends its lines to one task.
+    Rows collapse to lines, lines to files and files to times. Normally one shuffle by time serves all three steps and
+    first sheds the times that occur once. That is skipped if it would send a stuck clock's lines to one task.
     """
     # No reading is infinite any more, so infinity can stand for null in comparisons.
     content = {"species": F.col("species").cast("double")} | {name: measured(name) for name in GASES_ONLY.readings}
     filled = (F.coalesce(value, F.lit(math.inf)).alias(name) for name, value in content.items())
-    lines = timed(samples).select("utc_time", "site", *READ_ORDER, *filled).distinct()
+    rows = timed(samples).select("utc_time", "site", *READ_ORDER, *filled)
+    if not has_crowded_minute(samples):
+        is_repeated = F.count("*").over(Window.partitionBy("utc_time", "site")) > 1
+        rows = rows.withColumn("is_repeated", is_repeated).where("is_repeated")
+    lines = rows.distinct()
     files = lines.groupBy("utc_time", "site", "source_file").agg(
         F.count("*").alias("lines"),
         F.min("line_no").alias("line_no"),

@@ -11,7 +11,7 @@ from tracegrid.operators.blocks import BLOCK, OWN, in_block, runs, with_margins
 from tracegrid.operators.fill import inner_gaps
 from tracegrid.operators.grid import each_minute
 from tracegrid.operators.merge import MONTH_KEY, with_month
-from tracegrid.operators.reshape import gas_values, scope_columns, select_per_gas
+from tracegrid.operators.reshape import gas_values, scope_columns
 from tracegrid.variables import GASES
 
 # The standard deviation of normal noise, in units of its median absolute deviation.
@@ -94,7 +94,7 @@ def stuck_runs(series: DataFrame, min_minutes: int = 10) -> DataFrame:
     # Few values equal a neighbour, and only those can be part of a run.
     blocks = with_margins(series, tick("local_time", MINUTE), MINUTES_PER_DAY, before=1, after=1)
     repeats = blocks.withColumns({gas.avg: if_repeated(gas.avg) for gas in GASES}).where(OWN)
-    values = select_per_gas(repeats, [BLOCK, "site", "local_time"], lambda gas: {"value": gas.avg}).dropna()
+    values = gas_values(repeats, BLOCK)
     steady = runs(values, ["site", "gas"], "local_time", MINUTE, {"minutes": (F.sum, F.lit(1))}, same=["value"])
     frozen = steady.where(F.col("minutes") >= min_minutes)
     return frozen.select("site", "gas", "start_time", "end_time", "minutes", "value")

@@ -33,7 +33,8 @@ class Table:
         schema: Its columns as schema text, partition columns included.
         partitions: The columns that name its folders.
         order: The order of rows within a file.
-        spread: The columns that share out rows among writing tasks, if not the partition columns.
+        spread: The columns that share out rows among writing tasks, if not the partition columns. With none at all,
+            rows are written where they are.
         unbounded: Nothing limits the rows of one partition, so a large write may have to split it among tasks.
     """
 
@@ -42,7 +43,7 @@ class Table:
     schema: str
     partitions: Sequence[str]
     order: Sequence[str] = ()
-    spread: Sequence[str] = ()
+    spread: Sequence[str] | None = None
     unbounded: bool = False
 
     def read(self) -> DataFrame:
@@ -72,7 +73,9 @@ class Table:
         return self.spark.read.schema(self._fields).option("basePath", self.path).parquet(*folders).to(self._fields)
 
     def _shared_out(self, rows: DataFrame) -> DataFrame:
-        keys = self.spread or self.partitions
+        keys = self.partitions if self.spread is None else self.spread
+        if not keys:
+            return rows
         if self.unbounded and estimated_bytes(rows) > TASK_BYTES:
             return rows.hint("rebalance", *keys)
         return rows.repartition(shuffle_partitions(self.spark), *keys)
@@ -105,7 +108,7 @@ def l1_table(spark: SparkSession, path: str, analyzer: Analyzer = STANDARD, repe
 
 def ledger_table(spark: SparkSession, path: str) -> Table:
     """The ledger. Each run's entries are a ``page`` of their own, so writing them again adds nothing."""
-    return Table(spark, path, f"{SCHEMAS['ledger']}, page string", ["page"], ["site", "last_time"], unbounded=True)
+    return Table(spark, path, f"{SCHEMAS['ledger']}, page string", ["page"], ["site", "last_time"], spread=())
 
 
 def write_table(
@@ -113,7 +116,7 @@ def write_table(
     path: str,
     partitions: Sequence[str],
     order: Sequence[str] = (),
-    spread: Sequence[str] = (),
+    spread: Sequence[str] | None = None,
     unbounded: bool = False,
 ) -> DataFrame:
     """Store rows as a :class:`Table` of their own schema, and return the stored rows."""
