@@ -183,11 +183,19 @@ def test_l1_exports_have_a_folder_per_resolution_and_one_for_reports(exporter: E
     assert (tmp_path / "s0/L1/stat/2019-08-S0_L1_gei_STAT.csv").read_text("latin-1") == REPORT
 
 
-def test_the_export_check_finds_lost_added_and_changed_minutes(spark, exporter: Exporter, series, tmp_path: Path):
+def test_reconciliation_finds_lost_added_and_changed_minutes(spark, exporter: Exporter, series, tmp_path: Path):
     exporter.write_series(series, "L0")
     stored = table("l0_minutes", [minute(at(1), co_avg=0.5), minute(at(2))])
     check = compare_exports(stored, parse_minutes(read_series_lines(spark, str(tmp_path))), exporter.catalog)
-    assert values(check) == [("s0", "2019-08", 3, 1, 1, 1, False)]
+    assert values(check, "matching", "changed", "not_exported", "not_stored") == [(0, 1, 1, 1)]
+
+
+def test_a_whole_series_survives_export_and_import(spark: SparkSession, data_dir: str, tmp_path: Path):
+    data = Dataset(spark, data_dir)
+    stored, catalog = data["l0_minutes"], data["site_variables"]
+    Exporter(str(tmp_path), Letterhead(data["site_descriptions"]), catalog).write_series(with_month(stored), "L0")
+    check = compare_exports(stored, parse_minutes(read_series_lines(spark, str(tmp_path))), catalog)
+    assert values(check.groupBy().sum()) == [(stored.count(), 0, 0, 0)]
 
 
 @pytest.mark.parametrize(("omit_valve", "columns"), [(False, ",MPVPosition,N2O"), (True, ",N2O")])

@@ -23,8 +23,8 @@ def compare_exports(
 ) -> DataFrame:
     """Per site and month, how the minutes read from exported files differ from the stored series.
 
-    Only the variables that a site publishes are compared, at the published precision. A month is ``in_step`` if no
-    minute is ``not_exported``, ``not_stored`` or ``changed``.
+    Every published line is ``matching``, ``changed`` or ``not_stored``; ``not_exported`` counts the stored minutes
+    without one. Only the variables that a site publishes are compared, at the published precision.
     """
     columns = analyzer.l0_columns
     stored, published = F.col("stored"), F.col("published")
@@ -32,22 +32,21 @@ def compare_exports(
     def differs(slot: Column) -> Column:
         return ~F.get(stored, slot).eqNullSafe(F.get(published, slot))
 
-    faults = {
-        "not_exported": F.count_if(published.isNull()),
-        "not_stored": F.count_if(stored.isNull()),
-        "changed": F.count_if(stored.isNotNull() & published.isNotNull() & F.exists("slots", differs)),
-    }
+    verdict = (
+        F.when(published.isNull(), "not_exported")
+        .when(stored.isNull(), "not_stored")
+        .when(F.exists("slots", differs), "changed")
+        .otherwise("matching")
+    )
     minutes = (
         _keyed(round_values(series, columns), columns, "stored")
         .join(_keyed(exported, columns, "published"), ["local_time", "site"], "full")
         .join(broadcast_if_small(layouts(catalog, "L0", analyzer.l0_variables)), "site", "left")
+        .withColumn("verdict", verdict)
     )
-    months = with_month(minutes).groupBy(*MONTH_KEY)
-    return months.agg(
-        F.count("*").alias("minutes"),
-        *(count.alias(name) for name, count in faults.items()),
-        (sum(faults.values()) == 0).alias("in_step"),
-    )
+    verdicts = ("matching", "changed", "not_exported", "not_stored")
+    counts = (F.count_if(F.col("verdict") == name).alias(name) for name in verdicts)
+    return with_month(minutes).groupBy(*MONTH_KEY).agg(*counts)
 
 
 def audit_series_files(lines: DataFrame) -> DataFrame:

@@ -84,13 +84,11 @@ def l0_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exporter.read_back().drop("folder")
 
 
-def l0_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored L0 series, parse the files again, and report per month whether anything was lost or changed."""
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published files against the stored L0 series: which months need exporting, and which importing."""
     trial = Trial(spark, data_dir)
-    series, exporter = trial["l0_minutes"], trial.exporter()
-    exporter.write_series(with_month(series), "L0")
-    exported = materialize(parse_minutes(read_series_lines(spark, exporter.folder)), "exported-minutes")
-    return compare_exports(series, exported, trial["site_variables"])
+    published = materialize(parse_minutes(read_series_lines(spark, trial.published_tree())), "published-lines")
+    return compare_exports(trial["l0_minutes"], published, trial["site_variables"])
 
 
 def l1_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
