@@ -8,14 +8,14 @@ from tracegrid.operators.blocks import BLOCK, with_earlier
 from tracegrid.operators.catalog import TIME_FIELDS
 from tracegrid.operators.samples import NO_TIME
 from tracegrid.sources.logs import OVERLONG, header_of, log_format, with_verdict
-from tracegrid.sources.text import with_header
+from tracegrid.sources.text import all_lines
 from tracegrid.storage import materialize
 from tracegrid.variables import GASES_ONLY
 
 
 def audit_files(logs: DataFrame) -> DataFrame:
     """Put every data line of every file in one class, and give the time span of the usable ones."""
-    lines = with_header(logs, log_format()).select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = all_lines(logs, log_format())
     is_data = (F.col("line_no") > F.col("header_no")) & (F.size("fields") > 0)
     length = F.when(F.size("fields") < F.size("header"), "short").otherwise("full")
     kind = F.when(is_data, F.coalesce("reason", length))

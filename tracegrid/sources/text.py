@@ -74,36 +74,33 @@ class LineFormat:
 
 def lines_of(content: str) -> Column:
     """The lines of a text. A final line feed ends the last line; it does not start another."""
-    return F.regexp_extract_all(content, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    return F.regexp_extract_all(content, F.lit(r"(?d)(?!\z)(.*)\n?"), 1)
 
 
-def with_header(files: DataFrame, layout: LineFormat) -> DataFrame:
-    """Replace whole files' ``content`` by ``lines``, and by ``header`` and ``header_no`` if there is a header."""
-    position = F.array_position(F.transform("lines", layout.counts), True)
-    return (
+def all_lines(files: DataFrame, layout: LineFormat) -> DataFrame:
+    """Replace whole files' ``content`` by a row per line, with the file's ``header`` and its number, ``header_no``.
+
+    An empty file gives one row without a line.
+    """
+
+    def first_counting(lines: Column) -> Column:
+        return F.nullifzero(F.array_position(F.transform(lines, layout.counts), True))
+
+    # The header is nearly always among the first few lines, which saves testing all of them.
+    position = F.coalesce(first_counting(F.slice("lines", 1, 16)), first_counting(F.col("lines")))
+    headed = (
         files.withColumn("lines", lines_of("content"))
-        .withColumn("header_no", (F.nullifzero(position) - 1).cast("int"))
+        .withColumn("header_no", (position - 1).cast("int"))
         .withColumn("header", layout.split(F.get("lines", F.col("header_no"))))
-        .drop("content")
     )
+    # An inner explode would make Spark split every text twice more, to test that it has lines.
+    return headed.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("content", "lines")
 
 
 def _data_lines(files: DataFrame, layout: LineFormat) -> DataFrame:
-    lines = with_header(files, layout).select("*", F.posexplode("lines").alias("line_no", "line"))
-    is_data = (F.col("line_no") > F.col("header_no")) & layout.counts(F.col("line"), F.col("line_no"))
-    return lines.where(is_data).withColumn("line_no", F.col("line_no").cast("long")).drop("lines", "header_no")
-
-
-def _split_data_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
-    """Data lines of files read in splits: a line's number is the count of lines in earlier splits and in its own."""
-    numbered = with_row_number(lines, ["location"], ["read_order"], "line_no")
-    numbered = numbered.withColumn("line_no", F.col("line_no") - 1).drop(BLOCK, "read_order")
-    counted = materialize(numbered.where(layout.counts(F.col("line"), F.col("line_no"))), "lines")
-    headers = counted.groupBy("location").agg(
-        F.min("line_no").alias("header_no"), layout.split(F.min_by("line", "line_no")).alias("header")
-    )
-    headed = counted.join(broadcast_if_small(materialize(headers, "headers")), "location")
-    return headed.where(F.col("line_no") > F.col("header_no")).drop("header_no")
+    is_data = (F.col("line_no") > F.zeroifnull("header_no")) & layout.counts(F.col("line"), F.col("line_no"))
+    lines = all_lines(files, layout).where(is_data).drop("header_no")
+    return lines.withColumn("line_no", F.col("line_no").cast("long"))
 
 
 @dataclass(frozen=True)
@@ -127,13 +124,7 @@ class Tree:
         lines = _data_lines(self._whole(files.where(~is_large)), layout)
         if files.where(is_large).isEmpty():
             return lines
-        split_lines = self._select(
-            self._load("text", lineSep="\n").where(is_large),
-            F.col("_metadata.file_block_start").alias(BLOCK),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-        )
-        return lines.unionByName(_split_data_lines(split_lines, layout))
+        return lines.unionByName(self._in_splits(self._load("text", lineSep="\n").where(is_large), layout))
 
     def stream_lines(self, layout: LineFormat) -> DataFrame:
         """The data lines of files as they appear. Each file is read whole, once."""
@@ -149,14 +140,33 @@ class Tree:
             roots = Location(self.spark, self.folder).child_paths(lambda name: site_of_folder(name) in sites) or roots
         return self.spark.read.load(roots, format=source, recursiveFileLookup=True, **options)
 
-    def _select(self, source: DataFrame, *columns: Column) -> DataFrame:
+    def _named(self, rows: DataFrame, uri: str) -> DataFrame:
         root = urlsplit(Location(self.spark, self.folder).uri()).path
-        files = source.withColumn("location", location_in("_metadata.file_path", root.rstrip("/").count("/")))
         names = {"site": site_at("location"), "path": path_at("location"), "file_name": name_at("location")}
-        files = files.withColumns(names).where(self.selection.matches(F.col("site"), F.col("path")))
-        if self.selection.name_pattern:
-            files = files.where(F.col("file_name").rlike(self.selection.name_pattern))
-        return files.select("location", *names, *columns)
+        return rows.withColumn("location", location_in(uri, root.rstrip("/").count("/"))).withColumns(names)
+
+    def _selected(self, source: DataFrame) -> DataFrame:
+        files = self._named(source, "_metadata.file_path").where(self.selection.matches(F.col("site"), F.col("path")))
+        pattern = self.selection.name_pattern
+        return files.where(F.col("file_name").rlike(pattern)) if pattern else files
 
     def _whole(self, source: DataFrame) -> DataFrame:
-        return self._select(source, F.decode("content", ENCODING).alias("content"))
+        content = F.decode("content", ENCODING).alias("content")
+        return self._selected(source).select("location", "site", "path", "file_name", content)
+
+    def _in_splits(self, source: DataFrame, layout: LineFormat) -> DataFrame:
+        """Data lines of files read in splits: a line's number counts the lines of earlier splits and of its own."""
+        lines = self._selected(source).select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias(BLOCK),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+        )
+        numbered = with_row_number(lines, ["uri"], ["read_order"], "line_no")
+        numbered = numbered.select("uri", (F.col("line_no") - 1).alias("line_no"), "line")
+        counted = materialize(numbered.where(layout.counts(F.col("line"), F.col("line_no"))), "lines")
+        headers = counted.groupBy("uri").agg(
+            F.min("line_no").alias("header_no"), layout.split(F.min_by("line", "line_no")).alias("header")
+        )
+        headed = counted.join(broadcast_if_small(materialize(self._named(headers, "uri"), "headers")), "uri")
+        return headed.where(F.col("line_no") > F.col("header_no")).drop("uri", "header_no")
