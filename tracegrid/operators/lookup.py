@@ -1,9 +1,12 @@
-"""Joins of measurements with per-site and per-month tables."""
+"""Joins of large tables with smaller ones, which are broadcast only behind a check of their size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+_FIELD_BYTES = 8
+_ROW_BYTES = 32
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -11,11 +14,43 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _width(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        content = sum((_width(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind.elementType))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a table's rows, found by reading them."""
+    width = sum((_width(table[index], field.dataType) for index, field in enumerate(table.schema)), F.lit(_ROW_BYTES))
+    return table.agg(F.sum(width)).first()[0] or 0
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a table for broadcasting if its size is known to be within the limit.
+    """Mark a table with a few rows per site for broadcasting if its stored size is within the limit.
 
     Broadcasting keeps a busy site's rows where they are. A larger table is left to a shuffle join, whose skewed
     partitions adaptive execution splits. Spark overestimates what an aggregate leaves of a large table, so
     materialize such summaries first; their size is then that of the written files.
     """
     return F.broadcast(table) if estimated_bytes(table) <= limit else table
+
+
+def fits_in_memory(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether a stored table's uncompressed rows are within the limit.
+
+    Paths, headers and ids compress so well that their size on disk says little. It only spares large tables the
+    measuring.
+    """
+    return estimated_bytes(table) <= limit and measured_bytes(table) <= limit
+
+
+def broadcast_if_fits(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a stored table that grows with the data for broadcasting if it fits in memory, else for a shuffle join."""
+    return F.broadcast(table) if fits_in_memory(table, limit) else table.hint("merge")
