@@ -1,16 +1,13 @@
 """The given corpus, and a way to run tests with and without broadcasts."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from tracegrid.operators import lookup
 
 
 @pytest.fixture(scope="session")
-def corpus_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_dir(datasets: dict[str, str]) -> str:
+    return datasets["given"]
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

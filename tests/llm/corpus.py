@@ -16,7 +16,9 @@ def prose(seed: int, words: int = 120) -> str:
     draw = random.Random(seed)
 
     def word() -> str:
-        return draw.choice(COMMON_WORDS) if draw.random() < 0.3 else "".join(draw.choices(SYLLABLES, k=draw.randint(2, 3)))
+        if draw.random() < 0.3:
+            return draw.choice(COMMON_WORDS)
+        return "".join(draw.choices(SYLLABLES, k=draw.randint(2, 3)))
 
     return " ".join(word() + draw.choices(["", ",", ".", ".\n"], [20, 2, 2, 1])[0] for _ in range(words)).capitalize()
 

@@ -24,7 +24,8 @@ def maximal(rows: list[tuple], turns_per_part: int = 1024) -> list[tuple]:
         extending = [other for other, longer in logged.items() if longer[: len(turns)] == turns]
         if conv_id == min(extending) and all(logged[other] == turns for other in extending):
             for part, first in enumerate(range(0, len(turns), turns_per_part)):
-                result.append((conv_id, part, len(turns), len(extending), chatml(turns[first : first + turns_per_part])))
+                text = chatml(turns[first : first + turns_per_part])
+                result.append((conv_id, part, len(turns), len(extending), text))
     return result
 
 
@@ -32,7 +33,8 @@ def test_snapshots_branches_and_copies_collapse_as_by_brute_force(spark, either_
     draw = random.Random(4)
     histories = [draw.choices("ab", k=draw.randint(1, 6)) for _ in range(120)]
     endless = draw.choices("cd", k=300)
-    histories += [endless[:299], endless, endless[:150], [*endless[:149], "e"], ["x", "y"], ["y", "x"], ["z"] * 2, ["z"] * 4]
+    histories += [endless[:299], endless, endless[:150], [*endless[:149], "e"]]
+    histories += [["x", "y"], ["y", "x"], ["z"] * 2, ["z"] * 4]
     rows = [
         (conv_id, conv_id % 3 + turn * (1 + conv_id % 2), ("user", "assistant")[turn % 2], text)
         for conv_id, history in enumerate(histories)

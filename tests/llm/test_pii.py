@@ -38,7 +38,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 def street_corpus() -> list[str]:
     """Four letters that share an address, copies of one note, and neighbours that make some words common."""
-    letters = [f"{prose(n, 30)} Ask Zyxwen at Mulberry road, Kim@example.org today. {prose(n + 9, 30)}" for n in range(4)]
+    address = "Ask Zyxwen at Mulberry road, Kim@example.org today."
+    letters = [f"{prose(n, 30)} {address} {prose(n + 9, 30)}" for n in range(4)]
     others = [f"{prose(n, 600)} Ask at the mule road today." for n in range(100, 300)]
     return [*letters, *["Quoblet uses 10.1.2.3"] * 5, "Zyxwen waved.", *others]
 

@@ -19,7 +19,8 @@ def junk(seed: int) -> str:
 def test_held_out_accuracy(spark, corpus_dir):
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     scores = score_quality(docs, labels.where("doc_id % 2 = 0"), *site_levels())
-    outcomes = np.array(rows_of(scores.drop("quality").join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept"))
+    held_out = scores.drop("quality").join(labels.where("doc_id % 2 = 1"), "doc_id")
+    outcomes = np.array(rows_of(held_out, "quality", "kept"))
     assert outcomes[outcomes[:, 0] == 1, 1].mean() > 0.98
     assert outcomes[outcomes[:, 0] == 0, 1].mean() < 0.1
     assert rows_of(document_quality(spark, corpus_dir), "doc_id") == rows_of(docs, "doc_id")

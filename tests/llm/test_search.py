@@ -59,7 +59,8 @@ def test_pruning_spares_most_products(monkeypatch, width, spread, uses_coordinat
     monkeypatch.setattr(norm_buckets, "_by_length", counted_length)
     monkeypatch.setattr(norm_buckets, "_by_coordinates", counted_coordinates)
     vectors, ids = varied(40_000, width, spread), np.arange(40_000)
-    leaders = best_products(Vectors(ids[:60], vectors[:60]), np.full(60, NO_SCORE), Vectors(ids, vectors), 3, True, 1024)
+    queries = Vectors(ids[:60], vectors[:60])
+    leaders = best_products(queries, np.full(60, NO_SCORE), Vectors(ids, vectors), 3, True, 1024)
     assert leaders.ids.ravel().tolist() == [row[2] for row in sorted_scores(vectors, range(60), 3, True)]
     assert sum(verified.values()) < 0.3 * 60 * len(vectors)
     assert (verified["coordinates"] > 0) == uses_coordinates

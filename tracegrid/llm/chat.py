@@ -78,8 +78,8 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     """``(conv_id, n_turns, n_copies)`` of the conversations that begin no longer one; of equal ones the smallest id."""
     prefixes = materialize(_prefix_hashes(numbered), "prefixes")
     is_whole = F.col("position") == F.col("n_turns") - 1
-    equal = prefixes.where(is_whole).groupBy(*_LANES)
-    wholes = equal.agg(F.min("conv_id").alias("conv_id"), F.min("n_turns").alias("n_turns"), F.count("*").alias("n_copies"))
+    equal = prefixes.where(is_whole).groupBy(*_LANES, "n_turns")
+    wholes = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     return wholes.join(prefixes.where(~is_whole).select(*_LANES).distinct(), _LANES, "left_anti").drop(*_LANES)
 
 

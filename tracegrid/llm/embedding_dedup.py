@@ -176,7 +176,8 @@ def near_duplicate_vectors(
     have different ids, or they share their links. Other columns are ignored; an empty table gives an empty result.
     """
     points = _distinct_points(vectors)
-    found = materialize(_traverse(points, threshold, sizes, _link_summary, "point long, links long, root long"), "links")
+    summaries = _traverse(points, threshold, sizes, _link_summary, "point long, links long, root long")
+    found = materialize(summaries, "links")
     components = connected_components(found.select(F.col("point").alias("left"), F.col("root").alias("right")))
     counted = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
     classes = counted.join(components.withColumnRenamed("node", "point"), "point", "left").select(

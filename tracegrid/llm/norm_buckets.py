@@ -87,7 +87,7 @@ def _by_length(queries: Vectors, rows: np.ndarray, needed: np.ndarray, bucket: V
     return rows[row], member, scores[row, member].astype(np.int64)
 
 
-def _feasible(queries: Vectors, rows: np.ndarray, opening: np.ndarray, bucket: Vectors) -> tuple[np.ndarray, np.ndarray]:
+def _feasible(queries: Vectors, rows: np.ndarray, opening: np.ndarray, bucket: Vectors) -> tuple[np.ndarray, ...]:
     """The stretch of the sorted lists whose angles to a query's main axis are within ``opening`` of the query's."""
     axis = queries.focus[rows, 0]
     angle, keys = queries.angles[rows, axis], bucket.sorted_lists[0]

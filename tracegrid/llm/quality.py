@@ -96,7 +96,8 @@ def _site_priors(scored: DataFrame) -> tuple[DataFrame, Column, Column]:
     A document is left out of the counts behind its own prior, since its evidence is added afterwards.
     """
     totals = [F.sum("n").alias("parent_n"), F.sum("good").alias("parent_good")]
-    paths = materialize(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("vote").alias("good")), "paths")
+    counts = [F.count("*").alias("n"), F.sum("vote").alias("good")]
+    paths = materialize(scored.groupBy("host", "path").agg(*counts), "paths")
     hosts = materialize(paths.groupBy("host").agg(*totals), "hosts")
     sites = materialize(look_up(paths, hosts, "host", spread_by="path").drop("host"), "sites")
     count, good = (total or 0 for total in hosts.agg(F.sum("parent_n"), F.sum("parent_good")).first())
@@ -156,7 +157,9 @@ def score_quality(
     )
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, that ``score_quality`` keeps.
 
     An id and text that were found at several sites stay only if they pass at all of them.

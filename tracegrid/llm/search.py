@@ -7,6 +7,7 @@ prunes within them as ``norm_buckets`` describes.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ def quantise(vector: Column, scale: float) -> Column:
 def _measured(vectors: DataFrame) -> DataFrame:
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.withColumn("length", F.sqrt(squares)).where(F.col("vec_id").isNotNull() & (F.col("length") < _MAX_LENGTH))
+    return rows.dropna(subset="vec_id").withColumn("length", F.sqrt(squares)).where(F.col("length") < _MAX_LENGTH)
 
 
 def _length_class(length: Column) -> Column:
@@ -78,7 +79,7 @@ def top_products(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id. With ``skip_own`` no
     candidate has the query's id. A row takes no part if its id, its vector or a component is null, or if the vector
     is so long (3e9) that scores could overflow. Shorter vectors are padded with zeros. Repeated candidates each take a
-    rank; of queries under one id the smallest vector counts. Other columns are ignored, and an empty side gives no rows.
+    rank; of queries under one id the smallest vector counts. Other columns are ignored; an empty side gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
@@ -103,7 +104,8 @@ def top_products(
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
 
     opening = asked.withColumns({"shard": F.lit(0).cast("long"), "floor": F.lit(int(NO_SCORE))})
-    longest = materialize(_search_tiles(opening, shards.where("shard = 0"), width, k, skip_own, sizes.bucket), "leaders")
+    search = partial(_search_tiles, width=width, k=k, skip_own=skip_own, bucket=sizes.bucket)
+    longest = materialize(search(opening, shards.where("shard = 0")), "leaders")
     full = longest.groupBy(F.col("query_id").alias("vec_id"))
     floored = asked.join(full.agg(F.when(F.count("*") == k, F.min("score")).alias("floor")), "vec_id", "left")
     shortest = F.greatest("floor", F.lit(0)) / F.greatest("length", F.lit(1.0)) * (1 - SLACK)
@@ -112,6 +114,6 @@ def top_products(
     reached = shards.where(F.col("shard").between(1, travellers.agg(F.max("last")).first()[0] or 0))
     visits = travellers.withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), "last")))
 
-    hits = longest.unionByName(_search_tiles(visits, reached, width, k, skip_own, sizes.bucket))
+    hits = longest.unionByName(search(visits, reached))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -139,7 +139,8 @@ class PieceModel:
                 first, second = symbols[left], symbols[after[left]]
                 if first << 32 | second in self.pairs:
                     pair = self.pairs.get_loc(first << 32 | second)
-                    heapq.heappush(queue, (self.pair_ranks.item(pair), left, first, second, self.pair_pieces.item(pair)))
+                    rank, piece = self.pair_ranks.item(pair), self.pair_pieces.item(pair)
+                    heapq.heappush(queue, (rank, left, first, second, piece))
 
         for place in range(len(symbols)):
             offer(place)

@@ -47,8 +47,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Rows with equal keys, null included, share a shard and take neighbouring slots, ordered by a hash of their other
     columns. No task holds a whole shard. An empty table gives an empty result.
     """
-    carried = rows.drop("shard", "slot")
-    placed = materialize(carried.select(F.struct("*").alias("row"), shard_of(F.col(key), shards).alias("shard")), "rows")
+    shard = shard_of(F.col(key), shards).alias("shard")
+    placed = materialize(rows.drop("shard", "slot").select(F.struct("*").alias("row"), shard), "rows")
     numbered = with_shuffled_position(placed, "shard", F.col("row")[key], [F.xxhash64(F.to_json("row"))], "slot")
     return numbered.select("row.*", "shard", "slot")
 

@@ -117,7 +117,8 @@ def _tiles(routed: DataFrame, sizes: TreeSizes) -> DataFrame:
     rows = routed.join(broadcast_if_fits(crowded), ["tree", "shard"], "left").fillna({"parts": 1})
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     own = F.pmod(F.xxhash64("fingerprint"), "parts")
-    return rows.select(*routed.columns, (F.least(own, "other") * F.col("parts") + F.greatest(own, "other")).alias("tile"))
+    tile = F.least(own, "other") * F.col("parts") + F.greatest(own, "other")
+    return rows.select(*routed.columns, tile.alias("tile"))
 
 
 def _search(points: DataFrame, max_distance: int, sizes: TreeSizes, spanning: bool) -> DataFrame:

@@ -13,13 +13,9 @@ from pyspark.sql import functions as F
 from tracegrid.llm.arrays import each_text
 
 _PROSE_MARKS = ".,;:?'\"()-"
-_BYTE_CLASSES = np.array(
-    [
-        [chr(value) in members for value in range(256)]
-        for members in (string.ascii_uppercase, string.digits, _PROSE_MARKS, set(string.punctuation) - set(_PROSE_MARKS))
-    ],
-    np.float64,
-)
+_SYMBOLS = set(string.punctuation) - set(_PROSE_MARKS)
+_CLASSES = (string.ascii_uppercase, string.digits, _PROSE_MARKS, _SYMBOLS)
+_BYTE_CLASSES = np.array([[chr(value) in members for value in range(256)] for members in _CLASSES], np.float64)
 _SHORT_WORD_BYTES = range(2, 4)
 
 

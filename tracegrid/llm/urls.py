@@ -50,7 +50,8 @@ def host_word_rules(words: Iterable[str] = UNWANTED_HOST_WORDS) -> list[Rule]:
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; empty if there is none."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -59,7 +60,7 @@ def url_path(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allow") -> DataFrame:
-    """Add or replace ``host``, ``path``, ``verdict``, and the deciding rule's name and glob as ``rule`` and ``pattern``.
+    """Add or replace ``host``, ``path``, ``verdict``, and the deciding ``rule``'s name and ``pattern``.
 
     A ``url`` that no rule matches gets the ``default`` verdict. One that is null or lacks ``://`` has an empty host and
     path. Rows are independent and not shuffled. Rules whose masks exceed ``MAX_AUTOMATON_BYTES`` are a ``ValueError``.
@@ -67,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allo
     ranked = sorted(rules, key=lambda rule: (-rule.priority, rule.verdict != "block"))
     automaton = WildcardAutomaton([rule.pattern for rule in ranked])
     if automaton.nbytes > MAX_AUTOMATON_BYTES:
-        raise ValueError(f"These rules take {automaton.nbytes} bytes on every worker; join long lists of hosts instead.")
+        raise ValueError(f"These rules take {automaton.nbytes} bytes per worker; join long lists of hosts instead.")
     outcomes = [(rule.name, rule.verdict, rule.pattern) for rule in ranked] + [(None, default, None)]
     fields = ["rule", "verdict", "pattern"]
     shared = ship(pages.sparkSession, (automaton, pa.array(outcomes, pa.struct(dict.fromkeys(fields, pa.string())))))
