@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import assert_rows, expected_frame
+from tests.compare import assert_rows, expected_frame, run_sql
 from tests.rows import at, hour_of_minutes, network, table
 from tracegrid.models.levels import site_levels
 from tracegrid.models.seasons import fit_seasonal_curves
@@ -142,3 +142,31 @@ def test_the_seasonal_fit_recovers_a_known_growth_and_cycle(tmp_path):
     assert (np.abs(long["growth_rate"] - (2 + 0.2 * years)) < 3 * long["growth_error"]).all()
     assert long["growth_error"].between(0.005, 0.05).all()
     assert short["curve"].tolist() == [401.0] and short["growth_rate"].isna().all()
+    assert short["seasonal"].isna().all() and short["model"].tolist() == ["level"]
+    assert set(long["model"]) == {"level, slope, curvature, harmonic 1, harmonic 2, harmonic 3"}
+
+
+def test_a_line_through_two_days_claims_no_certainty(tmp_path):
+    curve = fit_seasonal_curves(hourly_series("co2_avg", {"s0": {0: 400.0, 340 * 24: 431.0}}), str(tmp_path)).first()
+    assert curve.growth_rate == pytest.approx(31 / 340 * 365.25)
+    assert (curve.growth_error, curve.seasonal, curve.model) == (None, None, "level, slope")
+
+
+@pytest.mark.parametrize(
+    ("query", "source", "gate"),
+    [(models.seasonal_baseline_curve, "l0_minutes", 30), (models.seasonal_history_curve, "l0_history", 1)],
+)
+def test_seasonal_curves_are_least_squares_fits_of_the_named_terms(spark, datasets, query, source: str, gate: int):
+    curves = query(spark, datasets["given"]).where("gas = 'co2'").toPandas().sort_values(["site", "day"])
+    hours = f"SELECT site, date_trunc('hour', local_time) AS hour, avg(co2_avg) AS mean FROM {source} GROUP BY ALL"
+    hours += f" HAVING count(co2_avg) >= {gate}"
+    days = f"SELECT site, hour::DATE, median(mean) AS observed FROM ({hours}) GROUP BY ALL"
+    np.testing.assert_allclose(curves["observed"], run_sql(f"{days} ORDER BY ALL", datasets["given"])["observed"])
+    assert curves["seasonal"].notna().any() == (source == "l0_history")
+    for (_, model), record in curves.groupby(["site", "model"]):
+        years = np.array([day.toordinal() - 737_000 for day in record["day"]]) / 365.25
+        terms = {"level": [years**0], "slope": [years], "curvature": [years**2]}
+        terms |= {f"harmonic {k}": [wave(2 * np.pi * k * years) for wave in (np.sin, np.cos)] for k in (1, 2, 3)}
+        design = np.column_stack([column for name in model.split(", ") for column in terms[name]])
+        fit = design @ np.linalg.lstsq(design, record["observed"])[0]
+        np.testing.assert_allclose(record["trend"] + record["seasonal"].fillna(0), fit, atol=1e-5)

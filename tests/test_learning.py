@@ -134,7 +134,7 @@ def test_apportionment_recovers_known_sources(tmp_path: Path):
         rows.append(minute(at(step, hours=30), co_avg=0.1 + co, co2_avg=400 + 50 * co, ch4_avg=1.9 + 0.1 * co))
     rows += hour_of_minutes(31, co_avg=0.2, co2_avg=412.0, ch4_avg=1.95) + hour_of_minutes(32, co2_avg=403.0)
     split = apportion(table("l0_minutes", rows), str(tmp_path)).where("contribution > 1e-9")
-    assert values(split.withColumn("contribution", F.round("contribution", 6)).drop("site", "enhancement")) == [
+    assert values(split.select("hour_start", "gas", "source", F.round("contribution", 6).alias("amount"))) == [
         (at(hours=30), "ch4", "traffic", 0.02),
         (at(hours=30), "co", "traffic", 0.2),
         (at(hours=30), "co2", "traffic", 10.0),
@@ -147,6 +147,19 @@ def test_apportionment_recovers_known_sources(tmp_path: Path):
     ]
 
 
+def test_a_site_without_plumes_borrows_the_network_s_ratio_and_says_so(tmp_path: Path):
+    quiet = [row for hour in range(30) for row in hour_of_minutes(hour, "quiet", co_avg=0.1, co2_avg=400.0)]
+    quiet += hour_of_minutes(31, "quiet", co_avg=0.2, co2_avg=412.0)
+    plume = [minute(at(step), co_avg=0.1 + step / 100, co2_avg=400 + 0.7 * step) for step in range(41)]
+
+    def split(rows: list[dict], name: str) -> list[tuple]:
+        parts = apportion(table("l0_minutes", rows), str(tmp_path / name)).where("gas = 'co2' AND contribution > 1e-9")
+        return values(parts.select("source", F.round("contribution", 6).alias("amount"), "ratio_source"))
+
+    assert split(quiet + plume, "both") == [("respiration", 5.0, "network"), ("traffic", 7.0, "network")]
+    assert split(quiet, "alone") == [("unattributed", 12.0, None)]
+
+
 def test_contributions_add_up_to_every_enhancement(spark: SparkSession, data_dir: str, tmp_path: Path):
     key = ["site", "gas", "hour_start"]
     split = apportion(Dataset(spark, data_dir)["l0_minutes"], str(tmp_path)).toPandas()

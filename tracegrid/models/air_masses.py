@@ -1,10 +1,12 @@
 """Kinds of air, found by k-means on the standardised hourly mix of the gases.
 
-k-means needs many starts and many passes to be reliable. Spark therefore condenses the points, in one pass, to the
-weighted centroids of a grid of bounded size, and the starts run on that. Unlike sampled starts, this does not depend on
-how the rows are partitioned, so a rerun finds the same clusters.
+k-means needs many starts to be reliable. All starts advance together, so each step is one Spark aggregate over all
+points, and only centres leave the cluster. Starts are drawn by hash and sums are taken in whole numbers, so the result
+does not depend on how the rows are partitioned, and a rerun finds the same clusters.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,14 +21,12 @@ from tracegrid.variables import GASES
 
 COORDINATES = [f"z_{gas.name}" for gas in GASES]
 
-# Cells are an eighth of a standard deviation wide near the mean and widen towards the tails: 65 per coordinate.
-_CELLS_PER_UNIT = 8
-_GRID_EDGE = 4.0
+_STARTS = 16
 
-# A grid with fewer occupied cells than this hides too much of the points' shape, and is made finer.
-_MIN_CELLS = 64
+# Steps end when no start lowers its cost by more than this share.
+_TOLERANCE = 1e-3
 
-_STARTS = 20
+_UNITS = 2.0**20
 
 
 def _standardised_hours(series: DataFrame) -> DataFrame:
@@ -44,60 +44,53 @@ def _standardised_hours(series: DataFrame) -> DataFrame:
     return hours.join(broadcast_if_small(scales), "site").withColumns(scores).select("site", "hour_start", *COORDINATES)
 
 
-def _condense(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The centroids of the occupied grid cells, in a fixed order, and their numbers of points."""
-    squashed = [F.greatest(F.least(F.asinh(name), F.lit(_GRID_EDGE)), F.lit(-_GRID_EDGE)) for name in COORDINATES]
-    width = F.greatest(*(F.max(value) - F.min(value) for value in squashed))
-    summary = [F.count("*").alias("points"), width.alias("width"), *(F.avg(name).alias(name) for name in COORDINATES)]
-    axes = [f"cell_{name}" for name in COORDINATES]
-    fineness = float(_CELLS_PER_UNIT)
-    while True:
-        grid = points.groupBy(*(F.floor(value * fineness).alias(axis) for value, axis in zip(squashed, axes)))
-        cells = grid.agg(*summary).toArrow().to_pandas().sort_values(axes)
-        if len(cells) >= _MIN_CELLS or not (cells["width"] > 1e-12).any():
-            return cells[COORDINATES].to_numpy(), cells["points"].to_numpy()
-        fineness *= 16
-
-
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
-
-
-def _one_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ and Lloyd's steps until the cost stops falling."""
-    random = np.random.default_rng(seed)
-    centres, chance = np.empty((0, cells.shape[1])), weights
-    while len(centres) < clusters and chance.sum() > 0:
-        centres = np.vstack([centres, random.choice(cells, p=chance / chance.sum())])
-        chance = weights * _squared_distances(cells, centres).min(axis=0)
-    cost = np.inf
-    while True:
-        distances = _squared_distances(cells, centres)
-        cost, last_cost = weights @ distances.min(axis=0), cost
-        if not cost < last_cost:
-            return cost, centres
-        nearest = distances.argmin(axis=0)
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(cells[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: list[float]) -> Column:
-        return sum((F.col(name) - value) ** 2 for name, value in zip(COORDINATES, centre))
-
-    distances = F.array(*map(distance, centres.tolist()))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_nearest(points: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Repeat each point for every ``start``, with its ``cluster_id`` and squared ``distance`` among those centres."""
+    # Parsed from text, the centres are data to Spark, and every step runs the same compiled code.
+    centres = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
+    rows = points.select("*", F.posexplode(centres).alias("start", "centres"))
+
+    def distance(cluster: int) -> Column:
+        offsets = (F.col(name) - F.col("centres")[cluster][axis] for axis, name in enumerate(COORDINATES))
+        return sum(offset * offset for offset in offsets)
+
+    rows = rows.withColumn("distances", F.array(*map(distance, range(starts.shape[1]))))
+    rows = rows.withColumn("distance", F.array_min("distances"))
+    return rows.withColumn("cluster_id", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
+
+
+def _seeds(points: DataFrame, clusters: int) -> np.ndarray:
+    """k-means++ for all starts: each centre is drawn in proportion to its squared distance from the earlier ones."""
+    starts = np.zeros((_STARTS, clusters, len(COORDINATES)))
+    for drawn in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("site", "hour_start", "start", F.lit(drawn)), 12) + 0.5) / 2.0**52
+        # The greatest weight per exponential variate wins with a chance in proportion to its weight.
+        ticket = (F.col("distance") if drawn else F.lit(1.0)) / -F.log(uniform)
+        rows = _with_nearest(points, starts[:, : max(drawn, 1)]).withColumn("ticket", ticket)
+        for start, *centre in rows.groupBy("start").agg(*(F.max_by(name, "ticket") for name in COORDINATES)).collect():
+            starts[start, drawn] = centre
+    return starts
+
+
+def _best_centres(points: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Take Lloyd's steps from all starts until each has settled, and return the centres with the lowest cost."""
+    totals = [F.sum(F.rint(F.col(name) * _UNITS).cast("long")) / _UNITS for name in ("distance", *COORDINATES)]
+    costs, moving = np.full(len(starts), np.inf), np.arange(len(starts))
+    while len(moving):
+        before, costs[moving] = costs[moving], 0
+        clusters = _with_nearest(points, starts[moving]).groupBy("start", "cluster_id").agg(F.count("*"), *totals)
+        for start, cluster, members, cost, *sums in clusters.collect():
+            starts[moving[start], cluster] = np.array(sums) / members
+            costs[moving[start]] += cost
+        moving = moving[costs[moving] < before * (1 - _TOLERANCE)]
+    return starts[costs.argmin()]
 
 
 def cluster_hours(series: DataFrame, folder: str, clusters: int = 4) -> DataFrame:
     """Assign every hour to a cluster, numbered from the cleanest air up. The centres go to ``<folder>/centres``."""
-    points = _standardised_hours(series)
-    cells, weights = _condense(points)
-    centres = np.zeros((1, len(COORDINATES)))
-    if len(cells):
-        starts = (_one_start(cells, weights, clusters, seed) for seed in range(_STARTS))
-        _, centres = min(starts, key=lambda start: start[0])
-        centres = centres[np.argsort(centres.sum(axis=1))]
+    points = materialize(_standardised_hours(series), "points")
+    centres = _best_centres(points, _seeds(points, clusters))
+    centres = centres[np.argsort(centres.sum(axis=1))]
     table = pa.table({"cluster_id": np.arange(len(centres), dtype=np.int32), **dict(zip(COORDINATES, centres.T))})
     save(series.sparkSession.createDataFrame(table), f"{folder}/centres")
-    return points.withColumn("cluster_id", _nearest(centres))
+    return _with_nearest(points, centres[None]).select(*points.columns, "cluster_id")

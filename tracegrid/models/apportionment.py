@@ -16,15 +16,18 @@ from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.storage import save
 from tracegrid.variables import CH4, CO, CO2, GASES
 
-# For sites without a plume of their own: ppm emitted per ppm of CO, typical of urban traffic.
-DEFAULT_PER_CO = {"co2": 100.0, "ch4": 0.05}
+# The source of what traffic leaves of each gas.
+_OTHER_SOURCES = {"co2": "respiration", "ch4": "gas_leak"}
 
 # An hour is a plume if CO and CO2 rise and fall together at least this closely.
 _PLUME_CORRELATION = 0.9
 
 
 def traffic_profiles(series: DataFrame) -> DataFrame:
-    """Per site with plumes: their number, and ``co2_per_co`` and ``ch4_per_co`` as slopes within those hours."""
+    """Per site with plumes: their number, and ``co2_per_co`` and ``ch4_per_co`` as slopes within those hours.
+
+    The row without a site pools the plumes of the whole network.
+    """
     hours = (
         series.dropna(subset=[CO.avg, CO2.avg])
         .groupBy("site", tick("local_time", HOUR))
@@ -35,31 +38,35 @@ def traffic_profiles(series: DataFrame) -> DataFrame:
         )
     )
     plumes = hours.where(F.col("is_polluted") & (F.col("r2") >= _PLUME_CORRELATION**2) & (F.col("co2") > 0))
-    ratios = (F.when(F.avg(gas) < 0, 0.0).otherwise(F.avg(gas)).alias(f"{gas}_per_co") for gas in DEFAULT_PER_CO)
-    return plumes.groupBy("site").agg(F.count("*").alias("plumes"), *ratios)
+    ratios = (F.when(F.avg(gas) < 0, 0.0).otherwise(F.avg(gas)).alias(f"{gas}_per_co") for gas in _OTHER_SOURCES)
+    return plumes.rollup("site").agg(F.count("*").alias("plumes"), *ratios)
 
 
 def apportion(series: DataFrame, folder: str) -> DataFrame:
     """Per site, hour, gas and source, the ``contribution`` in ppm. The learned ratios go to ``<folder>/profiles``.
 
-    Contributions are never negative and add up to the gas's ``enhancement``, taken as 0 below the background. In an
-    hour without CO nothing tells the sources apart, and all of it is ``unattributed``.
+    Contributions are never negative and add up to the gas's ``enhancement``, taken as 0 below the background.
+    ``ratio_source`` says whether a split rests on the plumes of the ``site`` or, for want of any, of the ``network``.
+    Without either, or in an hour without CO, nothing tells the sources apart, and all is ``unattributed``.
     """
     profiles = save(traffic_profiles(series), f"{folder}/profiles")
     excess = F.max(F.greatest("enhancement", F.lit(0.0)))
     hours = enhancements(series).groupBy("site", "hour").pivot("gas", [gas.name for gas in GASES]).agg(excess)
-    has_tracer = F.col("co").isNotNull()
+    pooled = profiles.where(F.col("site").isNull()).first()
 
-    def part(gas: str, source: str, amount: Column) -> Column:
+    def part(gas: str, source: str, amount: Column, ratio_source: Column | None = None) -> Column:
         labels = F.lit(gas).alias("gas"), F.lit(source).alias("source")
-        return F.struct(*labels, F.col(gas).alias("enhancement"), amount.alias("contribution"))
+        basis = F.lit(ratio_source).cast("string").alias("ratio_source")
+        return F.struct(*labels, F.col(gas).alias("enhancement"), amount.alias("contribution"), basis)
 
     parts = [part("co", "traffic", F.col("co"))]
-    for gas, other_source in (("co2", "respiration"), ("ch4", "gas_leak")):
-        per_co = F.coalesce(f"{gas}_per_co", F.lit(DEFAULT_PER_CO[gas]))
-        traffic = F.when(has_tracer, F.least(F.col("co") * per_co, gas))
-        parts.append(part(gas, "traffic", traffic))
-        parts.append(part(gas, other_source, F.col(gas) - traffic))
-        parts.append(part(gas, "unattributed", F.when(~has_tracer, F.col(gas))))
+    for gas, other_source in _OTHER_SOURCES.items():
+        ratio = f"{gas}_per_co"
+        emitted = F.col("co") * F.coalesce(ratio, F.lit(pooled and pooled[ratio]))
+        traffic = F.when(emitted.isNotNull(), F.least(emitted, gas))
+        ratio_source = F.when(F.col(ratio).isNotNull(), "site").otherwise("network")
+        parts.append(part(gas, "traffic", traffic, ratio_source))
+        parts.append(part(gas, other_source, F.col(gas) - traffic, ratio_source))
+        parts.append(part(gas, "unattributed", F.when(emitted.isNull(), F.col(gas))))
     split = hours.join(broadcast_if_small(profiles), "site", "left")
-    return split.select("site", hour_start(), F.inline(F.array(*parts))).dropna()
+    return split.select("site", hour_start(), F.inline(F.array(*parts))).dropna(subset=["enhancement", "contribution"])

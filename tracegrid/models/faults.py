@@ -9,6 +9,7 @@ from tracegrid.analysis.summaries import MIN_MINUTES_PER_HOUR
 from tracegrid.functions.clock import HOUR, floor_time
 from tracegrid.functions.numbers import round_scaled
 from tracegrid.models.estimates import ESTIMATE_PLACES
+from tracegrid.operators.blocks import BLOCK, with_earlier
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.storage import materialize, save
 from tracegrid.variables import CO2, GASES
@@ -47,13 +48,15 @@ def _symptoms(series: DataFrame) -> DataFrame:
 def ranking_report(tested: DataFrame) -> DataFrame:
     """One row: the number of ``faulty_rows`` and ``sound_rows``, and the area under the ROC curve of their scores.
 
-    Scores are rounded, so the one window here runs over at most a million distinct values.
+    Scores are ranked within blocks of a thousandth, which pass on only their totals.
     """
     faulty, sound = F.col("faulty_rows"), F.col("sound_rows")
     scores = tested.groupBy("kind", "score").agg(
         F.count_if("faulty").alias("faulty_rows"), F.count_if(~F.col("faulty")).alias("sound_rows")
     )
-    ranked = scores.withColumn("outranked", F.sum(sound).over(Window.partitionBy("kind").orderBy("score")) - sound / 2)
+    blocked = scores.withColumn(BLOCK, F.floor(F.col("score") * 1000))
+    ranked = with_earlier(blocked, ["kind"], ["score"], lower=(F.sum, sound))
+    ranked = ranked.withColumn("outranked", F.zeroifnull("lower") + sound / 2)
     area = F.try_divide(F.sum(faulty * F.col("outranked")), F.sum(faulty).cast("double") * F.sum(sound))
     return ranked.agg(F.sum(faulty).alias("faulty_rows"), F.sum(sound).alias("sound_rows"), area.alias("roc_area"))
 

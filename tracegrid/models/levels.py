@@ -1,14 +1,16 @@
 """Site levels with the network's common hourly signal removed: a two-way fixed-effects model.
 
 With the hour effects eliminated, the levels solve one linear equation per site. Conjugate gradients solve them without
-ever forming the site-by-site matrix: each step is one Spark pass over the hourly values, and only vectors with one
+ever forming the site-by-site matrix: each step is one Spark pass over the hours, and only vectors with one
 entry per registered site leave the cluster. The same passes spread labels that tell which sites are linked.
 """
 
+import json
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.analysis.summaries import utc_hourly_co2
@@ -19,31 +21,43 @@ from tracegrid.storage import materialize
 _TOLERANCE = 1e-12
 
 
-def _network_pass(values: DataFrame, sites: pd.Series, levels: np.ndarray, groups: np.ndarray) -> pd.DataFrame:
-    """Per site, its total ``excess`` over the mean level in each of its hours, and the least ``group`` it meets."""
-    vector = pa.table({"site": sites, "place": np.arange(len(sites)), "level": levels, "group": groups})
-    same_hour = Window.partitionBy("hour")
-    return (
-        values.join(broadcast_if_small(values.sparkSession.createDataFrame(vector)), "site")
-        .withColumn("excess", F.col("level") - F.avg("level").over(same_hour))
-        .withColumn("group", F.min("group").over(same_hour))
-        .groupBy("place")
-        .agg(F.sum("excess").alias("excess"), F.min("group").alias("group"))
-        .toArrow()
-        .sort_by("place")
-        .to_pandas()
-    )
+def _rosters(values: DataFrame, sites: pd.Series) -> DataFrame:
+    """Each set of sites that share an hour, as their ``places`` in the vectors, with its number of ``hours``."""
+    places = pa.table({"site": sites, "place": np.arange(len(sites), dtype=np.int32)})
+    placed = values.join(broadcast_if_small(values.sparkSession.createDataFrame(places)), "site")
+    hours = placed.groupBy("hour").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    return materialize(hours.groupBy("places").agg(F.count("*").alias("hours")), "rosters")
+
+
+def _network_pass(rosters: DataFrame, levels: np.ndarray, groups: np.ndarray) -> pd.DataFrame:
+    """Per site, its total ``excess`` over the mean level in each of its hours, and the least ``group`` it meets.
+
+    Every hour is complete in one row, so only partial sums per site are shuffled.
+    """
+
+    def of_roster(vector: np.ndarray, kind: str) -> Column:
+        entries = F.from_json(F.lit(json.dumps(vector.tolist())), f"array<{kind}>")
+        return F.transform("places", lambda place: entries[place])
+
+    least_group = F.array_min(of_roster(groups, "bigint"))
+    rows = rosters.withColumns({"level": of_roster(levels, "double"), "group": least_group})
+    rows = rows.withColumn("mean_level", F.aggregate("level", F.lit(0.0), lambda total, x: total + x) / F.size("level"))
+    members = rows.select("hours", "group", "mean_level", F.inline(F.arrays_zip("places", "level")))
+    excess = F.sum(F.col("hours") * (F.col("level") - F.col("mean_level")))
+    sums = members.groupBy(F.col("places").alias("place")).agg(excess.alias("excess"), F.min("group").alias("group"))
+    return sums.toArrow().sort_by("place").to_pandas()
 
 
 def _relative_levels(values: DataFrame, sites: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Levels that are right up to a constant per group of linked sites, and each site's group."""
+    rosters = _rosters(values, sites["site"])
     hours, residual = sites["hours"].to_numpy(), sites["excess"].to_numpy()
     tolerance = _TOLERANCE * sites["plain_mean"].abs().max()
     levels, groups = np.zeros(len(sites)), np.arange(len(sites))
     direction, energy = residual / hours, residual @ (residual / hours)
     solved, grouped = np.abs(direction).max() <= tolerance, False
     while not (solved and grouped):
-        response = _network_pass(values, sites["site"], direction, groups)
+        response = _network_pass(rosters, direction, groups)
         met = response["group"].to_numpy()
         grouped, groups = np.array_equal(met, groups), met[met]
         if not solved:

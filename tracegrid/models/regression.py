@@ -17,7 +17,7 @@ from tracegrid.storage import save
 _SOLUTION = "slopes array<double>, covariance array<double>"
 
 
-def _solve(n: int, upper: np.ndarray, size: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
+def _solve(n: int, upper: np.ndarray, size: int, ridge: float) -> tuple[np.ndarray, np.ndarray | None]:
     """Slopes and their covariance, from the upper triangle of the covariances of ``size`` terms and the target."""
     moments = np.zeros((size + 1, size + 1))
     moments[np.triu_indices(size + 1)] = np.nan_to_num(np.asarray(upper, dtype=float))
@@ -30,8 +30,8 @@ def _solve(n: int, upper: np.ndarray, size: int, ridge: float) -> tuple[np.ndarr
     scales = np.outer(scale, scale)
     inverse = scales * np.linalg.pinv(terms * scales + np.eye(size) * ridge / max(n, 1), rcond=1e-12, hermitian=True)
     slopes = inverse @ with_target
-    unexplained = max(moments[-1, -1] - slopes @ with_target, 0)
-    return slopes, (inverse * unexplained / max(n - np.count_nonzero(scale) - 1, 1)).ravel()
+    unexplained, freedom = max(moments[-1, -1] - slopes @ with_target, 0), n - np.count_nonzero(scale) - 1
+    return slopes, (inverse * unexplained / freedom).ravel() if freedom > 0 else None
 
 
 def least_squares(
@@ -40,8 +40,8 @@ def least_squares(
     """Fit the target to a constant and the terms, none of them null, in each group. Constant terms get slope 0.
 
     Returns the keys, the names of the ``terms``, the number of points ``n``, the target's mean ``level``, the terms'
-    means as ``centres``, their ``slopes``, and the slopes' ``covariance`` matrix row by row. ``ridge`` shrinks the
-    slopes as would so many points on which the terms have no effect.
+    means as ``centres``, their ``slopes``, and the slopes' ``covariance`` matrix row by row, which is null if the fit
+    leaves no degree of freedom. ``ridge`` shrinks the slopes as would so many points on which the terms have no effect.
     """
     size = len(terms)
 

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.analysis.summaries import hourly_means
+from tracegrid.analysis.summaries import MIN_MINUTES_PER_HOUR, hourly_means
 from tracegrid.functions.clock import DAY, day_of, tick_start
 from tracegrid.functions.numbers import count_small_values, quotient
 from tracegrid.models.regression import fitted, harmonics, least_squares, slope_covariance, slope_of
@@ -29,9 +29,9 @@ MONTHS_FOR_HARMONIC = {1: 6, 2: 9, 3: 12}
 _SERIES = ["site", "gas"]
 
 
-def _daily_baselines(series: DataFrame) -> DataFrame:
+def _daily_baselines(series: DataFrame, min_minutes: int) -> DataFrame:
     """Each day's median hourly mean, which passing plumes hardly move, with the coverage of its whole record."""
-    days = hourly_means(series).groupBy(*_SERIES, quotient("hour", 24).alias("day_no"))
+    days = hourly_means(series, min_minutes=min_minutes).groupBy(*_SERIES, quotient("hour", 24).alias("day_no"))
     days = days.agg(F.median("mean").alias("observed")).withColumn("day", day_of(tick_start("day_no", DAY)))
     days = materialize(days, "daily-baselines")
     coverage = days.groupBy(*_SERIES).agg(
@@ -46,6 +46,7 @@ def _daily_baselines(series: DataFrame) -> DataFrame:
 def _decompose(days: DataFrame, path: str) -> DataFrame:
     """Fit the days and add the parts of the fit. A term that a record cannot support is zero throughout."""
     years, has_slope = F.col("years"), F.col("span") >= YEARS_FOR_SLOPE
+    has_curvature = F.col("span") >= YEARS_FOR_CURVATURE
     waves = {
         name: F.when(F.col("months_of_year") >= months, wave).otherwise(0)
         for multiple, months in MONTHS_FOR_HARMONIC.items()
@@ -53,7 +54,7 @@ def _decompose(days: DataFrame, path: str) -> DataFrame:
     }
     terms = {
         "linear": F.when(has_slope, years).otherwise(0),
-        "quadratic": F.when(F.col("span") >= YEARS_FOR_CURVATURE, years * years).otherwise(0),
+        "quadratic": F.when(has_curvature, years * years).otherwise(0),
         **waves,
     }
     points = days.withColumns(terms)
@@ -66,13 +67,16 @@ def _decompose(days: DataFrame, path: str) -> DataFrame:
         + 4 * years * years * slope_covariance("quadratic", "quadratic")
     )
     whole, seasonal = fitted(list(terms)), sum(slope_of(name) * F.col(name) for name in waves)
+    supported = {"slope": has_slope, "curvature": has_curvature}
+    supported |= {f"harmonic {k}": F.col("months_of_year") >= months for k, months in MONTHS_FOR_HARMONIC.items()}
     return points.join(broadcast_if_small(fits), _SERIES).select(
         *_SERIES,
+        F.concat_ws(", ", F.lit("level"), *(F.when(holds, name) for name, holds in supported.items())).alias("model"),
         "day_no",
         "day",
         "observed",
         (whole - seasonal).alias("trend"),
-        seasonal.alias("seasonal"),
+        F.when(supported["harmonic 1"], seasonal).alias("seasonal"),
         (F.col("observed") - whole).alias("residual"),
         F.when(has_slope, growth).alias("growth_rate"),
         F.when(has_slope, F.sqrt(growth_variance)).alias("growth_error"),
@@ -105,13 +109,17 @@ def _error_widening(days: DataFrame) -> DataFrame:
     return days.groupBy(*_SERIES).agg(F.sqrt((1 + persistence) / (1 - persistence)).alias("widening"))
 
 
-def fit_seasonal_curves(series: DataFrame, folder: str, smoothing_days: int = 80) -> DataFrame:
+def fit_seasonal_curves(
+    series: DataFrame, folder: str, smoothing_days: int = 80, min_minutes: int = MIN_MINUTES_PER_HOUR
+) -> DataFrame:
     """Split each day's ``observed`` baseline into ``trend``, ``seasonal`` and ``smoothed_residual``.
 
-    ``curve`` is their sum. ``growth_rate`` is the trend's slope in ppm a year and ``growth_error`` its standard error;
-    both are null for a record too short to have a slope. The fits go to ``<folder>/coefficients``.
+    ``curve`` is their sum. ``growth_rate`` is the trend's slope in ppm a year and ``growth_error`` its standard error.
+    ``model`` names the terms that the record supports. What it does not support is null: the rate without a slope, its
+    error without a spare day, and ``seasonal`` without a harmonic, in which case ``trend`` may hold a seasonal swing.
+    An hour counts if it has ``min_minutes`` values. The fits go to ``<folder>/coefficients``.
     """
-    parts = _decompose(_daily_baselines(series), f"{folder}/coefficients")
+    parts = _decompose(_daily_baselines(series, min_minutes), f"{folder}/coefficients")
     days = materialize(_with_smoothed_residual(parts, smoothing_days), "seasonal-curves")
     return days.join(broadcast_if_small(_error_widening(days)), _SERIES).select(
         *_SERIES,
@@ -120,7 +128,8 @@ def fit_seasonal_curves(series: DataFrame, folder: str, smoothing_days: int = 80
         "trend",
         "seasonal",
         "smoothed_residual",
-        (F.col("trend") + F.col("seasonal") + F.col("smoothed_residual")).alias("curve"),
+        (F.col("trend") + F.zeroifnull("seasonal") + F.col("smoothed_residual")).alias("curve"),
         "growth_rate",
         (F.col("growth_error") * F.col("widening")).alias("growth_error"),
+        "model",
     )

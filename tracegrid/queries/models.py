@@ -43,6 +43,15 @@ def seasonal_baseline_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_seasonal_curves(trial["l0_minutes"], trial.workspace("seasonal-curve"))
 
 
+def seasonal_history_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same curves for the minutes kept from earlier years, whose records are long enough to show the seasons.
+
+    A day there may hold only a few minutes, so every hour counts.
+    """
+    trial = Trial(spark, data_dir)
+    return fit_seasonal_curves(trial["l0_history"], trial.workspace("history-curve"), min_minutes=1)
+
+
 def forecast_hourly_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 forecast one hour ahead for the most recent quarter of each site's hours."""
     trial = Trial(spark, data_dir)

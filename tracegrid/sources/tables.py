@@ -21,6 +21,7 @@ SCHEMAS = {
         f"{doubles(STANDARD.readings)}, arrived_at timestamp_ntz"
     ),
     "l0_minutes": f"site string, local_time timestamp_ntz, {doubles(STANDARD.l0_columns)}",
+    "l0_history": f"site string, local_time timestamp_ntz, {doubles(STANDARD.l0_columns)}",
     "l1_stored": f"site string, freq int, local_time timestamp_ntz, {doubles(STANDARD.l1_columns)}",
     "ledger": "site string, level string, last_time timestamp_ntz, run_id bigint",
     "published_lines": "site string, file_name string, line_no bigint, line string",
