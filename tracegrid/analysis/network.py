@@ -14,8 +14,10 @@ from tracegrid.functions.numbers import quotient
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.reshape import aggregate_per_gas
 from tracegrid.operators.rollup import gated
+from tracegrid.session import shuffle_partitions
 
 HOURS_PER_BLOCK = 1000
+SITES_PER_TILE = 64
 
 _BLOCK_SCHEMA = (
     "site_a string, site_b string, state string, hours bigint, diff_sum double, diff_squares double, products double, "
@@ -75,26 +77,42 @@ def _shared_moments(own: np.ndarray, others: np.ndarray) -> dict[str, np.ndarray
 
 
 def _block_moments(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
-    """One row for each two sites that share an hour, from a state's site-by-hour matrix in one block of time."""
-    matrix = hours.pivot(index="site", columns="hour", values="mean")
-    names, values = matrix.index.to_numpy(), matrix.to_numpy()
+    """One row for each two sites that share an hour, one from each of two tiles, in one block of time."""
+    state, _, low, high = key
+    matrix = hours.pivot(index=["site", "tile"], columns="hour", values="mean").sort_index()
+    names, tiles = (matrix.index.get_level_values(level).to_numpy() for level in ("site", "tile"))
+    values = matrix.to_numpy()
     tables = []
     for place, own in enumerate(values):
-        partners = (np.arange(len(names)) > place) & ~np.isnan(values + own).all(axis=1)
-        labels = {"site_a": names[place], "site_b": names[partners], "state": key[0]}
+        partners = (np.arange(len(names)) > place) & (tiles == low + high - tiles[place])
+        partners &= ~np.isnan(values + own).all(axis=1)
+        labels = {"site_a": names[place], "site_b": names[partners], "state": state}
         tables.append(pd.DataFrame(labels | _shared_moments(own, values[partners])))
     return pd.concat(tables)
 
 
+def _tile_pairs(descriptions: DataFrame) -> DataFrame:
+    """Each site's ``tile`` within its state, once for every pair of tiles ``(low, high)`` that it belongs to."""
+    state = Window.partitionBy("state")
+    described = descriptions.select("site", "state").dropna()
+    tiled = described.withColumn("tile", quotient(F.row_number().over(state.orderBy("site")) - 1, SITES_PER_TILE))
+    counted = tiled.withColumn("last", F.max("tile").over(state))
+    paired = counted.select(*tiled.columns, F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+    return paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other")
+
+
 def pair_agreement(series: DataFrame, sites: DataFrame, descriptions: DataFrame, min_hours: int = 3) -> DataFrame:
     """Bias, root mean squared difference and correlation of the hourly CO2 of every two sites in a state.
 
     Joining sites by hour would emit every pair once per hour. Instead each block of hours is reduced, as a matrix, to
-    one row of moments per row of the result, and Spark pools the blocks.
+    one row of moments per row of the result, and Spark pools the blocks. A state's sites are cut into tiles, and a task
+    compares two tiles, so a state of any size is shared out.
     """
-    states = broadcast_if_small(descriptions.select("site", "state").dropna())
-    hours = utc_hourly_co2(series, sites).join(states, "site").withColumn("block", quotient("hour", HOURS_PER_BLOCK))
-    blocks = hours.groupBy("state", "block").applyInPandas(_block_moments, _BLOCK_SCHEMA)
+    hours = utc_hourly_co2(series, sites).join(broadcast_if_small(_tile_pairs(descriptions)), "site")
+    tasks = ["state", "block", "low", "high"]
+    hours = hours.withColumn("block", quotient("hour", HOURS_PER_BLOCK))
+    spread = hours.repartition(shuffle_partitions(series.sparkSession), *tasks)
+    blocks = spread.groupBy(*tasks).applyInPandas(_block_moments, _BLOCK_SCHEMA)
 
     key, n = ["site_a", "site_b", "state"], F.col("hours")
     pair = Window.partitionBy(*key)

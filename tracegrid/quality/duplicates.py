@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, microseconds, month_of, month_start, tick
 from tracegrid.functions.numbers import measured
+from tracegrid.operators.lookup import broadcast_if_fits
 from tracegrid.operators.reshape import scope_columns
 from tracegrid.operators.samples import READ_ORDER, first_read, has_crowded_minute, timed
+from tracegrid.session import shuffle_partitions
+from tracegrid.storage import materialize
 from tracegrid.variables import GASES_ONLY
 
+FILES_PER_SLICE = 128
+
 # Bits in the microsecond count of any time up to the year 9999.
 _TIME_BITS = 59
 
@@ -18,6 +23,17 @@ _TIME_BITS = 59
 _SKETCH_BITS = 14
 
 
+def _paired(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join files as ``a`` and ``b``. Where a key has many on the right, they are sliced among tasks."""
+    counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / FILES_PER_SLICE).alias("slices"))
+    crowded = broadcast_if_fits(materialize(counts.where(F.col("slices") > 1), "crowded-keys"))
+    left, right = (side.join(crowded, keys, "left").fillna({"slices": 1}) for side in (left, right))
+    left = left.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    right = right.withColumn("slice", F.pmod(F.xxhash64("source_file"), "slices"))
+    spread = right.repartition(shuffle_partitions(right.sparkSession), *keys, "slice").hint("merge")
+    return left.alias("a").join(spread.alias("b"), [*keys, "slice"])
+
+
 def _overlapping_spans(spans: DataFrame) -> DataFrame:
     """Pairs of a site's files in which one starts within the other.
 
@@ -33,8 +49,7 @@ def _overlapping_spans(spans: DataFrame) -> DataFrame:
     covers = levels.where(first < beyond).withColumn("cell", F.explode(unpaired))
     starts = levels.withColumn("cell", F.call_function("shiftright", start, level))
     return (
-        covers.alias("a")
-        .join(starts.alias("b"), ["site", "level", "cell"])
+        _paired(covers, starts, ["site", "level", "cell"])
         .where((F.col("a.start") < F.col("b.start")) | (F.col("a.source_file") < F.col("b.source_file")))
         .select(
             "site",
@@ -64,10 +79,10 @@ def _shared_times(samples: DataFrame) -> DataFrame:
         .groupBy("site", "fingerprint")
         .agg(F.min("utc_time").alias("utc_time"), F.count("*").alias("times"))
     )
-    members = sightings.join(sets, moment)
+    members = materialize(sightings.join(sets, moment).drop("fingerprint"), "shared-times")
     return (
-        members.select(*moment, "times", F.col("source_file").alias("file_a"))
-        .join(members.select(*moment, F.col("source_file").alias("file_b")), moment)
+        _paired(members, members, moment)
+        .select("site", "a.times", F.col("a.source_file").alias("file_a"), F.col("b.source_file").alias("file_b"))
         .where(F.col("file_a") < F.col("file_b"))
         .groupBy("site", "file_a", "file_b")
         .agg(F.sum("times").alias("shared_times"))
@@ -78,8 +93,8 @@ def file_overlaps(samples: DataFrame) -> DataFrame:
     """Pairs of a site's source files whose time spans share an instant, and how many sample times they share."""
     samples = timed(samples).where(F.col("site").isNotNull() & F.col("source_file").isNotNull())
     spans = samples.groupBy("site", "source_file").agg(F.min("utc_time").alias("start"), F.max("utc_time").alias("end"))
-    pairs = _overlapping_spans(spans).join(_shared_times(samples), ["site", "file_a", "file_b"], "left")
-    return pairs.fillna({"shared_times": 0})
+    pairs = _overlapping_spans(materialize(spans, "spans"))
+    return pairs.join(_shared_times(samples), ["site", "file_a", "file_b"], "left").fillna({"shared_times": 0})
 
 
 def duplicate_times(samples: DataFrame) -> DataFrame:

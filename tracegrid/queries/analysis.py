@@ -94,8 +94,8 @@ def hourly_utc_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sites' gated hourly means on the UTC clock, stored by variable and month for exchange."""
     trial = Trial(spark, data_dir)
     hours = network.exchange_series(trial["l0_minutes"], trial["sites"], trial["site_variables"], trial["thresholds"])
-    folder = trial.workspace("exchange")
-    return write_table(with_month(hours, "utc_hour"), folder, ["variable", "month"], ["site", "utc_hour"]).drop("month")
+    rows, folder = with_month(hours, "utc_hour"), trial.workspace("exchange")
+    return write_table(rows, folder, ["variable", "month"], ["site", "utc_hour"], ["month", "site"]).drop("month")
 
 
 def network_hourly_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
