@@ -1,4 +1,8 @@
-"""Live tables fed by the stream of published L0 minutes, in which each minute comes once."""
+"""Live tables fed by the stream of published L0 minutes, in which each minute comes once.
+
+A live batch lies in one month. The tables are therefore split by month and by a ``bucket`` of sites, so that a batch of
+many sites is written by many tasks, and one of few sites leaves most files alone.
+"""
 
 from dataclasses import dataclass
 
@@ -6,16 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.analysis.pollution import HIGH_CO
-from tracegrid.functions.clock import DAY, HOUR, MINUTES_PER_DAY, floor_time, tick
+from tracegrid.functions.clock import DAY, HOUR, MINUTES_PER_DAY, floor_time, month_of, tick
 from tracegrid.operators.blocks import BLOCK, with_earlier
 from tracegrid.operators.merge import MONTH_KEY, with_month
 from tracegrid.operators.missing import gas_report, present_per_day, shortfall
 from tracegrid.operators.rollup import gated, with_minimums
 from tracegrid.sinks.tables import Table
 from tracegrid.sources.tables import doubles
+from tracegrid.storage import materialize
 from tracegrid.streaming.live import LiveTable
 from tracegrid.variables import CO, GASES, STANDARD
 
+SITE_BUCKETS = 16
+_PARTITIONS = ["month", "bucket"]
+
+# Stands for the month of each site's latest alert, the only one that can still change.
+_LATEST = "latest"
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("site"), F.lit(SITE_BUCKETS)).cast("int"))
+
+
+def _bucketed_table(live: LiveTable, schema: str, time: str) -> Table:
+    return Table(live.spark, f"{live.folder}/table", f"{schema}, month string, bucket int", _PARTITIONS, ["site", time])
+
 
 @dataclass(frozen=True)
 class LiveHours(LiveTable):
@@ -27,7 +46,7 @@ class LiveHours(LiveTable):
     def table(self) -> Table:
         totals = ", ".join(f"{name}_sum double, {name}_count bigint" for name in STANDARD.l1_columns)
         schema = f"site string, hour_start timestamp_ntz, minutes bigint, {doubles(STANDARD.l1_columns)}, {totals}"
-        return Table(self.spark, f"{self.folder}/table", f"{schema}, month string", ["month"], ["site", "hour_start"])
+        return _bucketed_table(self, schema, "hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = floor_time("local_time", HOUR).alias("hour_start")
@@ -39,10 +58,10 @@ class LiveHours(LiveTable):
         for name in columns:
             totals |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
         arrived = batch.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
-        both = self.table.read_partitions(batch).select(*arrived.columns).unionByName(arrived)
+        both = self.table.read_partitions(_with_bucket(batch)).select(*arrived.columns).unionByName(arrived)
         hours = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals))
         means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in columns}
-        return with_minimums(hours, self.thresholds, STANDARD.l1_variables, freq=60).withColumns(
+        return with_minimums(_with_bucket(hours), self.thresholds, STANDARD.l1_variables, freq=60).withColumns(
             {name: gated(mean, f"{name}_count", f"{name}_minimum") for name, mean in means.items()}
         )
 
@@ -56,18 +75,17 @@ class LiveMissingReport(LiveTable):
     @property
     def table(self) -> Table:
         counts = ", ".join(f"{gas.avg} bigint" for gas in GASES)
-        schema = f"site string, day date, {counts}, month string"
-        return Table(self.spark, f"{self.folder}/table", schema, ["month"], ["site", "day"])
+        return _bucketed_table(self, f"site string, day date, {counts}", "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_month(stream.select("site", "local_time", *(gas.avg for gas in GASES)))
 
     def merge(self, batch: DataFrame) -> DataFrame:
         columns = [gas.avg for gas in GASES]
-        stored = self.table.read_partitions(batch)
+        stored = self.table.read_partitions(_with_bucket(batch)).drop("bucket")
         counted = stored.withColumns({name: MINUTES_PER_DAY - F.col(name) for name in columns})
         days = counted.unionByName(present_per_day(batch, columns)).groupBy(*MONTH_KEY, "day")
-        return shortfall(days.agg(*(F.sum(name).alias(name) for name in columns)), MONTH_KEY, columns)
+        return _with_bucket(shortfall(days.agg(*(F.sum(name).alias(name) for name in columns)), MONTH_KEY, columns))
 
     def read(self) -> DataFrame:
         return gas_report(self.table.read())
@@ -77,7 +95,8 @@ class LiveMissingReport(LiveTable):
 class LiveAlerts(LiveTable):
     """High-CO alerts that open above one limit and close below a lower one, so that they do not flap.
 
-    Batches must follow each other in time; within a batch the order is free.
+    Batches must follow each other in time; within a batch the order is free. Each site's latest alert is filed apart
+    from its history, so a batch finds the open ones without reading the rest.
     """
 
     open_above: float = HIGH_CO
@@ -86,18 +105,23 @@ class LiveAlerts(LiveTable):
     @property
     def table(self) -> Table:
         schema = "site string, opened_at timestamp_ntz, closed_at timestamp_ntz, minutes bigint, peak_co double"
-        return Table(self.spark, f"{self.folder}/table", f"{schema}, month string", ["month"], ["site", "opened_at"])
+        return _bucketed_table(self, schema, "opened_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=CO.avg).select("site", "local_time", CO.avg, F.lit(1).alias("minutes"))
 
     def merge(self, batch: DataFrame) -> DataFrame:
         is_open = F.col("closed_at").isNull()
+        latest = self.table.read_partitions(_with_bucket(batch).withColumn("month", F.lit(_LATEST))).drop(*_PARTITIONS)
         # An open alert enters the batch as one high minute that stands for all its minutes so far.
-        carried = self.table.read().where(is_open).select("site", "opened_at", "peak_co", "minutes")
+        carried = latest.where(is_open).select("site", "opened_at", "peak_co", "minutes")
         minutes = carried.toDF(*batch.columns).unionByName(batch)
-        closed = self.table.read_partitions(with_month(minutes)).where(~is_open)
-        return closed.unionByName(with_month(self._alerts(minutes), "opened_at"))
+        alerts = materialize(latest.where(~is_open).unionByName(self._alerts(minutes)), "alerts")
+
+        newest = alerts.groupBy("site").agg(F.max("opened_at").alias("newest"))
+        month = F.when(F.col("opened_at") == F.col("newest"), _LATEST).otherwise(month_of("opened_at"))
+        filed = _with_bucket(alerts.join(newest, "site")).withColumn("month", month).drop("newest")
+        return self.table.read_partitions(filed.where(F.col("month") != _LATEST)).unionByName(filed)
 
     def _alerts(self, minutes: DataFrame) -> DataFrame:
         """An alert is open before a minute if the latest high minute is later than the latest low one."""
@@ -114,4 +138,4 @@ class LiveAlerts(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().drop(*_PARTITIONS)

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import DAY, MINUTE, day_of, duration, floor_time, microseconds, tick
+from tracegrid.functions.clock import DAY, MINUTE, day_of, duration, floor_time, microseconds, month_of, tick
 from tracegrid.functions.numbers import measured
 from tracegrid.operators.blocks import BLOCK, with_earlier
+from tracegrid.operators.merge import MONTH_KEY, with_month
 from tracegrid.operators.minutes import minute_means
 from tracegrid.operators.reshape import select_per_gas
 from tracegrid.operators.samples import READ_ORDER, first_per_time, fresh_reading, localize, mask_readings, timed
@@ -81,38 +82,46 @@ class LiveMinutes(LiveTable):
 
 @dataclass(frozen=True)
 class LiveSessions(LiveTable):
-    """Each analyzer's unbroken recording periods. A late file that closes a gap joins the sessions around it."""
+    """Each analyzer's unbroken recording periods. A late file that closes a gap joins the sessions around it.
+
+    Sessions are stored cut at the ends of UTC months, so a batch rewrites only the months of its own samples. Reading
+    joins the pieces that lie near those cuts.
+    """
 
     max_gap: int = 60
 
     @property
     def table(self) -> Table:
-        schema = "site string, start_time timestamp_ntz, end_time timestamp_ntz, sample_rows bigint"
-        return Table(self.spark, f"{self.folder}/table", schema, ["site"], ["start_time"], unbounded=True)
+        schema = "site string, start_time timestamp_ntz, end_time timestamp_ntz, sample_rows bigint, month string"
+        return Table(self.spark, f"{self.folder}/table", schema, ["month", "site"], ["start_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed(stream).select("site", "utc_time")
+        return with_month(timed(stream).select("site", "utc_time"), "utc_time")
 
     def merge(self, batch: DataFrame) -> DataFrame:
         # The samples within one period of max_gap certainly belong together, so only their span is shuffled.
-        arrived = batch.groupBy("site", tick("utc_time", self.max_gap).alias("period")).agg(
+        arrived = batch.groupBy(*MONTH_KEY, tick("utc_time", self.max_gap).alias("period")).agg(
             F.min("utc_time").alias("start_time"),
             F.max("utc_time").alias("end_time"),
             F.count("*").alias("sample_rows"),
         )
-        spans = self.table.read_partitions(batch).unionByName(arrived.drop("period"))
-        return _join_spans(spans, self.max_gap)
-
-
-def _join_spans(spans: DataFrame, max_gap: int) -> DataFrame:
-    """Merge spans that overlap or lie within ``max_gap`` seconds of each other."""
-    spans = spans.withColumn(BLOCK, tick("start_time", DAY))
-    reached = with_earlier(spans, ["site"], ["start_time"], reach=(F.max, "end_time"))
-    opening = F.when(F.col("start_time") - F.col("reach") <= duration(max_gap), None).otherwise(F.col("start_time"))
-    marked = reached.withColumns({"opening": opening, "follows": opening.isNull()})
-    labelled = with_earlier(marked, ["site"], ["start_time", "follows"], opened=(F.max, "opening"))
-    sessions = labelled.groupBy("site", F.coalesce("opening", "opened").alias("start_time"))
-    return sessions.agg(F.max("end_time").alias("end_time"), F.sum("sample_rows").alias("sample_rows"))
+        return self._joined(self.table.read_partitions(batch).unionByName(arrived.drop("period")), MONTH_KEY)
+
+    def read(self) -> DataFrame:
+        gap, pieces = duration(self.max_gap), self.table.read()
+        is_near_cut = month_of(F.col("start_time") - gap) != month_of(F.col("end_time") + gap)
+        return pieces.where(~is_near_cut).drop("month").unionByName(self._joined(pieces.where(is_near_cut), ["site"]))
+
+    def _joined(self, spans: DataFrame, keys: list[str]) -> DataFrame:
+        """Merge spans that overlap or lie within ``max_gap`` seconds of each other."""
+        spans = spans.withColumn(BLOCK, tick("start_time", DAY))
+        reached = with_earlier(spans, keys, ["start_time"], reach=(F.max, "end_time"))
+        follows = F.col("start_time") - F.col("reach") <= duration(self.max_gap)
+        opening = F.when(follows, None).otherwise(F.col("start_time"))
+        marked = reached.withColumns({"opening": opening, "follows": opening.isNull()})
+        labelled = with_earlier(marked, keys, ["start_time", "follows"], opened=(F.max, "opening"))
+        sessions = labelled.groupBy(*keys, F.coalesce("opening", "opened").alias("start_time"))
+        return sessions.agg(F.max("end_time").alias("end_time"), F.sum("sample_rows").alias("sample_rows"))
 
 
 class LiveStatus(LiveTable):
