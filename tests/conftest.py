@@ -33,17 +33,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Datasets(dict[str, str]):
+    """Folders by name. Only the tests that ask for the ``given`` tables need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        if name != "given":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def datasets(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of input tables: the ``given`` ones, an ``awkward`` network, that with a ``stuck`` clock, and none."""
     awkward = awkward_tables()
     stuck = awkward | {"raw_samples": with_stuck_clock(awkward["raw_samples"], HARMLESS_MINUTE)}
-    return {
-        "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward),
-        "stuck": write_dataset(tmp_path_factory.mktemp("stuck"), stuck),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return Datasets(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward),
+        stuck=write_dataset(tmp_path_factory.mktemp("stuck"), stuck),
+        empty=write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(params=["given", "awkward"])

@@ -65,6 +65,8 @@ def test_runs_carry_on_from_an_adopted_archive(config: str, tmp_path: Path, caps
         "2019-08-01 00:02:00,10.0,406.0",
     ]
     assert exported("L1/Hora/2019-08-S0_L1_gei.dat")[8:] == ["2019-08-01 00:00:00,403.3"]
+    main(["refresh", "--months", "2019-08", "--unrounded", "--no-reports", *run])
+    assert exported("L1/Hora/2019-08-S0_L1_gei.dat")[8:] == ["2019-08-01 00:00:00,403.3333"]
 
 
 def test_a_query_is_written_where_asked(spark: SparkSession, datasets: dict[str, str], tmp_path: Path):

@@ -1,5 +1,8 @@
 """Reading logs, sheets and published files from disk, and the exact bytes of what is written."""
 
+import gzip
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,15 +14,19 @@ from tracegrid.operators.merge import with_month
 from tracegrid.operators.rollup import bucket_means
 from tracegrid.plans.ingest import Landing, deliver_clean_samples, import_published, report_published
 from tracegrid.plans.l0 import build_l0_from_logs
+from tracegrid.plans.migrate import adopt_published
+from tracegrid.plans.publish import Store
 from tracegrid.quality.archive import compare_exports
 from tracegrid.queries.files import project_site_variables
 from tracegrid.sinks.archive import unpack_logs
 from tracegrid.sinks.exports import Exporter, Letterhead
 from tracegrid.sinks.text import write_text
 from tracegrid.sources.logs import log_format, wide_readings
-from tracegrid.sources.published import parse_minutes, read_series_lines
+from tracegrid.sources.published import read_series_lines
 from tracegrid.sources.tables import Dataset
 from tracegrid.sources.text import FileSelection, Tree
+from tracegrid.streaming.live import start_query
+from tracegrid.streaming.watch import LogWatch
 from tracegrid.variables import GASES_ONLY, Analyzer
 
 # A made-up log with a repeated time, a short line, an overlong line and an impossible date.
@@ -129,14 +136,46 @@ def test_readings_are_kept_only_where_the_catalog_enables_them(datasets: dict[st
     assert projected.loc["plain", "cell_°c"] > 0
 
 
+def test_variables_of_any_name_get_columns_of_their_own(spark: SparkSession, tmp_path: Path):
+    names = ["CO", "Cav.Temp", "Site", "`a`", "co", "co_2", "header", "reason"]
+    write_file(tmp_path, "s0/1.dat", f"DATE TIME {' '.join(names)}\n2019-08-01 00:00:00 1 2 3 4 5 6 7 8")
+    catalog = table("site_variables", [("s0", "raw", 0, name, None) for name in names[:-1]])
+    (row,) = wide_readings(Tree(spark, str(tmp_path)).lines(log_format()), names, catalog).collect()
+    expected = {"co": 1, "cav.temp": 2, "site_2": 3, "`a`": 4, "co_2": 5, "co_2_2": 6, "header": 7, "reason": None}
+    assert row.site == "s0" and {name: row[name] for name in expected} == expected
+
+
 def test_large_files_are_split_among_tasks_with_the_same_result(spark, datasets: dict[str, str], tmp_path: Path):
-    unpack_logs(Dataset(spark, datasets["awkward"])["raw_logs"].where("path NOT LIKE '%.gz'"), str(tmp_path))
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "9k")
-    split = Tree(small_splits, str(tmp_path)).lines(log_format([1]), whole_file_bytes=15_000)
+    unpack_logs(Dataset(spark, datasets["awkward"])["raw_logs"], str(tmp_path))
+    split = Tree(spark, str(tmp_path), split_bytes=9_000).lines(log_format([1]))
     assert_same_table(split.toArrow(), Tree(spark, str(tmp_path)).lines(log_format([1])).toArrow())
 
 
+@pytest.mark.parametrize("split_bytes", [3, 10_000])
+def test_no_name_or_size_changes_how_bytes_are_read_in_batch_or_stream(spark, tmp_path: Path, split_bytes: int):
+    # Contents that other readers would hide, strip or decompress, made up for the test.
+    contents = {
+        "s0/marked.dat": "\xef\xbb\xbfA B\r\n1 2\r\n3",
+        "s0/plain.dat.gz": "A\n1\n",
+        "s0/packed.dat.gz": gzip.compress(b"A\n1\n" * 99, compresslevel=0, mtime=0).decode("latin-1"),
+        "s0/_u.dat": "\n \n\n\n\n\nLate header\n\na line that is longer than several splits\n2\n",
+        "s0/_old/.b.dat": "A\n1",
+        "_s1/.raw/2019/08/a:1.dat": "A\n1",
+        "s0/blank.dat": "\n" * 9,
+        "s0/empty.dat": "",
+    }
+    expected = []
+    for path, content in contents.items():
+        write_file(tmp_path, f"logs/{path}", content)
+        lines = [(number, line) for number, line in enumerate(content.split("\n")) if line.strip(" \t\r")]
+        expected += [(path, number, line, re.findall("[^ \t\r]+", lines[0][1])) for number, line in lines[1:]]
+    tree = Tree(spark, str(tmp_path / "logs"), split_bytes=split_bytes)
+    writer = LogWatch(tree, str(tmp_path / "journal")).lines().writeStream.option("path", str(tmp_path / "lines"))
+    start_query(writer, str(tmp_path / "checkpoint")).awaitTermination()
+    for lines in (tree.lines(log_format()), spark.read.parquet(str(tmp_path / "lines"))):
+        assert values(lines, "path", "line_no", "line", "header") == sorted(expected)
+
+
 def test_archived_paths_cannot_leave_the_tree(spark: SparkSession, tmp_path: Path):
     # Hostile paths, made up for the test.
     paths = ["../out.dat", "s0/../../out.dat", "s0/raw/ok.dat"]
@@ -186,15 +225,41 @@ def test_l1_exports_have_a_folder_per_resolution_and_one_for_reports(exporter: E
 def test_reconciliation_finds_lost_added_and_changed_minutes(spark, exporter: Exporter, series, tmp_path: Path):
     exporter.write_series(series, "L0")
     stored = table("l0_minutes", [minute(at(1), co_avg=0.5), minute(at(2))])
-    check = compare_exports(stored, parse_minutes(read_series_lines(spark, str(tmp_path))), exporter.catalog)
+    check = compare_exports(stored, read_series_lines(spark, str(tmp_path)))
     assert values(check, "matching", "changed", "not_exported", "not_stored") == [(0, 1, 1, 1)]
 
 
+def test_reconciliation_compares_the_columns_that_a_file_has(spark: SparkSession, tmp_path: Path):
+    lines = [*"012345", "Time,CO2_Avg", "units", "2019-08-01 00:00:00,999", "2019-08-01 00:01:00,400"]
+    write_file(tmp_path, "s0/L0/2019-08-S0_L0_gei.dat", "\n".join(lines))
+    stored = table("l0_minutes", [minute(at(step), co2_avg=400.0, co_avg=0.1) for step in range(2)])
+    assert values(compare_exports(stored, read_series_lines(spark, str(tmp_path))), "matching", "changed") == [(1, 1)]
+
+
+def test_adoption_keeps_every_l1_month_whatever_the_site_is_called(spark, exporter: Exporter, tmp_path: Path):
+    sites = ["station", "l0"]
+    rows = [
+        {**minute(at(days=-day), site, co2_avg=400.123456), "freq": freq}
+        for site in sites
+        for freq in (5, 60)
+        for day in (0, 0, 20, 50)
+    ]
+    archive = replace(exporter, folder=str(tmp_path / "archive"), catalog=network(sites=sites).catalog, places=None)
+    archive.write_series(with_month(table("l1_stored", rows)), "L1")
+    write_file(tmp_path, "archive/l0/L1/l0_record_L1.txt", "Last upload\n2019-08-01 00:00:00\n")
+    write_file(tmp_path, "archive/l0/L1/1min/2019-08-L0_L1_gei.dat", "\n".join([*"012345", "Time", "units", "never"]))
+    store = Store(spark, str(tmp_path / "store"))
+    adopt_published(archive.folder, store)
+    assert values(store.l1.read().drop("month")) == values(table("l1_stored", rows))
+    assert store.l0.read().isEmpty() and values(store.ledger.read(), "site", "level") == [("l0", "L1")]
+    assert values(spark.read.parquet(f"{store.folder}/rejected/L1"), "freq", "line_no", "line") == [(1, 8, "never")]
+
+
 def test_a_whole_series_survives_export_and_import(spark: SparkSession, data_dir: str, tmp_path: Path):
     data = Dataset(spark, data_dir)
     stored, catalog = data["l0_minutes"], data["site_variables"]
     Exporter(str(tmp_path), Letterhead(data["site_descriptions"]), catalog).write_series(with_month(stored), "L0")
-    check = compare_exports(stored, parse_minutes(read_series_lines(spark, str(tmp_path))), catalog)
+    check = compare_exports(stored, read_series_lines(spark, str(tmp_path)))
     assert values(check.groupBy().sum()) == [(stored.count(), 0, 0, 0)]
 
 

@@ -75,3 +75,9 @@ def test_absent_columns_and_repeated_sites_are_refused():
         network().check(table("raw_samples").drop("species", "ch4_dry"))
     with pytest.raises(ValueError, match="'s0' is registered more than once"):
         network(sites=["s0", "s1", "s0"]).check(table("raw_samples"))
+
+
+def test_samples_need_no_auxiliary_columns():
+    samples = table("raw_samples", co2_minute(at(), 400.0)).drop("mpvposition", "h2o")
+    network().check(samples)
+    assert values(series_of(samples, network()), "co2_avg", "mpvposition", "h2o") == [(400.0, None, None)]

@@ -1,15 +1,20 @@
 """Incremental publication: marks, overlaps, backfills, and stops at every step."""
 
+import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rows import at, co2_minute, minute, network, table, values, write_log
-from tracegrid.plans.l0 import LogScope, MonthRange, merged_months, publish_samples, reprocess_l0, stage_samples
-from tracegrid.plans.l1 import append_minutes, run_l1, stage_due_months
+from tests.rows import at, co2_minute, minute, network, table, values, write_file, write_log
+from tracegrid.plans import publish
+from tracegrid.plans.l0 import LogScope, MonthRange, merged_months, publish_samples, reprocess_l0, run_l0, stage_samples
+from tracegrid.plans.l1 import append_minutes, refresh_l1, run_l1, stage_due_months
+from tracegrid.plans.levels import publish_all_variables, published_values
 from tracegrid.plans.publish import Publication, Store
+from tracegrid.sinks.exports import Exporter, Letterhead
 from tracegrid.sinks.runs import Run
 from tracegrid.storage import Location
 
@@ -123,3 +128,84 @@ def test_appending_keeps_the_minute_at_the_mark_twice(store: Store):
     append_minutes(table("l0_minutes", [minute(at(step), co2_avg=2.0) for step in range(3)]), store)
     assert values(store.l1.read(), "local_time", "co2_avg") == [(at(0), 1.0), (at(1), 1.0), (at(1), 2.0), (at(2), 2.0)]
     assert values(store.own_entries(), "last_time") == [at(1), at(2)]
+
+
+def test_refreshing_brings_l1_in_step_with_a_reprocessed_month(spark: SparkSession, tmp_path: Path):
+    store, logs, thresholds = Store(spark, str(tmp_path / "store")), str(tmp_path / "logs"), table("thresholds")
+    july = MonthRange("2019-07", "2019-07")
+    publish_samples(table("raw_samples", co2_minute(JULY, 400.0) + co2_minute(at(), 401.0)), network(), store)
+    run_l1(store, thresholds)
+    write_log(tmp_path, "logs/s0/201907.dat", co2_minute(JULY, 420.0))
+    reprocess_l0(LogScope(logs, months=july), network(), store)
+
+    assert values(refresh_l1(store, thresholds).entries, "month") == ["2019-07"]
+    assert values(store.l1.read().where("freq = 60 AND co2_avg > 0"), "co2_avg") == [401.0, 420.0]
+    assert values(refresh_l1(store, thresholds, july).staged["reasons"], "month", "stale") == [("2019-07", False)]
+
+
+def spoil(path: Path) -> None:
+    """Make a file's content useless, for the test, without changing its size or time."""
+    before = path.stat()
+    path.write_bytes((b"?\n" * before.st_size)[: before.st_size])
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_second_run_opens_only_logs_that_are_new_changed_or_reach_the_mark(spark: SparkSession, tmp_path: Path):
+    store, scope = Store(spark, str(tmp_path / "store")), LogScope(str(tmp_path / "logs"))
+    for step, name in enumerate(["old", "changed", "latest"]):
+        write_log(tmp_path, f"logs/s0/{name}.dat", co2_minute(at(step), 400.0, count=20 if name == "latest" else 30))
+    run_l0(scope, network(), store)
+    spoil(tmp_path / "logs/s0/old.dat")
+    write_log(tmp_path, "logs/s0/changed.dat", co2_minute(at(1), 400.0) + co2_minute(at(3), 403.0))
+    write_log(tmp_path, "logs/s0/new.dat", co2_minute(at(2, 20), 404.0, count=20))
+    run_l0(scope, network(), store)
+    assert co2_of(store) == [400.0, 400.0, 402.0, 403.0]
+    assert store.quarantine.read().isEmpty() and store.logs.read().count() == 4
+
+
+def test_a_log_that_a_month_range_cut_short_is_opened_again(spark: SparkSession, tmp_path: Path):
+    store, logs = Store(spark, str(tmp_path / "store")), str(tmp_path / "logs")
+    write_log(tmp_path, "logs/s0/201907.dat", co2_minute(at(-1), 399.0) + co2_minute(at(0), 400.0))
+    write_log(tmp_path, "logs/s0/201908.dat", co2_minute(at(1), 401.0))
+    run_l0(LogScope(logs, months=MonthRange("2019-08", "2019-08")), network(), store)
+    run_l0(LogScope(logs), network(), store)
+    assert co2_of(store)[-3:] == [399.0, 400.0, 401.0]
+
+
+def test_l1_does_not_open_months_that_are_not_due(spark: SparkSession, tmp_path: Path):
+    store = Store(spark, str(tmp_path))
+    ledger = table("ledger", [("s0", level, at(), 1) for level in ("L0", "L1")])
+    store.adopt(l0=table("l0_minutes", [minute(JULY, co2_avg=1.0), minute(at(), co2_avg=2.0)]), ledger=ledger)
+    spoil(next(Path(store.l0.path, "site=s0/month=2019-07").glob("*.parquet")))
+    assert values(run_l1(store, table("thresholds")).entries, "month") == ["2019-08"]
+
+
+def test_the_ledger_keeps_its_history_in_few_files(spark: SparkSession, tmp_path: Path, monkeypatch):
+    monkeypatch.setattr(publish, "RUNS_PER_VOLUME", 4)
+    store = Store(spark, str(tmp_path))
+    for step in range(5):
+        months = table("site string, month string, last_time timestamp_ntz", [("s0", "2019-08", at(step))])
+        Publication(store, "L0", lambda: {"rows": store.l0.read(), "months": months}).complete()
+    assert values(store.ledger.read(), "last_time", "run_id") == [(at(step), step + 1) for step in range(5)]
+    assert len(store.ledger.read().inputFiles()) == 2
+
+
+def test_a_variable_that_only_the_catalog_names_reaches_both_levels_and_the_files(spark, tmp_path: Path):
+    lines = [f"2019-08-01 00:0{step}:00 {step} 7 8" for step in range(2)]
+    write_file(tmp_path, "logs/s0/a.dat", "\n".join(["DATE TIME Cav.Temp site SITE", *lines]))
+    entries = [("raw", 0, "Cav.Temp", "C"), ("raw", 1, "site", None), ("raw", 2, "SITE", None), ("L1", 9, "SITE", "n")]
+    config = replace(network(), catalog=table("site_variables", [("s0", *entry) for entry in entries]))
+    exporter = Exporter(str(tmp_path / "out"), Letterhead(table("site_descriptions")), config.catalog, l1_reports=False)
+    thresholds, store = table("thresholds", [(60, "site", 3)]), Store(spark, str(tmp_path / "store"))
+    config, store = publish_all_variables(LogScope(str(tmp_path / "logs")), config, thresholds, store, exporter)
+
+    hourly = published_values(store, config.catalog).where("freq = 60")
+    assert values(hourly, "variable", "unit", "value") == [("Cav.Temp", "C", 0.5), ("SITE", "n", 8.0)]
+    assert (tmp_path / "out/s0/L1/Hora/2019-08-S0_L1_gei.dat").read_text().splitlines()[6:] == [
+        "Time,SITE,Cav.Temp,site",
+        "yyyy-mm-dd HH:MM:SS,n,C,",
+        "2019-08-01 00:00:00,8.0,0.5,null",
+    ]
+    report = (tmp_path / "out/s0/L0/2019-08-S0_L0_gei_STAT.csv").read_text().splitlines()
+    assert report[6:] == ["Time,Cav.Temp,site,SITE", "2019-08-01,1438,1438,1438"]
+    assert not (tmp_path / "out/s0/L1/stat").exists()

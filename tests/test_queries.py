@@ -1,6 +1,5 @@
 """Every query on whole datasets: against its SQL definition, on empty tables, and for plans that would not scale."""
 
-import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import product
@@ -9,9 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import assert_same_table, plan_of, run_sql
+from tests.compare import assert_same_table, run_sql
+from tests.plans import faults_in, recorded_session, recording
 from tracegrid.queries.definitions import defined_queries, definition
 from tracegrid.queries.registry import all_queries
+from tracegrid.storage import materialize
 
 QUERIES = all_queries()
 
@@ -24,15 +25,28 @@ COMPARED = [*product(["given", "awkward"], defined_queries()), *product(["stuck"
 def runs(request: pytest.FixtureRequest, spark: SparkSession, datasets: dict[str, str]) -> Iterator[dict]:
     """Run the selected cases a few at a time, since on small tables one query leaves most cores idle."""
 
-    def run(name: str, dataset: str) -> tuple[pa.Table, str]:
-        result = QUERIES[name](spark, datasets[dataset])
-        return result.toArrow(), plan_of(result)
+    def run(name: str, dataset: str) -> tuple[pa.Table, list[str]]:
+        session = recorded_session(spark, name) if dataset == "given" else spark
+        return QUERIES[name](session, datasets[dataset]).toArrow(), plans[name]
 
     own = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     cases = dict.fromkeys((item.callspec.params["name"], item.callspec.params["dataset"]) for item in own)
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with recording() as plans:
+        pool = ThreadPoolExecutor(6)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+def test_a_cross_join_is_noticed_behind_a_write_and_in_a_stream(spark: SparkSession, tmp_path):
+    def hidden(rows, _=None):
+        return materialize(rows.select().crossJoin(rows.sparkSession.range(2)), "planted").collect()
+
+    with recording() as plans:
+        hidden(recorded_session(spark, "batch").range(2))
+        ticks = recorded_session(spark, "stream").readStream.format("rate-micro-batch").option("rowsPerBatch", 2).load()
+        writer = ticks.writeStream.foreachBatch(hidden).option("checkpointLocation", str(tmp_path))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert faults_in(plans["batch"]) and faults_in(plans["stream"])
 
 
 def test_every_definition_belongs_to_a_query():
@@ -49,9 +63,8 @@ def test_result_equals_its_definition(name: str, dataset: str, runs: dict[tuple,
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("dataset", ["given"])
 def test_plan_has_no_cross_join_global_window_or_row_udf(name: str, dataset: str, runs: dict[tuple, Future]):
-    _, plan = runs[name, dataset].result()
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.findall("Window.*\n.*\n.*SinglePartition", plan)
+    _, plans = runs[name, dataset].result()
+    assert plans and not faults_in(plans)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.compare import assert_same_table, plan_of, run_sql
-from tests.rows import at, network, sample, table, values
+from tests.rows import at, hour_of_minutes, network, sample, table, values, write_dataset
+from tracegrid.analysis import network as comparisons
 from tracegrid.operators import lookup
 from tracegrid.operators.merge import with_month
 from tracegrid.operators.minutes import minute_statistics
 from tracegrid.operators.rollup import bucket_means
 from tracegrid.operators.samples import HARMLESS_MINUTE
-from tracegrid.queries import files, l0
+from tracegrid.quality import duplicates
+from tracegrid.queries import analysis, files, l0
 from tracegrid.queries.definitions import definition
 from tracegrid.sinks import tables
 from tracegrid.sources.tables import Dataset
-from tracegrid.storage import Location, scratch_folder, scratch_scope
+from tracegrid.storage import Location, materialize, scratch_folder, scratch_scope
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark: SparkSession):
@@ -47,6 +49,7 @@ def test_only_the_wanted_partitions_are_read(spark: SparkSession, tmp_path: Path
     stored.replace(table(schema, rows))
     wanted = stored.read_partitions(table(schema, [*rows[:2], (0, "absent", "2019-08")]))
     assert values(wanted) == rows[:2]
+    assert values(stored.stored_partitions()) == sorted(row[1:] for row in rows)
     if named_limit:
         assert not any("site=7/" in path for path in wanted.inputFiles())
 
@@ -69,6 +72,33 @@ def test_a_table_over_the_limit_is_not_hinted(spark: SparkSession, datasets: dic
     assert lookup.broadcast_if_small(sites) is not sites
 
 
+def test_rows_that_compress_well_are_not_broadcast_by_their_size_on_disk(spark: SparkSession):
+    headers = materialize(spark.range(200_000).selectExpr("array_repeat('CO2_dry', 12) AS header"), "headers")
+    assert lookup.estimated_bytes(headers) < lookup.BROADCAST_LIMIT_BYTES / 10
+    assert "Broadcast" not in plan_of(headers.join(lookup.broadcast_if_fits(headers), "header", "left_semi"))
+    assert lookup.fits_in_memory(materialize(headers.limit(1000), "headers"))
+
+
+def test_files_that_share_one_time_are_paired_by_several_tasks(spark: SparkSession, monkeypatch):
+    monkeypatch.setattr(duplicates, "FILES_PER_SLICE", 4)
+    samples = table("raw_samples", [sample(at(), file=f"{number:02}.dat") for number in range(40)])
+    assert values(duplicates.file_overlaps(samples), "shared_times") == [1] * (40 * 39 // 2)
+    pairs = duplicates._paired(samples, samples, ["site", "utc_time"])
+    assert pairs.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_a_large_state_is_compared_in_tiles(spark: SparkSession, tmp_path: Path, monkeypatch):
+    monkeypatch.setattr(comparisons, "SITES_PER_TILE", 3)
+    names = [f"s{number}" for number in range(11)]
+    levels = [(hour, site, 400.0 + hour * place % 7) for hour in range(6) for place, site in enumerate(names)]
+    minutes = [row for hour, site, level in levels for row in hour_of_minutes(hour, site, co2_avg=level)]
+    sites = [{"site": site, "utc_offset": 0.0, "state": "A"} for site in names]
+    folder = write_dataset(tmp_path, {"l0_minutes": minutes, "sites": sites, "site_descriptions": sites})
+    pairs = analysis.site_pair_correlation(spark, folder).toArrow()
+    assert len(pairs) == 55
+    assert_same_table(pairs, run_sql(definition("site_pair_correlation"), folder))
+
+
 @pytest.mark.parametrize("query", [files.l0_export_files, l0.l0_publish_months])
 def test_results_hold_when_nothing_can_be_broadcast(spark, datasets: dict[str, str], monkeypatch, query):
     monkeypatch.setattr(lookup, "estimated_bytes", lambda _: 2**40)

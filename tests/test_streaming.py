@@ -1,28 +1,46 @@
 """Late data, batch edges, restarts and repeated batches."""
 
 import os
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.rows import at, co2_minute, minute, network, sample, table, values, write_file, write_log
+from tracegrid.functions.clock import MINUTE, floor_time
+from tracegrid.operators.blocks import instalments
+from tracegrid.operators.merge import BEFORE_MARK
+from tracegrid.operators.samples import READ_ORDER, localize
 from tracegrid.plans.ingest import Landing
 from tracegrid.plans.l0 import LogScope, run_l0
 from tracegrid.plans.publish import Store
+from tracegrid.plans.receipts import running_receipt
+from tracegrid.queries.files import ingest_raw_logs
+from tracegrid.queries.trial import Trial
 from tracegrid.sinks.exports import Exporter, Letterhead
 from tracegrid.sinks.runs import Run
+from tracegrid.sources.text import Tree
 from tracegrid.streaming.live import LiveTable
-from tracegrid.streaming.logs import LivePublisher, start_landing, watch_logs
+from tracegrid.streaming.logs import LivePublisher, start_landing
 from tracegrid.streaming.minutes import LiveAlerts, LiveHours, LiveMissingReport
-from tracegrid.streaming.replay import instalments
+from tracegrid.streaming.replay import replay_logs
 from tracegrid.streaming.samples import LiveMinutes, LiveSessions
+from tracegrid.streaming.watch import LogWatch
 
 
 def feed(live: LiveTable, schema: str, batch_id: int, rows: list[dict]) -> None:
     live.apply(live.prepare(table(schema, rows)), batch_id)
 
 
+def watch_in(spark: SparkSession, folder: Path, **options) -> LogWatch:
+    return LogWatch(Tree(spark, str(folder / "logs")), str(folder / "journal"), **options)
+
+
+def stored_files(live: LiveTable) -> set[Path]:
+    return set(Path(live.table.path).rglob("*.parquet"))
+
+
 def test_a_late_line_that_sorts_first_revises_its_minute_only(spark: SparkSession, tmp_path: Path):
     live = LiveMinutes(spark, str(tmp_path), network().sites)
     feed(live, "raw_samples", 0, co2_minute(at(0), 400.0, file="b.dat") + co2_minute(at(1), 400.0, file="b.dat"))
@@ -73,14 +91,14 @@ def test_instalments_follow_time_and_lose_no_row():
     rows = table("l0_minutes", [minute(at(step % 9), f"s{step}") for step in range(27)])
     parts = [values(part, "local_time") for part in instalments(rows, "local_time", 3)]
     assert len(parts) == 3 and all(parts)
-    assert [time for part in parts for time in part] == values(rows, "local_time")
+    assert [moment for part in parts for moment in part] == values(rows, "local_time")
 
 
 def test_each_log_lands_once_even_if_its_file_is_old(spark: SparkSession, tmp_path: Path):
     landing = Landing(spark, str(tmp_path / "landing"))
 
     def landed() -> tuple[int, int]:
-        lines = watch_logs(spark, str(tmp_path / "logs"))
+        lines = watch_in(spark, tmp_path).lines()
         start_landing(lines, landing, str(tmp_path / "checkpoint")).awaitTermination()
         return landing.samples().count(), landing.quarantine().count()
 
@@ -102,10 +120,79 @@ def test_live_publication_equals_a_batch_run_after_every_delivery(spark: SparkSe
     ]
     for number, samples in enumerate(deliveries):
         write_log(tmp_path, f"logs/s0/{number}.dat", samples)
-        LivePublisher(str(tmp_path / "state"), config, live, exporter).start(watch_logs(spark, logs)).awaitTermination()
+        publisher = LivePublisher(str(tmp_path / "state"), config, live, exporter)
+        publisher.start(watch_in(spark, tmp_path).lines()).awaitTermination()
         run_l0(LogScope(logs), config, batch)
 
     assert values(live.l0.read(), "co2_avg") == [None, 400.0, 402.0, 404.0]
     assert values(live.l0.read()) == values(batch.l0.read())
     assert values(live.ledger.read().drop("page")) == values(batch.ledger.read().drop("page"))
     assert exporter.read_back().count() == 8 + 4
+
+
+def test_a_backlog_comes_in_bounded_batches_in_order_of_arrival(spark: SparkSession, tmp_path: Path):
+    for number in range(6):
+        write_file(tmp_path, f"logs/s0/{5 - number}.dat", f"A\n{number}\n")
+        os.utime(tmp_path / f"logs/s0/{5 - number}.dat", (1e9, 1e9 + number))
+    batches = []
+    writer = watch_in(spark, tmp_path, batch_bytes=9).lines().writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda lines, _: batches.append(values(lines, "line")))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(batches) == 3 and sum(batches, []) == list("012345")
+
+
+def test_logs_are_announced_while_a_watch_keeps_running(spark: SparkSession, tmp_path: Path):
+    (tmp_path / "logs").mkdir()
+    announcing = watch_in(spark, tmp_path).keep_announcing("1 second")
+    write_file(tmp_path, "upload/a.dat", "A\n1")
+    (tmp_path / "upload").rename(tmp_path / "logs/s0")
+    while announcing.isActive and len(announcing.recentProgress) < 3:
+        time.sleep(0.2)
+    announcing.stop()
+    assert values(spark.read.parquet(str(tmp_path / "journal")), "location") == ["s0/a.dat"]
+
+
+def test_a_backfill_that_the_mark_shuts_out_is_quarantined_and_counted(spark: SparkSession, tmp_path: Path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.adopt(ledger=table("ledger", [("s0", "L0", at(days=40), 1)]))
+    for number in range(2):
+        write_log(tmp_path, f"logs/s0/{number}.dat", co2_minute(at(number), 400.0))
+        publisher = LivePublisher(str(tmp_path / "state"), network(), store)
+        publisher.start(watch_in(spark, tmp_path).lines()).awaitTermination()
+    assert values(running_receipt(store), "month", "co2_minutes", "dropped") == [("2019-08", 1, 30)]
+    assert set(values(store.quarantine.read(), "source_file", "reason")) == {("s0/1.dat", BEFORE_MARK)}
+
+
+def test_late_samples_explain_every_minute_that_the_stream_lacks(spark, datasets: dict[str, str], tmp_path: Path):
+    trial = Trial(spark, datasets["given"])
+    live, batch = (trial.store(l0=trial["l0_minutes"], ledger=trial["ledger"]) for _ in range(2))
+    watch = watch_in(spark, tmp_path)
+    replay_logs(trial["raw_logs"], watch, LivePublisher(str(tmp_path / "state"), trial.network(), live).start)
+    run_l0(LogScope(watch.tree.folder), trial.network(), batch)
+
+    late = live.quarantine.read().where(f"reason = '{BEFORE_MARK}'")
+    samples = localize(ingest_raw_logs(spark, trial.folder).join(late, ["site", *READ_ORDER]), trial["sites"])
+    excused = set(values(samples.select("site", floor_time("local_time", MINUTE).alias("minute"))))
+    valid = (store.l0.read().dropna(subset="co2_avg") for store in (live, batch))
+    streamed, whole = (set(values(minutes, "site", "local_time")) for minutes in valid)
+    assert streamed < whole and whole - streamed <= excused
+    assert sum(values(running_receipt(live), "dropped")) == late.count()
+
+
+@pytest.mark.parametrize("kind", [LiveHours, LiveMissingReport, LiveAlerts])
+def test_a_batch_costs_what_it_holds(spark: SparkSession, tmp_path: Path, kind: type[LiveTable]):
+    live = kind(spark, str(tmp_path), *([table("thresholds")] if kind is LiveHours else []))
+    feed(live, "l0_minutes", 0, [minute(at(), f"s{site}", co_avg=0.5) for site in range(100)])
+    first = stored_files(live)
+    feed(live, "l0_minutes", 1, [minute(at(1), co_avg=0.5)])
+    assert len({path.name.split("-")[1] for path in first}) > 3
+    assert len(first - stored_files(live)) == 1 and live.read().count() == 100
+
+
+def test_old_sessions_are_not_rewritten_and_long_ones_span_months(spark: SparkSession, tmp_path: Path):
+    live = LiveSessions(spark, str(tmp_path), max_gap=20 * 86400)
+    feed(live, "raw_samples", 0, [sample(at(days=day)) for day in (-100, -10, 5, 20)])
+    first = stored_files(live)
+    feed(live, "raw_samples", 1, [sample(at(days=40))])
+    assert first < stored_files(live)
+    assert values(live.read().drop("site")) == [(at(days=-100), at(days=-100), 1), (at(days=-10), at(days=40), 4)]

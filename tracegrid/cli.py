@@ -8,15 +8,16 @@ from pyspark.sql import SparkSession
 from tracegrid.operators.minutes import Network
 from tracegrid.plans.ingest import report_published
 from tracegrid.plans.l0 import LogScope, MonthRange, reprocess_l0, run_l0
-from tracegrid.plans.l1 import run_l1
+from tracegrid.plans.l1 import refresh_l1, run_l1
 from tracegrid.plans.migrate import adopt_published, convert_sheets
 from tracegrid.plans.publish import Publication, Store
 from tracegrid.queries.registry import all_queries
 from tracegrid.session import start_session
 from tracegrid.sinks.exports import DEFAULT_NETWORK, DEFAULT_TOPIC, Exporter, Letterhead
 from tracegrid.sources.tables import Dataset
-from tracegrid.sources.text import FileSelection
-from tracegrid.streaming.logs import LivePublisher, watch_logs
+from tracegrid.sources.text import FileSelection, Tree
+from tracegrid.streaming.logs import LivePublisher
+from tracegrid.streaming.watch import LogWatch
 from tracegrid.variables import STANDARD, Analyzer
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -27,23 +28,20 @@ def _analyzer(options: argparse.Namespace) -> Analyzer:
     return Analyzer(**{name: tuple(getattr(options, name)) for name in given if name in options})
 
 
-def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
-    return Store(spark, options.store, _analyzer(options))
-
-
-def _network(spark: SparkSession, options: argparse.Namespace) -> Network:
-    return Dataset(spark, options.config).network(_analyzer(options))
-
-
 def _letterhead(spark: SparkSession, options: argparse.Namespace) -> Letterhead:
     return Letterhead(Dataset(spark, options.config)["site_descriptions"], options.network_name)
 
 
-def _exporter(spark: SparkSession, options: argparse.Namespace) -> Exporter | None:
-    if not options.exports:
-        return None
-    letterhead, catalog = _letterhead(spark, options), _network(spark, options).catalog
-    return Exporter(options.exports, letterhead, catalog, options.topic, _analyzer(options), options.omit_valve)
+def _setup(spark: SparkSession, options: argparse.Namespace) -> tuple[Network, Store, Exporter | None]:
+    """The network, the store and the exporter of a run, which all carry the same variables."""
+    network = Dataset(spark, options.config).network(_analyzer(options))
+    if options.extras:
+        network = network.with_extras()
+    exporter = None
+    if options.exports:
+        layout = (network.catalog, options.topic, network.analyzer, options.omit_valve)
+        exporter = Exporter(options.exports, _letterhead(spark, options), *layout, getattr(options, "reports", True))
+    return network, Store(spark, options.store, network.analyzer), exporter
 
 
 def _announce(publication: Publication) -> None:
@@ -55,28 +53,39 @@ def _announce(publication: Publication) -> None:
 def _l0(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge logs into the 1-minute series from each site's mark."""
     scope = LogScope(options.logs, options.sites, options.months, options.exclude)
-    _announce(run_l0(scope, _network(spark, options), _store(spark, options), _exporter(spark, options)))
+    _announce(run_l0(scope, *_setup(spark, options)))
 
 
 def _reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild a range of months from their logs, replacing what is stored."""
     scope = LogScope(options.logs, options.sites, options.months, options.exclude)
-    _announce(reprocess_l0(scope, _network(spark, options), _store(spark, options), _exporter(spark, options)))
+    _announce(reprocess_l0(scope, *_setup(spark, options)))
 
 
 def _l1(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute the coarser means of the months that are due."""
+    _, store, exporter = _setup(spark, options)
+    _announce(run_l1(store, Dataset(spark, options.config)["thresholds"], exporter, options.sites, options.rounding))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute the coarser means of the months that changed since, and of chosen ones."""
+    _, store, exporter = _setup(spark, options)
     thresholds = Dataset(spark, options.config)["thresholds"]
-    _announce(run_l1(_store(spark, options), thresholds, _exporter(spark, options), options.sites, options.rounding))
+    _announce(refresh_l1(store, thresholds, options.months, exporter, options.sites, options.rounding))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the 1-minute series from just the logs that are new since the last time."""
-    store = _store(spark, options)
-    publisher = LivePublisher(f"{store.folder}/watch", _network(spark, options), store, _exporter(spark, options))
-    selection = FileSelection(exclude=options.exclude, sites=options.sites)
-    lines = watch_logs(spark, options.logs, selection, store.analyzer)
-    publisher.start(lines, options.every).awaitTermination()
+    publisher = LivePublisher(f"{options.store}/watch", *_setup(spark, options))
+    tree = Tree(spark, options.logs, FileSelection(exclude=options.exclude, sites=options.sites))
+    watch = LogWatch(tree, f"{publisher.folder}/journal", tuple(options.skip_lines))
+    publishing = publisher.start(watch.lines(), options.every)
+    if options.every:
+        watch.keep_announcing(options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        publishing.awaitTermination()
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +100,7 @@ def _sheets(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a store from a tree of published files."""
-    adopt_published(options.published, _store(spark, options))
+    adopt_published(options.published, Store(spark, options.store, _analyzer(options)))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--sites", nargs="+", default=(), help="sites to process; default: all")
     run.add_argument("--exports", help="folder for text files and reports; default: write none")
     run.add_argument("--topic", default=DEFAULT_TOPIC, help="last part of exported file names")
+    run.add_argument("--no-extras", dest="extras", action="store_false", help="ignore the catalog's other variables")
 
     logs = argparse.ArgumentParser(add_help=False, parents=[run])
     logs.add_argument("--logs", required=True, help="tree of logs, with one folder per site")
@@ -132,6 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("--date-formats", nargs="+", default=(), help="other date patterns in logs, such as M/d/yyyy")
     logs.add_argument("--skip-lines", nargs="+", default=(), type=int, help="lines to ignore in every log, from 0")
 
+    means = argparse.ArgumentParser(add_help=False, parents=[run])
+    means.add_argument("--unrounded", dest="rounding", action="store_false", help="keep all decimals")
+    means.add_argument("--no-reports", dest="reports", action="store_false", help="export no missing-data reports")
+
     parser = argparse.ArgumentParser(prog="tracegrid", description="Greenhouse-gas time series from analyzer logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -143,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     months = {"type": _month_range, "help": "local months, as 2024-03 or 2024-03:2024-08"}
     add("l0", _l0, logs).add_argument("--months", **months)
     add("reprocess", _reprocess, logs).add_argument("--months", required=True, **months)
-    add("l1", _l1, run).add_argument("--unrounded", dest="rounding", action="store_false", help="keep all decimals")
+    add("l1", _l1, means)
+    add("refresh", _refresh, means).add_argument("--months", **months)
     add("watch", _watch, logs).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     for reader in (add("report", _report, config), add("adopt", _adopt, store)):
         reader.add_argument("--published", required=True, help="tree of published files, with one folder per site")

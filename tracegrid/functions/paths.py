@@ -49,11 +49,6 @@ def location_of_name(site: ColumnOrName, folders: Column, name: ColumnOrName) ->
     return F.concat_ws("/", _escape_name(site), folders, _escape_name(name))
 
 
-def location_in(uri: ColumnOrName, depth: int) -> Column:
-    """Location of a file, given by its URI, in a tree whose root is ``depth`` folders deep."""
-    return _decode(F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{{depth}}}", ""))
-
-
 def site_at(location: ColumnOrName) -> Column:
     """The site that owns the file at a location."""
     return _unescape(F.regexp_extract(location, rf"\A(?:{_SITE_FOLDER})?([^/]*)", 1))

@@ -12,6 +12,9 @@ from tracegrid.variables import STANDARD, Analyzer
 # The fields that lead every list of raw variables, with their units.
 TIME_FIELDS = {"DATE": "yyyy-mm-dd", "TIME": "HH:MM:SS"}
 
+# Each raw variable becomes a column, so there must not be more than this in one run.
+MAX_VARIABLES = 1000
+
 
 def _entries_needed(analyzer: Analyzer) -> dict[str, list[str]]:
     """The catalog entries, as ``stage variable``, without which each L0 column is null."""
@@ -19,8 +22,8 @@ def _entries_needed(analyzer: Analyzer) -> dict[str, list[str]]:
     for gas in analyzer.gases:
         for variable in gas.variables:
             needed[variable.lower()] = ["raw species", f"raw {gas.header}", f"L0 {variable}"]
-    for variable in analyzer.auxiliaries:
-        needed[variable.lower()] = [f"raw {variable}", f"L0 {variable}"]
+    for variable in analyzer.averaged:
+        needed[analyzer.column(variable)] = [f"raw {variable}", f"L0 {variable}"]
     return needed
 
 
@@ -45,15 +48,29 @@ def null_disabled(minutes: DataFrame, catalog: DataFrame, analyzer: Analyzer = S
     return _null_unless_listed(minutes, catalog, _entries_needed(analyzer))
 
 
-def null_disabled_readings(samples: DataFrame, catalog: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Null each of these raw variables in the samples of the sites that have not enabled it."""
-    return _null_unless_listed(samples, catalog, {variable.lower(): [f"raw {variable}"] for variable in variables})
+def null_disabled_readings(samples: DataFrame, catalog: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Null each raw variable in the samples of the sites that have not enabled it."""
+    needed = {analyzer.column(variable): [f"raw {variable}"] for variable in analyzer.log_variables}
+    return _null_unless_listed(samples, catalog, needed)
 
 
 def raw_variables(catalog: DataFrame) -> list[str]:
-    """The names of the readings that any site has enabled, sorted; they are to become columns, so they are few."""
-    names = catalog.where((F.col("stage") == "raw") & ~F.col("variable").isin(*TIME_FIELDS))
-    return names.agg(F.sort_array(F.collect_set("variable"))).first()[0]
+    """The names of the readings that any site has enabled, sorted. Over ``MAX_VARIABLES`` are a ``ValueError``."""
+    entries = catalog.where((F.col("stage") == "raw") & ~F.col("variable").isin(*TIME_FIELDS))
+    names = entries.select("variable").distinct().take(MAX_VARIABLES + 1)
+    if len(names) > MAX_VARIABLES:
+        raise ValueError(f"The catalog enables more than {MAX_VARIABLES} raw variables; split it by groups of sites.")
+    return sorted(row.variable for row in names)
+
+
+def with_extras_listed(catalog: DataFrame, extras: Sequence[str]) -> DataFrame:
+    """List each site's raw extras at L0 and L1 as well, after its other variables and with their raw unit."""
+    raw = catalog.where((F.col("stage") == "raw") & F.col("variable").isin(*extras))
+    carried = raw.withColumn("stage", F.explode(F.lit(["L0", "L1"])))
+    unlisted = carried.join(catalog, ["site", "stage", "variable"], "left_anti").withColumn("added", F.lit(True))
+    order = Window.partitionBy("site", "stage").orderBy(F.asc_nulls_first("added"), "ordinal", "variable")
+    entries = catalog.unionByName(unlisted, allowMissingColumns=True)
+    return entries.withColumn("ordinal", F.row_number().over(order)).drop("added")
 
 
 def layouts(catalog: DataFrame, stage: str, variables: Sequence[str]) -> DataFrame:

@@ -41,3 +41,16 @@ def months_due(ledger: DataFrame, l0_months: DataFrame) -> DataFrame:
     )
     due = bounds.select("site", F.explode(months_through(F.coalesce("l1_mark", "oldest"), "mark")).alias("first_day"))
     return due.select("site", month_of("first_day").alias("month"))
+
+
+def without_l1_mark(ledger: DataFrame) -> DataFrame:
+    """The sites that have an L0 mark but none at L1, and whose oldest L0 month therefore matters."""
+    return marks(ledger, "L0").dropna().join(marks(ledger, "L1").dropna(), "site", "left_anti")
+
+
+def with_staleness(l0_months: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add to each ``site`` and ``month`` whether it is ``stale``: never written at L1, or written at L0 since."""
+    latest = {level: F.max(F.when(F.col("level") == level, F.col("run_id"))) for level in ("L0", "L1")}
+    entries = ledger.dropna(subset="last_time").groupBy("site", month_of("last_time").alias("month"))
+    judged = entries.agg((latest["L1"].isNull() | F.coalesce(latest["L0"] > latest["L1"], F.lit(False))).alias("stale"))
+    return l0_months.join(judged, ["site", "month"], "left").fillna({"stale": True})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracegrid.functions.clock import add_hours, month_of
+from tracegrid.functions.clock import MINUTE, add_hours, floor_time, month_of
 from tracegrid.functions.numbers import round_scaled
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.variables import PUBLISHED_PLACES
@@ -14,6 +14,8 @@ MONTH_KEY = ["site", "month"]
 
 STORED, NEW, BOTH = "stored", "new", "both"
 
+BEFORE_MARK = "before the mark"
+
 
 def with_month(rows: DataFrame, time: str = "local_time") -> DataFrame:
     """Add the ``month`` by which stored tables are split."""
@@ -46,6 +48,16 @@ def still_needed(samples: DataFrame, months: DataFrame) -> DataFrame:
     return samples.join(bounds, "site").where(F.col("utc_time") >= F.col("needed_from")).drop("needed_from")
 
 
+def too_late(samples: DataFrame, months: DataFrame) -> DataFrame:
+    """The samples whose minute lies before their ``month``'s cutoff, as rejected lines with a ``reason``."""
+    offsets = broadcast_if_small(months.select("site", "utc_offset").distinct())
+    minute = floor_time(add_hours("utc_time", "utc_offset"), MINUTE)
+    minutes = samples.join(offsets, "site").withColumn("minute", minute)
+    judged = with_month(minutes, "minute").join(broadcast_if_small(months.select(*MONTH_KEY, "cutoff")), MONTH_KEY)
+    late = judged.where(F.col("minute") < F.col("cutoff"))
+    return late.select(*MONTH_KEY, "source_file", "line_no", F.lit(BEFORE_MARK).alias("reason"))
+
+
 def side_by_side(stored: DataFrame, new: DataFrame) -> DataFrame:
     """All rows of both, told apart by ``origin``. Nothing is collapsed; a column that one side lacks is null."""
     return stored.withColumn("origin", F.lit(STORED)).unionByName(

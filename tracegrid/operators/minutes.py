@@ -1,16 +1,17 @@
 """From samples to the quality-controlled 1-minute series, L0."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.numbers import exact_mean
-from tracegrid.operators.catalog import null_disabled
+from tracegrid.operators.catalog import null_disabled, raw_variables, with_extras_listed
 from tracegrid.operators.grid import on_minute_grid
 from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.reshape import aggregate_per_gas
 from tracegrid.operators.samples import READ_ORDER, kept_by_minute
+from tracegrid.storage import materialize
 from tracegrid.variables import GASES_ONLY, STANDARD, Analyzer, Gas
 
 
@@ -28,9 +29,17 @@ class Network:
     catalog: DataFrame
     analyzer: Analyzer = STANDARD
 
+    def with_extras(self) -> "Network":
+        """This network with every further raw variable of the catalog carried through L0 and L1."""
+        plain = Analyzer(self.analyzer.gases, auxiliaries=())
+        known = {*plain.log_variables, *plain.l0_variables}
+        extras = tuple(name for name in raw_variables(self.catalog) if name not in known)
+        catalog = materialize(with_extras_listed(self.catalog, extras), "catalog")
+        return Network(self.sites, catalog, replace(self.analyzer, extras=extras))
+
     def check(self, samples: DataFrame) -> None:
-        """Raise ``ValueError`` if samples lack a column or a site is registered twice, which would double them."""
-        required = ["site", *READ_ORDER, "utc_time", "species", *self.analyzer.readings]
+        """Raise ``ValueError`` if samples lack a key or a gas, or a site is registered twice and so doubled."""
+        required = ["site", *READ_ORDER, "utc_time", "species", *(gas.reading for gas in self.analyzer.gases)]
         absent = sorted(set(required) - set(samples.columns))
         if absent:
             raise ValueError(f"The samples lack the columns {', '.join(absent)}.")

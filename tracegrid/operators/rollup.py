@@ -16,13 +16,17 @@ from tracegrid.variables import GASES, L1_FREQUENCIES, STANDARD, Analyzer
 
 
 def with_minimums(
-    buckets: DataFrame, thresholds: DataFrame, variables: Sequence[str], freq: int | None = None
+    buckets: DataFrame,
+    thresholds: DataFrame,
+    variables: Sequence[str],
+    freq: int | None = None,
+    analyzer: Analyzer = STANDARD,
 ) -> DataFrame:
     """Add ``<column>_minimum`` for each variable: the fewest minutes for a mean at the given or the row's ``freq``."""
     minimums = thresholds.groupBy("freq").agg(
         *(
-            F.max(F.when(F.col("variable") == variable, F.col("min_count"))).alias(f"{variable.lower()}_minimum")
-            for variable in variables
+            F.max(F.when(F.col("variable") == name, F.col("min_count"))).alias(f"{analyzer.column(name)}_minimum")
+            for name in variables
         )
     )
     if freq is None:
@@ -70,11 +74,12 @@ def bucket_means(
     which other months are computed with it.
     """
     columns = analyzer.l1_columns
-    totals = _by_bucket(series.select(*MONTH_KEY, "local_time", *columns), frequencies).agg(
-        *(F.sum(exact_units(name) if rounding else name).alias(name) for name in columns),
+    summands = (exact_units(name).alias(name) if rounding else name for name in columns)
+    totals = _by_bucket(series.select(*MONTH_KEY, "local_time", *summands), frequencies).agg(
+        *(F.sum(name).alias(name) for name in columns),
         *(F.count(name).alias(f"{name}_count") for name in columns),
     )
-    totals = with_minimums(totals, thresholds, analyzer.l1_variables)
+    totals = with_minimums(totals, thresholds, analyzer.l1_variables, analyzer=analyzer)
     if rounding:
         totals = totals.join(scales_by_month(series, columns).hint("shuffle_hash"), MONTH_KEY, "left")
 

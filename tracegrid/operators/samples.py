@@ -25,9 +25,14 @@ def fresh_reading(gas: Gas) -> Column:
 
 
 def mask_readings(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFrame:
-    """Null stale and missing readings. A null or unknown species nulls every gas; the row stays."""
+    """Null stale and missing readings. A null or unknown species nulls every gas; the row stays.
+
+    An auxiliary reading for which the samples have no column is null throughout.
+    """
     gases = {gas.reading: fresh_reading(gas) for gas in analyzer.gases}
-    return samples.withColumns(gases | {name: measured(name) for name in analyzer.auxiliary_columns})
+    present, absent = samples.columns, F.lit(None).cast("double")
+    others = {name: measured(name) if name in present else absent for name in analyzer.auxiliary_columns}
+    return samples.withColumns(gases | others)
 
 
 def timed(samples: DataFrame) -> DataFrame:
@@ -61,11 +66,19 @@ def kept_samples(samples: DataFrame, analyzer: Analyzer = GASES_ONLY) -> DataFra
     return first_per_time(_fresh(samples, analyzer)).drop(*READ_ORDER)
 
 
+def _is_crowded(counts: DataFrame, busiest: str, total: str) -> bool:
+    limit = F.greatest(F.sum(total) / shuffle_partitions(counts.sparkSession) / 4, F.lit(HARMLESS_MINUTE))
+    return bool(counts.agg(F.max(busiest) > limit).first()[0])
+
+
 def has_crowded_minute(samples: DataFrame) -> bool:
     """Whether some site's minute alone would fill a quarter of a task. This runs a count over two columns."""
-    minutes = timed(samples).groupBy("site", tick("utc_time", MINUTE)).count()
-    limit = F.greatest(F.sum("count") / shuffle_partitions(samples.sparkSession) / 4, F.lit(HARMLESS_MINUTE))
-    return bool(minutes.agg(F.max("count") > limit).first()[0])
+    return _is_crowded(timed(samples).groupBy("site", tick("utc_time", MINUTE)).count(), "count", "count")
+
+
+def is_crowded(intake: DataFrame) -> bool:
+    """The answer of :func:`has_crowded_minute`, from a stored :func:`site_intake` instead of another scan."""
+    return _is_crowded(intake, "busiest_minute", "samples")
 
 
 def kept_by_minute(
@@ -99,17 +112,23 @@ def with_rejection(samples: DataFrame, sites: DataFrame) -> DataFrame:
     return samples.join(register, "site", "left").withColumn("reason", reason).drop("registered")
 
 
-def site_intake(samples: DataFrame, sites: DataFrame) -> DataFrame:
+def site_intake(samples: DataFrame, sites: DataFrame, by_minute: bool = False) -> DataFrame:
     """Per site: how many ``samples`` came, how many are ``unregistered`` or have ``no_time``, and their extent.
 
-    ``oldest`` and ``youngest`` are local times, and null for a site without a usable sample. Only two columns are read.
+    ``oldest`` and ``youngest`` are local times, and null for a site without a usable sample. With ``by_minute`` the
+    same scan also counts the samples of the site's ``busiest_minute``. Only two columns are read.
     """
-    totals = samples.groupBy("site").agg(
+    totals = samples.groupBy("site", *([tick("utc_time", MINUTE)] if by_minute else [])).agg(
         F.count("*").alias("samples"),
         F.count("utc_time").alias("timed"),
         F.min("utc_time").alias("oldest"),
         F.max("utc_time").alias("youngest"),
     )
+    if by_minute:
+        combined = {"samples": F.sum, "timed": F.sum, "oldest": F.min, "youngest": F.max}
+        totals = totals.groupBy("site").agg(
+            *(combine(name).alias(name) for name, combine in combined.items()), F.max("timed").alias("busiest_minute")
+        )
     registered = F.col("utc_offset").isNotNull()
     return totals.join(broadcast_if_small(sites), "site", "left").select(
         "site",
@@ -118,6 +137,7 @@ def site_intake(samples: DataFrame, sites: DataFrame) -> DataFrame:
         F.when(registered, F.col("samples") - F.col("timed")).otherwise(0).alias("no_time"),
         add_hours("oldest", "utc_offset").alias("oldest"),
         add_hours("youngest", "utc_offset").alias("youngest"),
+        *(["busiest_minute"] if by_minute else []),
     )
 
 

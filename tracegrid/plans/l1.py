@@ -1,13 +1,14 @@
-"""The L1 jobs: compute the coarser means for all months, or just for those that are due."""
+"""The L1 jobs: compute the coarser means for all months, or just for those that are due or stale."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.operators.marks import marks, months_due
+from tracegrid.operators.marks import marks, months_due, with_staleness, without_l1_mark
 from tracegrid.operators.merge import MONTH_KEY, from_cutoff, side_by_side, with_cutoff, with_month
 from tracegrid.operators.rollup import bucket_means
+from tracegrid.plans.l0 import MonthRange
 from tracegrid.plans.publish import Publication, Store
 from tracegrid.sinks.exports import Exporter
 from tracegrid.sinks.runs import Tables
@@ -27,16 +28,25 @@ def build_l1(series: DataFrame, thresholds: DataFrame, path: str, analyzer: Anal
     return table.read()
 
 
+def _recomputed(store: Store, months: DataFrame, thresholds: DataFrame, rounding: bool) -> Tables:
+    series = store.l0.read_partitions(months)
+    means = bucket_means(series, thresholds, analyzer=store.analyzer, rounding=rounding)
+    return {"rows": means, "months": _month_ends(series)}
+
+
+def _of_sites(rows: DataFrame, sites: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("site").isin(*sites)) if sites else rows
+
+
 def stage_due_months(
     store: Store, thresholds: DataFrame, sites: Sequence[str] = (), rounding: bool = True
 ) -> Publication:
-    """Stage the means of the months that are due, or pick up an unfinished L1 run. Other L0 months are not read."""
+    """Stage the means of the months that are due, or pick up an unfinished L1 run. Other L0 months are not opened."""
 
     def recompute() -> Tables:
-        due = months_due(store.ledger.read(), store.l0.read())
-        series = store.l0.read_partitions(due.where(F.col("site").isin(*sites)) if sites else due)
-        means = bucket_means(series, thresholds, analyzer=store.analyzer, rounding=rounding)
-        return {"rows": means, "months": _month_ends(series)}
+        ledger = _of_sites(store.ledger.read(), sites)
+        due = months_due(ledger, store.l0.stored_partitions(below=without_l1_mark(ledger)))
+        return _recomputed(store, due, thresholds, rounding)
 
     return Publication(store, "L1", recompute)
 
@@ -56,6 +66,30 @@ def run_l1(
     return stage_due_months(store, thresholds, sites, rounding).complete(exporter)
 
 
+def refresh_l1(
+    store: Store,
+    thresholds: DataFrame,
+    chosen: MonthRange | None = None,
+    exporter: Exporter | None = None,
+    sites: Sequence[str] = (),
+    rounding: bool = True,
+) -> Publication:
+    """Recompute every month that was written at L0 since its means, and the ``chosen`` ones, wherever the marks are.
+
+    Afterwards no month of these sites is stale. The staged table ``reasons`` tells which of the months were. An
+    interrupted run, which may have had another purpose, is finished first.
+    """
+
+    def recompute() -> Tables:
+        months = with_staleness(_of_sites(store.l0.stored_partitions(), sites), store.ledger.read())
+        wanted = F.col("stale") | (chosen.holds(F.col("month")) if chosen else False)
+        reasons = materialize(months.where(wanted), "stale-months")
+        return {**_recomputed(store, reasons, thresholds, rounding), "reasons": reasons}
+
+    publication = Publication(store, "L1", recompute).complete(exporter)
+    return refresh_l1(store, thresholds, chosen, exporter, sites, rounding) if publication.run.resumed else publication
+
+
 def append_minutes(series: DataFrame, store: Store, exporter: Exporter | None = None) -> Publication:
     """Add minutes, unchanged, to the stored 1-minute L1 months from each site's L1 mark on.
 

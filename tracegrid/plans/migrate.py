@@ -1,13 +1,14 @@
 """Starting a store from an archive that exists only as published files and spreadsheets."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegrid.plans.ingest import import_published
+from tracegrid.plans.ingest import accepted_lines
 from tracegrid.plans.publish import Store
+from tracegrid.session import concurrently
 from tracegrid.sources.published import read_records
 from tracegrid.sources.sheets import read_catalog, read_descriptions, read_register, read_thresholds
-from tracegrid.variables import L1_FREQUENCIES
+from tracegrid.variables import L1_FREQUENCIES, Level
 
 STAGES = ("raw", "L0", "L1")
 
@@ -27,11 +28,21 @@ def convert_sheets(spark: SparkSession, sheets: str, config: str) -> None:
         table.write.parquet(f"{config}/{name}.parquet")
 
 
-def adopt_published(published: str, store: Store) -> None:
-    """Load published L0 files and their records of progress into a new store, so that runs go on from their marks.
+def adopt_published(published: str, store: Store, keep_repeats: bool = False) -> None:
+    """Load an archive's L0 and L1 files into a new store, and then its records, so that runs go on from their marks.
 
-    Lines with the same time are averaged, as a run would. All lines, the rejected too, stay in ``<store>/imported``.
+    L0 lines with the same time are averaged, as a run would, unless ``keep_repeats`` is set. L1 lines stay as they are.
+    Rejected lines go to ``<store>/rejected/<level>``.
     """
-    lines = import_published(store.spark, published, f"{store.folder}/imported", store.analyzer)
-    minutes = lines.groupBy("site", "local_time").agg(*(F.avg(name).alias(name) for name in store.analyzer.l0_columns))
-    store.adopt(l0=minutes, ledger=read_records(store.spark, published))
+    spark, analyzer = store.spark, store.analyzer
+
+    def read(level: Level) -> DataFrame:
+        return accepted_lines(spark, published, level, f"{store.folder}/rejected/{level}", analyzer)
+
+    l0, l1, records = concurrently(
+        spark, lambda: read("L0"), lambda: read("L1"), lambda: read_records(spark, published)
+    )
+    if not keep_repeats:
+        l0 = l0.groupBy("site", "local_time").agg(*(F.avg(name).alias(name) for name in analyzer.l0_columns))
+    store.adopt(l0=l0, l1=l1)
+    store.adopt(ledger=records)

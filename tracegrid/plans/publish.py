@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracegrid.operators.merge import round_values, with_month
 from tracegrid.operators.samples import READ_ORDER
@@ -13,14 +14,19 @@ from tracegrid.session import concurrently
 from tracegrid.sinks.exports import Exporter
 from tracegrid.sinks.runs import Run, Tables
 from tracegrid.sinks.tables import Table, l0_table, l1_table, ledger_table
+from tracegrid.sources.files import LISTING_SCHEMA
 from tracegrid.variables import PUBLISHED_PLACES, STANDARD, Analyzer, Level
 
 _ADOPTED = "adopted"
+_BINDING = ("page", "volume")
+
+# A run rewrites its level's current volume of the ledger, so this bounds that work and the growth of its folders.
+RUNS_PER_VOLUME = 256
 
 
 @dataclass(frozen=True)
 class Store:
-    """The system of record: a folder with the tables ``l0``, ``l1``, ``ledger`` and ``quarantine``, made on first use.
+    """The system of record: a folder with the tables ``l0``, ``l1``, ``ledger``, ``quarantine`` and ``logs``.
 
     Attributes:
         spark: The session.
@@ -51,10 +57,19 @@ class Store:
 
     @property
     def quarantine(self) -> Table:
-        """The log lines that each run rejected, under the same ``page`` as its ledger entries."""
-        schema = "site string, source_file string, line_no bigint, reason string, page string"
+        """The log lines that each run rejected, under the same ``page`` as its ledger entries.
+
+        A sample that came too late has the ``month`` which must be reprocessed to take it in.
+        """
+        schema = "site string, source_file string, line_no bigint, reason string, month string, page string"
         return Table(self.spark, f"{self.folder}/quarantine", schema, ["page"], READ_ORDER, spread=())
 
+    @property
+    def logs(self) -> Table:
+        """The logs that runs have taken in whole, with their ``newest`` local time, by the ``parsing`` settings."""
+        schema = f"site string, {LISTING_SCHEMA}, newest timestamp_ntz, parsing string"
+        return Table(self.spark, f"{self.folder}/logs", schema, ["parsing"], ["location"], spread=())
+
     def own_entries(self) -> DataFrame:
         """The ledger entries that publications added, without the adopted ones."""
         return self.ledger.read().where(F.col("page") != _ADOPTED)
@@ -64,7 +79,7 @@ class Store:
         series = [(self.l0, l0), (self.l1, l1)]
         writes = [partial(table.replace, with_month(rows)) for table, rows in series if rows is not None]
         if ledger is not None:
-            writes.append(partial(self.ledger.replace, ledger.withColumn("page", F.lit(_ADOPTED))))
+            writes.append(partial(self.ledger.replace, ledger.withColumns(dict.fromkeys(_BINDING, F.lit(_ADOPTED)))))
         concurrently(self.spark, *writes)
 
 
@@ -74,7 +89,7 @@ class Publication:
     Creating one stages it, or picks up the unfinished publication of that level, in which case ``prepare`` is not
     called. ``prepare`` returns the tables ``rows``, with the whole new content of each month, and ``months``, with
     each month's ``site``, ``month`` and the ``last_time`` for the ledger. Rejected lines may come as
-    ``quarantine``; any further tables are only staged alongside.
+    ``quarantine`` and the new list of known logs as ``logs``; any further tables are only staged alongside.
 
     Attributes:
         staged: All staged tables.
@@ -86,7 +101,7 @@ class Publication:
         self.store = store
         self.level = level
         self.run = run or Run.next_in(store.spark, f"{store.folder}/runs/{level}")
-        self.staged = self.run.stage(lambda: self._with_run_id(prepare()))
+        self.staged = self.run.stage(lambda: self._with_ledger(prepare()))
         self.rows = self.staged["rows"]
         self.entries = self.staged["months"]
         if self.run.resumed and self._is_overtaken():
@@ -100,10 +115,14 @@ class Publication:
         others = self.store.own_entries().where((F.col("level") == self.level) & (F.col("page") != self.run.attempt))
         return not others.where(is_later).isEmpty()
 
-    def _with_run_id(self, tables: Tables) -> Tables:
-        latest = self.store.ledger.read().agg(F.max("run_id")).scalar()
-        stamp = {"level": F.lit(self.level), "run_id": F.zeroifnull(latest) + 1}
-        return {**tables, "months": tables["months"].select("site", "month", "last_time").withColumns(stamp)}
+    def _with_ledger(self, tables: Tables) -> Tables:
+        """Number the run, and stage the earlier pages of its volume, which a stop during the rewrite could lose."""
+        ledger = self.store.ledger.read()
+        run_id = (ledger.agg(F.max("run_id")).first()[0] or 0) + 1
+        volume = f"{self.level}-{run_id // RUNS_PER_VOLUME}"
+        stamp = {"level": F.lit(self.level), "run_id": F.lit(run_id).cast("long"), "volume": F.lit(volume)}
+        months = tables["months"].select("site", "month", "last_time").withColumns(stamp)
+        return {**tables, "months": months, "earlier_pages": ledger.where(F.col("volume") == volume)}
 
     def write_months(self) -> None:
         """Replace the staged months in the stored series."""
@@ -114,16 +133,18 @@ class Publication:
 
     def complete(self, exporter: Exporter | None = None) -> "Publication":
         """Write the months, their text files and reports, and the rejected lines; then add the ledger entries."""
+        store, staged, page = self.store, self.staged, F.lit(self.run.attempt)
         writes = [self.write_months]
         if exporter:
             writes.append(partial(exporter.write_series, self.rows, self.level))
-            writes.append(partial(exporter.write_reports, self.rows, self.level))
-        if "quarantine" in self.staged:
-            writes.append(partial(self._add_page, self.store.quarantine, self.staged["quarantine"]))
-        concurrently(self.store.spark, *writes)
-        self._add_page(self.store.ledger, self.entries)
+            if self.level == "L0" or exporter.l1_reports:
+                writes.append(partial(exporter.write_reports, self.rows, self.level))
+        if "quarantine" in staged:
+            rejected = staged["quarantine"].withColumn("page", page)
+            writes.append(partial(store.quarantine.replace, rejected.to(StructType.fromDDL(store.quarantine.schema))))
+        if "logs" in staged:
+            writes.append(partial(store.logs.replace, staged["logs"]))
+        concurrently(store.spark, *writes)
+        store.ledger.replace(staged["earlier_pages"].unionByName(self.entries.drop("month").withColumn("page", page)))
         self.run.finish()
         return self
-
-    def _add_page(self, table: Table, rows: DataFrame) -> None:
-        table.replace(rows.withColumn("page", F.lit(self.run.attempt)))

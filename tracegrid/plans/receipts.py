@@ -1,12 +1,14 @@
-"""What a finished L0 publication did, read back from the store."""
+"""What finished publications did, read back from the store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.marks import marks
-from tracegrid.operators.merge import BOTH, MONTH_KEY, with_month
+from tracegrid.operators.merge import BEFORE_MARK, BOTH, MONTH_KEY, with_month
 from tracegrid.plans.publish import Publication, Store
 from tracegrid.sinks.exports import DEFAULT_TOPIC, report_name, series_name
+from tracegrid.storage import materialize
 
 
 def month_receipt(store: Store, months: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -28,6 +30,16 @@ def month_receipt(store: Store, months: DataFrame, topic: str = DEFAULT_TOPIC) -
     return described.select(*MONTH_KEY, name.alias("file_name"), report_name(name).alias("report_name"), *figures)
 
 
+def running_receipt(store: Store) -> DataFrame:
+    """The :func:`month_receipt` of all runs together, with each month's ``publications`` and ``dropped`` samples."""
+    entries = with_month(store.own_entries(), "last_time")
+    publications = entries.groupBy(*MONTH_KEY).agg(F.count("*").alias("publications"))
+    late = store.quarantine.read().where(F.col("reason") == BEFORE_MARK)
+    dropped = late.groupBy(*MONTH_KEY).agg(F.count("*").alias("dropped"))
+    months = month_receipt(store, entries).join(publications, MONTH_KEY)
+    return months.join(dropped, MONTH_KEY, "left").fillna({"dropped": 0})
+
+
 def ledger_receipt(publication: Publication) -> DataFrame:
     """Per ledger entry added: the site's mark before and after, the month's rows, and the minutes that were merged."""
     store = publication.store
@@ -52,3 +64,12 @@ def ledger_receipt(publication: Publication) -> DataFrame:
         )
     )
     return added.join(site_marks, "site").join(contents, MONTH_KEY)
+
+
+def holdings(store: Store) -> DataFrame:
+    """Every stored row of both levels, with its ``level`` and the ``mark`` of its site there."""
+    l0 = store.l0.read().withColumns({"level": F.lit("L0"), "freq": F.lit(1)})
+    rows = l0.unionByName(store.l1.read().withColumn("level", F.lit("L1")), allowMissingColumns=True)
+    latest = store.ledger.read().groupBy("site", "level").agg(F.max("last_time").alias("mark"))
+    marked = rows.join(broadcast_if_small(materialize(latest, "marks")), ["site", "level"], "left")
+    return marked.select("site", "level", "freq", "local_time", *store.analyzer.l0_columns, "mark")

@@ -6,28 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import month_of
-from tracegrid.operators.catalog import layouts
-from tracegrid.operators.lookup import broadcast_if_small
+from tracegrid.operators.lookup import broadcast_if_fits
 from tracegrid.operators.merge import MONTH_KEY, round_values, with_month
-from tracegrid.sources.published import FIRST_DATA_LINE, NAMES_LINE, SERIES_FORMAT, series_file_pattern, with_line_time
+from tracegrid.sources.published import (
+    FIRST_DATA_LINE,
+    NAMES_LINE,
+    SERIES_FORMAT,
+    parse_minutes,
+    series_file_pattern,
+    with_line_time,
+)
 from tracegrid.storage import materialize
 from tracegrid.variables import STANDARD, Analyzer
 
 
-def _keyed(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    return rows.dropna(subset="local_time").select("local_time", "site", F.array(*columns).alias(name))
+def _keyed(rows: DataFrame, columns: Sequence[str], name: str, *others: str) -> DataFrame:
+    return rows.dropna(subset="local_time").select("local_time", "site", F.array(*columns).alias(name), *others)
 
 
-def compare_exports(
-    series: DataFrame, exported: DataFrame, catalog: DataFrame, analyzer: Analyzer = STANDARD
-) -> DataFrame:
-    """Per site and month, how the minutes read from exported files differ from the stored series.
+def compare_exports(series: DataFrame, lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
+    """Per site and month, how the lines read from exported files differ from the stored series.
 
     Every published line is ``matching``, ``changed`` or ``not_stored``; ``not_exported`` counts the stored minutes
-    without one. Only the variables that a site publishes are compared, at the published precision.
+    without one. All variables that a line's file has are compared, at the published precision.
     """
     columns = analyzer.l0_columns
     stored, published = F.col("stored"), F.col("published")
+    in_file = (F.when(F.array_contains("header", name), slot) for slot, name in enumerate(analyzer.l0_variables))
+    exported = materialize(parse_minutes(lines, analyzer, F.array_compact(F.array(*in_file)).alias("slots")), "lines")
 
     def differs(slot: Column) -> Column:
         return ~F.get(stored, slot).eqNullSafe(F.get(published, slot))
@@ -40,8 +46,7 @@ def compare_exports(
     )
     minutes = (
         _keyed(round_values(series, columns), columns, "stored")
-        .join(_keyed(exported, columns, "published"), ["local_time", "site"], "full")
-        .join(broadcast_if_small(layouts(catalog, "L0", analyzer.l0_variables)), "site", "left")
+        .join(_keyed(exported, columns, "published", "slots"), ["local_time", "site"], "full")
         .withColumn("verdict", verdict)
     )
     verdicts = ("matching", "changed", "not_exported", "not_stored")
@@ -61,7 +66,7 @@ def audit_series_files(lines: DataFrame) -> DataFrame:
     headers = materialize(names.select(*file_key, SERIES_FORMAT.split(F.col("line")).alias("header")), "headers")
     is_data = F.col("line_no") >= FIRST_DATA_LINE
     times = (
-        with_line_time(series.join(broadcast_if_small(headers), file_key, "left"))
+        with_line_time(series.join(broadcast_if_fits(headers), file_key, "left"))
         .groupBy(*file_key, F.when(is_data, F.col("local_time")).alias("time"))
         .agg(
             F.count("*").alias("lines"),

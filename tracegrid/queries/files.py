@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracegrid.operators.catalog import null_disabled_readings, raw_variables, reported_variables
+from tracegrid.operators.catalog import raw_variables, reported_variables
 from tracegrid.operators.merge import with_month
 from tracegrid.operators.rollup import bucket_means
 from tracegrid.plans.ingest import Landing, import_published, report_published
@@ -11,7 +11,7 @@ from tracegrid.quality.archive import compare_exports
 from tracegrid.queries.trial import Trial
 from tracegrid.session import concurrently
 from tracegrid.sources.logs import header_of, log_format, long_fields, wide_readings
-from tracegrid.sources.published import first_months, parse_minutes, read_records, read_series_lines
+from tracegrid.sources.published import first_months, read_records, read_series_lines
 from tracegrid.sources.tables import Dataset
 from tracegrid.sources.text import FileSelection, Tree
 from tracegrid.storage import materialize
@@ -49,9 +49,7 @@ def project_site_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logs as one table with a column for every raw variable of the catalog, null where a site has it disabled."""
     trial = Trial(spark, data_dir)
     catalog = trial["site_variables"]
-    variables = raw_variables(catalog)
-    readings = wide_readings(Tree(spark, trial.log_tree()).lines(log_format()), variables)
-    return null_disabled_readings(readings, catalog, variables)
+    return wide_readings(Tree(spark, trial.log_tree()).lines(log_format()), raw_variables(catalog), catalog)
 
 
 def import_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +85,7 @@ def l0_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published files against the stored L0 series: which months need exporting, and which importing."""
     trial = Trial(spark, data_dir)
-    published = materialize(parse_minutes(read_series_lines(spark, trial.published_tree())), "published-lines")
-    return compare_exports(trial["l0_minutes"], published, trial["site_variables"])
+    return compare_exports(trial["l0_minutes"], read_series_lines(spark, trial.published_tree()))
 
 
 def l1_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Computing and publishing the coarser means."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.marks import months_due
-from tracegrid.operators.merge import MONTH_KEY, with_month, with_origin, with_time_rank
+from tracegrid.operators.merge import MONTH_KEY, STORED, with_month, with_origin, with_time_rank
 from tracegrid.operators.minutes import gated_minutes
 from tracegrid.operators.precision import modal_precision
 from tracegrid.operators.rollup import bucket_means, gas_bucket_means
-from tracegrid.plans.l1 import append_minutes, build_l1, run_l1
+from tracegrid.plans.l0 import LogScope, MonthRange, reprocess_l0
+from tracegrid.plans.l1 import append_minutes, build_l1, refresh_l1, run_l1
+from tracegrid.plans.levels import publish_all_variables, published_values
 from tracegrid.quality.series import screen
 from tracegrid.queries.trial import Trial
 from tracegrid.sinks.tables import write_table
@@ -38,6 +43,27 @@ def l1_publish_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_origin(store.l1.read(), recomputed).drop("month")
 
 
+def l1_refresh_stale(spark: SparkSession, data_dir: str, chosen: str = "2023-03") -> DataFrame:
+    """Reprocess L0, then recompute the stale L1 months and a chosen one; returns all of L1 by ``origin``."""
+    trial = Trial(spark, data_dir)
+    logs, store = trial.log_tree_and_store(l0=trial["l0_minutes"], l1=trial["l1_stored"], ledger=trial["ledger"])
+    store = replace(store, places=None)
+    reprocess_l0(LogScope(logs, months=MonthRange("2024-03", "2024-08"), exclude="backup"), trial.network(), store)
+    reasons = refresh_l1(store, trial["thresholds"], MonthRange(chosen, chosen), rounding=False).staged["reasons"]
+    origin = F.when(F.col("stale"), "stale").when(~F.col("stale"), "chosen").otherwise(STORED)
+    rows = store.l1.read()
+    return rows.join(broadcast_if_small(reasons), MONTH_KEY, "left").withColumn("origin", origin).drop("month", "stale")
+
+
+def publish_catalog_variables(spark: SparkSession, data_dir: str, l1_reports: bool = False) -> DataFrame:
+    """Publish every variable that a site's catalog enables at both levels; returns them unrounded, in long form."""
+    trial = Trial(spark, data_dir)
+    store, exporter = replace(trial.store(), places=None), replace(trial.exporter(), l1_reports=l1_reports)
+    scope = LogScope(trial.log_tree())
+    network, store = publish_all_variables(scope, trial.network(), trial["thresholds"], store, exporter)
+    return published_values(store, network.catalog)
+
+
 def l1_append_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append new minutes to the stored 1-minute months; returns the touched months with overlaps side by side."""
     trial = Trial(spark, data_dir)

@@ -2,15 +2,16 @@ WITH held AS (
     SELECT site, local_time, [co_avg, co_sd, co2_avg, co2_sd, ch4_avg, ch4_sd, height, mpvposition, h2o] AS ours
     FROM l0_minutes
 ),
-published AS (
-    SELECT site, local_time, [co_avg, co_sd, co2_avg, co2_sd, ch4_avg, ch4_sd, height, mpvposition, h2o] AS theirs
-    FROM (${import_published_files})
+headers AS (
+    SELECT site, file_name, [
+        list_position(['CO_Avg', 'CO_SD', 'CO2_Avg', 'CO2_SD', 'CH4_Avg', 'CH4_SD', 'Height', 'MPVPosition', 'H2O'], name)
+        FOR name IN string_split(line, ',')
+    ] AS slots
+    FROM published_lines WHERE line_no = 6
 ),
-enabled AS (
-    SELECT site, list(list_position(
-        ['CO_Avg', 'CO_SD', 'CO2_Avg', 'CO2_SD', 'CH4_Avg', 'CH4_SD', 'Height', 'MPVPosition', 'H2O'], variable
-    )) AS slots
-    FROM site_variables WHERE stage = 'L0' GROUP BY site
+published AS (
+    SELECT site, local_time, slots, [co_avg, co_sd, co2_avg, co2_sd, ch4_avg, ch4_sd, height, mpvposition, h2o] AS theirs
+    FROM (${import_published_files}) JOIN headers USING (site, file_name)
 ),
 judged AS (
     SELECT site, strftime(local_time, '%Y-%m') AS month, CASE
@@ -20,7 +21,7 @@ judged AS (
             THEN 'changed'
         ELSE 'matching'
     END AS verdict
-    FROM held FULL JOIN published USING (site, local_time) LEFT JOIN enabled USING (site)
+    FROM held FULL JOIN published USING (site, local_time)
 )
 SELECT site, month,
     count(*) FILTER (verdict = 'matching') AS matching, count(*) FILTER (verdict = 'changed') AS changed,

@@ -3,23 +3,27 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tracegrid.operators.merge import MONTH_KEY, with_month
 from tracegrid.operators.samples import READ_ORDER
 from tracegrid.plans.ingest import Landing
-from tracegrid.plans.receipts import month_receipt
+from tracegrid.plans.receipts import running_receipt
 from tracegrid.queries.trial import Trial
+from tracegrid.sources.text import Tree
 from tracegrid.streaming.live import LiveTable
-from tracegrid.streaming.logs import LivePublisher, start_landing, watch_logs
+from tracegrid.streaming.logs import LivePublisher, start_landing
 from tracegrid.streaming.minutes import LiveAlerts, LiveHours, LiveMissingReport
 from tracegrid.streaming.replay import replay_logs, replay_table
 from tracegrid.streaming.samples import LiveMinutes, LiveSamples, LiveSessions, LiveStatus
+from tracegrid.streaming.watch import LogWatch
 from tracegrid.variables import CO, GASES, GASES_ONLY, STANDARD
 
 _GAS_SAMPLE = (*READ_ORDER, "species", *GASES_ONLY.readings)
 
 
+def _new_watch(trial: Trial) -> LogWatch:
+    return LogWatch(Tree(trial.spark, trial.workspace("inbox")), trial.workspace("journal"))
+
+
 def _from_samples(trial: Trial, live: LiveTable, *columns: str) -> DataFrame:
     samples = trial["raw_samples"].select("site", "utc_time", "arrived_at", *columns)
     replay_table(samples, "arrived_at", live.start)
@@ -38,20 +42,22 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = trial.workspace("live-landing")
     landing = Landing(spark, f"{folder}/landing")
     land = partial(start_landing, landing=landing, checkpoint=f"{folder}/checkpoint")
-    replay_logs(trial["raw_logs"], f"{folder}/inbox", land)
-    land(watch_logs(spark, f"{folder}/inbox")).awaitTermination()
+    watch = _new_watch(trial)
+    replay_logs(trial["raw_logs"], watch, land)
+    land(watch.lines()).awaitTermination()
     return landing.samples()
 
 
 def stream_l0_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish L0 after every batch of logs; describes each written month and counts its ``publications``."""
+    """Publish L0 after every batch of logs, and describe each written month.
+
+    ``publications`` counts how often it was written, and ``dropped`` its samples that came too late for the mark.
+    """
     trial = Trial(spark, data_dir)
     store = trial.store(l0=trial["l0_minutes"], ledger=trial["ledger"])
     publisher = LivePublisher(trial.workspace("live-l0"), trial.network(), store, trial.exporter())
-    replay_logs(trial["raw_logs"], trial.workspace("inbox"), publisher.start)
-    entries = with_month(store.own_entries(), "last_time")
-    publications = entries.groupBy(*MONTH_KEY).agg(F.count("*").alias("publications"))
-    return month_receipt(store, entries).join(publications, MONTH_KEY)
+    replay_logs(trial["raw_logs"], _new_watch(trial), publisher.start)
+    return running_receipt(store)
 
 
 def stream_dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:

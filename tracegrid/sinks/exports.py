@@ -21,9 +21,9 @@ from tracegrid.operators.lookup import broadcast_if_small
 from tracegrid.operators.merge import MONTH_KEY, round_values
 from tracegrid.operators.missing import missing_per_day, unreported_variables
 from tracegrid.sinks.text import in_file_order, printable, write_text
-from tracegrid.sources.published import TIME
+from tracegrid.sources.published import HOURLY_FOLDER, TIME
 from tracegrid.sources.text import FileSelection, Tree, lines_of
-from tracegrid.variables import STANDARD, Analyzer, Level
+from tracegrid.variables import PUBLISHED_PLACES, STANDARD, Analyzer, Level
 
 DEFAULT_NETWORK = "Example Observatory Network"
 DEFAULT_TOPIC = "gei"
@@ -33,7 +33,6 @@ TIME_UNIT = "yyyy-mm-dd HH:MM:SS"
 SERIES_LABEL = "Greenhouse Gas data"
 REPORT_LABEL = "Missing data"
 MISSING_TEXT = "null"
-HOURLY_FOLDER = "Hora"
 REPORT_FOLDER = "stat"
 
 
@@ -58,6 +57,7 @@ class Form:
         label: What the banner calls the data.
         headings: The lines between banner and data.
         cells: The text that follows that column in a line, if any.
+        repeats: Several lines of a file may have the same ``order``.
     """
 
     file_key: Sequence[str]
@@ -66,6 +66,7 @@ class Form:
     label: str
     headings: Sequence[Column]
     cells: Column
+    repeats: bool = False
 
 
 @dataclass(frozen=True)
@@ -106,9 +107,10 @@ class Letterhead:
             form.order,
             F.when(F.col("closes"), form.location).alias("location"),
             F.concat_ws("\n", F.when(F.col("opens"), head), line, F.lit("")).alias("text"),
+            (F.col("closes").cast("int") - F.col("opens").cast("int")).alias("end"),
         )
-        # Spark drops this second shuffle and sort unless a join was too large to broadcast.
-        write_text(in_file_order(pieces, form.file_key, form.order), folder)
+        # Spark drops this second shuffle unless a join was too large to broadcast.
+        write_text(in_file_order(pieces, form.file_key, form.order, *(["end"] if form.repeats else [])), folder)
 
     def write_file_reports(self, missing: DataFrame, folder: str) -> None:
         """Write reports beside their series files, from ``missing`` counts per file, day and variable."""
@@ -145,6 +147,8 @@ class Exporter:
         topic: Last part of the file names.
         analyzer: Decides which columns a series has.
         omit_valve: Leave the valve position out of reports.
+        l1_reports: Whether a publication of L1 has missing-data reports, as one of L0 always has.
+        places: Decimals to which values are rounded; ``None`` prints them in full.
     """
 
     folder: str
@@ -153,11 +157,13 @@ class Exporter:
     topic: str = DEFAULT_TOPIC
     analyzer: Analyzer = STANDARD
     omit_valve: bool = False
+    l1_reports: bool = True
+    places: int | None = PUBLISHED_PLACES
 
     def write_series(self, series: DataFrame, level: Level) -> None:
         """One file per site and month, and at L1 per resolution, rounded to the published places."""
         variables = self.analyzer.variables(level)
-        columns = [variable.lower() for variable in variables]
+        columns = [self.analyzer.column(variable) for variable in variables]
         file_key, folders = MONTH_KEY, F.lit("L0")
         if level == "L1":
             file_key = [*MONTH_KEY, "freq"]
@@ -169,14 +175,16 @@ class Exporter:
             label=SERIES_LABEL,
             headings=[F.concat_ws(",", F.lit(TIME), "names"), F.concat_ws(",", F.lit(TIME_UNIT), "units")],
             cells=plain_digits(_picked(columns), MISSING_TEXT),
+            repeats=level == "L1",
         )
-        self.letterhead.write(round_values(series, columns), form, self.folder, layouts(self.catalog, level, variables))
+        rounded = round_values(series, columns, self.places)
+        self.letterhead.write(rounded, form, self.folder, layouts(self.catalog, level, variables))
 
     def write_reports(self, series: DataFrame, level: Level) -> None:
         """A missing-data report for each 1-minute file: beside it at L0, in a folder of their own at L1."""
         omitted = unreported_variables(self.analyzer, self.omit_valve)
         variables = [variable for variable in self.analyzer.variables(level) if variable not in omitted]
-        columns = [variable.lower() for variable in variables]
+        columns = [self.analyzer.column(variable) for variable in variables]
         minutes, folders = series, "L0"
         if level == "L1":
             minutes, folders = series.where(F.col("freq") == 1), f"L1/{REPORT_FOLDER}"

@@ -1,6 +1,6 @@
 """Parquet tables that are split into partitions, each of which is rewritten as a whole."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -22,6 +22,8 @@ MAX_NAMED_PARTITIONS = 10_000
 # A write of up to this size could fall to one task without harm.
 TASK_BYTES = 64 * 1024 * 1024
 
+_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -58,10 +60,31 @@ class Table:
         distinct, label = wanted.select(*self.partitions).distinct(), F.concat_ws("/", *self.partitions)
         named = distinct.select(F.col(self.partitions[0]).cast("string"), label).take(MAX_NAMED_PARTITIONS + 1)
         if len(named) > MAX_NAMED_PARTITIONS:
-            return self.read().join(distinct, list(self.partitions), "left_semi").select(*self._fields.names)
-        tops = {f"{self.partitions[0]}={top}" for top, _ in named}
-        rows = self._scan(Location(self.spark, self.path).child_paths(lambda name: unquote(name) in tops))
-        return rows.where(label.isin([text for _, text in named]))
+            rows = self._scan(self._top_folders(self._tops(distinct)))
+            return rows.join(distinct, list(self.partitions), "left_semi").select(*self._fields.names)
+        return self._scan(self._top_folders(top for top, _ in named)).where(label.isin([text for _, text in named]))
+
+    def stored_partitions(self, below: DataFrame | None = None) -> DataFrame:
+        """The partitions that hold rows, or just those in the top-level folders that occur in ``below``.
+
+        They are known from the folders' names; no file is opened.
+        """
+        folders = self._top_folders(None if below is None else self._tops(below))
+        if not folders:
+            return self._scan([]).select(*self.partitions)
+        listed = StructType([*StructType.fromDDL(_FILE_FIELDS), *(self._fields[name] for name in self.partitions)])
+        files = self.spark.read.load(folders, "binaryFile", listed, basePath=self.path)
+        return files.select(*self.partitions).distinct()
+
+    def _tops(self, rows: DataFrame) -> list[str]:
+        return [top for (top,) in rows.select(F.col(self.partitions[0]).cast("string")).distinct().collect()]
+
+    def _top_folders(self, tops: Iterable[str] | None) -> list[str]:
+        prefix = f"{self.partitions[0]}="
+        if tops is None:
+            return Location(self.spark, self.path).child_paths(lambda name: name.startswith(prefix))
+        names = {f"{prefix}{top}" for top in tops}
+        return Location(self.spark, self.path).child_paths(lambda name: unquote(name) in names)
 
     @cached_property
     def _fields(self) -> StructType:
@@ -107,8 +130,9 @@ def l1_table(spark: SparkSession, path: str, analyzer: Analyzer = STANDARD, repe
 
 
 def ledger_table(spark: SparkSession, path: str) -> Table:
-    """The ledger. Each run's entries are a ``page`` of their own, so writing them again adds nothing."""
-    return Table(spark, path, f"{SCHEMAS['ledger']}, page string", ["page"], ["site", "last_time"], spread=())
+    """The ledger. Each run's entries are a ``page``, and many pages are bound into the one file of a ``volume``."""
+    schema = f"{SCHEMAS['ledger']}, page string, volume string"
+    return Table(spark, path, schema, ["volume"], ["site", "last_time"], unbounded=True)
 
 
 def write_table(

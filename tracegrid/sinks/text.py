@@ -26,10 +26,10 @@ def printable(line: ColumnOrName) -> Column:
     return F.regexp_replace(line, r"[\r\n]|[^\x00-\xFF]", "?")
 
 
-def in_file_order(pieces: DataFrame, file_key: Sequence[str], order: str) -> DataFrame:
+def in_file_order(pieces: DataFrame, file_key: Sequence[str], *order: str) -> DataFrame:
     """Bring each file's pieces together in one task, sorted with nulls first."""
     together = pieces.repartition(shuffle_partitions(pieces.sparkSession), *file_key)
-    return together.sortWithinPartitions(*file_key, order)
+    return together.sortWithinPartitions(*file_key, *order)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, str | None]]:
@@ -65,8 +65,7 @@ def write_text(pieces: DataFrame, folder: str) -> None:
     """
     tree = Location(pieces.sparkSession, folder)
     tree.make_folder()
-    # Arrow knows Hadoop's S3 connector by another name.
-    uri = tree.uri().replace("s3a://", "s3://", 1)
+    uri = tree.arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)

@@ -1,12 +1,14 @@
 """Analyzer logs: fields separated by white space, found by the names in each file's own header."""
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import parse_time
 from tracegrid.functions.numbers import MISSING_CODES, measured, parse_decimal
+from tracegrid.operators.catalog import null_disabled_readings
 from tracegrid.operators.samples import NO_TIME
 from tracegrid.sources.text import LineFormat
 from tracegrid.storage import materialize
@@ -45,16 +47,18 @@ def named_field(name: str) -> Column:
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
-def with_numbers(lines: DataFrame, variables: Sequence[str], codes: Sequence[float] = MISSING_CODES) -> DataFrame:
+def with_numbers(
+    lines: DataFrame, variables: Sequence[str], analyzer: Analyzer, codes: Sequence[float] = MISSING_CODES
+) -> DataFrame:
     """Add a double column per variable, null unless its field is a finite decimal number other than a code.
 
     Each step is a projection of its own, so that no field is looked up or parsed twice.
     """
-    columns = [variable.lower() for variable in variables]
+    fields = {analyzer.column(variable): named_field(variable) for variable in variables}
     return (
-        lines.withColumns({variable.lower(): named_field(variable) for variable in variables})
-        .withColumns({name: parse_decimal(name) for name in columns})
-        .withColumns({name: measured(name, codes) for name in columns})
+        lines.withColumns(fields)
+        .withColumns({name: parse_decimal(name) for name in fields})
+        .withColumns({name: measured(name, codes) for name in fields})
     )
 
 
@@ -76,14 +80,25 @@ def with_verdict(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFram
 def parse_samples(lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
     """Type every data line as a sample. Rejected lines stay, with their ``reason``."""
     judged = with_verdict(lines, analyzer.date_formats)
-    samples = with_numbers(judged, analyzer.log_variables).withColumnRenamed("path", "source_file")
+    samples = with_numbers(judged, analyzer.log_variables, analyzer).withColumnRenamed("path", "source_file")
     return samples.select("site", "source_file", "line_no", "utc_time", "species", *analyzer.readings, "reason")
 
 
-def wide_readings(lines: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """The accepted lines of logs with any layouts as one table, with a double column for each variable."""
-    analyzer = Analyzer(gases=(), auxiliaries=tuple(variable for variable in variables if variable != "species"))
-    return materialize(parse_samples(lines, analyzer), "readings").where(F.col("reason").isNull()).drop("reason")
+def wide_readings(lines: DataFrame, variables: Sequence[str], catalog: DataFrame | None = None) -> DataFrame:
+    """The accepted lines of logs with any layouts as one table, with a double column for each variable.
+
+    With a ``catalog``, a variable is null where its site has not enabled it. A column is named after its variable in
+    lower case, with ``_2``, ``_3`` and so on added if that name is taken.
+    """
+    analyzer = Analyzer(gases=(), auxiliaries=(), extras=tuple(name for name in variables if name != "species"))
+    readings = materialize(parse_samples(lines, analyzer), "readings").where(F.col("reason").isNull()).drop("reason")
+    if catalog is not None:
+        readings = null_disabled_readings(readings, catalog, analyzer)
+    names = readings.drop(*analyzer.readings).columns
+    for wanted in map(str.lower, analyzer.extras):
+        numbered = (f"{wanted}_{number}" for number in count(2))
+        names.append(next(name for name in chain([wanted], numbered) if name not in names))
+    return readings.toDF(*names)
 
 
 def long_fields(lines: DataFrame) -> DataFrame:

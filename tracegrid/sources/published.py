@@ -17,6 +17,10 @@ FIRST_DATA_LINE = 8
 
 TIME = "Time"
 
+# The folder of the 60-minute means; those of the other resolutions are named like "5min".
+HOURLY_FOLDER = "Hora"
+_L1_FOLDER = rf"\A[^/]+/L1/(?:(\d{{1,4}})min|{HOURLY_FOLDER})/"
+
 # The only number that stands for a missing value in published files.
 MISSING_CODES = (-9999.0,)
 
@@ -53,17 +57,21 @@ def with_line_time(lines: DataFrame) -> DataFrame:
 def read_series_lines(spark: SparkSession, folder: str, level: Level = "L0") -> DataFrame:
     """The data lines of a level's series files, :func:`with_line_time`.
 
-    Reports, records and notes in the same folders are not opened.
+    L1 files are known by their folder, which gives their ``freq``; a site's name may hold anything. Reports, records
+    and notes in the same folders are not opened.
     """
-    series_files = Tree(spark, folder, FileSelection(name_pattern=series_file_pattern(level)))
-    return with_line_time(series_files.lines(SERIES_FORMAT))
+    selection, freq = FileSelection(name_pattern=series_file_pattern(level), location_pattern=rf"\A(?!{_L1_FOLDER})"), 1
+    if level == "L1":
+        selection = FileSelection(name_pattern=r"\.dat\z", location_pattern=_L1_FOLDER)
+        freq = F.coalesce(F.regexp_extract("location", _L1_FOLDER, 1).try_cast("int"), F.lit(60))
+    return with_line_time(Tree(spark, folder, selection).lines(SERIES_FORMAT)).withColumn("freq", F.lit(freq))
 
 
-def parse_minutes(lines: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
+def parse_minutes(lines: DataFrame, analyzer: Analyzer = STANDARD, *carried: ColumnOrName) -> DataFrame:
     """Type the lines of series files. Repeated times stay; so do lines without a time, with their ``rejected`` text."""
     rejected = F.when(F.col("local_time").isNull(), F.col("line")).alias("rejected")
-    typed = with_numbers(lines, analyzer.l0_variables, MISSING_CODES)
-    return typed.select("site", "file_name", "line_no", "local_time", *analyzer.l0_columns, rejected)
+    typed = with_numbers(lines, analyzer.l0_variables, analyzer, MISSING_CODES)
+    return typed.select("site", "file_name", "line_no", "local_time", *analyzer.l0_columns, rejected, *carried)
 
 
 def values_per_day(lines: DataFrame, omit: Sequence[str]) -> DataFrame:

@@ -9,22 +9,26 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
-from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracegrid.functions.paths import location_in, name_at, path_at, site_at, site_of_folder
-from tracegrid.operators.blocks import BLOCK, with_row_number
-from tracegrid.operators.lookup import broadcast_if_small
+from tracegrid.functions.paths import name_at, path_at, site_at, site_of_folder
+from tracegrid.session import shuffle_partitions
+from tracegrid.sources.files import list_files, top_entries, with_content
 from tracegrid.storage import Location, materialize
 
 ENCODING = "ISO-8859-1"
 
-# Files up to this size are read whole and need no shuffle. Larger ones are split among tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A task reads this much of a file at a time, up to the next line end. The size never changes the result.
+SPLIT_BYTES = 8 * 1024 * 1024
+_SPLITS_PER_TASK = 16
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_HEADER = "struct<line_no: bigint, names: array<string>>"
+SPLIT_SCHEMA = f"location string, size bigint, start bigint, end bigint, first_line bigint, file_header {_FILE_HEADER}"
+
+# The location of a file that is still being written by this library.
+_DRAFT = r"\A\.[0-9a-f]{32}\.draft\z"
 
 
 @dataclass(frozen=True)
@@ -36,12 +40,14 @@ class FileSelection:
         exclude: A path must not contain this literal term, in any case.
         sites: The sites whose files count. None listed means all.
         name_pattern: A regular expression that must be found in the file's name.
+        location_pattern: One that must be found in its location, from the site's folder on.
     """
 
     include: Sequence[str] | str = ()
     exclude: str | None = None
     sites: Sequence[str] = ()
     name_pattern: str | None = None
+    location_pattern: str | None = None
 
     def matches(self, site: Column, path: Column) -> Column:
         """Whether a site's file with this path has the right terms and belongs to a wanted site."""
@@ -97,76 +103,92 @@ def all_lines(files: DataFrame, layout: LineFormat) -> DataFrame:
     return headed.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("content", "lines")
 
 
-def _data_lines(files: DataFrame, layout: LineFormat) -> DataFrame:
-    is_data = (F.col("line_no") > F.zeroifnull("header_no")) & layout.counts(F.col("line"), F.col("line_no"))
-    lines = all_lines(files, layout).where(is_data).drop("header_no")
-    return lines.withColumn("line_no", F.col("line_no").cast("long"))
+def with_names(files: DataFrame) -> DataFrame:
+    """Add the ``site``, ``path`` and ``file_name`` that a ``location`` stands for."""
+    names = {"site": site_at("location"), "path": path_at("location"), "file_name": name_at("location")}
+    return files.withColumns(names)
 
 
 @dataclass(frozen=True)
 class Tree:
     """The selected files anywhere below a folder, whose first level of subfolders names the sites.
 
-    The selection is a condition on file metadata, so other files are never opened. No match gives no rows.
+    Files are selected by their location, so the others are never opened. No match gives no rows. Bytes are taken as
+    Latin-1 whatever a file's name or size: nothing is hidden, decompressed or stripped.
     """
 
     spark: SparkSession
     folder: str
     selection: FileSelection = ALL_FILES
+    split_bytes: int = SPLIT_BYTES
+
+    def listing(self) -> DataFrame:
+        """The ``location``, ``size`` and ``modified`` time of each file."""
+        root, chosen = self._root(), self.selection
+        tops = [top for top in top_entries(root) if not chosen.sites or site_of_folder(top[0]) in chosen.sites]
+        files = list_files(self.spark, root, tops).where(~F.col("location").rlike(_DRAFT))
+        for text, pattern in ((name_at("location"), chosen.name_pattern), (F.col("location"), chosen.location_pattern)):
+            files = files.where(text.rlike(pattern)) if pattern else files
+        return files.where(chosen.matches(site_at("location"), path_at("location")))
 
     def files(self) -> DataFrame:
         """Each file with its whole ``content``; for kinds of file whose size is bounded."""
-        return self._whole(self._load("binaryFile"))
-
-    def lines(self, layout: LineFormat, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-        """The data lines of files of any size."""
-        files, is_large = self._load("binaryFile"), F.col("_metadata.file_size") > whole_file_bytes
-        lines = _data_lines(self._whole(files.where(~is_large)), layout)
-        if files.where(is_large).isEmpty():
-            return lines
-        return lines.unionByName(self._in_splits(self._load("text", lineSep="\n").where(is_large), layout))
-
-    def stream_lines(self, layout: LineFormat) -> DataFrame:
-        """The data lines of files as they appear. Each file is read whole, once."""
-        source = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
-        files = source.options(recursiveFileLookup=True, maxFileAge="36500d").load(self.folder)
-        return _data_lines(self._whole(files), layout)
-
-    def _load(self, source: str, **options: str) -> DataFrame:
-        """List the tree, or just the folders of the selected sites."""
-        roots, sites = [self.folder], self.selection.sites
-        if sites:
-            roots = Location(self.spark, self.folder).child_paths(lambda name: site_of_folder(name) in sites) or roots
-        return self.spark.read.load(roots, format=source, recursiveFileLookup=True, **options)
-
-    def _named(self, rows: DataFrame, uri: str) -> DataFrame:
-        root = urlsplit(Location(self.spark, self.folder).uri()).path
-        names = {"site": site_at("location"), "path": path_at("location"), "file_name": name_at("location")}
-        return rows.withColumn("location", location_in(uri, root.rstrip("/").count("/"))).withColumns(names)
-
-    def _selected(self, source: DataFrame) -> DataFrame:
-        files = self._named(source, "_metadata.file_path").where(self.selection.matches(F.col("site"), F.col("path")))
-        pattern = self.selection.name_pattern
-        return files.where(F.col("file_name").rlike(pattern)) if pattern else files
-
-    def _whole(self, source: DataFrame) -> DataFrame:
-        content = F.decode("content", ENCODING).alias("content")
-        return self._selected(source).select("location", "site", "path", "file_name", content)
-
-    def _in_splits(self, source: DataFrame, layout: LineFormat) -> DataFrame:
-        """Data lines of files read in splits: a line's number counts the lines of earlier splits and of its own."""
-        lines = self._selected(source).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias(BLOCK),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-        )
-        numbered = with_row_number(lines, ["uri"], ["read_order"], "line_no")
-        numbered = numbered.select("uri", (F.col("line_no") - 1).alias("line_no"), "line")
-        counted = materialize(numbered.where(layout.counts(F.col("line"), F.col("line_no"))), "lines")
-        headers = counted.groupBy("uri").agg(
-            F.min("line_no").alias("header_no"), layout.split(F.min_by("line", "line_no")).alias("header")
-        )
-        headed = counted.join(broadcast_if_small(materialize(self._named(headers, "uri"), "headers")), "uri")
-        return headed.where(F.col("line_no") > F.col("header_no")).drop("uri", "header_no")
+        files = self.listing().repartition(shuffle_partitions(self.spark), "location")
+        texts = self._with_text(files.withColumns({"start": F.lit(0), "end": F.col("size")}))
+        return with_names(texts).select("location", "site", "path", "file_name", "content")
+
+    def lines(self, layout: LineFormat, files: DataFrame | None = None) -> DataFrame:
+        """The data lines of all files, or of a stored part of the :meth:`listing`."""
+        files = materialize(self.listing(), "files") if files is None else files
+        return self.read_splits(self.splits(files, layout), layout)
+
+    def splits(self, files: DataFrame, layout: LineFormat) -> DataFrame:
+        """Cut stored rows of the :meth:`listing` into splits that can be read on their own, spread over tasks.
+
+        For that a split of a longer file needs the number of its ``first_line``, and the file's header and its number.
+        """
+        total, largest = files.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(self.split_bytes))
+        splits = files.select("location", "size", F.explode(starts).alias("start"))
+        splits = splits.withColumn("end", F.col("start") + self.split_bytes)
+        is_cut = F.col("size") > self.split_bytes
+        unknown = F.lit(None).cast(_FILE_HEADER)
+        planned = splits.where(~is_cut).withColumns({"first_line": F.lit(0).cast("long"), "file_header": unknown})
+        if largest > self.split_bytes:
+            planned = planned.unionByName(self._with_context(splits.where(is_cut), layout))
+        tasks = max(total // (_SPLITS_PER_TASK * SPLIT_BYTES), self.spark.sparkContext.defaultParallelism)
+        return planned.repartition(tasks, "location", "start")
+
+    def read_splits(self, splits: DataFrame, layout: LineFormat) -> DataFrame:
+        """The data lines of a table or stream of :meth:`splits`."""
+        line_no = F.col("first_line") + F.col("line_no")
+        header = {"header": F.coalesce("file_header.names", "header")}
+        lines = all_lines(with_names(self._with_text(splits)), layout).withColumns({"line_no": line_no, **header})
+        is_data = F.col("line_no") > F.coalesce("file_header.line_no", "header_no")
+        data = lines.where(is_data & layout.counts(F.col("line"), F.col("line_no")))
+        return data.select("location", "site", "path", "file_name", "header", "line_no", "line")
+
+    def _root(self) -> str:
+        return Location(self.spark, self.folder).arrow_uri()
+
+    def _with_text(self, splits: DataFrame) -> DataFrame:
+        return with_content(splits, self._root()).withColumn("content", F.decode("content", ENCODING))
+
+    def _with_context(self, splits: DataFrame, layout: LineFormat) -> DataFrame:
+        """Count the lines of each split, and find each file's header. Only these summaries are shuffled."""
+        texts = self._with_text(splits.repartition(shuffle_partitions(self.spark), "location", "start"))
+        counted = texts.select(*splits.columns, F.size(lines_of("content")).alias("lines"))
+        before = F.sum("lines").over(Window.partitionBy("location").orderBy("start")) - F.col("lines")
+        numbered = materialize(counted.select(*splits.columns, before.alias("first_line")), "splits")
+
+        def headers_in(searched: DataFrame) -> DataFrame:
+            lines = self._with_text(searched.repartition(shuffle_partitions(self.spark), "location", "start"))
+            lines = lines.select("location", "first_line", F.posexplode(lines_of("content")).alias("place", "line"))
+            lines = lines.withColumn("line_no", F.col("first_line") + F.col("place"))
+            names = layout.split(F.min_by("line", "line_no"))
+            header = F.struct(F.min("line_no").alias("line_no"), names.alias("names"))
+            counting = lines.where(layout.counts(F.col("line"), F.col("line_no")))
+            return materialize(counting.groupBy("location").agg(header.alias("file_header")), "headers")
+
+        early = headers_in(numbered.where(F.col("start") == 0))
+        return numbered.join(early.unionByName(headers_in(numbered.join(early, "location", "left_anti"))), "location")

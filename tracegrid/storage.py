@@ -22,6 +22,10 @@ class Location:
         """The absolute, percent-encoded address, scheme included."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def arrow_uri(self) -> str:
+        """The address for PyArrow, which knows Hadoop's S3 connector by another name."""
+        return self.uri().replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)

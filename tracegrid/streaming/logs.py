@@ -1,13 +1,14 @@
-"""Jobs that follow a watched tree of logs. A log must be complete when it appears, as it is after a rename."""
+"""Jobs that follow the stream of lines from a watched tree of logs."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracegrid.functions.clock import MINUTE, duration
 from tracegrid.operators.lookup import broadcast_if_small
+from tracegrid.operators.merge import too_late
 from tracegrid.operators.minutes import Network
 from tracegrid.operators.samples import first_per_time
 from tracegrid.plans.ingest import Landing, sample_schema
@@ -16,18 +17,8 @@ from tracegrid.plans.publish import Publication, Store
 from tracegrid.sinks.exports import Exporter
 from tracegrid.sinks.runs import Run, Tables
 from tracegrid.sinks.tables import Table
-from tracegrid.sources.logs import log_format
-from tracegrid.sources.text import ALL_FILES, FileSelection, Tree
 from tracegrid.storage import materialize
 from tracegrid.streaming.live import start_query
-from tracegrid.variables import STANDARD, Analyzer
-
-
-def watch_logs(
-    spark: SparkSession, folder: str, selection: FileSelection = ALL_FILES, analyzer: Analyzer = STANDARD
-) -> DataFrame:
-    """The stream of data lines of the logs that appear below a folder."""
-    return Tree(spark, folder, selection).stream_lines(log_format(analyzer.skip_lines))
 
 
 def start_landing(lines: DataFrame, landing: Landing, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -42,6 +33,9 @@ class LivePublisher:
 
     Of all earlier samples, only those in the minute of the mark can still matter. They are carried from batch to batch
     in ``<folder>/tails``, so a minute that two logs share is averaged and gated as a whole without reading any history.
+
+    No log is read twice, so a sample that a stored month no longer takes would be lost. It goes to quarantine instead,
+    with the month to reprocess.
     """
 
     folder: str
@@ -78,4 +72,5 @@ class LivePublisher:
         recent = samples.join(broadcast_if_small(materialize(newest, "newest")), "site")
         recent = recent.where(F.col("utc_time") > F.col("newest") - duration(MINUTE)).drop("newest")
         months = merged_months(samples, self.network, self.store)
-        return {**months, "tails": first_per_time(recent), "quarantine": landing.quarantine()}
+        rejected = landing.quarantine().unionByName(too_late(arrived, months["months"]), allowMissingColumns=True)
+        return {**months, "tails": first_per_time(recent), "quarantine": rejected}

@@ -1,30 +1,19 @@
 """Replaying an archive through a streaming job, to see what it would have produced and to rehearse restarts."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracegrid.operators.blocks import instalments
 from tracegrid.sinks.archive import unpack_logs
 from tracegrid.storage import scratch_folder, scratch_scope
-from tracegrid.streaming.logs import watch_logs
+from tracegrid.streaming.watch import LogWatch
 
 # Starts a job on a stream; the job processes what has arrived and stops.
 Consumer = Callable[[DataFrame], StreamingQuery]
 
 
-def instalments(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    """Cut rows into at most ``count`` consecutive periods of about equal size."""
-    shares = [number / count for number in range(1, count)]
-    if not shares:
-        return [rows]
-    cuts = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0] or []
-    reached = [F.col(time) >= F.lit(cut).cast("timestamp_ntz") for cut in dict.fromkeys(cuts)]
-    return [rows.where(start & ~end) for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
-
-
 def replay_table(rows: DataFrame, time: str, consumer: Consumer, deliveries: int = 3) -> None:
     """Deliver rows to a watched folder in time order. The job stops after each delivery and resumes for the next."""
     with scratch_scope():
@@ -34,8 +23,8 @@ def replay_table(rows: DataFrame, time: str, consumer: Consumer, deliveries: int
             consumer(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
 
 
-def replay_logs(logs: DataFrame, inbox: str, consumer: Consumer, deliveries: int = 3) -> None:
+def replay_logs(logs: DataFrame, watch: LogWatch, consumer: Consumer, deliveries: int = 3) -> None:
     """Deliver archived logs as files in order of arrival, stopping and resuming as :func:`replay_table` does."""
     for delivery in instalments(logs, "arrived_at", deliveries):
-        unpack_logs(delivery, inbox)
-        consumer(watch_logs(logs.sparkSession, inbox)).awaitTermination()
+        unpack_logs(delivery, watch.tree.folder)
+        consumer(watch.lines()).awaitTermination()

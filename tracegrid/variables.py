@@ -1,10 +1,12 @@
 """What an analyzer measures, and how its variables are named at each level.
 
 A *variable* is a name as it is printed in files and in the catalog (``CO2_Avg``). The *column* that holds it has
-the same name in lower case (``co2_avg``).
+the same name in lower case (``co2_avg``). Only extras, whose names can be anything, get a column name made for them.
 """
 
+import re
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Literal
 
 # The 1-minute series, and its coarser means.
@@ -67,6 +69,7 @@ class Analyzer:
     Attributes:
         gases: Readings that are masked by species, gated, and published with a standard deviation.
         auxiliaries: Header names of readings that are simply averaged, such as the valve position.
+        extras: Like those, but with any name, and carried on into L1. An auxiliary may be listed here too.
         date_formats: Spark patterns, such as ``M/d/yyyy``, of dates that logs write otherwise than as ``yyyy-MM-dd``.
         skip_lines: Numbers, from 0, of lines to ignore in every log, such as a preamble or a row of units.
     """
@@ -75,16 +78,28 @@ class Analyzer:
     auxiliaries: tuple[str, ...] = ("MPVPosition", "H2O")
     date_formats: tuple[str, ...] = ()
     skip_lines: tuple[int, ...] = ()
+    extras: tuple[str, ...] = ()
+
+    def column(self, variable: str) -> str:
+        """The column of a variable. An extra's depends on its exact name alone, and clashes with no other."""
+        if variable not in self.extras or variable in self.auxiliaries:
+            return variable.lower()
+        return f"x_{re.sub('[^a-z0-9]+', '_', variable.lower())}_{sha256(variable.encode()).hexdigest()[:8]}"
+
+    @property
+    def averaged(self) -> list[str]:
+        """Header names of the auxiliaries and the extras."""
+        return list(dict.fromkeys([*self.auxiliaries, *self.extras]))
 
     @property
     def log_variables(self) -> list[str]:
         """Header names of the numeric log fields."""
-        return ["species", *(gas.header for gas in self.gases), *self.auxiliaries]
+        return ["species", *(gas.header for gas in self.gases), *self.averaged]
 
     @property
     def auxiliary_columns(self) -> list[str]:
-        """Columns of the auxiliary readings, the same for samples and minutes."""
-        return [name.lower() for name in self.auxiliaries]
+        """Columns of the simply averaged readings, the same for samples and minutes."""
+        return [self.column(name) for name in self.averaged]
 
     @property
     def readings(self) -> list[str]:
@@ -94,12 +109,12 @@ class Analyzer:
     @property
     def l1_variables(self) -> list[str]:
         """Variables of the coarser means."""
-        return [*(name for gas in self.gases for name in gas.variables), "Height"]
+        return [*(name for gas in self.gases for name in gas.variables), "Height", *self.extras]
 
     @property
     def l0_variables(self) -> list[str]:
         """Variables of the 1-minute series."""
-        return [*self.l1_variables, *self.auxiliaries]
+        return list(dict.fromkeys([*self.l1_variables, *self.auxiliaries]))
 
     def variables(self, level: Level) -> list[str]:
         """Variables of a level."""
@@ -108,12 +123,12 @@ class Analyzer:
     @property
     def l0_columns(self) -> list[str]:
         """Value columns of the 1-minute series."""
-        return [name.lower() for name in self.l0_variables]
+        return [self.column(name) for name in self.l0_variables]
 
     @property
     def l1_columns(self) -> list[str]:
         """Value columns of the coarser means."""
-        return [name.lower() for name in self.l1_variables]
+        return [self.column(name) for name in self.l1_variables]
 
 
 STANDARD = Analyzer()
