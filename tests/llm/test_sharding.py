@@ -9,6 +9,7 @@ import xxhash
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_clutter
 from tracegrid.llm.queries import document_shards, read_table
 from tracegrid.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
+from tracegrid.llm.spread import with_position
 
 KEYS = np.random.default_rng(3).integers(2**64, size=100_000, dtype=np.uint64)
 
@@ -71,3 +72,12 @@ def test_the_query_follows_the_key(spark, corpus_dir):
     found = document_shards(spark, corpus_dir)
     assert rows_of(found.drop("slot")) == expected
     assert_gapless(rows_of(found, "shard", "slot"))
+
+
+def test_one_key_with_a_third_of_the_rows_is_numbered_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "'equal' AS text")
+    numbered = with_position(rows, "key", ["text"], "slot")
+    assert_gapless(rows_of(numbered, "key", "slot"))
+    assert max(Counter(rows_of(numbered, "block")).values()) < 1600

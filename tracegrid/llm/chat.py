@@ -44,13 +44,6 @@ def _keyed_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     return named.select("conv_id", place.alias("place"), role.alias("role"), whole_text().alias("text"))
 
 
-def _numbered(keyed: DataFrame) -> DataFrame:
-    """Distinct turns with their ``position`` from 0, in ``block``s of like size that may cut through conversations."""
-    distinct = materialize(keyed.select(*_TURN_KEY).distinct(), "turns")
-    blocked = materialize(distinct.repartitionByRange(*_TURN_KEY).withColumn("block", F.spark_partition_id()), "blocks")
-    return materialize(with_position(blocked, "conv_id", "block", ["place"], "position"), "positions")
-
-
 def _prefix_hashes(numbered: DataFrame) -> DataFrame:
     """For every turn, 128 bits that stand for its conversation up to there, and the conversation's ``n_turns``.
 
@@ -111,7 +104,7 @@ def format_conversations(
     columns are ignored; an empty table gives an empty result.
     """
     keyed = _keyed_turns(turns, template)
-    numbered = _numbered(keyed)
+    numbered = with_position(keyed.select(*_TURN_KEY).distinct(), "conv_id", ["place"], "position")
     last_part = F.floor((F.col("n_turns") - 1) / turns_per_part).cast("int")
     kept = _maximal(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
 

@@ -19,6 +19,11 @@ def identity() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def row_hash() -> Column:
+    """A hash of all columns, of whatever type, which orders rows pseudo-randomly but repeatably."""
+    return F.xxhash64(F.to_json(F.struct("*")))
+
+
 def is_finite(vector: Column) -> Column:
     """Whether a vector is present and has no null, NaN or infinite component."""
     finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < float("inf"))

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracegrid.llm.columns import row_hash
 from tracegrid.llm.packing_plan import Bins, best_fit, reduce_by_dominance
-from tracegrid.llm.spread import with_shuffled_position
-from tracegrid.operators.lookup import broadcast_if_small
+from tracegrid.llm.spread import with_position
+from tracegrid.operators.lookup import broadcast_if_fits
 from tracegrid.storage import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -37,21 +38,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Adds or replaces ``sequence_id`` (gapless from 0), ``offset`` (gapless within the sequence) and ``dominant``
     (whether the reduction fixed that sequence). Other columns are carried along, so drop those that are not needed.
-    Pieces of equal length are dealt by a hash of their document and number, whatever the partitioning. Repeated rows
-    each get a place, and an empty table gives an empty result. A length outside 1 to ``capacity`` is a ``ValueError``.
+    Pieces of equal length are dealt by a hash of their row, whatever the partitioning. Repeated rows each
+    get a place, and an empty table gives an empty result. A length outside 1 to ``capacity`` is a ``ValueError``.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset", "dominant"), "pieces")
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(pieces.groupBy(fitting).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}.")
+    carried = pieces.drop("sequence_id", "offset", "dominant")
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
+    rows = carried.select(length.alias("length"), row_hash().alias("draw"), F.struct("*").alias("row"))
+    ranked = with_position(rows, "length", ["draw"], "rank")
+
+    counts = dict(ranked.groupBy("length").count().collect())
+    if 0 in counts:
+        raise ValueError(f"{counts[0]} pieces have no length between 1 and {capacity}.")
     fixed, rest = reduce_by_dominance(counts, capacity)
     places = _places(pieces.sparkSession, fixed + best_fit(rest, capacity))
 
-    rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
-    ranked = with_shuffled_position(rows, "length", F.struct("row.doc_id", "row.piece"), [F.xxhash64("row")], "rank")
     nth = F.col("rank") - F.col("first_rank")
-    placed = ranked.join(broadcast_if_small(places), "length").where((nth >= 0) & (F.col("rank") < F.col("end_rank")))
+    placed = ranked.join(broadcast_if_fits(places), "length").where((nth >= 0) & (F.col("rank") < F.col("end_rank")))
     return placed.select(
         "row.*",
         (F.col("first_sequence") + F.call_function("div", nth, F.col("copies"))).alias("sequence_id"),

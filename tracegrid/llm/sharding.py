@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.llm.spread import with_shuffled_position
-from tracegrid.storage import materialize
+from tracegrid.llm.columns import row_hash
+from tracegrid.llm.spread import with_position
 
 # The multiplier of the published algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -42,15 +42,14 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add or replace each row's ``shard`` and its ``slot`` there, gapless from 0 in a pseudo-random order of keys.
+    """Add or replace each row's ``shard`` and its ``slot`` there, gapless from 0 in the order of a hash of the rows.
 
-    Rows with equal keys, null included, share a shard and take neighbouring slots, ordered by a hash of their other
-    columns. No task holds a whole shard. An empty table gives an empty result.
+    Rows with equal keys, null included, share a shard, and repeated rows each get a slot. No task holds a whole shard
+    or all rows of a key. An empty table gives an empty result.
     """
     shard = shard_of(F.col(key), shards).alias("shard")
-    placed = materialize(rows.drop("shard", "slot").select(F.struct("*").alias("row"), shard), "rows")
-    numbered = with_shuffled_position(placed, "shard", F.col("row")[key], [F.xxhash64(F.to_json("row"))], "slot")
-    return numbered.select("row.*", "shard", "slot")
+    placed = rows.drop("shard", "slot").select(shard, row_hash().alias("draw"), F.struct("*").alias("row"))
+    return with_position(placed, "shard", ["draw"], "slot").select("row.*", "shard", "slot")
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

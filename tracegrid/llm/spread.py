@@ -1,12 +1,13 @@
-"""Joins and running totals that spread one huge group over many tasks."""
+"""Joins and row numbers that spread one huge group over many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracegrid.operators.lookup import fits_in_memory
+from tracegrid.operators.lookup import broadcast_if_fits, fits_in_memory
 from tracegrid.session import shuffle_partitions
+from tracegrid.storage import materialize
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -22,23 +23,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     return salted.join(wanted, [key, "salt"], "left").drop("salt")
 
 
-def with_position(rows: DataFrame, group: str, block: str, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 0, by ``block`` and then ``order``. Neither group nor block may be null.
+def with_position(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each non-null group from 0, and add the ``block`` that holds them.
 
-    Rows are sorted only within a block; the blocks of a group exchange nothing but their sizes.
+    Blocks are ranges of the sorted table. They cut through any group and any run of ties, and exchange only their
+    sizes. The rows are stored before and after sorting, so that a lost task never numbers them differently.
     """
-    sizes = rows.groupBy(group, block).count()
-    earlier = F.sum("count").over(Window.partitionBy(group).orderBy(block)) - F.col("count")
-    within = F.row_number().over(Window.partitionBy(group, block).orderBy(*order)) - 1
-    starts = sizes.select(group, block, earlier.alias(name)).hint("merge")
-    return rows.join(starts, [group, block]).withColumn(name, F.col(name) + within)
-
-
-def with_shuffled_position(rows: DataFrame, group: str, key: Column, ties: Sequence[Column], name: str) -> DataFrame:
-    """Number each group's rows from 0 in the order of their key's hash, and then of ``ties``.
-
-    Blocks are ranges of that hash, so the numbers depend neither on the partitioning nor on the shuffle width.
-    """
-    bits = shuffle_partitions(rows.sparkSession).bit_length()
-    blocked = rows.withColumn("block", F.shiftright(F.xxhash64(key), 64 - bits))
-    return with_position(blocked, group, "block", [F.xxhash64(key), *ties], name).drop("block")
+    keys = [group, *order, "serial"]
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "unsorted")
+    ordered = stored.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("serial")
+    blocks = ordered.withColumns({"block": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    blocks = materialize(blocks, "sorted")
+
+    sizes = blocks.groupBy(group, "block").agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    earlier = F.sum("size").over(Window.partitionBy(group).orderBy("block")) - F.col("size")
+    shifts = materialize(sizes.select(group, "block", (earlier - F.col("first")).alias("shift")), "shifts")
+    shifted = blocks.join(broadcast_if_fits(shifts), [group, "block"])
+    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("shift")
