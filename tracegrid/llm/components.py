@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracegrid.llm.spread import look_up
 from tracegrid.storage import materialize
 
 
@@ -22,21 +23,21 @@ class Forest:
                 self.root = above
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Add the ``lowest`` parent of one end of each edge; null if it has none."""
+    lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("lowest"))
+    return look_up(edges, materialize(lowest, "lowest"), end, spread_by=other_end)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
-    # Stored, so that both sides of the join are plain shuffles and adaptive execution can split a hub's children.
-    above = materialize(_lowest_parents(edges).withColumnRenamed("node", "parent"), "grandparents")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return _with_lowest(edges, "parent", "node").select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges), "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
+    return _with_lowest(edges, "node", "parent").select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
