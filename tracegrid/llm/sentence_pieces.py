@@ -9,8 +9,10 @@ Token ids are stored as byte strings of little-endian unsigned 32-bit integers,
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -129,28 +131,29 @@ class PieceModel:
             changed = np.concatenate([merged - 1, merged])
             pair[changed] = self._find_pairs(symbols[changed], symbols.take(changed + 1, mode="clip"))
 
+    @cached_property
+    def _merges(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pairs.tolist(), zip(self.pair_ranks.tolist(), self.pair_pieces.tolist())))
+
     def _merge_long_word(self, symbols: list[int]) -> np.ndarray:
-        """Make the same merges in the same order for one word, taking its pairs from a heap."""
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < len(symbols):
-                first, second = symbols[left], symbols[after[left]]
-                if first << 32 | second in self.pairs:
-                    pair = self.pairs.get_loc(first << 32 | second)
-                    rank, piece = self.pair_ranks.item(pair), self.pair_pieces.item(pair)
-                    heapq.heappush(queue, (rank, left, first, second, piece))
-
-        for place in range(len(symbols)):
-            offer(place)
+        """Make the same merges in the same order for one word, taking them from a heap of rank and place."""
+        merges, count = self._merges, len(symbols)
+        symbols, after, before = [*symbols, -1], array("q", range(1, count + 1)), array("q", range(-1, count))
+
+        def merge_at(left: int) -> tuple[int, int] | None:
+            return merges.get(symbols[left] << 32 | symbols[after[left]])
+
+        queue = [merge[0] << 32 | left for left in range(count) if (merge := merge_at(left))]
+        heapq.heapify(queue)
         while queue:
-            _, left, first, second, piece = heapq.heappop(queue)
-            if symbols[left] == first and symbols[right := after[left]] == second:
-                symbols[left], symbols[right] = piece, -1
+            rank, left = divmod(heapq.heappop(queue), 1 << 32)
+            if (merge := merge_at(left)) and merge[0] == rank:
+                right = after[left]
+                symbols[left], symbols[right] = merge[1], -1
                 after[left], before[after[right]] = after[right], left
-                offer(before[left])
-                offer(left)
+                for place in (before[left], left):
+                    if merge := merge_at(place):
+                        heapq.heappush(queue, merge[0] << 32 | place)
         return np.array([symbol for symbol in symbols if symbol >= 0], np.int32)
 
     def _encode_words(self, characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
