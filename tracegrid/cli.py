@@ -100,7 +100,10 @@ def _sheets(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a store from a tree of published files."""
-    adopt_published(options.published, Store(spark, options.store, _analyzer(options)))
+    analyzer = _analyzer(options)
+    if options.config:
+        analyzer = Dataset(spark, options.config).network(analyzer).with_extras().analyzer
+    adopt_published(options.published, Store(spark, options.store, analyzer))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -160,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     add("l1", _l1, means)
     add("refresh", _refresh, means).add_argument("--months", **months)
     add("watch", _watch, logs).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    for reader in (add("report", _report, config), add("adopt", _adopt, store)):
+    adopt = add("adopt", _adopt, store)
+    adopt.add_argument("--config", help="folder of the configuration tables, to adopt the catalog's extras too")
+    for reader in (add("report", _report, config), adopt):
         reader.add_argument("--published", required=True, help="tree of published files, with one folder per site")
 
     sheets = add("sheets", _sheets)
