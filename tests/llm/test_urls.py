@@ -67,6 +67,13 @@ def test_ties_defaults_and_literal_wildcards(spark):
     assert rows_of(judge_urls(pages, []), "verdict") == [("allow",)] * 3
 
 
+def test_other_spellings_do_not_get_past_a_resolving_filter(spark):
+    tricks = ["kim@example.com.:80/de/", "example.com/%64e/a", "example.com//de/.", "example.com/../en/../de/b/.."]
+    urls = [f"http://{address}" for address in [*tricks, "a.net", "example.com/de", "example.com/de/../en/"]]
+    judged = judge_urls(spark.createDataFrame(enumerate(urls), "id long, url string"), SITE_RULES, resolve=True)
+    assert [verdict for _, verdict in rows_of(judged, "id", "verdict")] == 5 * ["block"] + 2 * ["allow"]
+
+
 def test_the_query_matches_its_sql(spark, corpus_dir):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW pages AS FROM '{corpus_dir}/pages.parquet'")

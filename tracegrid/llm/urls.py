@@ -1,9 +1,12 @@
 """Allowing and blocking URLs by wildcard rules, all of which one automaton checks in a single pass over each URL."""
 
+import posixpath
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,11 +62,20 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allow") -> DataFrame:
+def _resolved(canonical: str) -> str:
+    """Where a server would take this URL: without user, port, final dot, percent escapes and dot segments."""
+    host, _, path = canonical[1:].partition("/")
+    host = re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2]).rstrip(".")
+    path = "/" + unquote(path).lstrip("/")
+    return f".{host}{posixpath.normpath(path).rstrip('/')}{'/' * path.endswith(('/', '/.', '/..'))}"
+
+
+def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allow", resolve: bool = False) -> DataFrame:
     """Add or replace ``host``, ``path``, ``verdict``, and the deciding ``rule``'s name and ``pattern``.
 
     A ``url`` that no rule matches gets the ``default`` verdict. One that is null or lacks ``://`` has an empty host and
-    path. Rows are independent and not shuffled. Rules whose masks exceed ``MAX_AUTOMATON_BYTES`` are a ``ValueError``.
+    path. With ``resolve``, rules also see through other spellings of an address, such as ``a.net:80/x/../%64e/``.
+    Rows are independent and not shuffled. Rules whose masks exceed ``MAX_AUTOMATON_BYTES`` are a ``ValueError``.
     """
     ranked = sorted(rules, key=lambda rule: (-rule.priority, rule.verdict != "block"))
     automaton = WildcardAutomaton([rule.pattern for rule in ranked])
@@ -76,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: Verdict = "allo
     @F.arrow_udf("rule string, verdict string, pattern string")
     def decide(urls: pa.Array) -> pa.Array:
         matcher, results = shared.value
-        return results.take(matcher.first_match(urls.to_pylist()) % len(results))
+        texts = [_resolved(url) if resolve else url for url in urls.to_pylist()]
+        return results.take(matcher.first_match(texts) % len(results))
 
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     outcome = decide(F.concat(F.lit("."), "host", "path"))
