@@ -1,6 +1,5 @@
 """Incremental publication: marks, overlaps, backfills, and stops at every step."""
 
-import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -8,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rows import at, co2_minute, minute, network, table, values, write_file, write_log
+from tests.rows import at, co2_minute, minute, network, spoil, table, values, write_file, write_log
 from tracegrid.plans import publish
 from tracegrid.plans.l0 import LogScope, MonthRange, merged_months, publish_samples, reprocess_l0, run_l0, stage_samples
 from tracegrid.plans.l1 import append_minutes, refresh_l1, run_l1, stage_due_months
@@ -143,13 +142,6 @@ def test_refreshing_brings_l1_in_step_with_a_reprocessed_month(spark: SparkSessi
     assert values(refresh_l1(store, thresholds, july).staged["reasons"], "month", "stale") == [("2019-07", False)]
 
 
-def spoil(path: Path) -> None:
-    """Make a file's content useless, for the test, without changing its size or time."""
-    before = path.stat()
-    path.write_bytes((b"?\n" * before.st_size)[: before.st_size])
-    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
 def test_a_second_run_opens_only_logs_that_are_new_changed_or_reach_the_mark(spark: SparkSession, tmp_path: Path):
     store, scope = Store(spark, str(tmp_path / "store")), LogScope(str(tmp_path / "logs"))
     for step, name in enumerate(["old", "changed", "latest"]):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rows import at, co2_minute, minute, network, sample, table, values, write_file, write_log
+from tests.rows import at, co2_minute, minute, network, sample, spoil, table, values, write_file, write_log
 from tracegrid.functions.clock import MINUTE, floor_time
 from tracegrid.operators.blocks import instalments
 from tracegrid.operators.merge import BEFORE_MARK
@@ -141,6 +141,17 @@ def test_a_backlog_comes_in_bounded_batches_in_order_of_arrival(spark: SparkSess
     assert len(batches) == 3 and sum(batches, []) == list("012345")
 
 
+def test_old_journal_files_need_not_be_opened_to_know_their_logs(spark: SparkSession, tmp_path: Path, monkeypatch):
+    monkeypatch.setattr("tracegrid.streaming.watch.FILES_PER_VOLUME", 2)
+    for number in range(3):
+        write_file(tmp_path, f"logs/s0/{number}.dat", "A\n1")
+        watch_in(spark, tmp_path).announce()
+    pages = sorted((tmp_path / "journal").glob("*.parquet"), key=os.path.getmtime)
+    spoil(pages[0])
+    watch_in(spark, tmp_path).announce()
+    assert len(pages) == 3 and set((tmp_path / "journal").glob("*.parquet")) == set(pages)
+
+
 def test_logs_are_announced_while_a_watch_keeps_running(spark: SparkSession, tmp_path: Path):
     (tmp_path / "logs").mkdir()
     announcing = watch_in(spark, tmp_path).keep_announcing("1 second")
@@ -163,7 +174,7 @@ def test_a_backfill_that_the_mark_shuts_out_is_quarantined_and_counted(spark: Sp
     assert set(values(store.quarantine.read(), "source_file", "reason")) == {("s0/1.dat", BEFORE_MARK)}
 
 
-def test_late_samples_explain_every_minute_that_the_stream_lacks(spark, datasets: dict[str, str], tmp_path: Path):
+def test_late_samples_and_batch_edges_explain_every_difference_from_one_run(spark, datasets, tmp_path: Path):
     trial = Trial(spark, datasets["given"])
     live, batch = (trial.store(l0=trial["l0_minutes"], ledger=trial["ledger"]) for _ in range(2))
     watch = watch_in(spark, tmp_path)
@@ -176,6 +187,10 @@ def test_late_samples_explain_every_minute_that_the_stream_lacks(spark, datasets
     valid = (store.l0.read().dropna(subset="co2_avg") for store in (live, batch))
     streamed, whole = (set(values(minutes, "site", "local_time")) for minutes in valid)
     assert streamed < whole and whole - streamed <= excused
+    # A minute at which a batch ended is the mean of its two versions. No other may differ without late samples.
+    both = live.l0.read().alias("live").join(batch.l0.read().alias("batch"), ["site", "local_time"])
+    changed = set(values(both.where("abs(live.co2_avg - batch.co2_avg) > 1e-9"), "site", "local_time"))
+    assert changed <= excused | set(values(live.ledger.read(), "site", "last_time"))
     assert sum(values(running_receipt(live), "dropped")) == late.count()
 
 

@@ -17,6 +17,7 @@ from tracegrid.sources.text import SPLIT_SCHEMA, Tree
 from tracegrid.storage import Location, materialize, scratch_scope
 
 BATCH_BYTES = 256 * 1024**3
+FILES_PER_VOLUME = 256
 
 
 @dataclass(frozen=True)
@@ -37,16 +38,27 @@ class LogWatch:
 
     def announce(self) -> None:
         """Add the logs that the journal lacks. Its files appear by rename, so a stop loses or repeats no log."""
-        spark = self.tree.spark
-        Location(spark, self.journal).make_folder()
-        announced = spark.read.schema(SPLIT_SCHEMA).parquet(self.journal)
         with scratch_scope():
-            new = materialize(self.tree.listing().join(announced, "location", "left_anti"), "new-logs")
+            new = materialize(self.tree.listing().join(self._announced(), "location", "left_anti"), "new-logs")
             total = new.agg(F.sum("size")).first()[0]
             for batch in instalments(new, "modified", total // self.batch_bytes + 1) if total else ():
                 splits = self.tree.splits(batch, log_format(self.skip_lines))
                 splits.repartition(1).write.parquet(self.journal, mode="append")
 
+    def _announced(self) -> DataFrame:
+        """The locations in the journal. Its older files are copied into volumes, so that few need to be opened."""
+        spark, folder = self.tree.spark, f"{self.journal}/_index/volumes"
+        Location(spark, folder).make_folder()
+        volumes = spark.read.schema("location string, added bigint").parquet(folder)
+        pages = spark.read.schema(SPLIT_SCHEMA).parquet(self.journal)
+        volume_count, page_count = (len(table._jdf.inputFiles()) for table in (volumes, pages))
+        bound_until = volumes.agg(F.max("added")).first()[0] if volume_count else 0
+        added = F.unix_micros("_metadata.file_modification_time")
+        loose = pages.where(added >= bound_until).select("location", added.alias("added"))
+        if page_count >= (volume_count + 1) * FILES_PER_VOLUME:
+            loose.repartition(1).write.parquet(folder, mode="append")
+        return volumes.union(loose)
+
     def keep_announcing(self, interval: str) -> StreamingQuery:
         """Call :meth:`announce` every ``interval``, such as ``"5 minutes"``, until the returned query is stopped."""
         ticks = self.tree.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
