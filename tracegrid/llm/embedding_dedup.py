@@ -2,7 +2,8 @@
 
 Equal vectors become one weighted point. The tree's top level is a net of centres, and every point joins the cell of
 the nearest. Cells are cut into blocks of bounded size, each of which grows the lower levels once. Two blocks meet in a
-dual traversal unless the covering radii of their cells keep them apart.
+dual traversal unless the covering radii of their cells keep them apart. Tasks fetch the trees that they need from
+shared storage, so only file names are shuffled, and disk use stays in proportion to the input.
 
 How much is pruned depends on the data. Clustered embeddings meet only nearby cells. Vectors spread evenly over many
 dimensions defeat any ball bound, and the work then grows with the square of their number.
@@ -13,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +25,11 @@ from tracegrid.llm.components import Forest, connected_components
 from tracegrid.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from tracegrid.llm.spread import look_up
 from tracegrid.session import shuffle_partitions
-from tracegrid.storage import materialize
+from tracegrid.storage import Location, materialize, scratch_folder
 
 MIN_COSINE = 0.95
 _ROWS_AT_ONCE = 256
+_PARTNERS_AT_ONCE = 4
 
 Report = Callable[[CoverTree, CoverTree, float], Iterator[pa.RecordBatch]]
 
@@ -97,6 +101,16 @@ def _block_trees(points: DataFrame, count: int, width: int, threshold: float, si
     return grouped.applyInArrow(grow, "block long, tree binary, partners array<long>")
 
 
+def _meetings(trees: DataFrame) -> DataFrame:
+    """Every pair of partner blocks once, as a tree's ``file`` with those of a few ``others``, spread over tasks."""
+    stored = trees.select("block", "partners", F.col("_metadata.file_name").alias("file"))
+    pairs = stored.select("block", "file", F.explode("partners").alias("partner")).where("block <= partner")
+    named = pairs.join(stored.select(F.col("block").alias("partner"), F.col("file").alias("other")), "partner")
+    runs = named.withColumn("run", F.floor(F.col("partner") / _PARTNERS_AT_ONCE))
+    spread = runs.repartition(shuffle_partitions(trees.sparkSession), "file", "run")
+    return spread.groupBy("file", "run").agg(F.collect_list("other").alias("others")).drop("run")
+
+
 def _traverse(points: DataFrame, threshold: float, sizes: BlockSizes, report: Report, schema: str) -> DataFrame:
     """Run ``report`` on the trees of every two partner blocks, and on each block's tree with itself."""
     if not 0 < threshold < 1:
@@ -106,13 +120,23 @@ def _traverse(points: DataFrame, threshold: float, sizes: BlockSizes, report: Re
     if not count:
         return spark.createDataFrame([], schema)
 
+    folder = f"{scratch_folder(spark, 'trees')}/blocks"
+    _block_trees(points, count, width, threshold, sizes).write.option("maxRecordsPerFile", 1).parquet(folder)
+    address = Location(spark, folder).arrow_uri()
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [CoverTree.from_bytes(packed.as_py()) for batch in batches for packed in batch["tree"]]
-        yield from report(trees[0], trees[-1], threshold)
+        files, base = FileSystem.from_uri(address)
+
+        def fetch(name: str) -> CoverTree:
+            with files.open_input_file(f"{base}/{name}") as file:
+                return CoverTree.from_bytes(ParquetFile(file).read(["tree"], use_threads=False)["tree"][0].as_py())
+
+        for own, others in (row.values() for batch in batches for row in batch.to_pylist()):
+            left = fetch(own)
+            for other in others:
+                yield from report(left, left if other == own else fetch(other), threshold)
 
-    sides = _block_trees(points, count, width, threshold, sizes).withColumn("partner", F.explode("partners"))
-    pairs = sides.select(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "tree")
-    return pairs.repartition(shuffle_partitions(spark), "low", "high").groupBy("low", "high").applyInArrow(meet, schema)
+    return _meetings(spark.read.parquet(folder)).mapInArrow(meet, schema)
 
 
 def _point_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[pa.RecordBatch]:
