@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracegrid.llm.arrays import matrix
 from tracegrid.llm.columns import identity, whole_text
+from tracegrid.llm.shipping import use_small_batches
 from tracegrid.llm.spread import look_up
 from tracegrid.llm.text_features import TextFeatures, text_features
 from tracegrid.llm.urls import url_host, url_path
@@ -129,6 +130,7 @@ def score_quality(
     repeated ones vote, a tie counting as no label; with no labels at all, every quality is 0.5. Repeated rows count
     each time and get equal results. Other columns are ignored; an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     host, path = (F.coalesce(level.cast("string"), F.lit("")) for level in (host, path))
     measured = docs.select(
         identity().alias("identity"),

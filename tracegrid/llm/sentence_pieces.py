@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tracegrid.llm.arrays import by_bytes, byte_strings, flat_bytes, offsets_of, ranges
 from tracegrid.llm.columns import whole_text
-from tracegrid.llm.shipping import ship
+from tracegrid.llm.shipping import ship, use_small_batches
 
 _SPACE = "▁"
 _CODE_POINTS = 0x110000
@@ -227,6 +227,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, marks: bool = True) ->
     With ``marks`` they lie between the begin and end ids. A null text counts as empty, and invalid UTF-8 as U+FFFD.
     Rows are independent and not shuffled; an existing column ``ids`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     shared = ship(docs.sparkSession, model)
 
     @F.arrow_udf("binary")

@@ -1,4 +1,4 @@
-"""Sending models of a bounded size, such as vocabularies, to the Python workers."""
+"""Sending texts, and models of a bounded size such as vocabularies, to the Python workers."""
 
 import pickle
 from typing import Any
@@ -6,6 +6,9 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 1024 * 1024
+
 
 class _WithCode:
     """Unpickles as the value that it wraps, even where this package is not installed."""
@@ -20,3 +23,12 @@ class _WithCode:
 def ship(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model together with its class. A worker unpacks it once, however many tasks it runs."""
     return spark.sparkContext.broadcast(_WithCode(model))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has its own setting.
+
+    A batch of texts is held several times outside the heap, which at Spark's default costs hundreds of MB per executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

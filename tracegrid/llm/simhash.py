@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tracegrid.llm.arrays import each_text, slices
 from tracegrid.llm.columns import identity, whole_text
 from tracegrid.llm.components import Forest, connected_components
+from tracegrid.llm.shipping import use_small_batches
 from tracegrid.llm.spread import look_up
 from tracegrid.llm.vantage_tree import VantageTree, depth_for
 from tracegrid.operators.lookup import broadcast_if_fits
@@ -168,6 +169,7 @@ def near_duplicate_texts(
     other. Null ids rank last, and a hash of the text settles equal ids. Repeated rows get equal results. Other columns
     are ignored, and an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     prints = docs.select(identity().alias("identity"), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
     links = _search(_distinct(prints), max_distance, sizes, spanning=True)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tracegrid.llm.arrays import by_bytes, byte_strings, offsets_of, ranges
 from tracegrid.llm.columns import whole_text
-from tracegrid.llm.shipping import ship
+from tracegrid.llm.shipping import ship, use_small_batches
 
 # The word pattern of the byte-level pre-tokenizer, with possessive repeats where they cannot change a match.
 _WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
@@ -77,6 +77,7 @@ def token_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: i
     ``ids`` (little-endian unsigned 32-bit integers). Only a document's first piece can be shorter than ``capacity``.
     A null or empty text is the end id alone. Repeated rows give repeated pieces, and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     shared = ship(docs.sparkSession, encoder)
     ending = np.array([end_id], np.uint32)
 
