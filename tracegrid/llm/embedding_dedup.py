@@ -14,8 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import ParquetFile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +21,10 @@ from tracegrid.llm.arrays import matrix, offsets_of, ranges, slices
 from tracegrid.llm.columns import constant_array, is_finite
 from tracegrid.llm.components import Forest, connected_components
 from tracegrid.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
-from tracegrid.llm.spread import look_up
+from tracegrid.llm.shipping import store_for_fetching
+from tracegrid.llm.spread import hash_sample, look_up
 from tracegrid.session import shuffle_partitions
-from tracegrid.storage import Location, materialize, scratch_folder
+from tracegrid.storage import materialize
 
 MIN_COSINE = 0.95
 _ROWS_AT_ONCE = 256
@@ -78,7 +77,7 @@ def _with_cells(points: DataFrame, centres: np.ndarray) -> DataFrame:
 def _block_trees(points: DataFrame, count: int, width: int, threshold: float, sizes: BlockSizes) -> DataFrame:
     """One row per block: its number, its packed tree, and the ``partners`` that the top level cannot rule out."""
     block_rows = max(sizes.block // width, 1)
-    sample = points.orderBy(F.xxhash64("point")).limit(max(sizes.sample // width, 1)).toArrow()["embedding"]
+    sample = hash_sample(points, "point", max(sizes.sample // width, 1)).toArrow()["embedding"]
     centres = _farthest_first(_unit_vectors(sample, width), -(-count // block_rows))
     placed = materialize(_with_cells(points, centres), "cells")
 
@@ -103,9 +102,8 @@ def _block_trees(points: DataFrame, count: int, width: int, threshold: float, si
 
 def _meetings(trees: DataFrame) -> DataFrame:
     """Every pair of partner blocks once, as a tree's ``file`` with those of a few ``others``, spread over tasks."""
-    stored = trees.select("block", "partners", F.col("_metadata.file_name").alias("file"))
-    pairs = stored.select("block", "file", F.explode("partners").alias("partner")).where("block <= partner")
-    named = pairs.join(stored.select(F.col("block").alias("partner"), F.col("file").alias("other")), "partner")
+    pairs = trees.select("block", "file", F.explode("partners").alias("partner")).where("block <= partner")
+    named = pairs.join(trees.select(F.col("block").alias("partner"), F.col("file").alias("other")), "partner")
     runs = named.withColumn("run", F.floor(F.col("partner") / _PARTNERS_AT_ONCE))
     spread = runs.repartition(shuffle_partitions(trees.sparkSession), "file", "run")
     return spread.groupBy("file", "run").agg(F.collect_list("other").alias("others")).drop("run")
@@ -120,23 +118,19 @@ def _traverse(points: DataFrame, threshold: float, sizes: BlockSizes, report: Re
     if not count:
         return spark.createDataFrame([], schema)
 
-    folder = f"{scratch_folder(spark, 'trees')}/blocks"
-    _block_trees(points, count, width, threshold, sizes).write.option("maxRecordsPerFile", 1).parquet(folder)
-    address = Location(spark, folder).arrow_uri()
+    trees, fetch = store_for_fetching(_block_trees(points, count, width, threshold, sizes), rows_per_file=1)
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(address)
-
-        def fetch(name: str) -> CoverTree:
-            with files.open_input_file(f"{base}/{name}") as file:
-                return CoverTree.from_bytes(ParquetFile(file).read(["tree"], use_threads=False)["tree"][0].as_py())
+    def tree_in(file: str) -> CoverTree:
+        (row,) = fetch(file, 1)
+        return CoverTree.from_bytes(row["tree"][0].as_py())
 
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, others in (row.values() for batch in batches for row in batch.to_pylist()):
-            left = fetch(own)
+            left = tree_in(own)
             for other in others:
-                yield from report(left, left if other == own else fetch(other), threshold)
+                yield from report(left, left if other == own else tree_in(other), threshold)
 
-    return _meetings(spark.read.parquet(folder)).mapInArrow(meet, schema)
+    return _meetings(trees).mapInArrow(meet, schema)
 
 
 def _point_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracegrid.llm.arrays import matrix
 from tracegrid.llm.columns import identity, whole_text
 from tracegrid.llm.shipping import use_small_batches
-from tracegrid.llm.spread import look_up
+from tracegrid.llm.spread import hash_sample, look_up
 from tracegrid.llm.text_features import TextFeatures, text_features
 from tracegrid.llm.urls import url_host, url_path
 from tracegrid.operators.lookup import broadcast_if_fits
@@ -73,7 +73,8 @@ def _probability(log_odds: Column) -> Column:
 def _train(measured: DataFrame, labels: DataFrame, max_rows: int) -> Classifier:
     votes = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("vote")).where("vote != 0.5")
     examples = measured.join(votes, measured["identity.doc_id"] == votes["doc_id"])
-    sample = examples.orderBy(F.xxhash64("identity")).limit(max_rows).select("features", "vote").toArrow()
+    examples = materialize(examples.select("identity", "features", "vote"), "examples")
+    sample = hash_sample(examples, "identity", max_rows).drop("identity").toArrow()
     features = matrix(sample["features"], len(TextFeatures._fields)).astype(np.float64)
     return Classifier.fit(features, sample["vote"].to_numpy() > 0.5)
 

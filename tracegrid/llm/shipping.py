@@ -1,14 +1,24 @@
-"""Sending texts, and models of a bounded size such as vocabularies, to the Python workers."""
+"""Getting texts, bounded models such as vocabularies, and stored blocks of an index to the Python workers."""
 
 import pickle
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracegrid.storage import Location, scratch_folder
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 
+# Inside a task: the rows of a stored file with this name, in order, so many at a time.
+Fetch = Callable[[str, int], Iterator[pa.RecordBatch]]
+
 
 class _WithCode:
     """Unpickles as the value that it wraps, even where this package is not installed."""
@@ -32,3 +42,21 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def store_for_fetching(rows: DataFrame, rows_per_file: int) -> tuple[DataFrame, Fetch]:
+    """Write rows to shared storage; returns them with the name of their ``file``, and a way for tasks to read one.
+
+    A block that many tasks need is then stored once, where a shuffle would write a copy of it for each of them.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'blocks')}/rows"
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    address = Location(spark, folder).arrow_uri()
+
+    def fetch(name: str, rows_at_once: int) -> Iterator[pa.RecordBatch]:
+        files, base = FileSystem.from_uri(address)
+        with files.open_input_file(f"{base}/{name}") as file:
+            yield from ParquetFile(file, buffer_size=_BATCH_BYTES).iter_batches(rows_at_once, use_threads=False)
+
+    return spark.read.schema(rows.schema).parquet(folder).withColumn("file", F.col("_metadata.file_name")), fetch

@@ -19,7 +19,7 @@ from tracegrid.llm.arrays import each_text, slices
 from tracegrid.llm.columns import identity, whole_text
 from tracegrid.llm.components import Forest, connected_components
 from tracegrid.llm.shipping import use_small_batches
-from tracegrid.llm.spread import look_up
+from tracegrid.llm.spread import hash_sample, look_up
 from tracegrid.llm.vantage_tree import VantageTree, depth_for
 from tracegrid.operators.lookup import broadcast_if_fits
 from tracegrid.session import shuffle_partitions
@@ -93,7 +93,7 @@ def _plant(points: DataFrame, count: int, max_distance: int, sizes: TreeSizes) -
 def _route(points: DataFrame, max_distance: int, sizes: TreeSizes) -> DataFrame:
     """Send each fingerprint to its own shard as a resident, and across nearby boundaries as a visitor."""
     planted, tree_size = _plant(points, points.count(), max_distance, sizes)
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(sizes.sample).collect()
+    sample = hash_sample(points, "fingerprint", sizes.sample).collect()
     seeds = np.array([row.fingerprint for row in sample] or [0], np.int64).view(np.uint64)
     top = VantageTree(seeds, depth_for(tree_size, sizes.shard))
 

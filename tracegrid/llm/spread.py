@@ -1,4 +1,4 @@
-"""Joins and row numbers that spread one huge group over many tasks."""
+"""Joins, samples and row numbers that bring neither a huge group nor a whole table into one task."""
 
 from collections.abc import Sequence
 
@@ -23,6 +23,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     return salted.join(wanted, [key, "salt"], "left").drop("salt")
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to ``size`` stored rows with the lowest hashes of a key. Only about twice as many ever leave their tasks."""
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    return rows.where(draw * rows.count() <= 2 * size + 64).orderBy(draw).limit(size)
+
+
 def with_position(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each non-null group from 0, and add the ``block`` that holds them.
 
