@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracegrid.functions.numbers import bit_mask
 from tracegrid.operators.lookup import broadcast_if_fits, fits_in_memory
 from tracegrid.session import shuffle_partitions
 from tracegrid.storage import materialize
 
+_BITMAP_ADDRESS_BITS = 20
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join stored rows to a stored table with one row per key, however many rows share a key.
@@ -23,6 +26,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     return salted.join(wanted, [key, "salt"], "left").drop("salt")
 
 
+def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join rows, few of which match, to a stored table.
+
+    If the table is too large to broadcast, a bitmap of its keys' hashes, which has a fixed size, is broadcast instead.
+    It passes every match, and keeps most other rows out of the shuffle.
+    """
+    if fits_in_memory(table):
+        return rows.join(F.broadcast(table), key)
+    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_ADDRESS_BITS), F.xxhash64(key).bitwiseAND(63)
+    bitmap = table.groupBy(word.alias("word")).agg(bit_mask(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.bit_get("bits", bit.cast("int")) == 1)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi").join(table.hint("merge"), key)
+
+
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Up to ``size`` stored rows with the lowest hashes of a key. Only about twice as many ever leave their tasks."""
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
