@@ -37,7 +37,7 @@ def sorted_scores(vectors: np.ndarray, queries: range, k: int, skip_own: bool) -
 def test_search_is_exact_across_shards_and_blocks(spark, width, spread, skip_own):
     vectors = varied(1200, width, spread)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    sizes = TileSizes(shard=300 * width, block=70 * width, bucket=100)
+    sizes = TileSizes(shard=300, block=70 * width, bucket=100)
     found = top_products(table.where("vec_id % 7 = 0"), table, 5, skip_own, sizes)
     assert rows_of(found) == sorted_scores(vectors, range(0, 1200, 7), 5, skip_own)
 
@@ -60,7 +60,8 @@ def test_pruning_spares_most_products(monkeypatch, width, spread, uses_coordinat
     monkeypatch.setattr(norm_buckets, "_by_coordinates", counted_coordinates)
     vectors, ids = varied(40_000, width, spread), np.arange(40_000)
     queries = Vectors(ids[:60], vectors[:60])
-    leaders = best_products(queries, np.full(60, NO_SCORE), Vectors(ids, vectors), 3, True, 1024)
+    buckets = (Vectors(rows, vectors[rows]) for rows in np.split(np.argsort(-np.linalg.norm(vectors, axis=1)), 40))
+    leaders = best_products(queries, np.full(60, NO_SCORE), buckets, 3, skip_own=True)
     assert leaders.ids.ravel().tolist() == [row[2] for row in sorted_scores(vectors, range(60), 3, True)]
     assert sum(verified.values()) < 0.3 * 60 * len(vectors)
     assert (verified["coordinates"] > 0) == uses_coordinates

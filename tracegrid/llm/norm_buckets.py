@@ -1,4 +1,4 @@
-"""Exact largest inner products within one tile of queries and candidates, after Teflioudi, Gemulla and Mykytiuk (2015).
+"""Exact largest inner products of a block of queries in one shard, after Teflioudi, Gemulla and Mykytiuk (2015).
 
 Candidates are cut into buckets of similar length and visited from the longest. A query's k-th best score so far,
 divided by its own length and the bucket's greatest, is the cosine that a candidate there must reach. Above 1 the bucket
@@ -6,7 +6,7 @@ is skipped. Otherwise the query takes whichever leaves less to verify: the candi
 whose direction is feasible in the query's largest coordinates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -106,9 +106,13 @@ def _by_coordinates(queries: Vectors, rows: np.ndarray, opening: np.ndarray, buc
     return query, member, np.einsum("ij,ij->i", queries.values[query], bucket.values[member])
 
 
+def _shortest_useful(queries: Vectors, thresholds: np.ndarray) -> np.ndarray:
+    return np.maximum(thresholds, 0) / np.maximum(queries.lengths, 1) * (1 - SLACK)
+
+
 def _probe(queries: Vectors, thresholds: np.ndarray, bucket: Vectors, keep: int) -> Iterator[Hits]:
     """Batches of (query, member, score) that include all of a bucket's candidates which matter to a query."""
-    shortest = np.maximum(thresholds, 0) / np.maximum(queries.lengths, 1) * (1 - SLACK)
+    shortest = _shortest_useful(queries, thresholds)
     long_enough = np.searchsorted(-bucket.lengths, -shortest, side="right")
     alive = np.flatnonzero(long_enough)
     alive = alive[np.argsort(long_enough[alive])]
@@ -125,16 +129,18 @@ def _probe(queries: Vectors, thresholds: np.ndarray, bucket: Vectors, keep: int)
             yield _by_length(queries, rows, thresholds[rows], bucket, long_enough[rows].max(), keep)
 
 
-def best_products(
-    queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, skip_own: bool, bucket_size: int
-) -> Leaders:
-    """Each query's ``k`` best candidates. Those that score below its floor may be missing."""
+def best_products(queries: Vectors, floors: np.ndarray, buckets: Iterable[Vectors], k: int, skip_own: bool) -> Leaders:
+    """Each query's ``k`` best candidates, which come by falling length. Those below its floor may be missing.
+
+    Once a bucket is too short for every query, no further one is asked for.
+    """
     leaders = Leaders(floors, k)
-    order = np.lexsort((candidates.ids, -candidates.lengths))
-    for part in slices(len(order), bucket_size):
-        bucket = Vectors(candidates.ids[order[part]], candidates.values[order[part]])
+    for bucket in buckets:
+        thresholds = leaders.thresholds()
+        if _shortest_useful(queries, thresholds).min() > bucket.lengths[0]:
+            break
         spare = np.unique(bucket.ids, return_counts=True)[1].max() if skip_own else 0
-        for query, member, scores in _probe(queries, leaders.thresholds(), bucket, k + spare):
+        for query, member, scores in _probe(queries, thresholds, bucket, k + spare):
             allowed = (queries.ids[query] != bucket.ids[member]) | (not skip_own)
             leaders.offer(query[allowed], bucket.ids[member[allowed]], scores[allowed])
     return leaders

@@ -1,41 +1,40 @@
 """Exact top-k search by inner product over vectors that are grouped by length.
 
-Candidates are cut into shards from the longest to the shortest. All queries first meet the longest shard, which gives
-each a floor for its k-th score. Since a product is at most the product of the lengths, a query then travels only to
-the shards that are long enough to reach its floor. A task holds one block of queries and one shard at a time, and
-prunes within them as ``norm_buckets`` describes.
+Candidates are sorted from the longest to the shortest and stored as shards. All queries first meet the longest shard,
+which gives each a floor for its k-th score. Since a product is at most the product of the lengths, a query then
+travels only to the shards that are long enough to reach its floor. A task holds one block of queries and streams one
+shard past it bucket by bucket, pruning as ``norm_buckets`` describes. Candidates are shuffled once and never copied.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.llm.arrays import matrix
-from tracegrid.llm.columns import constant_array, is_finite
+from tracegrid.llm.columns import is_finite
 from tracegrid.llm.norm_buckets import NO_SCORE, SLACK, Vectors, best_products
+from tracegrid.llm.shipping import ship, store_for_fetching
 from tracegrid.session import shuffle_partitions
 from tracegrid.storage import materialize
 
 # Up to this length the product of two vectors fits a long.
 _MAX_LENGTH = 3e9
-_CLASSES_PER_DOUBLING = 16
-_CLASSES = 32 * _CLASSES_PER_DOUBLING
+_FEWEST_QUERIES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class TileSizes:
-    """The vector components in a ``shard`` and a query ``block``, and the vectors in a ``bucket``.
+    """The most vectors in a ``shard`` and a ``bucket``, and the most components in a ``block`` of queries.
 
     No size changes the result.
     """
 
     shard: int = 2**20
-    block: int = 2**20
     bucket: int = 1024
+    block: int = 2**20
 
 
 def quantise(vector: Column, scale: float) -> Column:
@@ -44,31 +43,64 @@ def quantise(vector: Column, scale: float) -> Column:
 
 
 def _measured(vectors: DataFrame) -> DataFrame:
+    """The usable vectors, stored with their ``length``."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.dropna(subset="vec_id").withColumn("length", F.sqrt(squares)).where(F.col("length") < _MAX_LENGTH)
-
-
-def _length_class(length: Column) -> Column:
-    return F.least(F.floor(F.log2(length + 1) * _CLASSES_PER_DOUBLING), F.lit(_CLASSES - 1)).cast("int")
-
-
-def _search_tiles(queries: DataFrame, shards: DataFrame, width: int, k: int, skip_own: bool, bucket: int) -> DataFrame:
-    """The best ``k`` of each query in each tile. Both sides name their tile by ``block`` and ``shard``."""
-    schema = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(asked) or not len(offered):
-            return schema.empty_table()
-        probes, items = (Vectors(side["vec_id"].to_numpy(), matrix(side["vector"], width)) for side in (asked, offered))
-        leaders = best_products(probes, asked["floor"].to_numpy(), items, k, skip_own, bucket)
-        query, place = np.nonzero(leaders.scores != NO_SCORE)
-        return pa.table([probes.ids[query], leaders.ids[query, place], leaders.scores[query, place]], schema=schema)
-
-    def tiled(side: DataFrame) -> GroupedData:
-        return side.repartition(shuffle_partitions(side.sparkSession), "block", "shard").groupBy("block", "shard")
-
-    return tiled(queries).cogroup(tiled(shards)).applyInArrow(search, "query_id long, vec_id long, score long")
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna(subset="vec_id")
+    return materialize(rows.withColumn("length", F.sqrt(squares)), "vectors").where(F.col("length") < _MAX_LENGTH)
+
+
+class _LengthIndex:
+    """Candidates in shared storage. Of each shard, only its file names and its greatest length are held here."""
+
+    def __init__(self, candidates: DataFrame, sizes: TileSizes) -> None:
+        order = [F.desc("length"), "vec_id"]
+        ordered = _measured(candidates).repartitionByRange(*order).sortWithinPartitions(*order)
+        stored, self._fetch = store_for_fetching(ordered, sizes.shard)
+        extents = [F.max("length"), F.min("length"), F.count("*"), F.max(F.size("vector"))]
+        files = sorted(stored.groupBy("file").agg(*extents).collect(), key=lambda file: file[1:3], reverse=True)
+
+        self._sizes, self._width, self.longest = sizes, 1, []
+        shards, room = [], 0
+        for name, longest, _, count, width in files:
+            if count > room:
+                shards.append([])
+                self.longest.append(longest)
+                room = sizes.shard
+            shards[-1].append(name)
+            room, self._width = room - count, max(self._width, width)
+        self._shards = ship(candidates.sparkSession, shards)
+
+    def shards_reaching(self, length: Column) -> Column:
+        """How many shards, from the first, hold a vector that is at least this long."""
+        ascending = np.array(self.longest[::-1])
+
+        @F.arrow_udf("long")
+        def count(lengths: pa.Array) -> pa.Array:
+            return pa.array(len(ascending) - np.searchsorted(ascending, lengths.to_numpy()))
+
+        return count(length)
+
+    def search(self, visits: DataFrame, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
+        """The best ``k`` of each visit, which is one of the ``queries`` with a ``shard`` and a ``floor``."""
+        count, widest = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+        width, tasks = max(self._width, widest or 0), shuffle_partitions(visits.sparkSession)
+        blocks = max(count * width // self._sizes.block, min(count // _FEWEST_QUERIES_PER_BLOCK, tasks)) + 1
+        shards, fetch, bucket = self._shards, self._fetch, self._sizes.bucket
+
+        def vectors(rows: pa.Table | pa.RecordBatch) -> Vectors:
+            return Vectors(rows["vec_id"].to_numpy(), matrix(rows["vector"], width))
+
+        def best(block: pa.Table) -> pa.Table:
+            files, asked = shards.value[block["shard"][0].as_py()], vectors(block)
+            buckets = (vectors(rows) for file in files for rows in fetch(file, bucket))
+            leaders = best_products(asked, block["floor"].to_numpy(), buckets, k, skip_own)
+            found = np.nonzero(leaders.scores != NO_SCORE)
+            columns = [asked.ids[found[0]], leaders.ids[found], leaders.scores[found]]
+            return pa.table(columns, ["query_id", "vec_id", "score"])
+
+        tiles = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        grouped = tiles.repartition(tasks, "block", "shard").groupBy("block", "shard")
+        return grouped.applyInArrow(best, "query_id long, vec_id long, score long")
 
 
 def top_products(
@@ -85,35 +117,18 @@ def top_products(
         raise ValueError(f"k must be at least 1, not {k}.")
     first = F.min(F.struct("vector", "length")).alias("first")
     asked = materialize(_measured(queries).groupBy("vec_id").agg(first).select("vec_id", "first.*"), "queries")
-    offered = materialize(_measured(candidates).withColumn("class", _length_class(F.col("length"))), "candidates")
-
-    query_count, width = asked.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    members = np.zeros(_CLASSES, np.int64)
-    for length_class, count, widest in offered.groupBy("class").agg(F.count("*"), F.max(F.size("vector"))).collect():
-        members[length_class], width = count, max(width, widest)
-    shard_rows, blocks = max(sizes.shard // width, k + 1), max(-(-query_count * width // sizes.block), 1)
-
-    def shard_at(length_class: Column, back: Column) -> Column:
-        """The shard of the place that lies so far before the end of a class, in the order of falling length."""
-        return F.floor((constant_array(np.cumsum(members[::-1])[::-1])[length_class] - 1 - back) / shard_rows)
-
-    # A hash spreads each class over its places, so that any number of equally long vectors fills even shards.
-    back = F.pmod(F.xxhash64("vec_id", "vector"), constant_array(np.maximum(members, 1))[F.col("class")])
-    sharded = offered.select("vec_id", "vector", shard_at(F.col("class"), back).alias("shard"))
-    shards = sharded.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-
-    opening = asked.withColumns({"shard": F.lit(0).cast("long"), "floor": F.lit(int(NO_SCORE))})
-    search = partial(_search_tiles, width=width, k=k, skip_own=skip_own, bucket=sizes.bucket)
-    longest = materialize(search(opening, shards.where("shard = 0")), "leaders")
-    full = longest.groupBy(F.col("query_id").alias("vec_id"))
-    floored = asked.join(full.agg(F.when(F.count("*") == k, F.min("score")).alias("floor")), "vec_id", "left")
-    shortest = F.greatest("floor", F.lit(0)) / F.greatest("length", F.lit(1.0)) * (1 - SLACK)
-    reach = {"last": shard_at(_length_class(shortest), F.lit(0)), "floor": F.coalesce("floor", F.lit(int(NO_SCORE)))}
-    travellers = materialize(floored.withColumns(reach).where("last > 0"), "travellers")
-    reached = shards.where(F.col("shard").between(1, travellers.agg(F.max("last")).first()[0] or 0))
-    visits = travellers.withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), "last")))
-
-    hits = longest.unionByName(search(visits, reached))
+    index, no_floor = _LengthIndex(candidates, sizes), F.lit(int(NO_SCORE))
+
+    opening = asked.withColumns({"shard": F.lit(0), "floor": no_floor}).where(F.col("shard") < len(index.longest))
+    hits = index.search(opening, asked, k, skip_own)
+    if len(index.longest) > 1:
+        hits = materialize(hits, "leaders")
+        floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floored = asked.join(hits.groupBy(F.col("query_id").alias("vec_id")).agg(floor), "vec_id", "left")
+        shortest = F.greatest("floor", F.lit(0)) / F.greatest("length", F.lit(1.0)) * (1 - SLACK)
+        routed = floored.withColumns({"reach": index.shards_reaching(shortest), "floor": F.coalesce("floor", no_floor)})
+        further = F.when(F.col("reach") > 1, F.sequence(F.lit(1), F.col("reach") - 1))
+        hits = hits.unionByName(index.search(routed.withColumn("shard", F.explode(further)), asked, k, skip_own))
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
