@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clutter
 from tracegrid.llm.queries import PIECE_MODEL, read_table, sentencepiece_round_trip, tokenizer_file
-from tracegrid.llm.sentence_pieces import LONG_WORD, PieceModel, decode_documents, encode_documents
+from tracegrid.llm.sentence_pieces import LONG_WORD, PieceModel, decode_documents, encode_documents, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,7 @@ def test_odd_rows_keep_their_columns(spark, model, library):
     assert [row[1:] for row in rows_of(decoded, "doc_id", "ids", "text")] == [
         (packed(ids), library.decode(ids)) for ids in expected
     ]
+    assert rows_of(round_trip(docs, model)) == rows_of(decoded, "doc_id", "ids", "text")
     assert decode_documents(encode_documents(docs.limit(0), model), model).collect() == []
 
 

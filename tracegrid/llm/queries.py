@@ -14,7 +14,7 @@ from tracegrid.llm.packing import SEQUENCE_TOKENS, pack
 from tracegrid.llm.pii import find_personal_data
 from tracegrid.llm.quality import score_quality
 from tracegrid.llm.search import quantise, top_products
-from tracegrid.llm.sentence_pieces import PieceModel, decode_documents, encode_documents
+from tracegrid.llm.sentence_pieces import PieceModel, round_trip
 from tracegrid.llm.sharding import assign_shards, shard_of
 from tracegrid.llm.simhash import near_duplicate_texts
 from tracegrid.llm.tokens import TextEncoder, token_pieces
@@ -81,8 +81,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of the ids and of the text decoded from them."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), model).select("doc_id", "ids")
-    return decode_documents(encoded, model).select(
+    return round_trip(read_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

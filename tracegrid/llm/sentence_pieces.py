@@ -221,6 +221,11 @@ class PieceModel:
             return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped], pa.large_string())
 
 
+def _encoded(model: PieceModel, texts: pa.Array, marks: bool = True) -> Iterator[pa.Array]:
+    for part in by_bytes(texts):
+        yield model.encode([text.decode(errors="replace") for text in part.to_pylist()], marks)
+
+
 def encode_documents(docs: DataFrame, model: PieceModel, marks: bool = True) -> DataFrame:
     """Add the packed token ``ids`` of each whole ``text``, as the sentencepiece library gives them.
 
@@ -232,8 +237,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, marks: bool = True) ->
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = ([text.decode(errors="replace") for text in part.to_pylist()] for part in by_bytes(texts))
-        return pa.concat_arrays([shared.value.encode(part, marks) for part in parts])
+        return pa.concat_arrays(list(_encoded(shared.value, texts, marks)))
 
     # Marked so that the optimizer never copies the call into each expression that uses its result.
     return docs.withColumn("ids", encode.asNondeterministic()(whole_text().cast("binary")))
@@ -248,3 +252,23 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
         return pa.concat_arrays([shared.value.decode(part) for part in by_bytes(packed)])
 
     return encoded.withColumn("text", decode("ids"))
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Encode and decode in one worker: each row's ``doc_id``, its ``ids`` with marks, and the ``text`` that they spell.
+
+    Odd texts count as in ``encode_documents``. Other columns are ignored; an empty table gives an empty result.
+    """
+    use_small_batches(docs.sparkSession)
+    shared = ship(docs.sparkSession, model)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for ids in _encoded(shared.value, batch["text"]):
+                doc_ids, texts = batch["doc_id"].slice(done, len(ids)), shared.value.decode(ids)
+                yield pa.record_batch({"doc_id": doc_ids, "ids": ids.cast(pa.binary()), "text": texts.cast(pa.utf8())})
+                done += len(ids)
+
+    rows = docs.select("doc_id", whole_text().cast("binary").alias("text"))
+    return rows.mapInArrow(both, f"doc_id {rows.dtypes[0][1]}, ids binary, text string")
