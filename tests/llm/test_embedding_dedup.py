@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import in_order, rows_of, smallest_reachable, with_clutter
+from tracegrid.llm import cover_tree
 from tracegrid.llm.cover_tree import CoverTree, linked_nodes
 from tracegrid.llm.embedding_dedup import BlockSizes, near_duplicate_vectors, threshold_pairs
 from tracegrid.llm.queries import embedding_duplicates, read_table
@@ -55,6 +56,33 @@ def test_a_tight_cluster_is_linked_without_listing_its_pairs():
     assert sum(len(nodes) for nodes, _ in linked_nodes(tree, tree, 0.95)) == 1
 
 
+@pytest.mark.parametrize("shared_direction", [0.0, 1.2])
+def test_sketches_spare_nearly_all_cosines_of_unrelated_vectors(monkeypatch, shared_direction):
+    counts, cosines = [], cover_tree._cosines
+
+    def counted(*arguments):
+        counts.append(len(arguments[-1]))
+        return cosines(*arguments)
+
+    monkeypatch.setattr(cover_tree, "_cosines", counted)
+    left, right = map(tree_of, shared_direction + np.random.default_rng(0).normal(size=(2, 1000, 64)))
+    assert not any(len(nodes) for nodes, _ in linked_nodes(left, right, 0.95))
+    assert sum(counts) < 0.01 * 1000**2
+
+
+@pytest.mark.parametrize(("width", "used"), [(64, 64), (64, 12), (1024, 1024)])
+def test_sketches_lose_no_pair_at_the_threshold(width, used):
+    """The cosines miss or pass the threshold by far less than single precision can tell."""
+    one, aside = np.random.default_rng(used).normal(size=(2, 200, width)) * (np.arange(width) < used)
+    one = unit(one)
+    aside = unit(aside - one * (one * aside).sum(axis=1, keepdims=True))
+    cosine = 0.999 + np.resize([1e-12, -1e-12], (200, 1))
+    left, right = tree_of(one), tree_of(cosine * one + np.sqrt(1 - cosine**2) * aside)
+    ours, theirs = map(np.concatenate, zip(*linked_nodes(left, right, 0.999)))
+    found = zip(left.ids[left.start[ours]], right.ids[right.start[theirs]])
+    assert sorted(found) == [(row, row) for row in range(0, 200, 2)]
+
+
 @pytest.mark.parametrize(("width", "threshold", "block_rows"), [(3, 0.95, 60), (8, 0.8, 2000), (64, 0.95, 150)])
 def test_pairs_are_exact(spark, width, threshold, block_rows):
     vectors = clustered(700, width)

@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,10 @@ _BUCKET = 16
 _ROWS_AT_ONCE = 128
 # Bounds are loosened by more than the rounding error of a distance. Pairs of points are judged without it.
 SLACK = 1e-6
+# A sketch has enough coordinates to put unrelated vectors this many times the squared link distance apart.
+_SKETCH_MARGIN = 5
+# The cosine of a scattered pair costs about as much as this many inside a matrix product.
+_SCATTER_COST = 32
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -116,25 +121,65 @@ def _partners(nodes: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.n
     return zip(distinct, np.split(others[order], starts[1:]))
 
 
+def _telling_axes(left: CoverTree, right: CoverTree, limit: float) -> np.ndarray:
+    """The fewest coordinates in which typical points of two trees lie well over ``limit`` apart. Any would be exact."""
+    ours, theirs = (tree.points[:: len(tree.points) // _ROWS_AT_ONCE + 1] for tree in (left, right))
+    gaps = ours.var(axis=0) + theirs.var(axis=0) + (ours.mean(axis=0) - theirs.mean(axis=0)) ** 2
+    axes = np.argsort(-gaps)
+    return axes[: np.searchsorted(np.cumsum(gaps[axes]), _SKETCH_MARGIN * limit**2) + 1]
+
+
+def _sketches(tree: CoverTree, axes: np.ndarray) -> np.ndarray:
+    """These coordinates of each node's centre, and the length of the rest.
+
+    Sketches are unit vectors too, and two of them never lie further apart than their centres.
+    """
+    chosen = tree.points.take(axes, axis=1)
+    rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", chosen, chosen), 0))
+    return np.hstack([chosen, rest[:, None]], dtype=np.float32)[tree.start]
+
+
+def _ball_factors(left: CoverTree, right: CoverTree, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """A short row per node of each tree. Two rows have a negative product only if their balls are over ``limit`` apart.
+
+    With the sketches' cosine c, the product is ``c - 1 + (limit + both radii)^2 / 2`` and an allowance for rounding.
+    """
+    axes = _telling_axes(left, right, limit)
+    ours, theirs = _sketches(left, axes), _sketches(right, axes)
+    reach, radius = limit + left.radius + SLACK, right.radius
+    # Radii are at most 2, so the absolute values of a product's terms add up to less than 16.
+    allowance = 16 * (ours.shape[1] + 5) * np.finfo(np.float32).eps
+    our_terms = np.column_stack([reach, np.ones_like(reach), reach**2 / 2 - 1 + allowance])
+    their_terms = np.column_stack([radius, radius**2 / 2, np.ones_like(radius)])
+    return np.hstack([ours, our_terms], dtype=np.float32), np.hstack([theirs, their_terms], dtype=np.float32)
+
+
+def _cosines(ours: np.ndarray, tree: CoverTree, nodes: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The cosines, in double precision, of each ``ours[row]`` with the centre of ``nodes[column]``."""
+    if len(row) * _SCATTER_COST < len(ours) * len(nodes):
+        return np.einsum("ij,ij->i", ours[row], tree.points[tree.start[nodes[column]]])
+    return (ours @ tree.points[tree.start[nodes]].T)[row, column]
+
+
 def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of node pairs under which every pair of points has a cosine of at least ``threshold``.
 
     Each such pair of points lies under exactly one of them. A node pair is pruned if its balls are too far apart, and
     accepted whole if even their far sides are close enough. Otherwise the wider node is opened, and its children meet
-    all its remaining partners in one matrix product.
+    all its remaining partners in one matrix product. Most pairs are pruned on short sketches of their centres.
     """
     limit = chord(threshold)
+    our_balls, their_balls = _ball_factors(left, right, limit)
     pending = [(np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while pending:
         rows, columns = pending.pop()
-        centres, widest = right.points[right.start[columns]], right.radius[columns].max()
+        partners = their_balls[columns].T
         for part in slices(len(rows), _ROWS_AT_ONCE):
-            cosines = left.points[left.start[rows[part]]] @ centres.T
-            least = 1 - (limit + left.radius[rows[part]] + widest + SLACK) ** 2 / 2
-            row, column = np.divmod(np.flatnonzero(cosines >= least[:, None]), len(columns))
+            row, column = np.divmod(np.flatnonzero(our_balls[rows[part]] @ partners >= 0), len(columns))
             if not len(row):
                 continue
-            ours, theirs, cosine = rows[part][row], columns[column], cosines[row, column]
+            ours, theirs = rows[part][row], columns[column]
+            cosine = _cosines(left.points[left.start[rows[part]]], right, columns, row, column)
             distance, spread = chord(cosine), left.radius[ours] + right.radius[theirs] + SLACK
             are_points = (left.size[ours] == 1) & (right.size[theirs] == 1)
             accepted = np.where(are_points, cosine >= threshold, distance + spread <= limit)

@@ -6,7 +6,8 @@ dual traversal unless the covering radii of their cells keep them apart. Tasks f
 shared storage, so only file names are shuffled, and disk use stays in proportion to the input.
 
 How much is pruned depends on the data. Clustered embeddings meet only nearby cells. Vectors spread evenly over many
-dimensions defeat any ball bound, and the work then grows with the square of their number.
+dimensions defeat any ball bound, and the work then grows with the square of their number, though nearly all of it is
+done on short sketches.
 """
 
 from collections.abc import Callable, Iterator
