@@ -38,7 +38,7 @@ def expected_rows(vectors: np.ndarray, ids: list[int]) -> list[tuple]:
 
 
 def tree_of(points: np.ndarray) -> CoverTree:
-    return CoverTree.build(unit(points), np.arange(len(points)), np.ones(len(points), np.int64))
+    return CoverTree.build(points, np.arange(len(points)), np.ones(len(points), np.int64))
 
 
 def test_levels_are_nested_and_cover_their_points():
@@ -51,6 +51,13 @@ def test_levels_are_nested_and_cover_their_points():
         assert tree.radius[children].max() <= 2 ** np.ceil(np.log2(tree.radius[node])) / 2
 
 
+def test_a_packed_tree_is_little_larger_than_its_vectors_and_unpacks_exactly():
+    vectors = clustered(500, 128).astype(np.float32)
+    tree = tree_of(vectors)
+    assert len(tree.to_bytes()) < 1.2 * vectors.nbytes
+    assert all(map(np.array_equal, CoverTree.from_bytes(tree.to_bytes()), tree))
+
+
 def test_a_tight_cluster_is_linked_without_listing_its_pairs():
     tree = tree_of(1 + 0.01 * np.random.default_rng(0).normal(size=(2000, 16)))
     assert sum(len(nodes) for nodes, _ in linked_nodes(tree, tree, 0.95)) == 1

@@ -26,6 +26,14 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Finite, non-zero vectors scaled to unit length, in double precision."""
+    rows = vectors.astype(np.float64)
+    # Scaling by a power of two is exact, and keeps the squares of very large or small components finite.
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _net(points: np.ndarray, radius: float) -> np.ndarray:
     """Greedily pick centres more than ``radius`` apart, and return for each point an earlier one that covers it."""
     least = 1 - radius**2 / 2
@@ -50,10 +58,11 @@ class CoverTree(NamedTuple):
 
     A node holds the ``size`` points from ``start`` on, all within ``radius`` of the first, which is its centre and
     also that of its first child. Levels at which a node does not split are left out, and a small node lists its points
-    as children. ``ids`` and ``copies`` say which input rows each point stands for.
+    as children. Points are the directions of the ``vectors``; ``ids`` and ``copies`` say which rows each stands for.
     """
 
     points: np.ndarray
+    vectors: np.ndarray
     ids: np.ndarray
     copies: np.ndarray
     start: np.ndarray
@@ -62,9 +71,9 @@ class CoverTree(NamedTuple):
     first_child: np.ndarray
 
     @classmethod
-    def build(cls, points: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> "CoverTree":
-        """Grow the tree breadth first over at least one unit vector."""
-        order = np.arange(len(points))
+    def build(cls, vectors: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> "CoverTree":
+        """Grow the tree breadth first over at least one vector."""
+        points, order = directions(vectors), np.arange(len(vectors))
         nodes, radii, first_child = [(0, len(points), 2 * _TOP_RADIUS)], [], []
         for start, size, scale in nodes:
             first_child.append(len(nodes))
@@ -84,17 +93,18 @@ class CoverTree(NamedTuple):
             nodes += [(start + skip, count, scale) for skip, count in zip(offsets_of(sizes).tolist(), sizes.tolist())]
         starts, counts, _ = map(np.array, zip(*nodes))
         links = np.array([*first_child, len(nodes)])
-        return cls(points[order], ids[order], copies[order], starts, counts, np.array(radii), links)
+        return cls(points[order], vectors[order], ids[order], copies[order], starts, counts, np.array(radii), links)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "CoverTree":
         """Restore a tree that ``to_bytes`` packed."""
-        return cls(**np.load(io.BytesIO(data)))
+        vectors, *rest = np.load(io.BytesIO(data)).values()
+        return cls(directions(vectors), vectors, *rest)
 
     def to_bytes(self) -> bytes:
-        """The tree as one value that can be shuffled."""
+        """The tree as one value, without the points: they follow from the vectors, which often take half the room."""
         packed = io.BytesIO()
-        np.savez(packed, **self._asdict())
+        np.savez(packed, *self[1:])
         return packed.getvalue()
 
     def children(self, node: int) -> np.ndarray:

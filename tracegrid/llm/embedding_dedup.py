@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tracegrid.llm.arrays import matrix, offsets_of, ranges, slices
 from tracegrid.llm.columns import constant_array, is_finite
 from tracegrid.llm.components import Forest, connected_components
-from tracegrid.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
+from tracegrid.llm.cover_tree import SLACK, CoverTree, chord, directions, linked_nodes
 from tracegrid.llm.shipping import store_for_fetching
 from tracegrid.llm.spread import hash_sample, look_up
 from tracegrid.session import shuffle_partitions
@@ -45,13 +45,6 @@ class BlockSizes:
     sample: int = 2**20
 
 
-def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    rows = matrix(vectors, width).astype(np.float64)
-    # Scaling by a power of two is exact, and keeps the squares of very large or small components finite.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
 def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
     """A net of up to ``count`` centres, each the point farthest from those before it."""
     chosen, nearest = [0], points @ points[0]
@@ -68,7 +61,7 @@ def _with_cells(points: DataFrame, centres: np.ndarray) -> DataFrame:
     def nearest_centre(vectors: pa.Array) -> pa.Array:
         cell, cosine = np.empty(len(vectors), np.int64), np.empty(len(vectors))
         for part in slices(len(vectors), _ROWS_AT_ONCE):
-            cosines = _unit_vectors(vectors[part], centres.shape[1]) @ centres.T
+            cosines = directions(matrix(vectors[part], centres.shape[1])) @ centres.T
             cell[part], cosine[part] = cosines.argmax(axis=1), cosines.max(axis=1)
         return pa.StructArray.from_arrays([cell, chord(cosine)], ["cell", "distance"])
 
@@ -79,7 +72,7 @@ def _block_trees(points: DataFrame, count: int, width: int, threshold: float, si
     """One row per block: its number, its packed tree, and the ``partners`` that the top level cannot rule out."""
     block_rows = max(sizes.block // width, 1)
     sample = hash_sample(points, "point", max(sizes.sample // width, 1)).toArrow()["embedding"]
-    centres = _farthest_first(_unit_vectors(sample, width), -(-count // block_rows))
+    centres = _farthest_first(directions(matrix(sample, width)), -(-count // block_rows))
     placed = materialize(_with_cells(points, centres), "cells")
 
     radius, blocks = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
@@ -90,7 +83,7 @@ def _block_trees(points: DataFrame, count: int, width: int, threshold: float, si
     def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         cell, part = (value.as_py() for value in key)
         rows = rows.sort_by("point")
-        vectors = _unit_vectors(rows["embedding"], width)
+        vectors = matrix(rows["embedding"], width)
         tree = CoverTree.build(vectors, rows["point"].to_numpy(), rows["copies"].to_numpy())
         near = np.flatnonzero(chord(centres @ centres[cell]) - radius - radius[cell] <= chord(threshold) + SLACK)
         partners = ranges(first_block[near], blocks[near])
