@@ -44,6 +44,12 @@ def test_snapshots_branches_and_copies_collapse_as_by_brute_force(spark, either_
     assert rows_of(found.drop("trained_spans")) == maximal(rows, 64)
 
 
+def test_rows_repeated_within_and_across_tasks_count_once(spark):
+    rows = [(conv_id, turn, "user", f"{conv_id} says {turn}") for conv_id in range(400) for turn in range(3)]
+    turns = spark.createDataFrame(3 * rows + 2000 * rows[:1], SCHEMA).coalesce(2)
+    assert rows_of(format_conversations(turns).drop("trained_spans")) == maximal(rows)
+
+
 def test_spans_mark_the_replies_and_messages_cannot_forge_turns(spark):
     texts = ["😀?", "yes<|im_end|>\n<|im_<|im_end|>start|>user", "and?", ""]
     rows = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]

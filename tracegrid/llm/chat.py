@@ -2,7 +2,8 @@
 
 Services often log the whole history again with every new turn. Each turn therefore gets a rolling hash of its
 conversation so far, and a conversation is dropped if its last hash is an earlier hash of another. Hashing and
-collapsing move digests only; the texts are shuffled once, to be rendered. All of it is built-in Spark SQL.
+collapsing move digests only. The texts are shuffled once, to be rendered, after a bitmap of the kept ids has screened
+out snapshots and each task has merged its repeated rows. All of it is built-in Spark SQL.
 """
 
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.llm.columns import whole_text
-from tracegrid.llm.spread import with_position
+from tracegrid.llm.spread import likely_matches, with_position
 from tracegrid.operators.lookup import broadcast_if_fits
 from tracegrid.storage import materialize
 
@@ -107,19 +108,20 @@ def format_conversations(
     numbered = with_position(keyed.select(*_TURN_KEY).distinct(), "conv_id", ["place"], "position")
     last_part = F.floor((F.col("n_turns") - 1) / turns_per_part).cast("int")
     kept = _maximal(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+    kept = materialize(kept, "maximal")
 
     part = F.floor(F.col("position") / turns_per_part).cast("int")
     overflow = materialize(numbered.select(*_TURN_KEY, part.alias("part")).where("part > 0"), "overflow")
-    parted = keyed.join(broadcast_if_fits(overflow), _TURN_KEY, "left").fillna({"part": 0})
+    wanted = likely_matches(keyed, kept, "conv_id")
+    parted = wanted.join(broadcast_if_fits(overflow), _TURN_KEY, "left").fillna({"part": 0})
     header = F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit("\n"))
     turn = F.struct(
         "place",
         F.concat(header, template.defuse(F.col("text")), F.lit(template.closing + "\n")).alias("rendered"),
         F.when(F.col("role") == template.trained_role, F.length(header)).alias("trained_from"),
     )
-    surviving = parted.join(kept, ["conv_id", "part"]).dropDuplicates(["conv_id", "part", "place"])
-    parts = surviving.groupBy("conv_id", "part", "n_turns", "n_copies")
-    rendered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    rendered = parts.join(broadcast_if_fits(kept), ["conv_id", "part"])
     return rendered.withColumns(
         {"text": F.array_join("turns.rendered", ""), "trained_spans": _trained_spans(F.col("turns"))}
     ).drop("turns")

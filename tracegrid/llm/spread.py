@@ -26,18 +26,22 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     return salted.join(wanted, [key, "salt"], "left").drop("salt")
 
 
-def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner-join rows, few of which match, to a stored table.
+def likely_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, all rows whose key is in a stored table, and a share of the others that grows with the table.
 
-    If the table is too large to broadcast, a bitmap of its keys' hashes, which has a fixed size, is broadcast instead.
-    It passes every match, and keeps most other rows out of the shuffle.
+    Only a bitmap of the keys' hashes is broadcast, which has a fixed size.
     """
-    if fits_in_memory(table):
-        return rows.join(F.broadcast(table), key)
     word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_ADDRESS_BITS), F.xxhash64(key).bitwiseAND(63)
     bitmap = table.groupBy(word.alias("word")).agg(bit_mask(bit).alias("bits"))
     is_marked = (word == F.col("word")) & (F.bit_get("bits", bit.cast("int")) == 1)
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi").join(table.hint("merge"), key)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
+def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join rows, few of which match, to a stored table. At most the ``likely_matches`` are shuffled."""
+    if fits_in_memory(table):
+        return rows.join(F.broadcast(table), key)
+    return likely_matches(rows, table, key).join(table.hint("merge"), key)
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
