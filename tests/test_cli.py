@@ -1,5 +1,8 @@
 """A team's whole way through the command line, from spreadsheets and old files to new exports."""
 
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -69,6 +72,36 @@ def test_runs_carry_on_from_an_adopted_archive(config: str, tmp_path: Path, caps
     assert exported("L1/Hora/2019-08-S0_L1_gei.dat")[8:] == ["2019-08-01 00:00:00,403.3333"]
 
 
+def test_a_standing_watch_publishes_logs_as_they_arrive(spark: SparkSession, config: str, tmp_path: Path):
+    exported = tmp_path / "public/s0/L0/2019-08-S0_L0_gei.dat"
+    run = ["--logs", f"{tmp_path}/logs", "--store", f"{tmp_path}/store", "--exports", f"{tmp_path}/public"]
+    (tmp_path / "logs/s0").mkdir(parents=True)
+
+    def upload(minute: int) -> None:
+        write_log(tmp_path, "upload.dat", co2_minute(at(minute, hours=6), 400.0 + minute))
+        (tmp_path / "upload.dat").rename(tmp_path / f"logs/s0/{minute}.dat")
+
+    def wait_until(is_reached: Callable[[], bool]) -> None:
+        deadline = time.monotonic() + 120
+        while not is_reached():
+            assert not watching.done(), watching.exception()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    spark.streams.resetTerminated()
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(main, ["watch", "--every", "1 second", "--config", config, *run])
+        try:
+            wait_until(lambda: len(spark.streams.active) == 2)
+            for minute in range(2):
+                upload(minute)
+                wait_until((tmp_path / f"store/watch/checkpoint/commits/{minute}").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert exported.read_text().splitlines()[8:] == ["2019-08-01 00:00:00,10.0,400.0", "2019-08-01 00:01:00,10.0,401.0"]
+
+
 def test_a_query_is_written_where_asked(spark: SparkSession, datasets: dict[str, str], tmp_path: Path):
     main(["query", "high_water_marks", "--data", datasets["awkward"], "--output", f"{tmp_path}/marks"])
     assert spark.read.parquet(f"{tmp_path}/marks").count() == 5
