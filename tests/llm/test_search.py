@@ -67,6 +67,15 @@ def test_pruning_spares_most_products(monkeypatch, width, spread, uses_coordinat
     assert (verified["coordinates"] > 0) == uses_coordinates
 
 
+@pytest.mark.parametrize("size", [2**11, 2**12, 2**13, 2**25, 2**27])
+def test_scores_one_apart_stay_apart_at_any_magnitude(size):
+    vectors, ids = np.array([[size + 1, small] for small in range(40, 0, -1)]), np.arange(40)
+    stored = Vectors(ids, vectors)
+    leaders = best_products(stored, np.full(40, NO_SCORE), [stored], 5, skip_own=True)
+    found = zip(leaders.ids.ravel().tolist(), leaders.scores.ravel().tolist())
+    assert list(found) == [row[2:] for row in sorted_scores(vectors, range(40), 5, True)]
+
+
 def test_odd_rows(spark):
     big = 2**31 + 1
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [-2, 5]), (2, [-2]), (3, []), (4, None), (5, [1, None]), (None, [9, 9])]

@@ -32,6 +32,15 @@ class Vectors:
         self.ids, self.values, self.floats = ids, values, values.astype(np.float64)
         self.lengths = np.linalg.norm(self.floats, axis=1)
 
+    @cached_property
+    def singles(self) -> np.ndarray:
+        """The vectors in single precision."""
+        return self.values.astype(np.float32)
+
+    def exact_up_to(self, score: float) -> np.ndarray:
+        """The vectors in the fastest type whose products, and all their partial sums, are exact up to this score."""
+        return self.singles if score < 2**23 else self.floats if score < 2**52 else self.values
+
     @cached_property
     def angles(self) -> np.ndarray:
         """The angle between each vector and each coordinate axis."""
@@ -76,14 +85,14 @@ class Leaders:
 
 def _by_length(queries: Vectors, rows: np.ndarray, needed: np.ndarray, bucket: Vectors, count: int, keep: int) -> Hits:
     """Verify the ``count`` longest candidates, and return those among each query's ``keep`` best."""
-    if queries.lengths[rows].max() * bucket.lengths[0] < 2**52:
-        scores = queries.floats[rows] @ bucket.floats[:count].T
-    else:
-        scores = queries.values[rows] @ bucket.values[:count].T
+    highest = queries.lengths[rows].max() * bucket.lengths[0]
+    scores = queries.exact_up_to(highest)[rows] @ bucket.exact_up_to(highest)[:count].T
     needed = needed.astype(scores.dtype)
-    if len(crowded := np.flatnonzero(np.count_nonzero(scores >= needed[:, None], axis=1) > keep)):
+    useful = np.flatnonzero(scores >= needed[:, None])
+    if len(crowded := np.flatnonzero(np.bincount(useful // count) > keep)):
         needed[crowded] = np.partition(scores[crowded], -keep, axis=1)[:, -keep]
-    row, member = np.divmod(np.flatnonzero(scores >= needed[:, None]), count)
+        useful = np.flatnonzero(scores >= needed[:, None])
+    row, member = np.divmod(useful, count)
     return rows[row], member, scores[row, member].astype(np.int64)
 
 
