@@ -118,3 +118,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The result has no lineage, survives the loss of executors, and has a measured size for planning joins.
     """
     return save(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`materialize` the rows that ``build`` returns, and then remove the scratch tables that it made for them."""
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with scratch_scope():
+        return save(build(), path)
