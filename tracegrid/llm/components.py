@@ -1,11 +1,13 @@
 """Connected components: a union-find that thins out links inside a task, and star contraction across the cluster."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracegrid.llm.spread import look_up
-from tracegrid.storage import materialize
+from tracegrid.storage import materialize, materialize_only
 
 
 class Forest:
@@ -40,6 +42,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _with_lowest(edges, "node", "parent").select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges), "edges")).distinct()
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a parent takes part in a second edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "end"))
@@ -57,6 +63,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
     edges = materialize(edges.where("node != parent").distinct(), "edges")
     while not _are_stars(edges):
-        lifted = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(lifted).distinct(), "edges")
+        edges = materialize_only(links.sparkSession, partial(_contracted, edges), "edges")
     return edges.withColumnRenamed("parent", "component")

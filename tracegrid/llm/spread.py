@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracegrid.functions.numbers import bit_mask
 from tracegrid.operators.lookup import broadcast_if_fits, fits_in_memory
 from tracegrid.session import shuffle_partitions
-from tracegrid.storage import materialize
+from tracegrid.storage import materialize, materialize_only
 
 _BITMAP_ADDRESS_BITS = 20
 
@@ -57,11 +57,13 @@ def with_position(rows: DataFrame, group: str, order: Sequence[Column | str], na
     sizes. The rows are stored before and after sorting, so that a lost task never numbers them differently.
     """
     keys = [group, *order, "serial"]
-    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "unsorted")
-    ordered = stored.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("serial")
-    blocks = ordered.withColumns({"block": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    blocks = materialize(blocks, "sorted")
 
+    def in_blocks() -> DataFrame:
+        stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "unsorted")
+        ordered = stored.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("serial")
+        return ordered.withColumns({"block": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+
+    blocks = materialize_only(rows.sparkSession, in_blocks, "sorted")
     sizes = blocks.groupBy(group, "block").agg(F.count("*").alias("size"), F.min(name).alias("first"))
     earlier = F.sum("size").over(Window.partitionBy(group).orderBy("block")) - F.col("size")
     shifts = materialize(sizes.select(group, "block", (earlier - F.col("first")).alias("shift")), "shifts")
