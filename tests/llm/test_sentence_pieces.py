@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clutter
+from tracegrid.llm import arrays, sentence_pieces
 from tracegrid.llm.queries import PIECE_MODEL, read_table, sentencepiece_round_trip, tokenizer_file
 from tracegrid.llm.sentence_pieces import LONG_WORD, PieceModel, decode_documents, encode_documents, round_trip
 
@@ -36,6 +37,16 @@ def test_any_texts_encode_and_decode_as_in_the_library(model, library, texts):
     assert model.decode(encoded).to_pylist() == library.decode(expected)
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text("aehnt   ▁\r\n.é😀", max_size=40), min_size=1, max_size=4), stretch=st.integers(1, 9))
+def test_ids_do_not_depend_on_where_a_text_is_split(model, library, texts, stretch):
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (arrays, sentence_pieces):
+            patch.setattr(module, "SLICE_BYTES", stretch)
+        encoded = pa.concat_arrays(list(sentence_pieces._encoded(model, pa.array(texts, pa.binary()))))
+    assert encoded.to_pylist() == [packed(ids) for ids in library.encode(texts)]
+
+
 @pytest.mark.parametrize("length", [17, LONG_WORD - 1, LONG_WORD, LONG_WORD + 1, 20_000])
 def test_long_words_and_ties_merge_leftmost_first(model, library, length):
     texts = [(unit * length)[:length] for unit in ("a", " ", "-", "ab", "the", "".join(filter(str.isalpha, prose(1))))]

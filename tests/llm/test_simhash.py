@@ -5,9 +5,12 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, smallest_reachable, with_clutter
+from tracegrid.llm import arrays, simhash
 from tracegrid.llm.components import connected_components
 from tracegrid.llm.queries import read_table, simhash_duplicates
 from tracegrid.llm.simhash import TreeSizes, drop_near_duplicates, fingerprint, near_duplicate_texts, near_pairs
@@ -41,6 +44,14 @@ def test_fingerprints_follow_their_definition(spark):
     assert [value % 2**64 for _, value in found] == [plain_fingerprint(text) for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.text("abcAé  \n\x0b\x1c\x85", max_size=40), stretch=st.integers(1, 9))
+def test_fingerprints_do_not_depend_on_where_a_text_is_split(text, stretch):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(arrays, "SLICE_BYTES", stretch)
+        assert simhash._fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
 @pytest.mark.parametrize(
     ("radius", "sizes"),
     [

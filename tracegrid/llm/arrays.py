@@ -1,5 +1,6 @@
 """Conversions between Arrow batches and NumPy arrays, for code that runs inside tasks."""
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -22,6 +23,15 @@ def by_bytes(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (values[first:last] for first, last in pairwise([0, *cuts.tolist(), len(values)]))
 
 
+def stretches(text: bytes, gap: re.Pattern[bytes]) -> Iterator[bytes]:
+    """Split a text at the first ``gap`` after every ``SLICE_BYTES``, so that its words need not all be held at once."""
+    start = 0
+    while cut := gap.search(text, start + SLICE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
 def each_text(texts: pa.Array) -> Iterator:
     """The texts as Python objects, null as empty, with only a slice of them converted at a time."""
     for part in by_bytes(texts):

@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tracegrid.llm.arrays import by_bytes, byte_strings, flat_bytes, offsets_of, ranges
+from tracegrid.llm.arrays import SLICE_BYTES, by_bytes, byte_strings, flat_bytes, offsets_of, ranges, stretches
 from tracegrid.llm.columns import whole_text
 from tracegrid.llm.shipping import ship, use_small_batches
 
 _SPACE = "▁"
+_WORD_START = re.compile(f"(?<! )(?<!{_SPACE}) (?=.)".encode(), re.DOTALL)
 _CODE_POINTS = 0x110000
 _NO_MERGE = np.iinfo(np.int32).max
 # A word takes one round per merge, so the cost of rounds grows with its square. Longer words use a heap instead.
@@ -221,9 +223,21 @@ class PieceModel:
             return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped], pa.large_string())
 
 
+def _encoded_in_stretches(model: PieceModel, text: bytes, marks: bool) -> bytes:
+    """The ids of a long text. It is split at spaces that start a word, which encoding puts back before each stretch."""
+    parts = (stretch.decode(errors="replace") for stretch in stretches(text, _WORD_START))
+    ids = [model.encode([part], marks=False)[0].as_py() for part in parts]
+    begin, end = (mark.to_bytes(4, "little") for mark in (model.begin_id, model.end_id))
+    return b"".join([begin, *ids, end] if marks else ids)
+
+
 def _encoded(model: PieceModel, texts: pa.Array, marks: bool = True) -> Iterator[pa.Array]:
     for part in by_bytes(texts):
-        yield model.encode([text.decode(errors="replace") for text in part.to_pylist()], marks)
+        for are_long, run in groupby(part.to_pylist(), lambda text: len(text) > SLICE_BYTES):
+            if are_long and model.space_starts_words:
+                yield pa.array([_encoded_in_stretches(model, text, marks) for text in run], pa.large_binary())
+            else:
+                yield model.encode([text.decode(errors="replace") for text in run], marks)
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, marks: bool = True) -> DataFrame:

@@ -5,7 +5,8 @@ tree cuts them into shards. A fingerprint lives in one shard and visits those wh
 radius. Each shard grows the rest of the tree over its residents and answers residents and visitors from it.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.llm.arrays import each_text, slices
+from tracegrid.llm.arrays import each_text, slices, stretches
 from tracegrid.llm.columns import identity, whole_text
 from tracegrid.llm.components import Forest, connected_components
 from tracegrid.llm.shipping import use_small_batches
@@ -28,6 +29,7 @@ from tracegrid.storage import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 _SEED = 42
+_WHITE_SPACE = re.compile(rb"\s")
 _HASHES_AT_ONCE = 2**16 - 1
 
 
@@ -46,14 +48,25 @@ class TreeSizes:
     sample: int = 16_384
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch of it at a time."""
+    words, is_short = [], True
+    for stretch in stretches(text, _WHITE_SPACE):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch.lower().split()
+        is_short &= len(words) < shingle_words
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for part in slices(len(hashes), _HASHES_AT_ONCE):
-        votes += np.unpackbits(hashes[part].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        count += len(hashes)
+        for part in slices(len(hashes), _HASHES_AT_ONCE):
+            votes += np.unpackbits(hashes[part].view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "little", signed=True)
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
