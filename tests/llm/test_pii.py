@@ -73,6 +73,13 @@ def test_revealing_terms_are_generalised_or_removed(spark, either_join):
     assert rows_of(sanitise(documents(spark, texts))) == list(enumerate(expected))
 
 
+def test_terms_are_hidden_throughout_a_very_long_text(spark):
+    filler = "and on " * 40_000
+    texts = [*street_corpus(), f"Mulberry Kim@example.org {filler}Mulberry {filler}Mulberry"]
+    sanitised = sanitise(documents(spark, texts)).where(f"doc_id = {len(texts) - 1}")
+    assert sanitised.first().text.split(filler) == ["Mul* [EMAIL] ", "Mul* ", "Mul*"]
+
+
 def test_terms_can_be_hidden_where_no_identifier_stands(spark):
     sanitised = sanitise(documents(spark, street_corpus()), Policy(everywhere=True))
     assert rows_of(sanitised.where("doc_id = 9")) == [(9, "[REMOVED] waved.")]
