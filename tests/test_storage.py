@@ -21,7 +21,7 @@ from tracegrid.queries import analysis, files, l0
 from tracegrid.queries.definitions import definition
 from tracegrid.sinks import tables
 from tracegrid.sources.tables import Dataset
-from tracegrid.storage import Location, materialize, scratch_folder, scratch_scope
+from tracegrid.storage import Location, materialize, materialize_only, scratch_folder, scratch_scope
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark: SparkSession):
@@ -127,3 +127,29 @@ def test_all_five_resolutions_share_one_shuffle_of_the_minutes(spark: SparkSessi
     data = Dataset(spark, datasets["given"])
     plan = plan_of(bucket_means(with_month(data["l0_minutes"]), data["thresholds"], rounding=False))
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*site", plan)) == 1
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_means_and_their_precision_share_one_scan(spark: SparkSession, datasets: dict[str, str], tmp_path, stored):
+    data = Dataset(spark, datasets["awkward"])
+    series = with_month(data["l0_minutes"])
+    if stored:
+        months = tables.l0_table(spark, f"{tmp_path}/l0")
+        months.replace(series)
+        series = months.read_partitions(series)
+    means = bucket_means(series, data["thresholds"])
+    means.collect()
+    executed = means._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*co2_avg", executed)) == 1
+
+
+def test_only_the_result_outlasts_the_tables_that_led_to_it(spark: SparkSession):
+    steps = []
+
+    def build():
+        step = materialize(spark.range(3), "step")
+        steps.extend(step.inputFiles())
+        return step
+
+    assert values(materialize_only(spark, build, "result")) == [0, 1, 2]
+    assert steps and not any(Location(spark, file).exists() for file in steps)

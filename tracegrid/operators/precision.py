@@ -15,11 +15,12 @@ def modal_precision(series: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``n`` counts the values and ``n_at_places`` those with just so many decimals.
     """
     # Unpivoting first leaves one copy of the counting expression; one per column is too much code for the JIT compiler.
+    # Counting the times reads the same columns as the means do, so that both can share one shuffle of the minutes.
     counts = (
-        series.unpivot(MONTH_KEY, list(columns), "variable", "value")
+        series.unpivot([*MONTH_KEY, "local_time"], list(columns), "variable", "value")
         .dropna(subset="value")
         .groupBy(*MONTH_KEY, "variable", decimal_places("value").alias("places"))
-        .agg(F.count("*").alias("values"))
+        .agg(F.count("local_time").alias("values"))
         .repartition(*MONTH_KEY)
     )
     return counts.groupBy(*MONTH_KEY, "variable").agg(

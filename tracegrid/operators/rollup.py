@@ -40,17 +40,23 @@ def gated(value: ColumnOrName, count: ColumnOrName, minimum: ColumnOrName) -> Co
     return F.when(as_column(count) >= F.zeroifnull(minimum), as_column(value))
 
 
-def _by_bucket(series: DataFrame, frequencies: Sequence[int]) -> GroupedData:
-    """Group minutes by every frequency's bucket.
+def _by_month(series: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each site's month together. It has at most 44,640 minutes, so tasks are even whatever the sites' sizes.
 
-    A site's month has at most 44,640 minutes, so one shuffle by site and month is even whatever the sites' sizes. It
-    comes before the rows are multiplied, and serves the aggregate, the padding and a write by month.
+    This shuffle comes before the rows are multiplied, and serves the aggregate, the precision, the padding and a write
+    by month. Spark shares it only among readers with equal filters, so the one that a join by month implies is stated.
     """
+    minutes = series.select(*MONTH_KEY, "local_time", *columns)
+    keyed = minutes.where(F.col("site").isNotNull() & F.col("month").isNotNull())
+    return keyed.repartition(shuffle_partitions(series.sparkSession), *MONTH_KEY)
+
+
+def _by_bucket(minutes: DataFrame, frequencies: Sequence[int]) -> GroupedData:
+    """Group minutes by every frequency's bucket."""
     if any(freq <= 0 or MINUTES_PER_DAY % freq for freq in frequencies):
         raise ValueError(f"Bucket lengths must divide a day, unlike some of {list(frequencies)}.")
     return (
-        series.repartition(shuffle_partitions(series.sparkSession), *MONTH_KEY)
-        .withColumn("minute", tick("local_time", MINUTE))
+        minutes.withColumn("minute", tick("local_time", MINUTE))
         .withColumn("freq", F.explode(F.lit(sorted(set(frequencies)))))
         .groupBy("freq", *MONTH_KEY, quotient("minute", F.col("freq")).alias("bucket"))
     )
@@ -74,14 +80,15 @@ def bucket_means(
     which other months are computed with it.
     """
     columns = analyzer.l1_columns
+    minutes = _by_month(series, columns)
     summands = (exact_units(name).alias(name) if rounding else name for name in columns)
-    totals = _by_bucket(series.select(*MONTH_KEY, "local_time", *summands), frequencies).agg(
+    totals = _by_bucket(minutes.select(*MONTH_KEY, "local_time", *summands), frequencies).agg(
         *(F.sum(name).alias(name) for name in columns),
         *(F.count(name).alias(f"{name}_count") for name in columns),
     )
     totals = with_minimums(totals, thresholds, analyzer.l1_variables, analyzer=analyzer)
     if rounding:
-        totals = totals.join(scales_by_month(series, columns).hint("shuffle_hash"), MONTH_KEY, "left")
+        totals = totals.join(scales_by_month(minutes, columns).hint("shuffle_hash"), MONTH_KEY, "left")
 
     def mean(name: str) -> Column:
         count = f"{name}_count"
@@ -97,7 +104,7 @@ def gas_bucket_means(
 ) -> DataFrame:
     """Unrounded, gated gas means with the number of minutes behind them, for just the buckets that hold a gas."""
     columns = [gas.avg for gas in GASES]
-    valid = series.select(*MONTH_KEY, "local_time", *columns).dropna(how="all", subset=columns)
+    valid = _by_month(series.dropna(how="all", subset=columns), columns)
     buckets = _by_bucket(valid, frequencies).agg(
         *(F.count(gas.avg).alias(f"{gas.name}_minutes") for gas in GASES),
         *(F.avg(name).alias(name) for name in columns),
