@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import rows_of, with_clutter
 from tracegrid.llm import norm_buckets
-from tracegrid.llm.norm_buckets import NO_SCORE, Vectors, best_products
+from tracegrid.llm.norm_buckets import MAX_SCORE, NO_SCORE, Vectors, best_products
 from tracegrid.llm.queries import definition, top_inner_products
 from tracegrid.llm.search import TileSizes, quantise, top_products
 
@@ -27,7 +27,7 @@ def varied(count: int, width: int, spread: float) -> np.ndarray:
 def sorted_scores(vectors: np.ndarray, queries: range, k: int, skip_own: bool) -> list[tuple]:
     rows = []
     for query in queries:
-        scores = enumerate((vectors @ vectors[query]).tolist())
+        scores = enumerate((vectors @ vectors[query]).clip(-MAX_SCORE, MAX_SCORE).tolist())
         ranked = sorted((-score, other) for other, score in scores if other != query or not skip_own)
         rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], 1)]
     return rows
@@ -76,15 +76,29 @@ def test_scores_one_apart_stay_apart_at_any_magnitude(size):
     assert list(found) == [row[2:] for row in sorted_scores(vectors, range(40), 5, True)]
 
 
+@pytest.mark.parametrize("width", [2, 16])
+def test_huge_vectors_take_part_and_their_scores_saturate(width):
+    vectors, ids = varied(2000, width, 0.1), np.arange(2000)
+    vectors[::7] *= 2**24
+    vectors[5::77] *= 2**52
+    longest_first = np.argsort(-Vectors(ids, vectors).lengths)
+    buckets = (Vectors(rows, vectors[rows]) for rows in np.split(longest_first, 10))
+    leaders = best_products(Vectors(ids[:90], vectors[:90]), np.full(90, NO_SCORE), buckets, 20, skip_own=True)
+    found = list(zip(leaders.ids.ravel().tolist(), leaders.scores.ravel().tolist()))
+    assert found == [row[2:] for row in sorted_scores(vectors.astype(object), range(90), 20, True)]
+    assert MAX_SCORE in leaders.scores
+
+
 def test_odd_rows(spark):
     big = 2**31 + 1
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [-2, 5]), (2, [-2]), (3, []), (4, None), (5, [1, None]), (None, [9, 9])]
     table = spark.createDataFrame([*rows, (6, [big, 1]), (7, [big, 2]), (8, [2**62, 0])], SCHEMA)
     table = with_clutter(table, "length", "class", "floor", "score", "rank")
     found = rows_of(top_products(table.where("vec_id IN (0, 4, 6)"), table, 20, skip_own=True))
-    assert [row[2:] for row in found if row[0] == 0] == [(6, big), (7, big), (3, 0), (1, -2), (2, -2)]
-    assert [row[2:] for row in found if row[0] == 6][:4] == [(7, big * big + 2), (0, big), (0, big), (3, 0)]
-    assert len(found) == 11
+    assert [row[2:] for row in found if row[0] == 0] == [(8, 2**62), (6, big), (7, big), (3, 0), (1, -2), (2, -2)]
+    leading = [(8, MAX_SCORE), (7, big * big + 2), (0, big), (0, big), (3, 0)]
+    assert [row[2:] for row in found if row[0] == 6][:5] == leading
+    assert len(found) == 13
     assert top_products(table.limit(0), table, 3).count() == top_products(table, table.limit(0), 3).count() == 0
 
 

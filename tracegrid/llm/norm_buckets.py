@@ -14,7 +14,10 @@ import numpy as np
 from tracegrid.llm.arrays import ranges, slices
 
 NO_SCORE = np.iinfo(np.int64).min
+MAX_SCORE = np.iinfo(np.int64).max
 _NO_ID = np.iinfo(np.int64).max
+# Two vectors whose lengths multiply to less than this have a product that fits a long.
+_SAFE_SCORE = 2**62
 # Bounds are loosened by more than their rounding error. Scores themselves are exact.
 SLACK = 1e-6
 _FOCUS_COORDINATES = 3
@@ -83,10 +86,21 @@ class Leaders:
         self.ids[touched], self.scores[touched] = ids[best], scores[best]
 
 
+def _products(queries: Vectors, query: np.ndarray, bucket: Vectors, member: np.ndarray) -> np.ndarray:
+    """The scores of some pairs. Those that might overflow are summed in unbounded integers, and then saturated."""
+    left, right = queries.values[query], bucket.values[member]
+    scores = np.einsum("ij,ij->i", left, right)
+    wide = queries.lengths[query] * bucket.lengths[member] >= _SAFE_SCORE
+    scores[wide] = (left[wide].astype(object) * right[wide]).sum(axis=1).clip(-MAX_SCORE, MAX_SCORE)
+    return scores
+
+
 def _by_length(queries: Vectors, rows: np.ndarray, needed: np.ndarray, bucket: Vectors, count: int, keep: int) -> Hits:
     """Verify the ``count`` longest candidates, and return those among each query's ``keep`` best."""
     highest = queries.lengths[rows].max() * bucket.lengths[0]
     scores = queries.exact_up_to(highest)[rows] @ bucket.exact_up_to(highest)[:count].T
+    for row in np.flatnonzero(queries.lengths[rows] * bucket.lengths[0] >= _SAFE_SCORE):
+        scores[row] = _products(queries, np.full(count, rows[row]), bucket, np.arange(count))
     needed = needed.astype(scores.dtype)
     useful = np.flatnonzero(scores >= needed[:, None])
     if len(crowded := np.flatnonzero(np.bincount(useful // count) > keep)):
@@ -112,7 +126,7 @@ def _by_coordinates(queries: Vectors, rows: np.ndarray, opening: np.ndarray, buc
     gaps = np.abs(queries.angles[query[:, None], axes] - bucket.angles[member[:, None], axes])
     feasible = gaps.max(axis=1) <= np.repeat(opening, count)
     query, member = query[feasible], member[feasible]
-    return query, member, np.einsum("ij,ij->i", queries.values[query], bucket.values[member])
+    return query, member, _products(queries, query, bucket, member)
 
 
 def _shortest_useful(queries: Vectors, thresholds: np.ndarray) -> np.ndarray:

@@ -20,8 +20,6 @@ from tracegrid.llm.shipping import ship, store_for_fetching
 from tracegrid.session import shuffle_partitions
 from tracegrid.storage import materialize
 
-# Up to this length the product of two vectors fits a long.
-_MAX_LENGTH = 3e9
 _FEWEST_QUERIES_PER_BLOCK = 256
 
 
@@ -46,7 +44,7 @@ def _measured(vectors: DataFrame) -> DataFrame:
     """The usable vectors, stored with their ``length``."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna(subset="vec_id")
-    return materialize(rows.withColumn("length", F.sqrt(squares)), "vectors").where(F.col("length") < _MAX_LENGTH)
+    return materialize(rows.withColumn("length", F.sqrt(squares)), "vectors").dropna(subset="length")
 
 
 class _LengthIndex:
@@ -109,8 +107,8 @@ def top_products(
     """Each query's ``k`` candidates with the highest inner product. Both tables hold ``vec_id`` and integer ``vector``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id. With ``skip_own`` no
-    candidate has the query's id. A row takes no part if its id, its vector or a component is null, or if the vector
-    is so long (3e9) that scores could overflow. Shorter vectors are padded with zeros. Repeated candidates each take a
+    candidate has the query's id. A row takes no part if its id, its vector or a component is null. A product too large
+    for a long scores 2^63 - 1, with its sign. Shorter vectors are padded with zeros. Repeated candidates each take a
     rank; of queries under one id the smallest vector counts. Other columns are ignored; an empty side gives no rows.
     """
     if k < 1:
