@@ -26,7 +26,7 @@ def by_bytes(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def stretches(text: bytes, gap: re.Pattern[bytes]) -> Iterator[bytes]:
     """Split a text at the first ``gap`` after every ``SLICE_BYTES``, so that its words need not all be held at once."""
     start = 0
-    while cut := gap.search(text, start + SLICE_BYTES):
+    while start + SLICE_BYTES < len(text) and (cut := gap.search(text, start + SLICE_BYTES)):
         yield text[start : cut.start()]
         start = cut.end()
     yield text[start:]

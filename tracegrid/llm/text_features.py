@@ -1,22 +1,27 @@
 """Signs of prose and of junk that do not depend on the language, measured over whole texts."""
 
-import operator
+import re
 import string
+from collections.abc import Iterable
 from math import log1p
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracegrid.llm.arrays import each_text
+from tracegrid.llm.arrays import SLICE_BYTES, each_text, slices, stretches
 
 _PROSE_MARKS = ".,;:?'\"()-"
 _SYMBOLS = set(string.punctuation) - set(_PROSE_MARKS)
 _CLASSES = (string.ascii_uppercase, string.digits, _PROSE_MARKS, _SYMBOLS)
 _BYTE_CLASSES = np.array([[chr(value) in members for value in range(256)] for members in _CLASSES], np.float64)
 _SHORT_WORD_BYTES = range(2, 4)
+_WHITE_SPACE = re.compile(rb"\s")
+_LINE_START = re.compile(rb"(?<=\n)|(?<=\r)(?!\n)")
+_PAIR_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class TextFeatures(NamedTuple):
@@ -36,22 +41,41 @@ class TextFeatures(NamedTuple):
     distinct_lines: float
 
 
+def _digests(batches: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes and the lengths of words or lines, of which only one batch is held at a time."""
+    hashes, lengths = [], []
+    for units in batches:
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, units), np.uint64, len(units)))
+        lengths.append(np.fromiter(map(len, units), np.int32, len(units)))
+    return np.concatenate(hashes), np.concatenate(lengths)
+
+
+def _distinct_share(hashes: np.ndarray) -> float:
+    ordered = np.sort(hashes)
+    return (len(ordered) - np.count_nonzero(ordered[1:] == ordered[:-1])) / max(len(ordered), 1)
+
+
+def _class_shares(text: bytes) -> list[float]:
+    data = np.frombuffer(text, np.uint8)
+    counts = sum((np.bincount(data[part], minlength=256) for part in slices(len(data), SLICE_BYTES)), np.zeros(256))
+    return (_BYTE_CLASSES @ counts / max(len(text), 1)).tolist()
+
+
 def measure(text: bytes) -> TextFeatures:
-    """The features of one UTF-8 text; all are 0 for an empty one."""
-    words, lines = text.split(), text.splitlines()
+    """The features of one UTF-8 text; all are 0 for an empty one. Words and lines are compared by their hashes."""
+    words, lengths = _digests(map(bytes.split, stretches(text, _WHITE_SPACE)))
+    lines, _ = _digests(map(bytes.splitlines, stretches(text, _LINE_START)))
     n_words, n_pairs, n_lines = max(len(words), 1), max(len(words) - 1, 1), max(len(lines), 1)
-    lengths = list(map(len, words))
-    shares = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
     return TextFeatures(
         log1p(len(words)),
-        log1p(sum(lengths) / n_words),
+        log1p(lengths.sum() / n_words),
         log1p(len(text) / n_lines),
-        *shares.tolist(),
-        sum(map(lengths.count, _SHORT_WORD_BYTES)) / n_words,
-        len(set(words)) / n_words,
-        len(set(zip(words, words[1:]))) / n_pairs,
-        sum(map(operator.eq, words, words[1:])) / n_pairs,
-        len(set(lines)) / n_lines,
+        *_class_shares(text),
+        sum(np.count_nonzero(lengths == size) for size in _SHORT_WORD_BYTES) / n_words,
+        _distinct_share(words),
+        _distinct_share(words[:-1] * _PAIR_MULTIPLIER + words[1:]),
+        np.count_nonzero(words[1:] == words[:-1]) / n_pairs,
+        _distinct_share(lines),
     )
 
 
