@@ -1,5 +1,6 @@
 """Tokens against the tokenizers library, the packing plan against exhaustive search, and sequences by round trip."""
 
+import json
 from collections import Counter, defaultdict
 from functools import cache
 from zlib import crc32
@@ -67,6 +68,20 @@ def test_tokens_are_those_of_the_library(encoder, library, text):
     assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.lists(st.sampled_from(["<|endoftext|>", "<|", "|>", "endoftext", "'s", *"a1 \n"])).map("".join))
+def test_added_tokens_are_found_as_in_the_library(encoder, library, text):
+    assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_an_added_token_that_swallows_spaces(library, tmp_path):
+    spec, path, text = json.loads(library.to_str()), tmp_path / "tokenizer.json", "a  <|endoftext|>  b"
+    spec["added_tokens"][0]["lstrip"] = True
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert TextEncoder(str(path)).encode(text).tolist() == expected != library.encode(text).ids
+
+
 @settings(max_examples=400, deadline=None)
 @given(lengths=st.lists(st.integers(1, CAPACITY), max_size=9) | st.lists(st.integers(6, 17), min_size=6, max_size=10))
 def test_the_reduction_never_costs_a_bin(lengths):

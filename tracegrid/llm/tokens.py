@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +28,18 @@ def _byte_alphabet() -> dict[int, int]:
     return dict(zip(printable, printable)) | dict(enumerate(others, 256))
 
 
+def _match_verbatim(added_tokens: list[dict]) -> bool:
+    """Whether each added token stands for exactly its own spelling, wherever that occurs, and begins no other one."""
+    spellings = sorted(token["content"] for token in added_tokens)
+    has_conditions = any(token[flag] for token in added_tokens for flag in ("lstrip", "rstrip", "single_word"))
+    return not has_conditions and not any(later.startswith(earlier) for earlier, later in pairwise(spellings))
+
+
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
     """The tokens as bytes with their ids, if this is a plain byte-level BPE whose ids rise with its merges."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    if not is_plain or spec["normalizer"] or model["type"] != "BPE":
+    if not is_plain or spec["normalizer"] or model["type"] != "BPE" or not _match_verbatim(spec["added_tokens"]):
         return None
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     if merged != sorted(set(merged)):
@@ -44,29 +52,29 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
 class TextEncoder:
     """Gives the ids of a ``tokenizers`` JSON file, without added marks, padding or truncation.
 
-    A plain byte-level BPE runs on tiktoken, which finds the same ids about three times as fast. The ``tokenizers``
-    library itself takes other vocabularies, texts that spell an added token, and those that tiktoken cannot split.
+    A plain byte-level BPE runs on tiktoken, which finds the same ids about three times as fast and in far less
+    memory. The ``tokenizers`` library itself takes other vocabularies, and texts that tiktoken cannot split.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8")) | {"padding": None, "truncation": None}
         self._spec, self._ranks = json.dumps(spec), _merge_ranks(spec)
-        self._added = [token["content"] for token in spec["added_tokens"]]
+        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=self._ranks, special_tokens=self._added)
 
     @cached_property
     def _general(self) -> Tokenizer:
         return Tokenizer.from_str(self._spec)
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of one whole text."""
-        if self._ranks and not any(token in text for token in self._added):
+        """The ids of one whole text. Where it spells an added token, it gets that token's id."""
+        if self._ranks:
             # Its pattern matcher gives up on about a million spaces in a row.
             with suppress(ValueError):
-                return self._fast.encode_to_numpy(text, disallowed_special=())
+                return self._fast.encode_to_numpy(text, allowed_special="all")
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
