@@ -11,6 +11,7 @@ from tracegrid.llm.arrays import SLICE_BYTES, by_bytes, byte_strings, offsets_of
 
 WORD = re.compile(r"\w+")
 STEM_LETTERS = 3
+_COUNTS_AT_ONCE = 200_000
 
 
 def stem(word: str) -> str:
@@ -43,11 +44,8 @@ def _words(texts: list[str], is_word_character: np.ndarray) -> tuple[list[str],
     return [joined[start:end] for start, end in zip(*spans[example].T.tolist())], numbers, owners
 
 
-def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts ``(term, documents)`` of the values of ``text`` that hold each term and stem.
-
-    Texts are counted a slice at a time, and only a slice's distinct words become Python objects.
-    """
+def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts within each slice of the texts. Only a slice's distinct words become Python objects."""
     is_word_character = word_characters()
     for batch in batches:
         for texts in by_bytes(batch["text"]):
@@ -58,3 +56,18 @@ def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 uses = np.sort(owners << 32 | names.indices.to_numpy()[numbers])
                 once_per_text = uses[np.diff(uses, prepend=-1) > 0] & 0xFFFFFFFF
                 yield pa.record_batch({"term": names.dictionary, "documents": np.bincount(once_per_text)})
+
+
+def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts ``(term, documents)`` of the values of ``text`` that hold each term and stem.
+
+    They are merged in bounded memory before they leave the task.
+    """
+    held: list[pa.RecordBatch] = []
+    for counts in _slice_counts(batches):
+        terms = pa.Table.from_batches([*held, counts]).group_by("term", use_threads=False)
+        held = terms.aggregate([("documents", "sum")]).rename_columns(counts.schema.names).to_batches()
+        if sum(map(len, held)) >= _COUNTS_AT_ONCE:
+            yield from held
+            held = []
+    yield from held
