@@ -4,11 +4,13 @@ import re
 from hashlib import sha256
 from math import log
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, with_clutter
+from tracegrid.llm import pii
 from tracegrid.llm.identifiers import find_identifiers
 from tracegrid.llm.pii import Policy, sanitise, term_disclosures
 from tracegrid.llm.queries import personal_data_spans, read_table
@@ -69,7 +71,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, either_join):
     texts = street_corpus()
     hidden = "[REMOVED] at Mul* road, [EMAIL]"
     expected = [text.replace("Zyxwen at Mulberry road, Kim@example.org", hidden) for text in texts]
-    expected = [text.replace("10.1.2.3", "[IP]") for text in expected]
+    expected = [text.replace("10.1.2.3", "[IP]").replace("Zyxwen waved", "[REMOVED] waved") for text in expected]
     assert rows_of(sanitise(documents(spark, texts))) == list(enumerate(expected))
 
 
@@ -85,6 +87,29 @@ def test_terms_can_be_hidden_where_no_identifier_stands(spark):
     assert rows_of(sanitised.where("doc_id = 9")) == [(9, "[REMOVED] waved.")]
 
 
+def test_terms_can_be_left_where_no_identifier_stands(spark):
+    sanitised = dict(rows_of(sanitise(documents(spark, street_corpus()), Policy(everywhere=False))))
+    assert sanitised[9] == "Zyxwen waved." and "[REMOVED] at Mul* road, [EMAIL]" in sanitised[0]
+
+
+@pytest.mark.parametrize("sieve_is_full", [False, True])
+def test_the_query_finds_revealing_terms_in_every_document(spark, tmp_path, monkeypatch, sieve_is_full):
+    if sieve_is_full:
+        monkeypatch.setattr(pii, "sieve", lambda table, key: lambda keys: np.ones(len(keys), bool))
+    filler = "and on " * 160_000
+    cases = {
+        "😀 ÅSGÅRD, not Åsgårds": "generalised:2:8",
+        f"{filler}Åsgård": f"generalised:{len(filler)}:{len(filler) + 6}",
+        None: "",
+        "åsgård+4222 222 222 222Åsgård": "generalised:0:6,phone:6:23,card:7:23,generalised:23:29",
+        "zyxwen@example.org Zyxwen": "email:0:18,removed:19:25",
+    }
+    evidence = [*(f"Åsgård Zyxwen kim@example.org {n}" for n in range(20)), *["Åsgeir"] * 500]
+    documents(spark, [*cases, *evidence]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = personal_data_spans(spark, str(tmp_path)).where(f"doc_id < {len(cases)}")
+    assert rows_of(found, "doc_id", "spans") == list(enumerate(cases.values()))
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     cases = [(text, text) for text in ODD_TEXTS]

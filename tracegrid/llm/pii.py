@@ -18,12 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracegrid.llm.arrays import each_text
+from tracegrid.llm.arrays import by_bytes, each_text
 from tracegrid.llm.columns import identity, whole_text
 from tracegrid.llm.identifiers import KINDS, Span, entity_name, find_identifiers
 from tracegrid.llm.shipping import use_small_batches
-from tracegrid.llm.spread import look_up, matching
-from tracegrid.llm.terms import STEM_LETTERS, WORD, document_counts, stem
+from tracegrid.llm.spread import look_up, matching, sieve
+from tracegrid.llm.terms import STEM_LETTERS, WORD, document_counts, locate_terms, stem, word_characters
 from tracegrid.operators.lookup import broadcast_if_fits
 from tracegrid.storage import materialize
 
@@ -38,22 +38,23 @@ class Policy:
     """When a term is hidden.
 
     It must disclose at least ``max_disclosure`` of an entity and stand within ``window`` words of it in at least
-    ``min_texts`` different texts, so that neither chance nor exact copies count as evidence. It is hidden in the
-    documents that hold an identifier, or with ``everywhere`` in all documents.
+    ``min_texts`` different texts, so that neither chance nor exact copies count as evidence. It gives the entity
+    away on its own, so it is hidden in all documents; without ``everywhere``, only in those that hold an identifier.
     """
 
     max_disclosure: float = 0.9
     window: int = 8
     min_texts: int = 3
-    everywhere: bool = False
+    everywhere: bool = True
 
 
-def _free_words(text: str, spans: list[Span]) -> Iterator[re.Match]:
-    """The words outside all spans."""
-    free = 0
-    for span in [*spans, Span("", len(text), len(text))]:
-        yield from WORD.finditer(text, free, span.start)
-        free = max(free, span.end)
+def _blanked(text: str, spans: list[Span]) -> str:
+    """The text with spaces over its spans, so that the words outside them keep their places."""
+    parts, done = [], 0
+    for _, start, end in spans:
+        parts += [text[done:start], " " * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def _with_stems(words: set[str]) -> set[str]:
@@ -68,13 +69,15 @@ def _identifiers(text: Column) -> Column:
     return identifiers(text)
 
 
-def _contexts(exposed: DataFrame, window: int) -> DataFrame:
-    """One row per document and entity, with the ``terms`` and stems that stand near it. Entities travel as hashes."""
+def _contexts(text: Column, window: int) -> Column:
+    """Each entity of a text, with the ``terms`` and stems that stand near it. Entities travel as hashes."""
     kind = pa.list_(pa.struct([("entity", pa.int64()), ("terms", pa.list_(pa.string()))]))
 
     def around(text: str) -> list[tuple[int, list[str]]]:
         spans, near = find_identifiers(text), {}
-        words = np.fromiter(map(re.Match.span, _free_words(text, spans)), np.dtype((np.int32, 2)))
+        if not spans:
+            return []
+        words = np.fromiter(map(re.Match.span, WORD.finditer(_blanked(text, spans))), np.dtype((np.int32, 2)))
         for span, place in zip(spans, np.searchsorted(words[:, 0], [span.start for span in spans])):
             terms = near.setdefault(xxhash.xxh64_intdigest(entity_name(text, span).encode()) >> 1, set())
             terms.update(text[start:end].lower() for start, end in words[max(place - window, 0) : place + window])
@@ -84,12 +87,12 @@ def _contexts(exposed: DataFrame, window: int) -> DataFrame:
     def contexts(texts: pa.Array) -> pa.Array:
         return pa.array([around(text) for text in each_text(texts)], kind)
 
-    return exposed.select("identity.text_hash", F.inline(contexts("text")))
+    return contexts(text)
 
 
 def _disclosures(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFrame:
     """Each term or stem that stands near some entity often enough, with its greatest ``disclosure``."""
-    contexts = materialize(_contexts(found.where(F.size("spans") > 0), policy.window), "contexts")
+    contexts = found.select("identity.text_hash", F.inline("contexts"))
     entities = contexts.groupBy("entity").agg(F.count("*").alias("mentions"))
     entities = materialize(entities.where(F.col("mentions") >= policy.min_texts), "entities")
     recurring = look_up(contexts, entities, "entity", spread_by="text_hash").where(F.col("mentions").isNotNull())
@@ -109,43 +112,54 @@ def _disclosures(texts: DataFrame, found: DataFrame, policy: Policy) -> DataFram
     return scored.groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
 
 
-def _term_spans(found: DataFrame, revealing: DataFrame) -> DataFrame:
-    """For each document with revealing terms, their spans as ``added``."""
-    kind = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Join stored terms to every place outside an identifier where they stand. Few other words leave the workers."""
+    may_be_wanted = sieve(terms, "term")
+    kind = pa.struct([("row", pa.int32()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_word_character = word_characters()
         for batch in batches:
-            for row, text in enumerate(each_text(batch["text"])):
-                located = ((word[0].lower(), *word.span()) for word in _free_words(text, find_identifiers(text)))
+            identities = batch["identity"]
+            for part in by_bytes(batch["text"]):
+                blanked = [_blanked(text, find_identifiers(text)) for text in part.to_pylist()]
+                located = locate_terms(blanked, may_be_wanted, is_word_character)
                 while some := list(islice(located, _WORDS_AT_ONCE)):
-                    yield batch[row : row + 1].drop_columns("text").append_column("words", pa.array([some], kind))
+                    places = pa.RecordBatch.from_struct_array(pa.array(some, kind))
+                    yield places.set_column(0, "identity", identities.take(places["row"]))
+                identities = identities[len(part) :]
+
+    schema = f"identity {texts.dtypes[0][1]}, term string, start int, end int"
+    return matching(texts.mapInArrow(words, schema), terms, "term")
 
+
+def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """For each document with revealing terms, their spans as ``added``."""
     stems = revealing.where(F.col("term").endswith("*")).select(F.col("term").alias("stem"), "disclosure")
     terms = revealing.select("term", F.concat(F.left("term", F.lit(STEM_LETTERS)), F.lit("*")).alias("stem"))
     can_generalise = F.col("disclosure").isNull() & (F.length("term") > STEM_LETTERS)
     actions = look_up(terms, stems, "stem", spread_by="term")
     actions = actions.select("term", F.when(can_generalise, GENERALISED).otherwise(REMOVED).alias("kind"))
 
-    texts = found.where(F.col("text").isNotNull()).select("identity", "text")
-    schema = f"identity {texts.dtypes[0][1]}, words array<struct<term: string, start: int, end: int>>"
-    occurrences = texts.mapInArrow(words, schema).select("identity", F.inline("words"))
-    hits = matching(occurrences, materialize(actions, "actions"), "term")
+    hits = _occurrences(texts, materialize(actions, "actions"))
     return hits.groupBy("identity").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
 
 
-def _scan(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Each document's identifiers, with its text if terms may be hidden in it; and the disclosure of terms."""
-    use_small_batches(docs.sparkSession)
-    texts = docs.select(identity().alias("identity"), F.make_valid_utf8(whole_text()).alias("text"))
-    found = texts.withColumn("spans", _identifiers(F.col("text")))
-    found = found.withColumn("text", F.when(F.lit(policy.everywhere) | (F.size("spans") > 0), F.col("text")))
-    found = materialize(found, "identifiers")
-    return found, _disclosures(texts, found, policy)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(identity().alias("identity"), F.make_valid_utf8(whole_text()).alias("text"))
+
+
+def _scan(texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """Each document's identifiers as ``spans``, and the disclosure of terms."""
+    use_small_batches(texts.sparkSession)
+    spans, contexts = _identifiers(F.col("text")), _contexts(F.col("text"), policy.window)
+    found = materialize(texts.select("identity", spans.alias("spans"), contexts.alias("contexts")), "identifiers")
+    return found.drop("contexts"), _disclosures(texts, found, policy)
 
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``(term, disclosure)`` of all terms and stems with enough evidence, as an aid to choosing a threshold."""
-    return _scan(docs, policy)[1]
+    return _scan(_texts(docs), policy)[1]
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -156,15 +170,17 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     and then kind. A null or empty text has none. Repeated rows count as documents but not as different texts, and get
     equal results. Other columns are ignored; an empty table gives an empty result.
     """
-    found, disclosures = _scan(docs, policy)
+    texts = _texts(docs)
+    found, disclosures = _scan(texts, policy)
     revealing = materialize(disclosures.where(F.col("disclosure") >= policy.max_disclosure), "revealing")
-    added = materialize(_term_spans(found, revealing), "added")
+    added = materialize(_term_spans(texts, revealing), "added")
+    hidden = F.when(F.lit(policy.everywhere) | (F.size("spans") > 0), F.col("added"))
     kinds = F.array(*map(F.lit, (*KINDS, GENERALISED, REMOVED)))
     keyed = F.transform(
-        F.concat("spans", F.coalesce("added", F.array().cast(_SPANS))),
+        F.concat("spans", F.coalesce(hidden, F.array().cast(_SPANS))),
         lambda span: F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("span")),
     )
-    rows = found.drop("text").join(broadcast_if_fits(added), "identity", "left")
+    rows = found.join(broadcast_if_fits(added), "identity", "left")
     return rows.select("identity.doc_id", F.sort_array(keyed)["span"].alias("spans"), "identity")
 
 

@@ -1,16 +1,20 @@
 """Joins, samples and row numbers that bring neither a huge group nor a whole table into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.functions.numbers import bit_mask
+from tracegrid.llm.shipping import ship
 from tracegrid.operators.lookup import broadcast_if_fits, fits_in_memory
 from tracegrid.session import shuffle_partitions
 from tracegrid.storage import materialize, materialize_only
 
 _BITMAP_ADDRESS_BITS = 20
+_SPARK_HASH_SEED = 42
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -26,13 +30,31 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     return salted.join(wanted, [key, "salt"], "left").drop("salt")
 
 
+def _bitmap(table: DataFrame, key: str) -> tuple[DataFrame, Column, Column]:
+    """The keys' hashes as rows ``(word, bits)``, and the word and the bit that stand for a key."""
+    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_ADDRESS_BITS), F.xxhash64(key).bitwiseAND(63)
+    return table.groupBy(word.alias("word")).agg(bit_mask(bit).alias("bits")), word, bit
+
+
+def sieve(table: DataFrame, key: str) -> Callable[[list[str]], np.ndarray]:
+    """A test for use inside tasks, which says for each of some strings whether ``likely_matches`` would keep it."""
+    marked, bitmap = _bitmap(table, key)[0].toArrow(), np.zeros(1 << _BITMAP_ADDRESS_BITS, np.int64)
+    bitmap[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+    shipped = ship(table.sparkSession, bitmap.view(np.uint64))
+
+    def passes(keys: list[str]) -> np.ndarray:
+        hashes = np.array([xxhash.xxh64_intdigest(key.encode(), _SPARK_HASH_SEED) for key in keys], np.uint64)
+        return (shipped.value[hashes >> (64 - _BITMAP_ADDRESS_BITS)] >> (hashes & 63) & 1).astype(bool)
+
+    return passes
+
+
 def likely_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Without a shuffle, all rows whose key is in a stored table, and a share of the others that grows with the table.
 
     Only a bitmap of the keys' hashes is broadcast, which has a fixed size.
     """
-    word, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _BITMAP_ADDRESS_BITS), F.xxhash64(key).bitwiseAND(63)
-    bitmap = table.groupBy(word.alias("word")).agg(bit_mask(bit).alias("bits"))
+    bitmap, word, bit = _bitmap(table, key)
     is_marked = (word == F.col("word")) & (F.bit_get("bits", bit.cast("int")) == 1)
     return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 

@@ -1,8 +1,8 @@
-"""The terms of a text, which are its words in lower case, and in how many texts each term and stem occurs."""
+"""The terms of a text, which are its words in lower case: where they stand, and how many texts hold a term or stem."""
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,17 @@ def _words(texts: list[str], is_word_character: np.ndarray) -> tuple[list[str],
     return [joined[start:end] for start, end in zip(*spans[example].T.tolist())], numbers, owners
 
 
+def locate_terms(
+    texts: list[str], are_wanted: Callable[[list[str]], np.ndarray], is_word_character: np.ndarray
+) -> Iterator[tuple[int, str, int, int]]:
+    """Every occurrence of a wanted term, as the number of its text, the term, its start and its end."""
+    words, numbers, owners = _words(list(map(_condensed, texts)), is_word_character)
+    is_wanted = are_wanted(list(map(str.lower, words)))
+    wanted = {words[number] for number in np.flatnonzero(is_wanted)}
+    for owner in np.unique(owners[is_wanted[numbers]]).tolist():
+        yield from ((owner, word[0].lower(), *word.span()) for word in WORD.finditer(texts[owner]) if word[0] in wanted)
+
+
 def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts within each slice of the texts. Only a slice's distinct words become Python objects."""
     is_word_character = word_characters()
