@@ -1,12 +1,21 @@
 """The block-wise operators give what one pass over the whole series would, wherever the blocks are cut."""
 
+import re
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import at, table, values
+from tests.compare import plan_of
+from tests.rows import at, minute, sample, table, values
+from tracegrid import session
+from tracegrid.analysis.instrument import allan_deviations, inlet_segments
+from tracegrid.analysis.pollution import episodes
 from tracegrid.operators.blocks import BLOCK, OWN, in_block, runs, with_earlier, with_margins
+from tracegrid.operators.fill import interpolate_gaps
+from tracegrid.quality.series import spikes, stuck_runs
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 series_by_second = st.dictionaries(st.integers(0, 150), st.integers(0, 1), min_size=40)
@@ -51,3 +60,21 @@ def test_runs_are_joined_across_blocks_but_never_around_another_run(series: dict
     found = runs(blocked(series, size), ["key"], "time", max_gap, {"rows": (F.sum, F.lit(1))}, same=["value"])
     expected = [(at(seconds=stretch[0]), at(seconds=stretch[-1]), len(stretch)) for stretch in stretches]
     assert values(found.where("key = 'a'"), "start_time", "end_time", "rows") == expected
+
+
+@pytest.mark.parametrize("days", [300, 1200])
+def test_a_longer_series_gives_no_task_more_gaps_to_interpolate(monkeypatch: pytest.MonkeyPatch, days: int):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 60, raising=False)
+    edges = [minute(at(step, days=day), co2_avg=float(day + step)) for day in range(days) for step in (-1, 1)]
+    estimates = interpolate_gaps(table("l0_minutes", edges)).withColumn("task", F.spark_partition_id())
+    assert values(estimates, "local_time", "value") == [(at(days=day), day) for day in range(days)]
+    assert max(values(estimates.groupBy("task").count(), "count")) <= 60
+
+
+@pytest.mark.parametrize("operator", [spikes, stuck_runs, episodes, allan_deviations, inlet_segments])
+def test_blocks_with_margins_get_tasks_by_the_size_of_the_table(spark, monkeypatch: pytest.MonkeyPatch, operator):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 20
+    name, row = ("raw_samples", sample) if operator in (allan_deviations, inlet_segments) else ("l0_minutes", minute)
+    plan = plan_of(operator(table(name, [row(at(step)) for step in range(2 * tasks)])))
+    assert re.findall(rf"hashpartitioning\({BLOCK}#\w+, site#\w+, (\d+)\)", plan) == [str(tasks)]

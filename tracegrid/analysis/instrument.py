@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracegrid.analysis.summaries import pool
 from tracegrid.functions.clock import HOUR, duration, floor_time, tick
 from tracegrid.functions.numbers import quotient
-from tracegrid.operators.blocks import BLOCK, OWN, continues, in_block, run_start, runs, with_margins
+from tracegrid.operators.blocks import BLOCK, OWN, continues, in_block, run_start, runs, spread_blocks, with_margins
 from tracegrid.operators.minutes import minute_statistics
 from tracegrid.operators.reshape import aggregate_per_gas
 from tracegrid.operators.samples import kept_by_minute, kept_samples
@@ -27,6 +27,7 @@ def inlet_segments(samples: DataFrame, max_gap: int = 60, flush_seconds: int = 3
     opened = run_start(order, "utc_time", continues(order, "utc_time", "utc_time", max_gap, ["mpvposition"]))
     marked = (
         with_margins(kept, tick("utc_time", 1), HOUR, before=flush_seconds + max_gap + 1)
+        .transform(spread_blocks, samples)
         .withColumn("settled", F.when(F.col("utc_time") - opened >= duration(flush_seconds), F.col(CO2.reading)))
         .where(OWN)
     )
@@ -63,7 +64,7 @@ def allan_deviations(samples: DataFrame, taus: Sequence[int] = (5, 10, 30, 60, 3
     )
     means = (
         with_margins(bins, "second", 24 * coarsest, before=max(taus))
-        .repartition(BLOCK, "site")
+        .transform(spread_blocks, samples)
         .withColumn("tau_seconds", F.explode(F.lit(sorted(set(taus)))))
         .groupBy(BLOCK, "site", "tau_seconds", OWN, quotient("second", F.col("tau_seconds")).alias("bin"))
         .agg(*(F.try_divide(F.sum(gas.name), F.sum(f"{gas.name}_n")).alias(gas.name) for gas in GASES))

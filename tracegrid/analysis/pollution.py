@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracegrid.analysis.summaries import hourly_means
 from tracegrid.functions.clock import HOUR, MINUTE, MINUTES_PER_DAY, day_of, tick, tick_start
-from tracegrid.operators.blocks import OWN, in_block, runs, with_margins
+from tracegrid.operators.blocks import OWN, in_block, runs, spread_blocks, with_margins
 from tracegrid.operators.reshape import aggregate_per_gas
 from tracegrid.variables import CH4, CO, CO2, Gas
 
@@ -45,6 +45,7 @@ def episodes(series: DataFrame, high_co: float = HIGH_CO, max_gap: int = 10, min
     next_high = F.min("high").over(order.rangeBetween(0, max_gap))
     inside = (
         with_margins(minutes, "minute", MINUTES_PER_DAY, max_gap, max_gap)
+        .transform(spread_blocks, series)
         .withColumn("bridge", next_high - last_high)
         .where(F.col(OWN) & (F.col("bridge") <= max_gap))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import duration
 from tracegrid.functions.numbers import ColumnOrName, as_column, quotient
+from tracegrid.session import tasks_for
 
 BLOCK = "block"
 OWN = "own"
@@ -41,6 +42,11 @@ def with_margins(rows: DataFrame, position: ColumnOrName, size: int, before: int
     return rows.withColumn(BLOCK, F.explode(blocks)).withColumn(OWN, F.col(BLOCK) == quotient(position, size))
 
 
+def spread_blocks(blocks: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal each site's blocks out to a number of tasks that grows with the table they were cut from."""
+    return blocks.repartition(tasks_for(source), BLOCK, "site")
+
+
 def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],

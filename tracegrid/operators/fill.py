@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, MINUTES_PER_DAY, midnight, month_start, tick, tick_start
 from tracegrid.functions.numbers import bit_mask, quotient
-from tracegrid.operators.blocks import BLOCK, OWN, in_block, with_earlier, with_margins
+from tracegrid.operators.blocks import BLOCK, OWN, in_block, spread_blocks, with_earlier, with_margins
 from tracegrid.operators.grid import each_minute
 from tracegrid.operators.reshape import gas_values
 
@@ -116,7 +116,7 @@ def fill_series(
 def interpolate_gaps(series: DataFrame, max_minutes: int = 5) -> DataFrame:
     """Estimate each gas's minutes on the straight line across gaps of up to ``max_minutes``; longer gaps stay empty."""
     minutes = series.withColumn("minute", tick("local_time", MINUTE))
-    blocks = with_margins(minutes, "minute", MINUTES_PER_DAY, before=max_minutes + 1).repartition(BLOCK, "site")
+    blocks = with_margins(minutes, "minute", MINUTES_PER_DAY, before=max_minutes + 1).transform(spread_blocks, series)
     order = in_block("site", "gas").orderBy("minute")
     gaps = (
         gas_values(blocks, BLOCK, OWN, "minute")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrid.functions.clock import MINUTE, MINUTES_PER_DAY, month_of, month_start, tick, tick_start
-from tracegrid.operators.blocks import BLOCK, OWN, in_block, runs, with_margins
+from tracegrid.operators.blocks import BLOCK, OWN, in_block, runs, spread_blocks, with_margins
 from tracegrid.operators.fill import inner_gaps
 from tracegrid.operators.grid import each_minute
 from tracegrid.operators.merge import MONTH_KEY, with_month
@@ -78,7 +78,8 @@ def spikes(series: DataFrame, reach: int = 15, min_values: int = 15, deviations:
         return pa.concat_tables(found)
 
     minutes = series.select("site", tick("local_time", MINUTE).alias("minute"), *(gas.avg for gas in GASES))
-    blocks = with_margins(minutes, "minute", _SPIKE_BLOCK_MINUTES, reach, reach).groupBy(BLOCK, "site")
+    blocks = with_margins(minutes, "minute", _SPIKE_BLOCK_MINUTES, reach, reach)
+    blocks = spread_blocks(blocks, series).groupBy(BLOCK, "site")
     schema = "site string, gas string, minute bigint, value double, window_median double, mad double"
     flagged = blocks.applyInArrow(filter_block, schema).withColumn("minute", tick_start("minute", MINUTE))
     return flagged.withColumnRenamed("minute", "local_time")
@@ -93,7 +94,7 @@ def stuck_runs(series: DataFrame, min_minutes: int = 10) -> DataFrame:
 
     # Few values equal a neighbour, and only those can be part of a run.
     blocks = with_margins(series, tick("local_time", MINUTE), MINUTES_PER_DAY, before=1, after=1)
-    repeats = blocks.withColumns({gas.avg: if_repeated(gas.avg) for gas in GASES}).where(OWN)
+    repeats = spread_blocks(blocks, series).withColumns({gas.avg: if_repeated(gas.avg) for gas in GASES}).where(OWN)
     values = gas_values(repeats, BLOCK)
     steady = runs(values, ["site", "gas"], "local_time", MINUTE, {"minutes": (F.sum, F.lit(1))}, same=["value"])
     frozen = steady.where(F.col("minutes") >= min_minutes)
