@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracegrid.functions.clock import HOUR, day_of, seconds_between, tick
 from tracegrid.functions.numbers import quotient
 from tracegrid.operators.blocks import BLOCK, with_earlier
-from tracegrid.operators.samples import READ_ORDER, timed
+from tracegrid.operators.samples import READ_ORDER, distinct_lines, timed
 
 LINES_PER_BLOCK = 50_000
 
@@ -33,7 +33,7 @@ def cadence(samples: DataFrame, pause_seconds: int = 60) -> DataFrame:
 
 def backward_steps(samples: DataFrame) -> DataFrame:
     """The lines whose time is earlier than that of the previous timed line in the same file."""
-    lines = timed(samples).select("site", *READ_ORDER, "utc_time").distinct()
+    lines = distinct_lines(timed(samples).select("site", *READ_ORDER, "utc_time"), "site", "utc_time")
     lines = with_earlier(
         lines.withColumn(BLOCK, quotient("line_no", LINES_PER_BLOCK)),
         ["site", "source_file"],
