@@ -25,7 +25,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that reveal them, and count ``n_chars`` anew. Every row stays, nulls too."""
+    """Replace identifiers and revealing terms in every text, and count ``n_chars`` anew. Every row stays, nulls too."""
     return sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

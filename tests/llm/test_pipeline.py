@@ -1,4 +1,4 @@
-"""The corpus pipeline from end to end. The planted address is made up for the test."""
+"""The corpus pipeline from end to end. The planted addresses and names are made up for the test."""
 
 import pytest
 
@@ -32,6 +32,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert [row[0] for row in rows_of(packed.where("piece = 0"), "doc_id")] == list(before)
 
 
+def test_a_revealing_name_is_hidden_in_documents_without_an_identifier(spark, tmp_path):
+    texts = ["Zyxwen waved.", *(f"Zyxwen kim@example.org {n}" for n in range(4)), *["No one waved."] * 200]
+    docs = spark.createDataFrame([(n, text, "en", "web", len(text)) for n, text in enumerate(texts)], SCHEMA)
+    private = corpus_pipeline.hide_personal_data(spark, docs.coalesce(3), str(tmp_path))
+    expected = [text.replace("Zyxwen", "[REMOVED]").replace("kim@example.org", "[EMAIL]") for text in texts]
+    assert rows_of(private, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in enumerate(expected)]
+
+
 @pytest.mark.parametrize("count", [0, 12])
 def test_run_packs_a_folder_of_tables(spark, tmp_path, count):
     rows = [(n, prose(n // 2), "en", "web", None) for n in range(count)]
